@@ -30,7 +30,7 @@ def leading_date(text: Column) -> Column:
 
 def parse_utc(text: Column) -> Column:
     """The instant, if the text is exactly a valid yyyy-MM-dd HH:mm:ss."""
-    seconds = F.timestamp_diff("SECOND", _epoch(), text.try_cast("timestamp_ntz"))
+    seconds = (text.try_cast("timestamp_ntz") - _epoch()).cast("bigint")
     return F.when(text.rlike(ISO_SECOND), F.timestamp_seconds(seconds))
 
 

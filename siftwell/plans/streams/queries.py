@@ -12,6 +12,7 @@ from siftwell.sources.scratch import scratch_database, scratch_path
 from siftwell.sources.tables import Table
 from siftwell.sources.topics import FolderTopic
 from siftwell.streaming import charts, file_reports, follow_ups, landing, monitoring, sessions
+from siftwell.streaming.batches import await_all
 from siftwell.streaming.publishing import start_publishing
 from siftwell.tracks.quality import landing_audit
 
@@ -91,8 +92,7 @@ def stream_word_count(spark: SparkSession, archive: str) -> DataFrame:
 def stream_late_messages(spark: SparkSession, archive: str) -> DataFrame:
     """How late the messages of each hour reached the topic."""
     topic, database = archived_topic(archive), scratch_database(spark)
-    for query in monitoring.start_lateness_monitor(spark, topic, database, _checkpoint(spark)):
-        query.awaitTermination()
+    await_all(monitoring.start_lateness_monitor(spark, topic, database, _checkpoint(spark)))
     return monitoring.LatenessTables(spark, database).hours.read()
 
 

@@ -1,10 +1,13 @@
 """CSV, JSON and plain-text files, read and written so that no character is lost on the way."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from siftwell.operators.joins import lookup
+from siftwell.sources.schemas import FILE_LINE
+from siftwell.sources.scratch import materialize
+
 # A quote inside a quoted field is doubled, a backslash means nothing and spaces are data.
 CSV_DIALECT = {
     "encoding": "UTF-8",
@@ -79,6 +82,30 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
     rows.write.options(**EXACT_TIMESTAMPS).json(path)
 
 
+def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line of text files with its `file_name`, `line_no` and the file's `delivered_at`.
+
+    A large file is still read in parallel: its blocks are numbered apart and then offset.
+    """
+    lines = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            "_metadata.file_name",
+            F.col("_metadata.file_modification_time").alias("delivered_at"),
+            F.col("value").alias("line"),
+        )
+    )
+    blocks = lines.groupBy("file", "block").agg(
+        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("block"))
+    shifts = blocks.select("file", "block", (last_line_no - F.col("last_serial")).alias("shift"))
+    numbered = lookup(lines, shifts, ["file", "block"])
+    return numbered.withColumn("line_no", F.col("serial") + F.col("shift")).select(FILE_LINE.names)
+
+
 def write_text_files(lines: DataFrame, path: str, header: str) -> None:
     """Write the `line` column as it is, one file per task, each starting with `header`."""
     # The low 33 bits of this id count the rows of the task.
@@ -89,7 +116,7 @@ def write_text_files(lines: DataFrame, path: str, header: str) -> None:
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType, format: str) -> DataFrame:
     """Stream the rows of a folder's `csv`, `json` or `parquet` files, present and future."""
-    reader: DataStreamReader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     if format == "csv":
         reader = reader.options(**CSV_DIALECT, header=True, multiLine=True)
     # By default Spark skips files dated a week before the newest one, as late deliveries can be.

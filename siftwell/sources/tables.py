@@ -36,10 +36,10 @@ class Table:
         catalog = self.spark.catalog
         if catalog.tableExists(self.name):
             details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
-            return unquote(json.loads(details)["location"])
+            return json.loads(details)["location"]
         self._create_database()
         database, table = self.name.split(".")
-        return f"{catalog.getDatabase(database).locationUri}/{table.lower()}"
+        return f"{unquote(catalog.getDatabase(database).locationUri)}/{table.lower()}"
 
     def exists(self) -> bool:
         """Whether the table was written before. If only its files remain, it is registered anew."""
@@ -61,7 +61,7 @@ class Table:
         if location is None:
             location = self.location
             folders.create(self.spark, location)
-        options["path"] = location
+        options["path"] = folders.qualified(self.spark, location)
         partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) "

@@ -17,6 +17,16 @@ def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None) ->
     return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
+def await_all(queries: Collection[StreamingQuery]) -> None:
+    """Wait for queries that belong together. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:

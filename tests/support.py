@@ -1,10 +1,12 @@
-"""Helpers for comparing results."""
+"""Helpers for inspecting and comparing results."""
 
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +79,16 @@ def assert_matches_sql(actual: DataFrame, archive: str, sql: str) -> None:
     assert_same_rows(actual.select(columns), expected)
 
 
+def local_path(uri: str) -> Path:
+    """The path of a `file:` URI."""
+    return Path(urlparse(uri).path)
+
+
+def data_files(folder: str) -> set[Path]:
+    """The data files that Spark wrote anywhere under a folder."""
+    return set(local_path(folder).rglob("part-*"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a block."""
