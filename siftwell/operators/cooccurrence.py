@@ -4,16 +4,18 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.operators.aggregates import count_by, sum_by
 from siftwell.operators.joins import lookup
-from siftwell.operators.ranking import top_per_group
+from siftwell.operators.ranking import top_k
 from siftwell.sources.scratch import materialize, materialize_measured
 
 TILE_ITEMS = 512
 PAIRS_PER_TASK = 20_000_000
+# One bit of a non-negative bigint for each.
+MAX_GIANTS = 63
 
 
 def frequent_pairs(
@@ -22,123 +24,114 @@ def frequent_pairs(
     """The pairs of items that share at least `min_count` groups.
 
     Returns `item_a` < `item_b`, the groups with both (`together`), and the groups with each
-    (`count_a`, `count_b`). Repeated memberships count once.
-
-    Items in too few groups drop out first. A group of more than `tile_items` items is not simply
-    expanded, because its pairs would swamp the job. Instead, each item sets aside the largest
-    `min_count` - 1 of such groups: a frequent pair still meets in some other group, and only pairs
-    that do are looked up in the groups set aside. This is the prefix filter of Chaudhuri, Ganti
-    and Kaushik (ICDE 2006), and it loses no pair.
+    (`count_a`, `count_b`). Repeated memberships count once. Three steps keep the work in bounds,
+    and none of them loses a pair:
+
+    1. Items in fewer than `min_count` groups drop out.
+    2. Giants, the largest groups of more than `tile_items` items, are not expanded. Each item sets
+       aside the largest `min_count` - 1 of its giants, since a frequent pair must still meet in
+       some other group: the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006). A pair that
+       does meet gets the groups set aside credited from the two items' bit masks.
+    3. What remains of a large group is cut into tiles, which are spread over all tasks.
     """
-    named = memberships.select(F.col(group).alias("group"), F.col(item).alias("item"))
-    members = materialize(named.dropna().distinct())
+    members = _distinct_members(memberships, group, item)
+    sizes, load = _group_sizes(members)
+    has_giants = load["largest"] > tile_items
+    if has_giants:
+        members = _mark_giants(members, sizes.where(F.col("size") > tile_items))
+    else:
+        members = members.withColumn("giant", F.lit(0))
+
     items = materialize(
-        count_by(members, ["item"], "count")
+        members.groupBy("item")
+        .agg(F.count("*").alias("count"), F.bit_or("giant").alias("giants"))
         .where(F.col("count") >= min_count)
+        .withColumn("aside", _lowest_bits(F.col("giants"), min(min_count - 1, MAX_GIANTS)))
         .withColumn("code", F.monotonically_increasing_id())
     )
-    coded = lookup(members, items, ["item"], "inner").select("group", "code")
+    meeting = (
+        lookup(members, items, ["item"], "inner")
+        .where(F.col("giant").bitwiseAND(F.col("aside")) == 0)
+        .select("group", "code", "giants", "aside")
+    )
+    chunks = F.lit(1)
+    if has_giants:
+        meeting = materialize(meeting)
+        sizes, load = _group_sizes(meeting)
+        meeting = lookup(meeting, sizes, ["group"], "inner")
+        chunks = F.ceil(F.col("size") / tile_items)
 
-    sized, load = _with_group_sizes(coded)
-    if load["largest"] <= tile_items or min_count < 2:
-        counts = _count_in_tiles(sized, load["pairs"], tile_items)
-    else:
-        counts = _count_around_large_groups(sized, min_count, tile_items)
+    counts = _count_in_tiles(meeting, chunks, load["pairs"])
+    return _decode_pairs(counts.where(F.col("together") >= min_count), items)
 
-    pairs = counts.where(F.col("together") >= min_count)
-    for side in ("a", "b"):
-        described = items.select(
-            F.col("code").alias(side), F.struct("item", "count").alias(f"about_{side}")
-        )
-        pairs = lookup(pairs, described, [side], "inner")
-    lesser, greater = F.least("about_a", "about_b"), F.greatest("about_a", "about_b")
-    return pairs.select(
-        lesser["item"].alias("item_a"),
-        greater["item"].alias("item_b"),
-        "together",
-        lesser["count"].alias("count_a"),
-        greater["count"].alias("count_b"),
-    )
+
+def _distinct_members(memberships: DataFrame, group: str, item: str) -> DataFrame:
+    named = memberships.select(F.col(group).alias("group"), F.col(item).alias("item"))
+    return materialize(named.dropna().distinct())
 
 
-def _with_group_sizes(members: DataFrame) -> tuple[DataFrame, dict]:
-    """The members of groups of two or more, with their group's `size`, and the work they make."""
-    sizes = count_by(members, ["group"], "size").where(F.col("size") > 1)
+def _group_sizes(members: DataFrame) -> tuple[DataFrame, dict]:
+    """The `size` of each group of two or more, and the largest size and the pairs of them all."""
+    size = F.col("size")
     return materialize_measured(
-        lookup(members, sizes, ["group"], "inner"),
-        largest=F.coalesce(F.max("size"), F.lit(0)),
-        pairs=F.coalesce(F.sum((F.col("size") - 1) / 2), F.lit(0)),
+        count_by(members, ["group"], "size").where(size > 1),
+        largest=F.coalesce(F.max(size), F.lit(0)),
+        pairs=F.coalesce(F.sum(size / 2 * (size - 1)), F.lit(0)),
     )
 
 
-def _count_in_tiles(sized: DataFrame, pairs: float, tile_items: int) -> DataFrame:
-    """Count the groups in which codes `a` < `b` meet.
+def _mark_giants(members: DataFrame, large_groups: DataFrame) -> DataFrame:
+    """Add the group's bit as `giant`: the lowest bit for the largest group, 0 for an ordinary one."""
+    place = F.row_number().over(Window.orderBy(F.desc("size"), "group"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)
+    giants = top_k(large_groups, "size", MAX_GIANTS).select("group", bit.alias("giant"))
+    return members.join(F.broadcast(giants), "group", "left").fillna(0, "giant")
+
+
+def _lowest_bits(mask: Column, count: int) -> Column:
+    steps = F.array_repeat(F.lit(0), count)
+    return mask - F.aggregate(steps, mask, lambda rest, _: rest.bitwiseAND(rest - 1))
 
-    A group is cut into chunks of about `tile_items`, and every two chunks form a tile of their
-    own, so no task gets more than a bounded piece of any group.
+
+def _count_in_tiles(members: DataFrame, chunks: Column, pairs: float) -> DataFrame:
+    """For codes `a` < `b` that meet, the groups where they do plus those that they set aside.
+
+    A group is cut into `chunks`, and every two of its chunks form a tile.
     """
-    chunks = F.ceil(F.col("size") / tile_items)
-    placed = sized.select(
-        "group",
-        "code",
-        F.pmod(F.xxhash64("code"), chunks).alias("chunk"),
-        F.explode(F.sequence(F.lit(0), chunks - 1)).alias("partner"),
-    )
-    tile = ["group", "low", "high"]
     # The output dwarfs the input, so the task count follows the pairs and not the input's bytes.
-    tasks = max(
-        sized.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / PAIRS_PER_TASK)
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    tile = ["group", "low", "high"]
+    tiled = (
+        members.withColumn("chunk", F.pmod(F.xxhash64("code"), chunks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
+        .repartition(max(cores, math.ceil(pairs / PAIRS_PER_TASK)), *tile)
     )
-    tiled = placed.withColumns(
-        {"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")}
-    ).repartition(tasks, *tile)
-    belongs_here = (F.col("one.chunk") != F.col("other.chunk")) | (F.col("low") == F.col("high"))
     meetings = (
-        tiled.alias("one")
-        .join(tiled.alias("other").hint("merge"), tile)
-        .where((F.col("one.code") < F.col("other.code")) & belongs_here)
-    )
-    return count_by(
-        meetings, [F.col("one.code").alias("a"), F.col("other.code").alias("b")], "together"
+        tiled.alias("a")
+        .join(tiled.alias("b").hint("merge"), tile)
+        .where("a.code < b.code AND (a.chunk != b.chunk OR low = high)")
+        .selectExpr(
+            "a.code AS a",
+            "b.code AS b",
+            "bit_count(a.giants & b.giants & (a.aside | b.aside)) AS set_aside",
+        )
     )
+    return meetings.groupBy("a", "b").agg((F.count("*") + F.max("set_aside")).alias("together"))
 
 
-def _count_around_large_groups(sized: DataFrame, min_count: int, tile_items: int) -> DataFrame:
-    """Pair counts that are exact for every pair which reaches `min_count`."""
-    large = sized.where(F.col("size") > tile_items)
-    largest_first = [F.desc("size"), "group"]
-    aside = materialize(
-        top_per_group(large, ["code"], largest_first, min_count - 1).select("group", "code")
-    )
-    rest, load = _with_group_sizes(sized.drop("size").join(aside, ["group", "code"], "left_anti"))
-
-    candidates = _count_in_tiles(rest, load["pairs"], tile_items)
+def _decode_pairs(pairs: DataFrame, items: DataFrame) -> DataFrame:
     for side in ("a", "b"):
-        groups = aside.groupBy(F.col("code").alias(side)).agg(
-            F.collect_list("group").alias(f"aside_{side}")
-        )
-        candidates = lookup(candidates, groups, [side]).withColumn(
-            f"aside_{side}", F.coalesce(f"aside_{side}", F.array())
-        )
-    # Groups that both set aside are settled; those that only one did need a look at the other.
-    candidates = materialize(
-        candidates.select(
-            "a",
-            "b",
-            (F.col("together") + F.size(F.array_intersect("aside_a", "aside_b"))).alias("together"),
-            F.array_except("aside_b", "aside_a").alias("ask_a"),
-            F.array_except("aside_a", "aside_b").alias("ask_b"),
-        ).where(F.col("together") + F.size("ask_a") + F.size("ask_b") >= min_count)
-    )
-    questions = [
-        candidates.select("a", "b", F.col(side).alias("code"), F.explode(ask).alias("group"))
-        for side, ask in (("a", "ask_a"), ("b", "ask_b"))
-    ]
-    found = lookup(
-        questions[0].union(questions[1]), large.drop("size"), ["group", "code"], "left_semi"
+        about = F.struct("item", "count").alias(f"about_{side}")
+        pairs = lookup(pairs, items.select(F.col("code").alias(side), about), [side], "inner")
+    lesser, greater = F.least("about_a", "about_b"), F.greatest("about_a", "about_b")
+    return pairs.select(
+        lesser["item"].alias("item_a"),
+        greater["item"].alias("item_b"),
+        "together",
+        lesser["count"].alias("count_a"),
+        greater["count"].alias("count_b"),
     )
-    credits = found.select("a", "b", F.lit(1).alias("together"))
-    return sum_by(candidates.select("a", "b", "together").union(credits), ["a", "b"], "together")
 
 
 def frequent_itemsets(
@@ -154,8 +147,7 @@ def frequent_itemsets(
     """
     if min_share <= 0:
         raise ValueError("min_share must be positive")
-    named = memberships.select(F.col(group).alias("group"), F.col(item).alias("item"))
-    members = materialize(named.dropna().distinct())
+    members = _distinct_members(memberships, group, item)
     groups = members.select("group").distinct().count()
     threshold = max(min_count, math.ceil(Fraction(str(min_share)) * groups))
 

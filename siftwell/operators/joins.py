@@ -71,6 +71,8 @@ def asof_join(
     timeline = (
         offers.unionByName(questions, allowMissingColumns=True)
         .dropna(subset=[*keys, left_time])
+        .groupBy(*keys, left_time)
+        .agg(F.max("_match").alias("_match"), F.bool_or("_asked").alias("_asked"))
         .withColumn("_day", utc_day(F.col(left_time)))
     )
 
@@ -87,9 +89,7 @@ def asof_join(
     # A carried entry has no time, so it sorts before all of its day.
     so_far = Window.partitionBy(*keys, "_day").orderBy(F.asc_nulls_first(left_time))
     answers = (
-        timeline.groupBy(*keys, "_day", left_time)
-        .agg(F.max("_match").alias("_match"), F.bool_or("_asked").alias("_asked"))
-        .unionByName(carried, allowMissingColumns=True)
+        timeline.unionByName(carried, allowMissingColumns=True)
         .withColumn("_match", F.max("_match").over(so_far))
         .where("_asked")
         .select(*keys, left_time, "_match")

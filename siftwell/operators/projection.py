@@ -13,6 +13,15 @@ def empty_text_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: empty_to_null(F.col(quoted[name])) for name in text})
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan of few files over all cores before heavy work on each row.
+
+    An input that already fills the cores is left as it is, so large data is never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < rows.rdd.getNumPartitions() <= cores // 2 else rows
+
+
 def computed_once(**columns: Column) -> Column:
     """Select costly expressions as named columns that are evaluated once per row.
 

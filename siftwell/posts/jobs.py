@@ -10,7 +10,7 @@ from siftwell.functions.times import instant, utc_week, week_start
 from siftwell.posts import cleaning, collection, hashtags, languages, runs
 from siftwell.posts.validation import RECORD_FIELDS, classify_lines
 from siftwell.sources import schemas
-from siftwell.sources.files import read_json_lines, read_typed_csv, write_csv
+from siftwell.sources.files import read_json_lines, read_typed_csv, replace_csv_export
 from siftwell.sources.scratch import cached, materialize
 from siftwell.sources.tables import Table
 from siftwell.sources.upserts import append_new, merge
@@ -20,7 +20,7 @@ class PostTables:
     """The tables that the posts jobs keep in a database."""
 
     def __init__(self, spark: SparkSession, database: str) -> None:
-        self.history = Table(spark, f"{database}.post_history", partition_by="week")
+        self.history = Table(spark, f"{database}.post_history", partition_by="week", regroup=False)
         self.snapshot = Table(spark, f"{database}.post_snapshot")
         self.sightings = Table(spark, f"{database}.post_sightings", partition_by="week")
         self.flat = Table(spark, f"{database}.flat_posts")
@@ -55,7 +55,7 @@ def export_hashtag_posts(
     """
     tags = collection.phrase_hashtags(phrase)
     records = materialize(collection.export_records(collection.hashtag_search(posts, tags, limit)))
-    write_csv(records.drop("id"), f"{folder}/{'_'.join(tags)}", mode="overwrite")
+    replace_csv_export(records.drop("id"), f"{folder}/{'_'.join(tags)}")
     return records
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from siftwell.operators.aggregates import count_by
 from siftwell.operators.joins import lookup
+from siftwell.operators.projection import on_all_cores
 from siftwell.operators.ranking import top_k
 from siftwell.sources.scratch import cached, materialize
 
@@ -37,12 +38,8 @@ def post_topics(
     if not vocabulary:
         return _describe(documents.withColumn("mix", F.lit(None).cast("array<double>")), [])
 
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(
-        documents
-    )
-    # Inference is heavy for its input size, so all cores get a share even of a small table.
-    cores = posts.sparkSession.sparkContext.defaultParallelism
-    counted = counted.repartition(max(cores, documents.rdd.getNumPartitions()), "username", "date")
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    counted = counter.transform(on_all_cores(documents))
     learner = LDA(
         k=topics,
         maxIter=TRAINING_STEPS,

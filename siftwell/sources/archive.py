@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siftwell.operators.projection import on_all_cores
 from siftwell.sources import folders, schemas
 from siftwell.sources.files import watch_folder, write_csv
 from siftwell.sources.scratch import temporary_folder
@@ -50,7 +51,7 @@ def archived_topic(archive: str) -> FolderTopic:
 def as_csv_files(rows: DataFrame) -> Iterator[str]:
     """A folder that holds `rows` as CSV files for the duration of the block."""
     with temporary_folder(rows.sparkSession, "replay") as folder:
-        write_csv(rows, folder, mode="append")
+        write_csv(on_all_cores(rows), folder, mode="append")
         yield folder
 
 

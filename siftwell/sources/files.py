@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siftwell.operators.joins import lookup
+from siftwell.sources import folders
 from siftwell.sources.schemas import FILE_LINE
 from siftwell.sources.scratch import materialize
 
@@ -18,6 +19,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary")
 
 # A stream works through a backlog in batches of this size and saves its position after each.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -72,6 +74,14 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     rows.write.options(**CSV_DIALECT, **EXACT_TIMESTAMPS).csv(path, mode=mode, header=True)
 
 
+def replace_csv_export(rows: DataFrame, path: str) -> None:
+    """Write CSV in place of an earlier export. A path that holds anything else is refused."""
+    found = folders.children(rows.sparkSession, path)
+    if foreign := [name for name in found if not name.startswith(SPARK_OUTPUT)]:
+        raise FileExistsError(f"{path} is not an earlier export: it holds {foreign[0]}")
+    write_csv(rows, path, mode="overwrite")
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read one JSON object per line. Times without a zone are UTC."""
     return spark.read.option("timeZone", "UTC").json(path, schema)

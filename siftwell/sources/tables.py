@@ -19,12 +19,16 @@ class Table:
 
     The table is external, so files left by a stopped write never block the next one, and a
     session without a lasting metastore finds the table again by its folder.
+
+    Rows are regrouped by partition before they are written. Turn `regroup` off for a table whose
+    batches each fall in one partition anyway.
     """
 
     spark: SparkSession
     name: str
     format: str = "parquet"
     partition_by: str | None = None
+    regroup: bool = True
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+\.\w+", self.name, re.ASCII):
@@ -117,7 +121,9 @@ class Table:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        if self.partition_by and self.regroup:
+            return rows.hint("rebalance", self.partition_by)
+        return rows
 
     def _overwriter(self, rows: DataFrame, scope: str) -> DataFrameWriter:
         writer = self._clustered(rows).write.format(self.format).mode("overwrite")

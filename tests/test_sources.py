@@ -28,6 +28,13 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
     assert_same_rows(files.read_csv(spark, f"{tmp_path}/out"), rows)
 
 
+@pytest.mark.parametrize("target", ["", "/notes.txt"], ids=["folder", "file"])
+def test_an_export_never_replaces_other_files(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("stays")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        files.replace_csv_export(spark.range(1), f"{tmp_path}{target}")
+
+
 def test_windows_line_ends_are_no_part_of_the_last_field(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b'text,lang\r\n"say ""hi""\rnow",en\r\n')
     assert rows_of(files.read_csv(spark, str(tmp_path))) == [('say "hi"\rnow', "en")]
