@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.cases import parsing, reports
-from siftwell.functions.times import utc_week, week_start
 from siftwell.operators.ranking import preview
 from siftwell.sources.files import read_csv
+from siftwell.sources.partitions import week_of, week_of_day
 from siftwell.sources.schemas import CASE_REPORT, as_text
 from siftwell.sources.tables import Table
 from siftwell.sources.upserts import append_new, merge
@@ -68,7 +68,7 @@ def store_case_days(typed: DataFrame, database: str) -> CaseTables:
             F.lit(None).cast("timestamp").alias("delivered_at"),
             F.lit(None).cast("string").alias("source_file"),
             F.lit(None).cast("bigint").alias("line_no"),
-            week_start(F.col("date")).alias("week"),
+            week_of_day(F.col("date")),
         )
     )
     return tables
@@ -77,7 +77,7 @@ def store_case_days(typed: DataFrame, database: str) -> CaseTables:
 def day_revisions(parsed: DataFrame) -> DataFrame:
     """The usable rows of `parsing.parse_revisions`, shaped for the table of daily counts."""
     usable = parsed.where(parsing.has_day_key()).drop("line")
-    return usable.withColumn("week", week_start(F.col("date")))
+    return usable.select("*", week_of_day(F.col("date")))
 
 
 def apply_case_revisions(lines: DataFrame, database: str) -> CaseTables:
@@ -89,7 +89,7 @@ def apply_case_revisions(lines: DataFrame, database: str) -> CaseTables:
     tables = CaseTables(lines.sparkSession, database)
     parsed = parsing.parse_revisions(lines)
     rejected = parsed.where(~parsing.has_day_key()).select(
-        *parsing.REVISION_ORDER, "line", utc_week(F.col("delivered_at")).alias("week")
+        *parsing.REVISION_ORDER, "line", week_of("delivered_at")
     )
     append_new(tables.quarantine, rejected, parsing.REVISION_ORDER)
     merge(tables.days, day_revisions(parsed), parsing.latest_revision)

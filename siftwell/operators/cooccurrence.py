@@ -81,7 +81,7 @@ def _group_sizes(members: DataFrame) -> tuple[DataFrame, dict]:
 
 
 def _mark_giants(members: DataFrame, large_groups: DataFrame) -> DataFrame:
-    """Add the group's bit as `giant`: the lowest bit for the largest group, 0 for an ordinary one."""
+    """Add the group's bit as `giant`: the lowest for the largest group, 0 for an ordinary one."""
     place = F.row_number().over(Window.orderBy(F.desc("size"), "group"))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)
     giants = top_k(large_groups, "size", MAX_GIANTS).select("group", bit.alias("giant"))

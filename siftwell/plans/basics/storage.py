@@ -1,7 +1,6 @@
 """Moving a feed into and out of each kind of file and table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from siftwell.cases.parsing import typed_cases
 from siftwell.sources.archive import as_csv_files, feed_path, read_feed

@@ -13,7 +13,7 @@ SHARED = Path(__file__).parent / "shared"
 
 
 def expected_sql(plan: Callable) -> str | None:
-    """The plan's query as one self-contained statement; `None` where SQL cannot state the result."""
+    """The plan's query as one self-contained statement; `None` if it has none."""
     file = Path(inspect.getfile(plan)).with_name(f"{plan.__name__}.sql")
     return with_shared_relations(file.read_text(encoding="utf-8")) if file.exists() else None
 

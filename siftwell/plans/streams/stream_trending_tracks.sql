@@ -1,6 +1,6 @@
 WITH windows AS (
-    SELECT id_song,
-           time_bucket(INTERVAL 15 MINUTE, shared_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+    SELECT id_song, time_bucket(INTERVAL 15 MINUTE, shared_at)
+                    - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM track_mentions WHERE shared_at IS NOT NULL
 )
 SELECT window_start,

@@ -79,8 +79,7 @@ def track_popularity_incremental(
     tables = jobs.store_track_totals(_catalog(spark, archive), messages.where(in_time), database)
     for _ in range(2):
         jobs.add_recent_mentions(messages.where(~in_time), database)
-    total = (F.col("batch_total") + F.col("recent_total")).alias("total")
-    return tables.totals.read().select("id", "batch_total", "recent_total", total)
+    return tables.current_totals()
 
 
 def message_validation(spark: SparkSession, archive: str) -> DataFrame:

@@ -62,7 +62,7 @@ def hashtag_pairs(cleaned: DataFrame, min_posts: int = 2) -> DataFrame:
 
 
 def hashtag_clusters(cleaned: DataFrame, min_posts: int = 2, min_jaccard: float = 0.1) -> DataFrame:
-    """Every tag with its theme: the tags that chains of strong pairs lead to, named by the least."""
+    """Every tag with its cluster: all tags that strong pairs chain together, named by the least."""
     strong = hashtag_pairs(cleaned, min_posts).where(F.col("jaccard") >= min_jaccard)
     links = strong.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"))
     linked = connected_components(links).toDF("tag", "cluster_tag")

@@ -6,11 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.functions.times import instant, utc_week, week_start
+from siftwell.functions.times import instant
 from siftwell.posts import cleaning, collection, hashtags, languages, runs
 from siftwell.posts.validation import RECORD_FIELDS, classify_lines
 from siftwell.sources import schemas
 from siftwell.sources.files import read_json_lines, read_typed_csv, replace_csv_export
+from siftwell.sources.partitions import week_of, week_of_day
 from siftwell.sources.scratch import cached, materialize
 from siftwell.sources.tables import Table
 from siftwell.sources.upserts import append_new, merge
@@ -20,7 +21,7 @@ class PostTables:
     """The tables that the posts jobs keep in a database."""
 
     def __init__(self, spark: SparkSession, database: str) -> None:
-        self.history = Table(spark, f"{database}.post_history", partition_by="week", regroup=False)
+        self.history = Table(spark, f"{database}.post_history", partition_by="week")
         self.snapshot = Table(spark, f"{database}.post_snapshot")
         self.sightings = Table(spark, f"{database}.post_sightings", partition_by="week")
         self.flat = Table(spark, f"{database}.flat_posts")
@@ -95,7 +96,7 @@ def history_rows(records: DataFrame) -> DataFrame:
         *(F.col(name).cast("string") for name in RECORD_FIELDS),
         "run_at",
         post_id.alias("id"),
-        utc_week(F.col("run_at")).alias("week"),
+        week_of("run_at"),
     )
 
 
@@ -128,7 +129,7 @@ def run_posts_job(
     tables = PostTables(spark, database)
     stamp = instant(run_at) if run_at else F.current_timestamp()
     records = read_typed_csv(spark, input_path, schemas.POST_EXPORT)
-    tables.history.append(history_rows(records.withColumn("run_at", stamp)))
+    tables.history.append(history_rows(records.withColumn("run_at", stamp)), regroup=False)
     publish_snapshot(tables, total_language, daily_language)
     return tables
 
@@ -141,7 +142,7 @@ def merge_collection_runs(records: DataFrame, database: str) -> PostTables:
     """
 
     def by_week(seen: DataFrame) -> DataFrame:
-        return seen.withColumn("week", week_start(cleaning.post_day()))
+        return seen.select("*", week_of_day(cleaning.post_day()))
 
     tables = PostTables(records.sparkSession, database)
     changes = by_week(cleaning.sightings(cleaning.clean_posts(records)))

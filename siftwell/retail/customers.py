@@ -116,7 +116,7 @@ def _fit_log_odds(examples: DataFrame) -> Column:
         differ=F.min("bought_again") != F.max("bought_again"),
     )
     if not outcomes["differ"]:
-        # With nothing to learn from, the odds are even a month after a purchase and fall from there.
+        # With nothing to learn from, the odds fall with time and are even after a month.
         return F.ln(30 / F.col("recency_days"))
     training = examples.select(
         array_to_vector(F.array(*features)).alias("features"),

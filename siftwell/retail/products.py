@@ -19,9 +19,10 @@ DEMAND_HALF_LIFE_WEEKS = 10
 def drilldown(sales: DataFrame) -> DataFrame:
     """Each product's total, its best day, and its best and worst country."""
     lines = sales.dropna(subset=["stockcode", "quantity"])
+    breakdowns = [["stockcode", "day"], ["stockcode", "country"]]
     subtotals = (
         lines.select("stockcode", sale_day(), "country", "quantity")
-        .groupingSets([["stockcode", "day"], ["stockcode", "country"]], "stockcode", "day", "country")
+        .groupingSets(breakdowns, "stockcode", "day", "country")
         .agg(F.sum("quantity").alias("subtotal"), (F.grouping("day") == 0).alias("is_daily"))
     )
     subtotal = F.col("subtotal")
@@ -90,7 +91,7 @@ def forecast_demand(
     weighted_root = F.pow(keep, -F.col("week") - 1) * F.sqrt("quantity")
     all_weights = (1 - F.pow(keep, -F.min("week"))) / (1 - keep)
     # Summing decimals makes the result independent of the order in which the weeks arrive.
-    mean_root = F.try_divide(F.sum(F.when(past, weighted_root.cast("decimal(28, 12)"))), all_weights)
+    roots = F.sum(F.when(past, weighted_root.cast("decimal(28, 12)")))
     actuals = (
         F.sum(F.when(F.col("week") == ahead, F.col("quantity")).otherwise(0))
         for ahead in range(weeks)
@@ -99,7 +100,7 @@ def forecast_demand(
         weekly.groupBy("stockcode")
         .agg(
             F.count_if(past).alias("weeks_sold"),
-            F.pow(mean_root, 2).alias("forecast"),
+            F.pow(F.try_divide(roots, all_weights), 2).alias("forecast"),
             F.array(*actuals).alias("actuals"),
         )
         .where(F.col("weeks_sold") >= min_weeks_sold)

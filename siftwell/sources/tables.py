@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from siftwell.sources import folders
 
+# The formats whose files state their own schema.
+SELF_DESCRIBING = ("parquet", "orc")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -19,16 +22,12 @@ class Table:
 
     The table is external, so files left by a stopped write never block the next one, and a
     session without a lasting metastore finds the table again by its folder.
-
-    Rows are regrouped by partition before they are written. Turn `regroup` off for a table whose
-    batches each fall in one partition anyway.
     """
 
     spark: SparkSession
     name: str
     format: str = "parquet"
     partition_by: str | None = None
-    regroup: bool = True
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+\.\w+", self.name, re.ASCII):
@@ -50,10 +49,11 @@ class Table:
         catalog = self.spark.catalog
         if catalog.tableExists(self.name):
             return True
-        if not folders.holds_data(self.spark, self.location):
+        location = self.location
+        if self.format not in SELF_DESCRIBING or not folders.holds_data(self.spark, location):
             return False
-        catalog.createTable(self.name, self.location, self.format)
-        if self.partition_by:
+        catalog.createTable(self.name, location, self.format)
+        if any(column.isPartition for column in catalog.listColumns(self.name)):
             catalog.recoverPartitions(self.name)
         return True
 
@@ -91,27 +91,30 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's contents and their schema its schema."""
-        writer = self._overwriter(rows, "static").option("path", self.location)
-        writer.saveAsTable(self.name)
+        self._create_from(self._regrouped(rows))
 
     def load(self, rows: DataFrame) -> None:
         """Replace the table's contents but keep its declaration, which `rows` must fit."""
         self.declare(rows.schema)
-        rows.select(self.spark.table(self.name).columns).write.insertInto(self.name, overwrite=True)
+        rows.select(self.read().columns).write.insertInto(self.name, overwrite=True)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` in new files, creating the table on first use."""
-        if not self.exists():
-            self.replace(rows)
-            return
-        self._clustered(rows.select(self.spark.table(self.name).columns)).write.insertInto(self.name)
+    def append(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Add `rows` in new files, creating the table on first use.
+
+        Pass `regroup=False` to save a shuffle when all rows fall in one partition.
+        """
+        rows = self._regrouped(rows) if regroup else rows
+        if self.exists():
+            rows.select(self.read().columns).write.insertInto(self.name)
+        else:
+            self._create_from(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall, and leave all others as they are."""
         if not self.exists():
             self.replace(rows)
             return
-        self._overwriter(rows, "dynamic").save(self.location)
+        self._overwriter(self._regrouped(rows), "dynamic").save(self.location)
         self.spark.catalog.recoverPartitions(self.name)
 
     def _create_database(self) -> None:
@@ -119,14 +122,15 @@ class Table:
         if not self.spark.catalog.databaseExists(database):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _create_from(self, rows: DataFrame) -> None:
+        self._overwriter(rows, "static").option("path", self.location).saveAsTable(self.name)
+
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
         # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        if self.partition_by and self.regroup:
-            return rows.hint("rebalance", self.partition_by)
-        return rows
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
     def _overwriter(self, rows: DataFrame, scope: str) -> DataFrameWriter:
-        writer = self._clustered(rows).write.format(self.format).mode("overwrite")
+        writer = rows.write.format(self.format).mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by).option("partitionOverwriteMode", scope)
         return writer

@@ -1,34 +1,22 @@
 """Incremental writes to partitioned tables that are safe to stop and to repeat.
 
 They read and rewrite only the partitions in which the new rows fall. A table takes one writer at
-a time. Partition values are weeks or hash buckets, so there are few enough to list.
+a time.
 """
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from siftwell.operators.dedupe import dedupe
 from siftwell.operators.joins import without_known
 from siftwell.sources import folders
+from siftwell.sources.partitions import partition_values
 from siftwell.sources.tables import Table
 
-# Part of the layout of existing tables: rebuild them if you change it.
-HASH_BUCKETS = 16
 _READY, _APPLIED = "_READY", "_APPLIED"
 
 
-def hash_bucket(key: str) -> Column:
-    """A partition value for tables that are keyed by something other than time."""
-    return F.pmod(F.xxhash64(key), F.lit(HASH_BUCKETS)).cast("int")
-
-
-def touched_partitions(table: Table, rows: DataFrame) -> list:
-    """The partitions of `table` in which `rows` fall."""
-    return [row[0] for row in rows.select(table.partition_by).distinct().collect()]
-
-
 def append_new(
     table: Table, rows: DataFrame, keys: Sequence[str], partitions: Collection | None = None
 ) -> None:
@@ -38,7 +26,7 @@ def append_new(
     """
     fresh = rows.distinct()
     if table.exists():
-        partitions = touched_partitions(table, rows) if partitions is None else partitions
+        partitions = partitions or partition_values(rows, table.partition_by)
         fresh = without_known(fresh, table.read_partitions(partitions), keys)
     table.append(fresh)
 
@@ -59,7 +47,7 @@ def merge(
     if not table.exists():
         table.replace(fold(changes))
         return
-    partitions = touched_partitions(table, changes) if partitions is None else partitions
+    partitions = partitions or partition_values(changes, table.partition_by)
     if not partitions:
         return
     staging = folders.OwnFolder(table.spark, _staging_root(table), "merge")

@@ -1,13 +1,10 @@
-"""Starting queries, and finding the weeks that a batch bears on."""
+"""Starting queries and handling their batches."""
 
 from collections.abc import Callable, Collection
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from siftwell.functions.times import shifted, utc_week
 from siftwell.sources.scratch import cached
 
 
@@ -44,19 +41,3 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
     path = f"{folder}/batch={batch_id}"
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def by_week(rows: DataFrame, time: str) -> DataFrame:
-    """Add the `week` of an instant, the column that the streams' tables are partitioned by."""
-    return rows.withColumn("week", utc_week(F.col(time)))
-
-
-def weeks_near(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> list[date]:
-    """The weeks from `before` seconds before to `after` seconds after any row's time."""
-    reach = (utc_week(shifted(F.col(time), seconds)) for seconds in (-before, 0, after))
-    return [row[0] for row in rows.select(F.explode(F.array(*reach))).distinct().collect()]
-
-
-def and_following(weeks: Collection[date]) -> set[date]:
-    """The weeks, and the one after each."""
-    return {*weeks, *(week + timedelta(weeks=1) for week in weeks if week.year < date.max.year)}

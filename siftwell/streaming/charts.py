@@ -1,17 +1,21 @@
 """Live track charts: an all-time leaderboard, and the trending tracks of every past hour."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siftwell.functions.times import parse_utc
 from siftwell.operators.dedupe import dedupe
+from siftwell.operators.joins import lookup
+from siftwell.sources.partitions import and_following, hash_bucket, week_of, weeks_near
 from siftwell.sources.schemas import COUNT, DATE, INSTANT, INTEGER, TEXT, record
 from siftwell.sources.scratch import cached
 from siftwell.sources.tables import Table
 from siftwell.sources.topics import Topic
-from siftwell.sources.upserts import append_new, hash_bucket, merge
-from siftwell.streaming.batches import and_following, by_week, for_each_batch, weeks_near
+from siftwell.sources.upserts import append_new, merge
+from siftwell.streaming.batches import for_each_batch
 from siftwell.streaming.landing import mention_stream
 from siftwell.tracks.catalog import track_names
 from siftwell.tracks.charts import TREND_WINDOW, trending_tracks
@@ -37,11 +41,10 @@ def start_leaderboard(
     spark = catalog.sparkSession
     tables = LeaderboardTables(spark, database)
     tables.report.declare(LEADERBOARD)
-    stream = shares(topic.subscribe(spark, checkpoint))
-    stream = by_week(stream.withColumn("shared_at", parse_utc(F.col("date"))), "shared_at")
-    return for_each_batch(
-        stream, lambda batch: update_leaderboard(tables, catalog, batch), checkpoint, every
-    )
+    shared = shares(topic.subscribe(spark, checkpoint))
+    timed = shared.withColumn("shared_at", parse_utc(F.col("date")))
+    stream = timed.select("*", week_of("shared_at"))
+    return for_each_batch(stream, partial(update_leaderboard, tables, catalog), checkpoint, every)
 
 
 def update_leaderboard(tables: LeaderboardTables, catalog: DataFrame, batch: DataFrame) -> None:
@@ -59,7 +62,7 @@ def update_leaderboard(tables: LeaderboardTables, catalog: DataFrame, batch: Dat
         .join(changed, "id", "left_semi")
         .groupBy("id")
         .agg(F.sum("total").alias("total"), F.max("last_shared_at").alias("last_shared_at"))
-        .join(track_names(catalog), "id")
+        .join(track_names(lookup(catalog, changed, ["id"], "left_semi")), "id")
     )
     with cached(totals.withColumn("bucket", hash_bucket("id"))) as changes:
         merge(tables.report, changes, lambda rows: dedupe(rows, ["id"], [F.desc("total")]))
@@ -80,7 +83,7 @@ def start_trending(
     tables = TrendingTables(spark, database)
     tables.report.declare(TRENDING)
     stream = mention_stream(spark, topic, checkpoint)
-    return for_each_batch(stream, lambda batch: update_trending(tables, batch), checkpoint, every)
+    return for_each_batch(stream, partial(update_trending, tables), checkpoint, every)
 
 
 def update_trending(tables: TrendingTables, batch: DataFrame) -> None:
@@ -89,4 +92,5 @@ def update_trending(tables: TrendingTables, batch: DataFrame) -> None:
     append_new(tables.mentions, batch, TIMED_MENTION_KEY, weeks)
     # A week's last windows reach into the next.
     ranked = trending_tracks(tables.mentions.read_partitions(and_following(weeks)))
-    tables.report.replace_partitions(by_week(ranked, "window_start").where(F.col("week").isin(weeks)))
+    filed = ranked.select("*", week_of("window_start"))
+    tables.report.replace_partitions(filed.where(F.col("week").isin(weeks)))

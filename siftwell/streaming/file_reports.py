@@ -1,5 +1,7 @@
 """Reports that stay current while post exports and case files arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from siftwell.cases.jobs import day_revisions
 from siftwell.cases.parsing import latest_revision, parse_revisions
 from siftwell.functions.numbers import rate
-from siftwell.functions.times import week_start
 from siftwell.operators.ranking import leader
 from siftwell.posts.cleaning import POST_KEY, clean_posts, post_day
 from siftwell.posts.languages import daily_posts
 from siftwell.sources.files import watch_folder
+from siftwell.sources.partitions import partition_values, week_of_day
 from siftwell.sources.schemas import COUNT, DATE, DECIMAL, POST_EXPORT, TEXT, record
 from siftwell.sources.tables import Table
-from siftwell.sources.upserts import append_new, touched_partitions
+from siftwell.sources.upserts import append_new
 from siftwell.streaming.batches import for_each_batch
 
 LANGUAGE_DAY = record(day=DATE, language=TEXT, posts=COUNT, week=DATE)
@@ -38,16 +40,16 @@ def start_language_counts(
     tables = LanguageTables(spark, database)
     tables.report.declare(LANGUAGE_DAY)
     records = clean_posts(watch_folder(spark, folder, POST_EXPORT, "csv"))
-    posts = records.select(*POST_KEY, week_start(post_day()).alias("week"))
-    return for_each_batch(posts, lambda batch: update_language_counts(tables, batch), checkpoint, every)
+    posts = records.select(*POST_KEY, week_of_day(post_day()))
+    return for_each_batch(posts, partial(update_language_counts, tables), checkpoint, every)
 
 
 def update_language_counts(tables: LanguageTables, batch: DataFrame) -> None:
     """Store the batch's new posts and recount their weeks."""
-    weeks = touched_partitions(tables.posts, batch)
+    weeks = partition_values(batch, "week")
     append_new(tables.posts, batch, POST_KEY, weeks)
     counts = daily_posts(tables.posts.read_partitions(weeks))
-    tables.report.replace_partitions(counts.withColumn("week", week_start(F.col("day"))))
+    tables.report.replace_partitions(counts.select("*", week_of_day(F.col("day"))))
 
 
 class LiveCaseTables:
@@ -66,7 +68,7 @@ def start_case_reports(
     tables = LiveCaseTables(lines.sparkSession, database)
     tables.report.declare(LOCATION_REPORT)
     revisions = day_revisions(parse_revisions(lines))
-    return for_each_batch(revisions, lambda batch: update_case_reports(tables, batch), checkpoint, every)
+    return for_each_batch(revisions, partial(update_case_reports, tables), checkpoint, every)
 
 
 def update_case_reports(tables: LiveCaseTables, batch: DataFrame) -> None:
@@ -76,7 +78,7 @@ def update_case_reports(tables: LiveCaseTables, batch: DataFrame) -> None:
     twice, to no effect: only one version of a day counts.
     """
     tables.revisions.append(batch)
-    revised = tables.revisions.read_partitions(touched_partitions(tables.revisions, batch))
+    revised = tables.revisions.read_partitions(partition_values(batch, "week"))
     tables.weekly.replace_partitions(
         latest_revision(revised)
         .groupBy("location", "week")

@@ -5,16 +5,19 @@ post with every mention of a busy account. Here both streams feed one table of a
 counts come from running totals over each account's hours.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siftwell.functions.times import HOUR, shifted, slot_number
+from siftwell.sources.partitions import and_following, week_of, weeks_near
 from siftwell.sources.schemas import COUNT, DATE, INSTANT, TEXT, record
 from siftwell.sources.tables import Table
 from siftwell.sources.topics import Topic
 from siftwell.sources.upserts import append_new
-from siftwell.streaming.batches import and_following, by_week, for_each_batch, weeks_near
+from siftwell.streaming.batches import for_each_batch
 from siftwell.tracks.mentions import has_sharer, timed_shares
 
 FOLLOW_UP = record(username=TEXT, posted_at=INSTANT, mentions=COUNT, first_track=TEXT, week=DATE)
@@ -38,11 +41,11 @@ def start_follow_ups(
     spark = posts.sparkSession
     tables = FollowUpTables(spark, database)
     tables.report.declare(FOLLOW_UP)
-    written = posts.select(F.col("user.screen_name").alias("username"), F.col("created_at").alias("at"))
+    written = posts.select("user.screen_name", "created_at").toDF("username", "at")
     shared = timed_shares(topic.subscribe(spark, checkpoint)).withColumnRenamed("shared_at", "at")
     both = written.unionByName(shared, allowMissingColumns=True)
-    activity = by_week(both.where(has_sharer() & F.col("at").isNotNull()), "at")
-    return for_each_batch(activity, lambda batch: update_follow_ups(tables, batch), checkpoint, every)
+    stream = both.where(has_sharer() & F.col("at").isNotNull()).select("*", week_of("at"))
+    return for_each_batch(stream, partial(update_follow_ups, tables), checkpoint, every)
 
 
 def update_follow_ups(tables: FollowUpTables, batch: DataFrame) -> None:
@@ -52,7 +55,7 @@ def update_follow_ups(tables: FollowUpTables, batch: DataFrame) -> None:
     is_post = F.col("id_song").isNull()
     posts = tables.activity.read_partitions(weeks).where(is_post)
     mentions = tables.activity.read_partitions(and_following(weeks)).where(~is_post)
-    tables.report.replace_partitions(by_week(follow_ups(posts, mentions), "posted_at"))
+    tables.report.replace_partitions(follow_ups(posts, mentions).select("*", week_of("posted_at")))
 
 
 def follow_ups(posts: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -67,11 +70,12 @@ def follow_ups(posts: DataFrame, mentions: DataFrame) -> DataFrame:
     moments = (
         mentions.groupBy("username", "at")
         .agg(F.count("*").alias("mentions"), F.min("id_song").alias("track"))
-        .select("*", F.explode(F.array(block, block - 1)).alias("block"), F.lit(mention).alias("step"))
+        .withColumn("block", F.explode(F.array(block, block - 1)))
+        .withColumn("step", F.lit(mention))
     )
-    edges = F.create_map(F.lit(start), at, F.lit(end), shifted(at, HOUR))
+    edges = F.explode(F.create_map(F.lit(start), at, F.lit(end), shifted(at, HOUR)))
     hours = posts.select(
-        "username", at.alias("posted_at"), block.alias("block"), F.explode(edges).alias("step", "at")
+        "username", at.alias("posted_at"), block.alias("block"), edges.alias("step", "at")
     )
 
     backwards = Window.partitionBy("username", "block").orderBy(F.desc("at"), "step")

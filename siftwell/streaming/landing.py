@@ -6,11 +6,12 @@ from pyspark.sql.types import StructField, StructType
 
 from siftwell.functions.payloads import SEPARATOR
 from siftwell.sources.files import CSV_DIALECT, EXACT_TIMESTAMPS
+from siftwell.sources.partitions import week_of
 from siftwell.sources.schemas import MESSAGE, TEXT
 from siftwell.sources.tables import Table
 from siftwell.sources.topics import Topic
 from siftwell.sources.upserts import append_new
-from siftwell.streaming.batches import by_week, for_each_batch, start_query
+from siftwell.streaming.batches import for_each_batch, start_query
 from siftwell.tracks.mentions import (
     MENTION_COLUMNS,
     TIMED_MENTION_KEY,
@@ -63,7 +64,7 @@ def start_landing(
 
 def mention_stream(spark: SparkSession, topic: Topic, checkpoint: str) -> DataFrame:
     """The topic's shares that have a time, with their `week`."""
-    return by_week(timed_shares(topic.subscribe(spark, checkpoint)), "shared_at")
+    return timed_shares(topic.subscribe(spark, checkpoint)).select("*", week_of("shared_at"))
 
 
 def start_unique_landing(

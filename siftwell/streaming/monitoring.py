@@ -35,8 +35,8 @@ def start_tail(
 
     if output:
         folders.create(spark, output)
-    messages = topic.subscribe(spark, checkpoint, start)
-    texts = messages.withColumn("value", decode_payload(F.col("value"))).select(TAILED_MESSAGE.names)
+    messages = topic.subscribe(spark, checkpoint, start).select(TAILED_MESSAGE.names)
+    texts = messages.withColumn("value", decode_payload(F.col("value")))
     return start_query(texts.writeStream.foreachBatch(show), checkpoint, every)
 
 

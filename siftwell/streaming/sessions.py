@@ -5,25 +5,33 @@ one session, so sessions are found from at most 48 slots per account and day. Th
 themselves are only ever counted, however busy the account.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from siftwell.functions.times import MINUTE, shifted, slot_number, utc_week
+from siftwell.functions.times import MINUTE, shifted, slot_number
 from siftwell.operators.joins import lookup
+from siftwell.sources.partitions import partition_values, week_of, weeks_near
 from siftwell.sources.schemas import COUNT, DATE, INSTANT, TEXT, record
 from siftwell.sources.scratch import materialize, temporary_folder
 from siftwell.sources.tables import Table
 from siftwell.sources.topics import Topic
-from siftwell.sources.upserts import append_new, finish_stopped_merges, merge, touched_partitions
-from siftwell.streaming.batches import for_each_batch, weeks_near
+from siftwell.sources.upserts import append_new, finish_stopped_merges, merge
+from siftwell.streaming.batches import for_each_batch
 from siftwell.streaming.landing import mention_stream
 from siftwell.tracks.mentions import TIMED_MENTION_KEY, has_sharer
 
 MAX_PAUSE = 30 * MINUTE
 SESSION_SPAN = ("username", "session_start", "session_end")
 SESSION = record(
-    username=TEXT, session_start=INSTANT, session_end=INSTANT, mentions=COUNT, tracks=COUNT, week=DATE
+    username=TEXT,
+    session_start=INSTANT,
+    session_end=INSTANT,
+    mentions=COUNT,
+    tracks=COUNT,
+    week=DATE,
 )
 
 
@@ -36,7 +44,7 @@ class SessionTables:
 
     def sessions(self) -> DataFrame:
         """Each session once, those still open included."""
-        first_week = F.col("week") == utc_week(F.col("session_start"))
+        first_week = F.col("week") == week_of("session_start")
         return self.filed.read().where(first_week).drop("week")
 
 
@@ -47,7 +55,7 @@ def start_sessions(
     tables = SessionTables(spark, database)
     tables.filed.declare(SESSION)
     stream = mention_stream(spark, topic, checkpoint).where(has_sharer())
-    return for_each_batch(stream, lambda batch: update_sessions(tables, batch), checkpoint, every)
+    return for_each_batch(stream, partial(update_sessions, tables), checkpoint, every)
 
 
 def update_sessions(tables: SessionTables, batch: DataFrame) -> None:
@@ -63,7 +71,7 @@ def update_sessions(tables: SessionTables, batch: DataFrame) -> None:
     nearby = tables.filed.read_partitions(weeks).join(accounts, "username", "left_semi")
     with temporary_folder(batch.sparkSession, "sessions") as folder:
         changed = materialize(_grown_sessions(nearby, spans), folder)
-        weeks = touched_partitions(tables.filed, _filed_by_week(changed))
+        weeks = partition_values(_filed_by_week(changed), "week")
         counted = _count_mentions(changed, tables.mentions.read_partitions(weeks))
         merge(tables.filed, _filed_by_week(counted), _drop_absorbed, weeks)
 
@@ -104,7 +112,7 @@ def _count_mentions(sessions: DataFrame, mentions: DataFrame) -> DataFrame:
 
 
 def _filed_by_week(sessions: DataFrame) -> DataFrame:
-    first, last = utc_week(F.col("session_start")), utc_week(F.col("session_end"))
+    first, last = week_of("session_start"), week_of("session_end")
     days = F.explode(F.sequence(F.unix_date(first), F.unix_date(last), F.lit(7)))
     return sessions.withColumn("week", days).withColumn("week", F.date_from_unix_date("week"))
 

@@ -95,5 +95,5 @@ def _rhythm(mentions: DataFrame) -> DataFrame:
 
 def _doubt(signal: str, ordinary: float, extreme: float) -> Column:
     """How much room a signal leaves for a person: 1 if it is ordinary or unknown."""
-    strength = F.least(F.greatest((F.col(signal) - ordinary) / (extreme - ordinary), F.lit(0)), F.lit(1))
-    return 1 - SIGNAL_CONFIDENCE * strength
+    strength = (F.col(signal) - ordinary) / (extreme - ordinary)
+    return 1 - SIGNAL_CONFIDENCE * F.least(F.greatest(strength, F.lit(0)), F.lit(1))

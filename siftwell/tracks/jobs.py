@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.functions.times import leading_date, week_start
+from siftwell.functions.times import leading_date
 from siftwell.operators.aggregates import count_by
 from siftwell.operators.joins import count_matches, without_known
 from siftwell.operators.ranking import preview
 from siftwell.sources.files import read_typed_csv
+from siftwell.sources.partitions import hash_bucket, partition_values, week_of_day
 from siftwell.sources.schemas import TRACK
 from siftwell.sources.scratch import cached
 from siftwell.sources.tables import Table
 from siftwell.sources.topics import Topic
-from siftwell.sources.upserts import append_new, compact, hash_bucket, merge, touched_partitions
+from siftwell.sources.upserts import append_new, compact, merge
 from siftwell.streaming.landing import landing_table, start_landing
 from siftwell.streaming.publishing import TRACK_LINK_WORDS, start_publishing
 from siftwell.tracks import charts, quality
@@ -35,6 +36,11 @@ class TrackTables:
         self.recent = Table(spark, f"{database}.recent_mentions", partition_by="week")
         self.totals = Table(spark, f"{database}.track_totals", partition_by="bucket")
 
+    def current_totals(self) -> DataFrame:
+        """Each catalogue track's mentions in the scheduled count, since then, and in all."""
+        total = (F.col("batch_total") + F.col("recent_total")).alias("total")
+        return self.totals.read().select("id", "batch_total", "recent_total", total)
+
 
 def load_catalog(
     spark: SparkSession,
@@ -100,9 +106,10 @@ def store_track_totals(catalog: DataFrame, messages: DataFrame, database: str) -
     mentions = _weekly_mentions(messages)
     tables.counted.replace(mentions)
     tables.recent.replace(mentions.limit(0))
-    totals = count_matches(listed_ids(catalog), tables.counted.read(), "id", "id_song", "batch_total")
-    no_recent = F.lit(0).cast("bigint")
-    tables.totals.replace(totals.withColumns({"recent_total": no_recent, "bucket": hash_bucket("id")}))
+    counted = tables.counted.read()
+    totals = count_matches(listed_ids(catalog), counted, "id", "id_song", "batch_total")
+    no_recent = F.lit(0).cast("bigint").alias("recent_total")
+    tables.totals.replace(totals.select("*", no_recent, hash_bucket("id")))
     return tables
 
 
@@ -114,18 +121,17 @@ def add_recent_mentions(messages: DataFrame, database: str) -> TrackTables:
     """
     tables = TrackTables(messages.sparkSession, database)
     with cached(_weekly_mentions(messages)) as mentions:
-        weeks = touched_partitions(tables.counted, mentions)
+        weeks = partition_values(mentions, "week")
         uncounted = without_known(mentions, tables.counted.read_partitions(weeks), MENTION_COLUMNS)
         append_new(tables.recent, uncounted, MENTION_COLUMNS, weeks)
     recent = count_by(tables.recent.read(), [F.col("id_song").alias("id")], "recent_total")
-    changes = recent.withColumns({"batch_total": F.lit(None), "bucket": hash_bucket("id")})
+    changes = recent.select("*", F.lit(None).alias("batch_total"), hash_bucket("id"))
     merge(tables.totals, changes, _fold_totals)
     return tables
 
 
 def _weekly_mentions(messages: DataFrame) -> DataFrame:
-    week = week_start(leading_date(F.col("date")))
-    return dedupe_mentions(shares(messages)).withColumn("week", week)
+    return dedupe_mentions(shares(messages)).select("*", week_of_day(leading_date(F.col("date"))))
 
 
 def _fold_totals(totals: DataFrame) -> DataFrame:

@@ -81,9 +81,9 @@ def recommend_tracks(
     model = (
         _neighbours(known, neighbours, min_sharers=2)
         .groupBy("id_song")
-        .agg(F.collect_list(suggestion).alias("suggestions"))
+        .agg(F.collect_list(suggestion).alias("related"))
     )
-    by_taste = lookup(known, model, ["id_song"], "inner").select("username", F.inline("suggestions"))
+    by_taste = lookup(known, model, ["id_song"], "inner").select("username", F.inline("related"))
 
     tie_break = 1 - 1 / (F.max("sharers") + 1)
     score = (F.coalesce(F.sum("evidence"), F.lit(0)) + tie_break) / SCORE_UNIT

@@ -20,12 +20,14 @@ TRACKS = ["T1", "T1", "T1", "t1", "T2", "T2", "T3", "T4", "T5", "T6", "T7", "Los
 TAGS = ["covid19", "COVID19", "CoVid19", "covid", "Flu", "flu", "mask", "café", "😀", "ｚ", " a ", ""]
 LANGUAGES = ["en", "en", "en", "in", "in", "EN", "en ", "und", "", None]
 WORDS = [
-    *("stay", "home", "Home,", "a+b$", '"hi"', "\\", "#", "#Café", "#a_1", "x#y", "#éx", "😀"),
+    *("stay", "home", "Home,", "a+b$", '"hi"', "\\", "#", "#Café", "#a_1", "x#y", "#e\u0301x", "😀"),
     *("@ana", "@BOB", "@cy_9!", "@dee", "@", "TUNES.com/Track", "tunes com track", "track"),
 ]
-GAPS = [" ", " ", " ", "  ", "\t", "\n", "\r", "\r\n", "\x0b", " ", " "]
+GAPS = [" ", " ", " ", "  ", "\t", "\n", "\r", "\r\n", "\x0b", "\u00a0", "\u2028"]
 NUMBERS = ["0", "12", "12.0", "12.7", "-3.5", "007", "1.2K", "n/a", "NaN", "1 204", " 5", "1e3", ""]
-BAD_TIMES = ["", "None", "2020-02-30 10:00:00", "2020-11-01", "2020-11-01 24:00:00", "2020-1-1 1:1:1"]
+BAD_TIMES = ["2020-02-30 10:00:00", "2020-11-01", "2020-11-01 24:00:00", "2020-1-1 1:1:1"]
+DESCRIPTIONS = ["red mug.", " RED  MUG", "red\tmug", "mug ,", ".", "weiß", "\ttin", '7" "a"']
+ARTISTS = ["['Ab', 'Cd']", """["Ef d'Gh", 'Ab']""", "['A, B [Trio]']", "[]", "['']", 'it\'s "X"']
 
 # Around the start of a month, of a week and of a collection run, and the scheduled ranking.
 LANDMARKS = [utc(day) for day in ("2020-11-01", "2020-11-02", "2020-11-16", "2020-12-01 01:00")]
@@ -59,7 +61,7 @@ class OddRecords(random.Random):
 
     def time_text(self) -> str:
         text = f"{self.time():%Y-%m-%d %H:%M:%S}"
-        return self.mostly(text, f" {text}", f"{text}\n", *BAD_TIMES)
+        return self.mostly(text, f" {text}", f"{text}\n", "", "None", *BAD_TIMES)
 
     def text(self) -> str:
         return "".join(word + self.choice(GAPS) for word in self.some(WORDS, 6))
@@ -122,7 +124,7 @@ class OddRecords(random.Random):
         return lines
 
     def post_file_lines(self) -> list[dict]:
-        sound = ["a", " a ", "", '""', '"a,b"', '"say ""hi"""', '""""', "\\", '"\\"', " "]
+        sound = ["a", " a ", "", '""', '"a,b"', '"say ""hi"""', '""""', "\\", '"\\"', "\u2028"]
         damaged = ['"open', 'mid"dle', '"a"b', ' "a"', '"""']
 
         def line() -> str:
@@ -134,7 +136,9 @@ class OddRecords(random.Random):
 
     def case_report(self) -> dict:
         day = date(2020, 11, 1) + timedelta(days=self.choice([*range(22), *range(29, 37)]))
-        report = {name: self.mostly(str(self.randint(0, 9)), *NUMBERS) for name in CASE_REPORT.names}
+        report = {
+            name: self.mostly(str(self.randint(0, 9)), *NUMBERS) for name in CASE_REPORT.names
+        }
         location = self.mostly(self.choice(["Aa", "Aa", "aa", "Flat", "😀"]), "", "ｚ", '"Cc, The"')
         return report | {
             "continent": self.mostly("North", "", "South"),
@@ -157,14 +161,13 @@ class OddRecords(random.Random):
         return self.file_lines(",".join(CASE_REPORT.names), line)
 
     def invoice_lines(self) -> list[dict]:
-        descriptions = ["red mug.", " RED  MUG", "red\tmug", "mug ,", ".", "weiß", "\ttin", '7" "a"']
         times = ["3/7/2020 9:05", "03/07/2020 09:05", "3/31/2020 23:59", "4/1/2020 0:00"]
         bad_times = ["2/30/2020 9:05", "3/7/2020 24:00", "3/7/20 9:05", "3/7/2020 9:05 ", "", None]
         lines = [
             {
                 "invoiceno": self.mostly(str(self.randint(1, 30)), "C1", "C2", "", None),
                 "stockcode": self.mostly(self.choice("AAABBCDEa"), "007", "😀", "ｚ", "", None),
-                "description": self.mostly(self.choice(descriptions), "", None, "two\r\nlines,"),
+                "description": self.mostly(self.choice(DESCRIPTIONS), "", None, "two\r\nlines,"),
                 "quantity": self.mostly(self.choice([1, 1, 2, 2, 3, 0, -1])),
                 "invoicedate": self.mostly(self.choice(times), "12/1/2019 8:00", *bad_times),
                 "customerid": self.mostly(self.randint(1, 8)),
@@ -173,15 +176,15 @@ class OddRecords(random.Random):
             for _ in range(450)
         ]
         changes = [{}, {"quantity": None}, {"quantity": 9}, {"country": None}, {"country": "DE"}]
-        return [*lines, *(line | self.choice(changes) for line in self.choices(lines, k=120)), {}, {}]
+        copies = [line | self.choice(changes) for line in self.choices(lines, k=120)]
+        return [*lines, *copies, {}, {}]
 
     def track_catalog(self) -> list[dict]:
-        artists = ["['Ab', 'Cd']", """["Ef d'Gh", 'Ab']""", "['A, B [Trio]']", "[]", "['']", "it's \"X\""]
         return [
             {
                 "id": self.mostly(self.choice([*TRACKS[:-1], "Unshared"]), "", None),
                 "name": self.mostly(self.text()),
-                "artists": self.mostly(self.choice(artists), "", None, "plain"),
+                "artists": self.mostly(self.choice(ARTISTS), "", None, "plain"),
                 "release_date": self.mostly("2018", "2005-11-26", "", None),
                 "duration_ms": self.mostly(2**40),
                 "tempo": self.mostly(self.random() * 200, 1e-9, None),
@@ -196,7 +199,8 @@ class OddRecords(random.Random):
             partition = self.randrange(3)
             offsets[partition] += self.mostly(1, 1, 1, 2, 7, 70_000, 2**33, 2**49)
             fields = [self.time_text(), self.wrapped_name(), self.link(), "extra"]
-            text = self.mostly("|".join(fields[: self.mostly(3, 1, 2, 4)]), self.text(), "||", " \t")
+            joined = "|".join(fields[: self.mostly(3, 1, 2, 4)])
+            text = self.mostly(joined, self.text(), "||", " \t")
             messages.append(
                 {
                     "msg_offset": offsets[partition],

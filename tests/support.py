@@ -1,9 +1,10 @@
 """Helpers for inspecting and comparing results."""
 
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -100,3 +101,11 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What `explain` prints, uncut."""
+    uncut = {"spark.sql.maxMetadataStringLength": "1000"}
+    with settings(frame.sparkSession, uncut), redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()

@@ -45,7 +45,8 @@ def test_hashtag_authors(spark, archive):
 def test_frequent_words(spark, archive):
     counts = r"""
         SELECT word, count(*)
-        FROM (SELECT unnest(regexp_extract_all(full_text, '[^ \t\n\x0B\f\r]+')) AS word FROM api_posts)
+        FROM (SELECT unnest(regexp_extract_all(full_text, '[^ \t\n\x0B\f\r]+')) AS word
+              FROM api_posts)
         GROUP BY word"""
     exact = dict(ask(archive, counts))
     total = sum(exact.values())

@@ -14,13 +14,13 @@ from tests.support import rows_of, settings, utc
 
 EXAMPLES = {
     text.empty_to_null: {"": None, " ": " "},
-    text.strip_symbols: {"a+$5 #x @y 😀": "a5 #x @y ", "a\tb\nc": "abc", "é é": "e é"},
+    text.strip_symbols: {"a+$5 #x @y 😀": "a5 #x @y ", "a\tb\nc": "abc", "e\u0301\u00a0é": "e\u00a0é"},
     text.strip_apostrophes: {"it's ’so’": "its ’so’"},
-    text.collapse_whitespace: {" a \t\x0b\r\nb  ": " a b  "},
+    text.collapse_whitespace: {" a \t\x0b\r\nb\u00a0\u00a0": " a b\u00a0\u00a0"},
     text.strip_trailing_punctuation: {"a..": "a.", "a,": "a", "a.\n": "a.\n", "a!": "a!"},
     text.flatten_newlines: {"a\n\nb\r\n": "a  b\r "},
-    text.tokenize: {" a  b\ta ": ("a", "b", "a"), "a b|c": ("a b|c",), " ": ()},
-    text.extract_hashtags: {"#café and x#a_1": ("café", "a_1"), "#éx # ##b": ("e", "b")},
+    text.tokenize: {" a  b\ta ": ("a", "b", "a"), "a\u00a0b|c": ("a\u00a0b|c",), " ": ()},
+    text.extract_hashtags: {"#café and x#a_1": ("café", "a_1"), "#e\u0301x # ##b": ("e", "b")},
     text.extract_account_names: {"@Ana, a@b_1é @": ("Ana", "b_1")},
     literals.wrap_bytes_literal: {"it's": "b'it's'", "": "b''"},
     literals.unwrap_bytes_literal: {
@@ -44,7 +44,11 @@ EXAMPLES = {
         "9223372036854775807.9": 2**63 - 1,
         **dict.fromkeys(["9223372036854775808", "1 204", " 1", "1\n", "1e3", "+1", "1.", "١", ""]),
     },
-    numbers.parse_decimal: {"-3.5": -3.5, "2": 2.0, **dict.fromkeys(["NaN", "Infinity", ".5", "1d"])},
+    numbers.parse_decimal: {
+        "-3.5": -3.5,
+        "2": 2.0,
+        **dict.fromkeys(["NaN", "Infinity", ".5", "1d"]),
+    },
     times.parse_date: {
         "2020-02-29": date(2020, 2, 29),
         **dict.fromkeys(["2021-02-29", "2020-2-9", "2020-02-29 ", "2020", "0000-01-01"]),
@@ -91,7 +95,8 @@ def test_examples_and_null(spark, function, ansi):
 
 
 def test_a_missing_field_is_null_and_an_empty_one_is_empty(spark):
-    third = evaluate(spark, lambda value: payloads.split_field(value, 2), ["a|b", "a|b|", "a|b|c|d"])
+    messages = ["a|b", "a|b|", "a|b|c|d"]
+    third = evaluate(spark, lambda value: payloads.split_field(value, 2), messages)
     assert third == [None, "", "c"]
 
 

@@ -29,7 +29,8 @@ def test_pagerank_with_dead_ends_and_a_node_in_several_shards(spark):
 
 def test_shortest_paths_follow_direction_and_pick_the_least_neighbour(spark):
     edges = [(2, 0), (1, 0), (3, 2), (3, 1), (4, 3), (0, 4), (5, 4), (5, 2), (0, 6), (7, 8)]
-    paths = graph.shortest_paths_to(as_frame(spark, edges), spark.createDataFrame([(0,)], "node int"))
+    target = spark.createDataFrame([(0,)], "node int")
+    paths = graph.shortest_paths_to(as_frame(spark, edges), target)
     assert_same_rows(paths, [(0, 0, None), (1, 1, 0), (2, 1, 0), (3, 2, 1), (4, 3, 3), (5, 2, 2)])
 
 

@@ -93,10 +93,11 @@ def test_an_export_is_named_after_its_tags_and_replaces_the_last(run, file, tmp_
     tagged = [post(n, ' a,"b"\r\nc', ["FLU", "café"]) for n in (1, 2)]
     source = file("posts.json", "".join([*tagged, post(3, tags=["flu"])]))
     neighbour = file("out/notes.txt", "stays")
+    output = tmp_path / "out"
     for limit in (5, 1):
-        run("collect-posts", input_path=source, output=tmp_path / "out", phrase="#flu #café", limit=limit)
+        run("collect-posts", input_path=source, output=output, phrase="#flu #café", limit=limit)
 
-    (export,) = (tmp_path / "out").glob("flu_caf*/*.csv")
+    (export,) = output.glob("flu_caf*/*.csv")
     with export.open(newline="", encoding="utf-8") as text:
         assert list(csv.reader(text)) == [
             ["date", "tweet", "username", "all_hashtags", "followers", "languange"],
@@ -218,14 +219,19 @@ def test_the_retail_job_drills_into_the_winners_or_a_given_product(spark, run, f
     ]
     product = {"stock_code": "S2", "description": "NO SUCH ITEM"}
     run("report-retail", "--infer-types", input_path=source, database=database, **product)
-    assert rows_of(tables.all_reports())[2:] == [("top_day", "2011-03-09", 9), ("top_country", "DE", 9)]
+    assert rows_of(tables.all_reports())[2:] == [
+        ("top_day", "2011-03-09", 9),
+        ("top_country", "DE", 9),
+    ]
 
 
 def test_further_catalogue_columns_pass_through(spark, run, file, database):
     source, table = file("tracks.csv", CATALOG), f"{database}.tracks"
     run("load-catalog", "--infer-types", input_path=source, table=table)
-    expected = [("T1", "One ", "Ab, Cd", 1999), ("T2", "Two", "Ab", 2001), ("T3", "Three", "", None)]
-    assert_same_rows(spark.table(table), expected)
+    assert_same_rows(
+        spark.table(table),
+        [("T1", "One ", "Ab, Cd", 1999), ("T2", "Two", "Ab", 2001), ("T3", "Three", "", None)],
+    )
 
 
 def test_the_track_system_resumes_after_a_stop(spark, run, file, database, tmp_path, monkeypatch):
@@ -258,8 +264,8 @@ def test_increments_may_overlap_each_other_and_the_scheduled_count(spark, odd, d
     tables = tracks.store_track_totals(read_feed(spark, odd, "track_catalog"), scheduled, database)
     for increment in ("msg_partition <= 1", "msg_partition >= 1"):
         tracks.add_recent_mentions(messages.where(increment), database)
-    totals = tables.totals.read().drop("bucket").withColumn("total", F.expr("batch_total + recent_total"))
-    assert_matches_sql(totals, odd, expected_sql(all_plans()["track_popularity_incremental"]))
+    expected = expected_sql(all_plans()["track_popularity_incremental"])
+    assert_matches_sql(tables.current_totals(), odd, expected)
 
 
 def test_the_quarantine_holds_exactly_the_faulty_messages(spark, odd, database):

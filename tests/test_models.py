@@ -59,7 +59,8 @@ def test_recommendations_are_new_to_the_account_and_beat_the_chart(spark, archiv
         assert len(recommended[account]) == min(10, len(chart) - len(known))
         assert all(track in sharers and track not in known for track in recommended[account])
         hits += not later[account].isdisjoint(recommended[account])
-        chart_hits += not later[account].isdisjoint(islice((t for t in chart if t not in known), 10))
+        by_chart = islice((track for track in chart if track not in known), 10)
+        chart_hits += not later[account].isdisjoint(by_chart)
     assert hits >= (1.5 if len(chart) > 10 else 1) * chart_hits
 
 
@@ -116,7 +117,8 @@ def test_the_case_forecast_beats_repeating_the_last_count(spark, archive):
 
 
 def test_the_case_forecast_does_not_see_later_days(spark, sample):
-    daily, day = daily_cases(typed_cases(read_feed(spark, sample, "case_reports"))), date(2020, 11, 1)
+    daily = daily_cases(typed_cases(read_feed(spark, sample, "case_reports")))
+    day = date(2020, 11, 1)
     blinded = forecast_new_cases(daily.where(F.col("date") <= day), day)
     assert_same_rows(blinded.drop("actual"), rows_of(forecast_new_cases(daily, day).drop("actual")))
 
@@ -130,7 +132,8 @@ def test_the_fatality_regression_is_the_least_squares_fit(spark, archive):
           AND median_age + diabetes_prevalence + hospital_beds_per_thousand IS NOT NULL
         QUALIFY date = max(date) OVER (PARTITION BY location)"""
     data = np.array(ask(archive, usable))
-    _, coefficients, observations = zip(*rows_of(cases.fatality_regression(spark, archive)), strict=True)
+    found = rows_of(cases.fatality_regression(spark, archive))
+    _, coefficients, observations = zip(*found, strict=True)
     assert coefficients == pytest.approx(np.linalg.lstsq(data[:, :4], data[:, 4])[0], rel=1e-8)
     assert set(observations) == {len(data)}
 
@@ -192,7 +195,8 @@ def test_repurchase_probabilities_rank_returning_customers_higher(spark, archive
 
 
 def test_repurchase_probabilities_do_not_see_later_purchases(spark, sample):
-    bought, cutoff = customers.purchases(read_feed(spark, sample, "invoice_lines")), date(2020, 10, 1)
+    bought = customers.purchases(read_feed(spark, sample, "invoice_lines"))
+    cutoff = date(2020, 10, 1)
     full, blinded = (
         customers.predict_repurchase(rows, cutoff).drop("bought_again")
         for rows in (bought, bought.where(F.col("day") < cutoff))
@@ -208,7 +212,7 @@ def test_topics_separate_posts_with_different_vocabularies(spark):
 
     rows = [(str(n), theme, "en", text(theme)) for theme in ("flu", "jazz") for n in range(90)]
     rows += [(None, None, None, None), ("0", "wordless", "en", "the @flu1 https://m.example/flu1")]
-    frame = spark.createDataFrame(rows, "date string, username string, language string, tweet string")
+    frame = spark.createDataFrame(rows, ["date", "username", "language", "tweet"])
     found = post_topics(frame, topics=2).collect()
 
     assert len(found) == len(rows)
@@ -226,7 +230,8 @@ def test_every_odd_post_gets_a_row_of_topics(spark, odd):
 
 
 def test_communities_cover_everyone_and_keep_most_shares_inside(spark, archive):
-    links = ask(archive, "SELECT DISTINCT username, id_song FROM track_mentions WHERE username <> ''")
+    shared = "SELECT DISTINCT username, id_song FROM track_mentions WHERE username <> ''"
+    links = ask(archive, shared)
     rows = rows_of(tracks.listener_communities(spark, archive))
     degrees = Counter(end for a, t in links for end in (("account", a), ("track", t)))
     assert_same_rows([(row[:2], row[3]) for row in rows], degrees.items())
@@ -248,8 +253,9 @@ def test_machines_score_high_and_their_mentions_are_discounted(spark):
         "newcomer": [0, 60, 120, 180, 240, 300],
         "": [0],
     }
+    only_track = {"promoter": "pushed"}
     rows = [
-        (start + timedelta(seconds=at), name, str(n), "pushed" if name == "promoter" else f"{name}{n}")
+        (start + timedelta(seconds=at), name, str(n), only_track.get(name, f"{name}{n}"))
         for name in seconds
         for n, at in enumerate(seconds[name])
     ]

@@ -1,5 +1,6 @@
 """Every plan against the SQL beside it: on sample data, on odd rows and on no rows at all."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 import siftwell.plans
 from siftwell.plans.expected import expected_sql
 from siftwell.plans.registry import all_plans
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 
 PLANS = all_plans()
 EXACT = [name for name, plan in PLANS.items() if expected_sql(plan)]
@@ -18,7 +19,9 @@ OPEN = [name for name in PLANS if name not in EXACT]
 @pytest.mark.parametrize("name", EXACT)
 def test_plan_matches_its_sql(spark, request, name, archive):
     folder, plan = request.getfixturevalue(archive), PLANS[name]
-    assert_matches_sql(plan(spark, folder), folder, expected_sql(plan))
+    result = plan(spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, folder, expected_sql(plan))
 
 
 @pytest.mark.parametrize("name", [name for name in OPEN if name != "fatality_regression"])

@@ -19,7 +19,7 @@ MONDAY, NEXT_MONDAY = date(2020, 11, 2), date(2020, 11, 9)
 
 def test_any_text_survives_a_csv_export(spark, tmp_path):
     draw = random.Random(1)
-    characters = [*"a ,\"'\\\t\n\r#é😀", "\r\n", "\x00", "﻿", " "]
+    characters = [*"a ,\"'\\\t\n\r#é😀", "\r\n", "\x00", "\ufeff", "\u2028"]
     rows = [
         tuple("".join(draw.choices(characters, k=draw.randrange(5))) or None for _ in range(3))
         for _ in range(3_000)

@@ -97,7 +97,7 @@ def test_landing_keeps_odd_bytes_and_hides_files_of_failed_tasks(spark, drill, d
     (landed,) = data_files(table.location)
     shutil.copy(landed, landed.with_name("part-of-a-failed-task.csv"))
     assert rows_of(table.read()) == [
-        ("﻿#", "�", ' \x00"\r\n', ""),
+        ("\ufeff#", "\ufffd", ' \x00"\r\n', ""),
         ("", None, None, None),
         (None, None, None, None),
         ("", "", "", ""),
@@ -106,7 +106,9 @@ def test_landing_keeps_odd_bytes_and_hides_files_of_failed_tasks(spark, drill, d
 
 def test_unique_landing(spark, drill, database):
     table = Table(spark, f"{database}.landed")
-    drill.run(lambda: landing.start_unique_landing(spark, drill.topic, table.name, drill.checkpoint))
+    drill.run(
+        lambda: landing.start_unique_landing(spark, drill.topic, table.name, drill.checkpoint)
+    )
     drill.check(table.read().drop("week"), plans.stream_mentions_dedupe)
 
 
@@ -124,7 +126,9 @@ def test_word_count(spark, drill, tmp_path, capsys):
 def test_a_live_tail_skips_the_backlog_and_misses_nothing_after(spark, drill, tmp_path, capsys):
     output = str(tmp_path / "seen")
     drill.topic.deliver(messages(spark, b"backlog"))
-    query = monitoring.start_tail(spark, drill.topic, drill.checkpoint, "latest", output, "1 second")
+    query = monitoring.start_tail(
+        spark, drill.topic, drill.checkpoint, "latest", output, every="1 second"
+    )
     drill.topic.deliver(messages(spark, b"while running"))
     query.processAllAvailable()
     query.stop()
@@ -137,12 +141,15 @@ def test_a_live_tail_skips_the_backlog_and_misses_nothing_after(spark, drill, tm
 
 
 def test_lateness(spark, drill, database):
-    drill.run(lambda: monitoring.start_lateness_monitor(spark, drill.topic, database, drill.checkpoint))
+    drill.run(
+        lambda: monitoring.start_lateness_monitor(spark, drill.topic, database, drill.checkpoint)
+    )
     tables = monitoring.LatenessTables(spark, database)
     drill.check(tables.hours.read(), plans.stream_late_messages)
     late = """SELECT msg_partition, msg_offset FROM parsed_messages
               WHERE arrived_at > shared_at + INTERVAL 10 MINUTE"""
-    assert_same_rows(tables.late.read().select("msg_partition", "msg_offset"), ask(drill.archive, late))
+    copied = tables.late.read().select("msg_partition", "msg_offset")
+    assert_same_rows(copied, ask(drill.archive, late))
 
 
 def test_leaderboard(spark, drill, database):
@@ -174,6 +181,16 @@ def test_one_late_mention_joins_two_sessions_that_last_for_weeks(spark, drill, d
     assert rows_of(tables.sessions()) == [("bot", times[0], times[-1], 1_500, 24)]
 
 
+def test_times_at_the_ends_of_the_calendar_do_not_stop_a_stream(spark, drill, database):
+    times = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"]
+    for _ in range(2):
+        drill.topic.deliver(messages(spark, *(f"{time}|ana|/track/T1".encode() for time in times)))
+        sessions.start_sessions(spark, drill.topic, database, drill.checkpoint).awaitTermination()
+    found = sessions.SessionTables(spark, database).sessions()
+    starts = found.select(F.unix_seconds("session_start").cast("double"), "mentions")
+    assert_same_rows(starts, [(utc(time).timestamp(), 1) for time in times])
+
+
 def test_follow_ups(spark, drill, database):
     drill.run(
         lambda: follow_ups.start_follow_ups(
@@ -188,7 +205,8 @@ def test_follow_ups(spark, drill, database):
 
 def test_language_counts(spark, drill, database):
     def export(number):
-        write_csv(drill.part("scraped_posts", number).select(POST_EXPORT.names), drill.inbox, "append")
+        records = drill.part("scraped_posts", number).select(POST_EXPORT.names)
+        write_csv(records, drill.inbox, "append")
 
     drill.run(
         lambda: file_reports.start_language_counts(spark, drill.inbox, database, drill.checkpoint),
@@ -204,4 +222,5 @@ def test_case_reports(spark, drill, database):
         lambda: file_reports.start_case_reports(drill.watch(feed), database, drill.checkpoint),
         drill.files(feed),
     )
-    drill.check(file_reports.LiveCaseTables(spark, database).report.read(), plans.stream_case_reports)
+    report = file_reports.LiveCaseTables(spark, database).report.read()
+    drill.check(report, plans.stream_case_reports)
