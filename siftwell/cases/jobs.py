@@ -23,22 +23,18 @@ class CaseTables:
         self.quarantine = Table(spark, f"{database}.case_line_quarantine", partition_by="week")
 
 
-def load_cases(
-    spark: SparkSession, input_path: str, database: str, multiline: bool = True
-) -> CaseTables:
+def load_cases(spark: SparkSession, input_path: str, database: str) -> CaseTables:
     """Replace the contents of the typed case table with a CSV file, read by position."""
     tables = CaseTables(spark, database)
     tables.cases.declare(CASE_REPORT)
-    text = read_csv(spark, input_path, as_text(CASE_REPORT), multiline=multiline)
+    text = read_csv(spark, input_path, as_text(CASE_REPORT))
     tables.cases.load(parsing.typed_cases(text))
     return tables
 
 
-def run_epidemic_job(
-    spark: SparkSession, input_path: str, database: str, multiline: bool = True
-) -> CaseTables:
+def run_epidemic_job(spark: SparkSession, input_path: str, database: str) -> CaseTables:
     """Load the case file, publish each location's average and peak day, and show the peaks."""
-    tables = load_cases(spark, input_path, database, multiline)
+    tables = load_cases(spark, input_path, database)
     cases = tables.cases.read()
     tables.averages.replace(reports.average_new_cases(cases))
     tables.peaks.replace(reports.peak_new_cases(cases))

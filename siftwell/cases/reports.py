@@ -1,8 +1,9 @@
-"""Summaries of the case counts by location, region and day."""
+"""Summaries of the case counts by location, region, day and delivered file."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwell.cases.parsing import DAILY_COUNTS, DAY_KEY, has_day_key, latest_revision
 from siftwell.functions.numbers import rate
 from siftwell.functions.times import week_start
 from siftwell.operators.aggregates import avg_by, count_by, sum_by
@@ -70,3 +71,28 @@ def posts_beside_cases(post_days: DataFrame, daily: DataFrame) -> DataFrame:
     cases = sum_by(without_aggregate_areas(daily), [F.col("date").alias("day")], "new_cases")
     days = posts.join(cases, "day", "full").fillna(0, "posts")
     return days.withColumn("posts_per_1000_cases", rate(F.col("posts"), F.col("new_cases"), 1_000))
+
+
+def revision_impact(daily: DataFrame, revisions: DataFrame) -> DataFrame:
+    """What applying parsed revision files to the daily counts would do, file by file.
+
+    Each line is `rejected`, `superseded` by a later one, `inserted` as a new day, or meets a known
+    day and leaves it `changed` or `confirmed`. `new_cases_added` is the file's net effect.
+    """
+    counts = F.struct(*DAILY_COUNTS)
+    compared = latest_revision(revisions.where(has_day_key())).join(
+        daily.select(*DAY_KEY, counts.alias("before")), list(DAY_KEY), "left"
+    )
+    added = F.coalesce("new_cases", F.lit(0)) - F.coalesce("before.new_cases", F.lit(0))
+    effects = compared.groupBy("source_file").agg(
+        F.count_if(F.isnull("before")).alias("inserted"),
+        F.count_if(F.col("before") != counts).alias("changed"),
+        F.count_if(F.col("before") == counts).alias("confirmed"),
+        F.sum(added).alias("new_cases_added"),
+    )
+    deliveries = revisions.groupBy("source_file").agg(
+        F.count("*").alias("lines"), F.count_if(~has_day_key()).alias("rejected")
+    )
+    files = deliveries.join(effects, "source_file", "left").fillna(0)
+    superseded = F.expr("lines - rejected - inserted - changed - confirmed")
+    return files.withColumn("superseded", superseded)

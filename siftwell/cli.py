@@ -29,7 +29,6 @@ OPTIONS = {
     "output": {"help": "output folder"},
     "phrase": {"help": "search phrase with one or more #hashtags"},
     "run_at": {"type": datetime.fromisoformat, "help": "time of the collection run, in UTC"},
-    "single_line": {"action": "store_true", "help": "no field holds a line break, so split files"},
     "start": {"choices": ["earliest", "latest"], "help": "where a new subscription begins"},
     "stock_code": {"help": "stock code to drill into, instead of the best seller"},
     "table": {"help": "table name, as database.table"},

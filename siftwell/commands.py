@@ -83,11 +83,9 @@ def run_collection(
 
 
 @command
-def report_cases(
-    spark: SparkSession, input_path: str, database: str, single_line: bool = False
-) -> None:
+def report_cases(spark: SparkSession, input_path: str, database: str) -> None:
     """Load the epidemic CSV file, and publish each location's average and peak day."""
-    cases.run_epidemic_job(spark, input_path, database, multiline=not single_line)
+    cases.run_epidemic_job(spark, input_path, database)
 
 
 @command
@@ -113,25 +111,20 @@ def report_retail(
     stock_code: str | None = None,
     description: str | None = None,
     infer_types: bool = False,
-    single_line: bool = False,
 ) -> None:
     """Clean invoice lines from CSV, and publish the best- and worst-seller reports."""
     tables = retail.run_retail_job(
-        spark, input_path, database, stock_code, description, infer_types, multiline=not single_line
+        spark, input_path, database, stock_code, description, infer_types
     )
     tables.all_reports().show(truncate=False)
 
 
 @command
 def load_catalog(
-    spark: SparkSession,
-    input_path: str,
-    table: str,
-    infer_types: bool = False,
-    single_line: bool = False,
+    spark: SparkSession, input_path: str, table: str, infer_types: bool = False
 ) -> None:
     """Replace the track catalogue table from CSV."""
-    tracks.load_catalog(spark, input_path, table, infer_types, multiline=not single_line)
+    tracks.load_catalog(spark, input_path, table, infer_types)
 
 
 @command

@@ -55,8 +55,8 @@ def filter_then_project(spark: SparkSession, archive: str) -> DataFrame:
 
 def hashtag_search(spark: SparkSession, archive: str) -> DataFrame:
     """The newest original posts with the default hashtag, up to the export limit."""
-    tags = collection.phrase_hashtags(collection.DEFAULT_PHRASE)
-    found = collection.hashtag_search(read_feed(spark, archive, "api_posts"), tags)
+    posts = read_feed(spark, archive, "api_posts")
+    found = collection.hashtag_search(posts, collection.DEFAULT_TAGS)
     return found.select("id", "created_at", "full_text")
 
 

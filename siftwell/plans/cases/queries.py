@@ -53,6 +53,12 @@ def case_revisions_upsert(spark: SparkSession, archive: str) -> DataFrame:
     return tables.days.read().select(*parsing.DAY_KEY, *parsing.DAILY_COUNTS, "source_file")
 
 
+def case_revision_impact(spark: SparkSession, archive: str) -> DataFrame:
+    """A dry run of the revisions: what each delivered file inserts, changes and gets rejected."""
+    revisions = parsing.parse_revisions(read_feed(spark, archive, "case_file_lines"))
+    return reports.revision_impact(_daily(spark, archive), revisions)
+
+
 def case_schema_inference(spark: SparkSession, archive: str) -> DataFrame:
     """The type of each raw column, and the values that stand in the way of a typed load."""
     return infer_column_types(read_feed(spark, archive, "case_reports"))

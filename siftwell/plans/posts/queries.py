@@ -13,6 +13,7 @@ from siftwell.posts import (
     jobs,
     languages,
     network,
+    runs,
     suggestions,
     themes,
     words,
@@ -60,6 +61,14 @@ def posts_scheduled_runs(spark: SparkSession, archive: str) -> DataFrame:
     return jobs.run_collection(posts, scratch_database(spark)).run_log.read()
 
 
+def collection_coverage(
+    spark: SparkSession, archive: str, limit: int = collection.EXPORT_LIMIT
+) -> DataFrame:
+    """How many of each day's matching posts the runs exported, given their limit."""
+    fetched = runs.assign_runs(read_feed(spark, archive, "api_posts"), runs.Timetable())
+    return runs.export_coverage(fetched, collection.DEFAULT_TAGS, limit)
+
+
 def posts_flatten(spark: SparkSession, archive: str) -> DataFrame:
     """Load the nested posts from JSON lines into a flat table."""
     with temporary_folder(spark, "replay") as folder:
@@ -177,8 +186,8 @@ def hashtag_suggestion(
     spark: SparkSession, archive: str, train_before: datetime = MID_NOVEMBER
 ) -> DataFrame:
     """Three hashtags for each later post. The searched tag, which most posts carry, is left out."""
-    searched = collection.phrase_hashtags(collection.DEFAULT_PHRASE)
-    return suggestions.suggest_hashtags(_latest_posts(spark, archive), train_before, searched)
+    posts = _latest_posts(spark, archive)
+    return suggestions.suggest_hashtags(posts, train_before, collection.DEFAULT_TAGS)
 
 
 def post_topics(spark: SparkSession, archive: str) -> DataFrame:

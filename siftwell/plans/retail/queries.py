@@ -102,6 +102,11 @@ def returns_matching(spark: SparkSession, archive: str) -> DataFrame:
     return returns.match_returns(_sales(spark, archive))
 
 
+def stock_return_rates(spark: SparkSession, archive: str) -> DataFrame:
+    """Each product's units sold and returned."""
+    return returns.return_rates(_sales(spark, archive))
+
+
 def basket_pairs(spark: SparkSession, archive: str) -> DataFrame:
     """The pairs of products that are bought together, with confidence and lift."""
     return baskets.basket_pairs(_raw(spark, archive))

@@ -11,7 +11,7 @@ from siftwell.sources.scratch import scratch_database, scratch_path
 from siftwell.sources.topics import FolderTopic
 from siftwell.streaming.landing import start_landing
 from siftwell.tracks import audience, automation, charts, jobs, quality, tastes
-from siftwell.tracks.catalog import clean_catalog
+from siftwell.tracks.catalog import clean_catalog, repeated_ids
 from siftwell.tracks.mentions import dedupe_mentions, shares, timed_shares
 
 MID_NOVEMBER = datetime(2020, 11, 16, tzinfo=UTC)
@@ -44,6 +44,11 @@ def catalog_load(spark: SparkSession, archive: str) -> DataFrame:
         return jobs.load_catalog(spark, files, f"{scratch_database(spark)}.track_catalog").read()
 
 
+def catalog_repeated_ids(spark: SparkSession, archive: str) -> DataFrame:
+    """The ids that the catalogue lists more than once, and whether their rows agree."""
+    return repeated_ids(_catalog(spark, archive))
+
+
 def mentions_compact(spark: SparkSession, archive: str) -> DataFrame:
     """The landed messages, compacted into a table that holds each mention once."""
     database = _database_with_landed_messages(spark, archive)
@@ -87,6 +92,11 @@ def message_validation(spark: SparkSession, archive: str) -> DataFrame:
     return jobs.validate_messages(_messages(spark, archive), scratch_database(spark))
 
 
+def message_resend_delays(spark: SparkSession, archive: str) -> DataFrame:
+    """How many hours apart the copies of resent mentions arrive."""
+    return quality.resend_delays(_messages(spark, archive))
+
+
 def topic_offset_gaps(spark: SparkSession, archive: str) -> DataFrame:
     """The ranges of offsets that are missing from each partition."""
     return quality.offset_gaps(_messages(spark, archive))

@@ -11,7 +11,8 @@ from siftwell.functions.text import contains_all, flatten_newlines
 from siftwell.functions.times import format_utc
 from siftwell.operators.ranking import best_per_group
 
-DEFAULT_PHRASE = "#covid19"
+DEFAULT_TAGS = ("covid19",)
+DEFAULT_PHRASE = " ".join(f"#{tag}" for tag in DEFAULT_TAGS)
 EXPORT_LIMIT = 1_000
 
 

@@ -67,7 +67,7 @@ def hashtag_clusters(cleaned: DataFrame, min_posts: int = 2, min_jaccard: float
     links = strong.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"))
     linked = connected_components(links).toDF("tag", "cluster_tag")
     sized = lookup(linked, count_by(linked, ["cluster_tag"], "cluster_size"), ["cluster_tag"])
-    tags = post_tags(cleaned).select("tag").distinct()
+    tags = listed_tags(cleaned).select("tag").distinct()
     return tags.join(sized, "tag", "left").select(
         "tag",
         F.coalesce("cluster_tag", "tag").alias("cluster_tag"),

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwell.functions.times import DAY, HOUR, floor_time, instant, shifted
+from siftwell.functions.times import DAY, HOUR, floor_time, instant, shifted, utc_day
 from siftwell.operators.aggregates import count_by
 from siftwell.operators.ranking import top_per_group
 from siftwell.posts.cleaning import POST_KEY
@@ -51,11 +51,31 @@ def assign_runs(
 
 def run_exports(posts: DataFrame, tags: Sequence[str], limit: int) -> DataFrame:
     """The records that each run exports: its `limit` newest original posts with the tags."""
-    found = latest_fetch(posts, within=["run_at"]).where(matches_search(tags))
-    newest = top_per_group(found, ["run_at"], newest_first(), limit)
+    newest = top_per_group(_found_by_run(posts, tags), ["run_at"], newest_first(), limit)
     return export_records(newest, keep=["id", "run_at"])
 
 
+def export_coverage(posts: DataFrame, tags: Sequence[str], limit: int) -> DataFrame:
+    """By day of writing: the posts that the runs `found`, and how many any run `exported`.
+
+    The export limit silently thins out busy days, and with them every count made from exports.
+    """
+    found = _found_by_run(posts, tags).select("id", "run_at", "created_at")
+    exported = top_per_group(found, ["run_at"], newest_first(), limit)
+    return (
+        found.unionByName(exported, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(utc_day(F.min("created_at")).alias("day"), F.count("position").alias("exports"))
+        .groupBy("day")
+        .agg(F.count("*").alias("found"), F.count_if(F.col("exports") > 0).alias("exported"))
+        .withColumn("coverage", F.col("exported") / F.col("found"))
+    )
+
+
+def _found_by_run(posts: DataFrame, tags: Sequence[str]) -> DataFrame:
+    return latest_fetch(posts, within=["run_at"]).where(matches_search(tags))
+
+
 def run_log(history: DataFrame) -> DataFrame:
     """What each run in the history exported and added, and the snapshot's state after it."""
     first_seen = history.groupBy(*POST_KEY).agg(F.min("run_at").alias("run_at"))

@@ -1,9 +1,11 @@
-"""Tracing returned goods back to their purchase."""
+"""Returned goods: which purchase they take back, and which products come back most."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwell.functions.numbers import rate
 from siftwell.operators.joins import asof_join
+from siftwell.retail.sellers import units_returned, units_sold
 from siftwell.sources.scratch import materialize
 
 
@@ -28,3 +30,14 @@ def match_returns(sales: DataFrame) -> DataFrame:
     return asof_join(returns, purchases, keys, "returned_at", "purchased_at").select(
         *returns.columns, "purchase_invoiceno", "purchased_at", "purchase_quantity"
     )
+
+
+def return_rates(sales: DataFrame) -> DataFrame:
+    """Each product's units sold and returned, which the signed totals of the rankings net out.
+
+    `return_rate` is null for a product that was only ever returned.
+    """
+    products = sales.where(F.col("stockcode").isNotNull()).groupBy("stockcode")
+    return products.agg(units_sold(), units_returned()).withColumn(
+        "return_rate", rate(F.col("units_returned"), F.col("units_sold"))
+    )

@@ -18,6 +18,16 @@ def sale_month() -> Column:
     return utc_month(F.col("invoiced_at")).alias("month")
 
 
+def units_sold() -> Column:
+    """Aggregate lines to the sum of their positive quantities."""
+    return F.sum(F.greatest("quantity", F.lit(0))).alias("units_sold")
+
+
+def units_returned() -> Column:
+    """Aggregate lines to the negated sum of their negative quantities."""
+    return (-F.sum(F.least("quantity", F.lit(0)))).alias("units_returned")
+
+
 def _lines_of(sales: DataFrame, column: str, value: str | None) -> DataFrame:
     return sales.where(F.col(column).eqNullSafe(value))
 
@@ -72,9 +82,7 @@ def volume_cube(sales: DataFrame) -> DataFrame:
     """
     # Lines shrink to invoices before the cube multiplies them.
     invoices = sales.groupBy("invoiceno", "customerid", "country", sale_month()).agg(
-        F.count("*").alias("lines"),
-        F.sum(F.greatest("quantity", F.lit(0))).alias("units_sold"),
-        (-F.sum(F.least("quantity", F.lit(0)))).alias("units_returned"),
+        F.count("*").alias("lines"), units_sold(), units_returned()
     )
     levels = F.lit(["country_month", "country", "month", "total"])
     cube = invoices.cube("country", "month").agg(

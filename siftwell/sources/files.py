@@ -1,12 +1,13 @@
 """CSV, JSON and plain-text files, read and written so that no character is lost on the way."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from siftwell.functions.numbers import parse_count
 from siftwell.operators.joins import lookup
 from siftwell.sources import folders
-from siftwell.sources.schemas import FILE_LINE
+from siftwell.sources.schemas import COUNT, FILE_LINE, TEXT
 from siftwell.sources.scratch import materialize
 
 # A quote inside a quoted field is doubled, a backslash means nothing and spaces are data.
@@ -21,52 +22,58 @@ CSV_DIALECT = {
 EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary")
 
+LARGE_FILE_BYTES = 128 * 2**20
 # A stream works through a backlog in batches of this size and saves its position after each.
 MAX_BATCH_BYTES = 256 * 2**30
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    *,
-    infer_types: bool = False,
-    multiline: bool = True,
+    spark: SparkSession, path: str, schema: StructType | None = None, *, infer_types: bool = False
 ) -> DataFrame:
     """Read CSV files that start with a header.
 
     A `schema` applies by position. Without one the header names the columns, which are text
-    unless `infer_types` asks for a further pass to find their types. Spark cannot split a file
-    whose fields may hold line breaks: for a huge file without any, pass `multiline=False`.
+    unless `infer_types` asks for a further pass to find their types.
     """
-    reader = spark.read.options(**CSV_DIALECT)
-    return reader.csv(path, schema, header=True, inferSchema=infer_types, multiLine=multiline)
+    return _csv_reader(spark, path).csv(path, schema, inferSchema=infer_types)
 
 
 def read_typed_csv(
-    spark: SparkSession,
-    path: str,
-    declared: StructType,
-    *,
-    infer_types: bool = False,
-    multiline: bool = True,
+    spark: SparkSession, path: str, declared: StructType, *, infer_types: bool = False
 ) -> DataFrame:
     """Read CSV by its header, in any column order and case; further columns pass through.
 
     The `declared` columns get their declared types, with null for values that do not fit. With
     `infer_types` Spark chooses the types, except that declared text stays text: a code such as
-    007 is no number.
+    007 is no number. Files whose headers differ from each other are an error.
     """
+    reader = _csv_reader(spark, path).option("enforceSchema", False)
     known = {column.name.lower(): column for column in declared}
-    found = read_csv(spark, path, infer_types=infer_types, multiline=multiline).schema
     schema, casts = StructType(), {}
-    for column in found:
+    for column in reader.csv(path, inferSchema=infer_types).schema:
         wanted = known.get(column.name.lower(), column)
-        is_text = wanted.dataType.typeName() == "string"
-        schema.add(wanted.name, wanted.dataType if is_text else column.dataType)
-        if not is_text and not infer_types:
-            casts[wanted.name] = F.col(wanted.name).try_cast(wanted.dataType)
-    return read_csv(spark, path, schema, multiline=multiline).withColumns(casts)
+        schema.add(wanted.name, TEXT if wanted.dataType == TEXT else column.dataType)
+        if wanted.dataType != TEXT and not infer_types:
+            casts[wanted.name] = _read_as(F.col(wanted.name), wanted.dataType)
+    return reader.csv(path, schema).withColumns(casts)
+
+
+def _read_as(text: Column, kind: DataType) -> Column:
+    # Spreadsheet tools write whole numbers as 12.0, which a plain cast to bigint rejects.
+    return parse_count(F.trim(text)) if kind == COUNT else text.try_cast(kind)
+
+
+def _csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader that splits large files among tasks whenever that is safe.
+
+    It is not if a quoted field spans lines, which shows as a line with an odd number of quotes.
+    Only a delivery that has a large file pays for the scan that finds out.
+    """
+    lines = spark.read.text(path)
+    large = lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES)
+    unfinished = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    whole_files = large.isEmpty() or not unfinished.isEmpty()
+    return spark.read.options(**CSV_DIALECT, header=True, multiLine=whole_files)
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -22,7 +22,8 @@ class _Workspace:
     databases: list[str] = field(default_factory=list)
 
 
-_workspaces: dict[str, _Workspace] = {}
+# By application and shared folder.
+_workspaces: dict[str, dict[str, _Workspace]] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,12 +38,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def _workspace(spark: SparkSession) -> _Workspace:
-    application = spark.sparkContext.applicationId
-    if application not in _workspaces:
-        folder = OwnFolder(spark, shared_root(spark), "siftwell")
+    root = shared_root(spark)
+    workspaces = _workspaces.setdefault(spark.sparkContext.applicationId, {})
+    if root not in workspaces:
+        folder = OwnFolder(spark, root, "siftwell")
         folder.remove_at_exit()
-        _workspaces[application] = _Workspace(folder)
-    return _workspaces[application]
+        workspaces[root] = _Workspace(folder)
+    return workspaces[root]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -70,8 +72,7 @@ def scratch_database(spark: SparkSession) -> str:
 
 def release_scratch(spark: SparkSession) -> None:
     """Give back this application's scratch space now. Results that read from it become invalid."""
-    workspace = _workspaces.pop(spark.sparkContext.applicationId, None)
-    if workspace:
+    for workspace in _workspaces.pop(spark.sparkContext.applicationId, {}).values():
         for name in workspace.databases:
             spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
         workspace.folder.remove()

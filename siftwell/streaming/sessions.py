@@ -40,7 +40,7 @@ class SessionTables:
 
     def __init__(self, spark: SparkSession, database: str) -> None:
         self.mentions = Table(spark, f"{database}.session_mentions", partition_by="week")
-        self.filed = Table(spark, f"{database}.sharing_sessions_by_week", partition_by="week")
+        self.filed = Table(spark, f"{database}.sharing_sessions", partition_by="week")
 
     def sessions(self) -> DataFrame:
         """Each session once, those still open included."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.literals import quoted_items, unwrap_list_literal
 from siftwell.functions.text import empty_to_null, strip_symbols
+from siftwell.operators.aggregates import count_by
 from siftwell.operators.projection import empty_text_to_null
 
 
@@ -33,3 +34,17 @@ def track_artists(raw: DataFrame) -> DataFrame:
     """
     artist = F.explode(quoted_items(F.col("artists"))).alias("artist")
     return raw.where(F.col("id") != "").select("id", artist).distinct()
+
+
+def repeated_ids(raw: DataFrame) -> DataFrame:
+    """The ids that stand on several rows, and so several times in the ranking.
+
+    `versions` counts their different pairs of name and artists; 1 means that the rows are copies.
+    """
+    listed = empty_text_to_null(raw).where(F.col("id").isNotNull())
+    return (
+        count_by(listed, ["id", "name", "artists"], "copies")
+        .groupBy("id")
+        .agg(F.sum("copies").alias("catalog_rows"), F.count("*").alias("versions"))
+        .where(F.col("catalog_rows") > 1)
+    )

@@ -43,14 +43,10 @@ class TrackTables:
 
 
 def load_catalog(
-    spark: SparkSession,
-    input_path: str,
-    table: str,
-    infer_types: bool = False,
-    multiline: bool = True,
+    spark: SparkSession, input_path: str, table: str, infer_types: bool = False
 ) -> Table:
     """Replace the catalogue table with the cleaned rows of CSV files."""
-    raw = read_typed_csv(spark, input_path, TRACK, infer_types=infer_types, multiline=multiline)
+    raw = read_typed_csv(spark, input_path, TRACK, infer_types=infer_types)
     catalog = Table(spark, table)
     catalog.replace(clean_catalog(raw))
     return catalog

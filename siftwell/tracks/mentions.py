@@ -49,9 +49,9 @@ def dedupe_mentions(parsed: DataFrame) -> DataFrame:
     return parsed.select(*MENTION_COLUMNS).distinct()
 
 
-def shares(messages: DataFrame) -> DataFrame:
+def shares(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The parsed messages that link to a track, resent ones included."""
-    return parse_mentions(messages).where(F.col("id_song") != "")
+    return parse_mentions(messages, keep).where(F.col("id_song") != "")
 
 
 def timed_shares(messages: DataFrame) -> DataFrame:

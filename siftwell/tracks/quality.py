@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.literals import unwrap_bytes_literal
 from siftwell.functions.payloads import decode_payload, extract_track_id, split_fields
-from siftwell.functions.times import parse_utc, utc_day
+from siftwell.functions.times import HOUR, parse_utc, utc_day
 from siftwell.operators.aggregates import count_by
 from siftwell.operators.projection import computed_once
 from siftwell.operators.sequences import missing_ranges
+from siftwell.tracks.mentions import MENTION_COLUMNS, shares
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -43,6 +44,22 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def resend_delays(messages: DataFrame) -> DataFrame:
+    """The mentions that came more than once, by the whole hours from first to last copy.
+
+    This shows how long anything that removes copies on the fly has to remember a mention.
+    """
+    seconds = (F.unix_micros(F.max("arrived_at")) - F.unix_micros(F.min("arrived_at"))) / 1e6
+    return (
+        shares(messages, keep=["arrived_at"])
+        .groupBy(*MENTION_COLUMNS)
+        .agg((F.count("*") - 1).alias("extra"), F.floor(seconds / HOUR).alias("hours_apart"))
+        .where(F.col("extra") > 0)
+        .groupBy("hours_apart")
+        .agg(F.count("*").alias("mentions"), F.sum("extra").alias("extra_copies"))
+    )
+
+
 def landing_audit(landed: DataFrame) -> DataFrame:
     """Rows against distinct offsets by partition and day: they differ if a message landed twice."""
     return landed.groupBy("msg_partition", utc_day(F.col("arrived_at")).alias("day")).agg(

@@ -14,7 +14,11 @@ from tests.support import rows_of, settings, utc
 
 EXAMPLES = {
     text.empty_to_null: {"": None, " ": " "},
-    text.strip_symbols: {"a+$5 #x @y 😀": "a5 #x @y ", "a\tb\nc": "abc", "e\u0301\u00a0é": "e\u00a0é"},
+    text.strip_symbols: {
+        "a+$5 #x @y 😀": "a5 #x @y ",
+        "a\tb\nc": "abc",
+        "e\u0301\u00a0é": "e\u00a0é",
+    },
     text.strip_apostrophes: {"it's ’so’": "its ’so’"},
     text.collapse_whitespace: {" a \t\x0b\r\nb\u00a0\u00a0": " a b\u00a0\u00a0"},
     text.strip_trailing_punctuation: {"a..": "a.", "a,": "a", "a.\n": "a.\n", "a!": "a!"},

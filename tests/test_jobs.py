@@ -169,10 +169,17 @@ def test_each_run_exports_only_its_newest_posts(spark, run, file, database):
     assert_same_rows(posts.PostTables(spark, database).history.read().select("id"), [(4,), (5,)])
 
 
+def test_coverage_counts_the_posts_that_reach_the_history(spark, odd, database):
+    history = posts.run_collection(read_feed(spark, odd, "api_posts"), database, limit=3).history
+    days = all_plans()["collection_coverage"](spark, odd, limit=3)
+    found, exported = days.agg(F.sum("found"), F.sum("exported")).first()
+    assert found > exported == history.read().select("id").distinct().count()
+
+
 def test_the_epidemic_job_can_be_rerun(spark, run, file, database, capsys):
     source = file("cases.csv", CASES)
-    run("report-cases", input_path=source, database=database)
-    run("report-cases", "--single-line", input_path=source, database=database)
+    for _ in range(2):
+        run("report-cases", input_path=source, database=database)
     tables = cases.CaseTables(spark, database)
     assert source.exists() and tables.cases.read().count() == 5
     assert_same_rows(tables.averages.read(), [("A", 7.0), ("B, The", None)])

@@ -1,5 +1,6 @@
 """Files, tables, topics and scratch space. The garbled text here is made up for the test."""
 
+import csv
 import random
 from datetime import date
 from pathlib import Path
@@ -48,6 +49,32 @@ def test_columns_are_found_by_header_and_codes_stay_text(spark, tmp_path, infer_
     assert rows_of(lines) == [(3, price, "007")]
 
 
+def test_whole_numbers_may_have_a_decimal_point(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("customerid,quantity\n17850.0,many\n")
+    assert rows_of(files.read_typed_csv(spark, str(tmp_path), INVOICE_LINE)) == [(17850, None)]
+
+
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("stockcode,country\nA,UK\n")
+    (tmp_path / "other.csv").write_text("country,stockcode\nUK,A\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        files.read_typed_csv(spark, str(tmp_path), INVOICE_LINE).collect()
+
+
+@pytest.mark.parametrize(("note", "is_split"), [('a "b", c', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(
+    spark, tmp_path, monkeypatch, note, is_split
+):
+    rows = [(str(n), note if n == 400 else "plain") for n in range(500)]
+    with (tmp_path / "in.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("n", "note"), *rows])
+    monkeypatch.setattr(files, "LARGE_FILE_BYTES", 1_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        read = files.read_csv(spark, str(tmp_path))
+        assert (read.rdd.getNumPartitions() > 1) == is_split
+        assert_same_rows(read, rows)
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     for name in ("a.txt", "b.txt"):
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, 501)))
