@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from siftwell.cases import parsing, reports
 from siftwell.operators.ranking import preview
-from siftwell.sources.files import read_csv
+from siftwell.sources.files import WHOLE_LINES, read_csv
 from siftwell.sources.partitions import week_of, week_of_day
-from siftwell.sources.schemas import CASE_REPORT, as_text
+from siftwell.sources.schemas import CASE_REPORT, TEXT, as_text, record
 from siftwell.sources.tables import Table
 from siftwell.sources.upserts import append_new, merge
 
@@ -45,13 +45,14 @@ def run_epidemic_job(spark: SparkSession, input_path: str, database: str) -> Cas
 def declare_case_files(spark: SparkSession, folder: str, name: str) -> None:
     """Make a folder of unquoted case files queryable in place, typed, as `database.table`.
 
-    The name is a view over a table of the files' text, called `<name>_text`, because Spark's CSV
-    reader would by itself reject a count written as 12.0 and accept NaN.
+    The name is a view over a table of the files' lines, called `<name>_lines`, because Spark's CSV
+    reader would by itself reject a count written as 12.0, accept NaN and fail on a very wide line.
+    Headers are skipped, and so are lines of nothing but white space and control characters.
     """
-    text = Table(spark, f"{name}_text", "csv")
-    text.declare(as_text(CASE_REPORT), folder, header="true", quote="", escape="")
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {parsing.typed_cases_sql(text.name)}")
-    spark.catalog.refreshTable(text.name)
+    lines = Table(spark, f"{name}_lines", "csv")
+    lines.declare(record(line=TEXT), folder, header="true", **WHOLE_LINES)
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {parsing.typed_cases_sql(lines.name)}")
+    spark.catalog.refreshTable(lines.name)
 
 
 def store_case_days(typed: DataFrame, database: str) -> CaseTables:

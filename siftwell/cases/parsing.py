@@ -34,14 +34,16 @@ def typed_cases(text: DataFrame) -> DataFrame:
     return text.select(*(_parsed(name, F.col(name)) for name in CASE_REPORT.names))
 
 
-def typed_cases_sql(text_table: str) -> str:
-    """A query that does what `typed_cases` does, over a table."""
-    columns = (
+def typed_cases_sql(lines_table: str) -> str:
+    """A query that splits a table's `line` at every comma and then does as `typed_cases`."""
+    fields = (f"get(fields, {index}) AS {name}" for index, name in enumerate(CASE_REPORT.names))
+    typed = (
         _SQL_PARSERS[column.dataType].format(column=column.name, date=ISO_DATE, number=PLAIN_NUMBER)
         + f" AS {column.name}"
         for column in CASE_REPORT
     )
-    return f"SELECT {', '.join(columns)} FROM {text_table}"
+    split = f"SELECT split(line, ',') AS fields FROM {lines_table}"
+    return f"SELECT {', '.join(typed)} FROM (SELECT {', '.join(fields)} FROM ({split}))"
 
 
 def has_day_key() -> Column:

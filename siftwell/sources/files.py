@@ -19,6 +19,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# No line holds a line break, so with these settings each line is one untouched field.
+WHOLE_LINES = {"sep": "\r\n", "quote": "\r", "escape": "\r"}
 EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary")
 

@@ -155,7 +155,7 @@ class OddRecords(random.Random):
 
     def case_file_lines(self) -> list[dict]:
         def line() -> str:
-            fields = [*self.case_report().values(), "extra"]
+            fields = [*self.case_report().values(), "extra" + "," * 30_000]
             return ",".join(fields[: self.mostly(34, 3, 4, 6, 35)])
 
         return self.file_lines(",".join(CASE_REPORT.names), line)

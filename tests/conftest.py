@@ -19,6 +19,9 @@ def session(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "8",
             # A zone with summer time and a half-hour offset exposes any reliance on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",

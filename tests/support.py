@@ -1,10 +1,9 @@
 """Helpers for inspecting and comparing results."""
 
-import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -104,8 +103,5 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    """What `explain` prints, uncut."""
-    uncut = {"spark.sql.maxMetadataStringLength": "1000"}
-    with settings(frame.sparkSession, uncut), redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    """The text of the plan that Spark will run, or has run."""
+    return frame._jdf.queryExecution().executedPlan().toString()

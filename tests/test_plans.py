@@ -1,6 +1,7 @@
 """Every plan against the SQL beside it: on sample data, on odd rows and on no rows at all."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,13 +16,16 @@ EXACT = [name for name, plan in PLANS.items() if expected_sql(plan)]
 OPEN = [name for name in PLANS if name not in EXACT]
 
 
-@pytest.mark.parametrize("archive", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", EXACT)
-def test_plan_matches_its_sql(spark, request, name, archive):
-    folder, plan = request.getfixturevalue(archive), PLANS[name]
-    result = plan(spark, folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert_matches_sql(result, folder, expected_sql(plan))
+def test_plan_matches_its_sql(spark, name, sample, odd, empty):
+    def check(archive):
+        result = PLANS[name](spark, archive)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+        assert_matches_sql(result, archive, expected_sql(PLANS[name]))
+
+    # Inputs this small leave most cores idle, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [sample, odd, empty]))
 
 
 @pytest.mark.parametrize("name", [name for name in OPEN if name != "fatality_regression"])
