@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siftwell.operators.aggregates import count_by, sum_by
 from siftwell.operators.joins import lookup
-from siftwell.operators.ranking import top_k
+from siftwell.operators.ranking import top_k, top_per_group
 from siftwell.sources.scratch import materialize, materialize_measured
 
 TILE_ITEMS = 512
@@ -65,6 +65,24 @@ def frequent_pairs(
     return _decode_pairs(counts.where(F.col("together") >= min_count), items)
 
 
+def nearest_items(pairs: DataFrame, k: int) -> DataFrame:
+    """From `frequent_pairs`, each `item` with the `k` items that it is most often `together` with.
+
+    Each of those is an `other`, numbered by `position`; `count` and `other_count` are their groups.
+    """
+    directions = (
+        F.struct(
+            F.col(f"item_{this}").alias("item"),
+            F.col(f"item_{other}").alias("other"),
+            F.col(f"count_{this}").alias("count"),
+            F.col(f"count_{other}").alias("other_count"),
+        )
+        for this, other in ("ab", "ba")
+    )
+    both_ways = pairs.select(F.inline(F.array(*directions)), "together")
+    return top_per_group(both_ways, ["item"], [F.desc("together"), "other"], k)
+
+
 def _distinct_members(memberships: DataFrame, group: str, item: str) -> DataFrame:
     named = memberships.select(F.col(group).alias("group"), F.col(item).alias("item"))
     return materialize(named.dropna().distinct())

@@ -10,7 +10,7 @@ from siftwell.sources.archive import archived_topic, as_csv_files, read_feed, st
 from siftwell.sources.scratch import scratch_database, scratch_path
 from siftwell.sources.topics import FolderTopic
 from siftwell.streaming.landing import start_landing
-from siftwell.tracks import audience, automation, charts, jobs, quality, tastes
+from siftwell.tracks import audience, automation, charts, jobs, quality, recommendations, tastes
 from siftwell.tracks.catalog import clean_catalog, repeated_ids
 from siftwell.tracks.mentions import dedupe_mentions, shares, timed_shares
 
@@ -144,7 +144,7 @@ def track_recommendations(
 ) -> DataFrame:
     """Ten new tracks for each account, learnt from earlier shares."""
     shared = timed_shares(_messages(spark, archive))
-    return tastes.recommend_tracks(_catalog(spark, archive), shared, train_before)
+    return recommendations.recommend_tracks(_catalog(spark, archive), shared, train_before)
 
 
 def automated_account_scores(spark: SparkSession, archive: str) -> DataFrame:

@@ -13,6 +13,8 @@ from siftwell.operators.ranking import top_k, top_per_group
 from siftwell.posts.collection import entity_hashtags, is_repost
 from siftwell.sources.scratch import materialize_measured
 
+# A word without a #, up to its first punctuation mark.
+PLAIN_WORD = r"(?<!\S)([^\s\p{Punct}]++)[^\s#]*+(?!\S)"
 # A word's evidence is shrunk as if it had also been seen in this many average posts.
 SMOOTHING_POSTS = 15
 # Scores are summed as whole millionths, so that the order of addition cannot change a ranking.
@@ -67,8 +69,7 @@ def _own_tags(ignored: Sequence[str]) -> Column:
 
 
 def _plain_words() -> Column:
-    untagged = F.regexp_replace("full_text", r"(?<!\S)[^\s#]*+#\S*+", "")
-    return F.array_distinct(F.regexp_extract_all(F.lower(untagged), F.lit(r"[\p{L}\p{M}]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(F.lower("full_text"), F.lit(PLAIN_WORD), 1))
 
 
 def _cues(training: DataFrame, share: Column, min_evidence: float) -> DataFrame:

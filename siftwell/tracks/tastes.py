@@ -1,112 +1,24 @@
-"""What is shared by the same people: similar tracks, recommendations and communities."""
-
-from datetime import datetime
+"""What is shared by the same people: similar tracks, and communities of a common taste."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.times import instant
-from siftwell.operators.aggregates import count_by
 from siftwell.operators.communities import bipartite_communities
-from siftwell.operators.cooccurrence import frequent_pairs
-from siftwell.operators.joins import lookup
-from siftwell.operators.ranking import top_per_group
-from siftwell.operators.sequences import running_total
-from siftwell.sources.scratch import materialize
-from siftwell.tracks.catalog import listed_ids
+from siftwell.operators.cooccurrence import frequent_pairs, nearest_items
 from siftwell.tracks.mentions import has_sharer
 
-# A track's pull on its neighbours is shrunk as if this many more sharers had liked none of them.
-SMOOTHING_SHARERS = 5
-# Scores are summed as whole millionths, so that the order of addition cannot change a ranking.
-SCORE_UNIT = 1_000_000
-POSITIONS_PER_ROW = 4_096
-
 
 def co_shared_tracks(shares: DataFrame, k: int = 5, min_sharers: int = 2) -> DataFrame:
     """For every track, the `k` others with most sharers in common."""
-    either = F.col("sharers") + F.col("other_sharers") - F.col("common_sharers")
-    return _neighbours(shares.where(has_sharer()), k, min_sharers).select(
-        "id_song",
+    pairs = frequent_pairs(shares.where(has_sharer()), "username", "id_song", min_sharers)
+    either = F.col("count") + F.col("other_count") - F.col("together")
+    return nearest_items(pairs, k).select(
+        F.col("item").alias("id_song"),
         "position",
-        "other_song",
-        "common_sharers",
-        (F.col("common_sharers") / either).alias("jaccard"),
-    )
-
-
-def _neighbours(shares: DataFrame, k: int, min_sharers: int) -> DataFrame:
-    directions = (
-        F.struct(
-            F.col(f"item_{this}").alias("id_song"),
-            F.col(f"item_{other}").alias("other_song"),
-            F.col(f"count_{this}").alias("sharers"),
-            F.col(f"count_{other}").alias("other_sharers"),
-        )
-        for this, other in ("ab", "ba")
-    )
-    pairs = frequent_pairs(shares, "username", "id_song", min_sharers).select(
-        F.inline(F.array(*directions)), F.col("together").alias("common_sharers")
-    )
-    return top_per_group(pairs, ["id_song"], [F.desc("common_sharers"), "other_song"], k)
-
-
-def recommend_tracks(
-    catalog: DataFrame,
-    timed_shares: DataFrame,
-    train_before: datetime,
-    k: int = 10,
-    neighbours: int = 20,
-) -> DataFrame:
-    """Recommend `k` catalogue tracks that are new to each account active before `train_before`.
-
-    This is item-based collaborative filtering. The model holds each track's `neighbours` and how
-    likely its sharers are to share each of them too, and an account's score for a track adds that
-    up over its own tracks. Popularity breaks ties and ranks all tracks without such evidence.
-    """
-    earlier = timed_shares.where(has_sharer() & (F.col("shared_at") < instant(train_before)))
-    listed = listed_ids(catalog).toDF("id_song")
-    known = materialize(
-        lookup(earlier.select("username", "id_song").distinct(), listed, ["id_song"], "left_semi")
-    )
-    popularity = count_by(known, ["id_song"], "sharers")
-    chart = running_total(popularity, [F.desc("sharers"), "id_song"], "sharers")
-
-    likelihood = F.col("common_sharers") / (F.col("sharers") + SMOOTHING_SHARERS)
-    suggestion = F.struct(
-        F.col("other_song").alias("id_song"),
-        F.floor(likelihood * SCORE_UNIT).alias("evidence"),
-        F.col("other_sharers").alias("sharers"),
-    )
-    model = (
-        _neighbours(known, neighbours, min_sharers=2)
-        .groupBy("id_song")
-        .agg(F.collect_list(suggestion).alias("related"))
+        F.col("other").alias("other_song"),
+        F.col("together").alias("common_sharers"),
+        (F.col("together") / either).alias("jaccard"),
     )
-    by_taste = lookup(known, model, ["id_song"], "inner").select("username", F.inline("related"))
-
-    tie_break = 1 - 1 / (F.max("sharers") + 1)
-    score = (F.coalesce(F.sum("evidence"), F.lit(0)) + tie_break) / SCORE_UNIT
-    candidates = (
-        by_taste.unionByName(_chart_toppers(known, chart, k), allowMissingColumns=True)
-        .unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
-        .groupBy("username", F.col("id_song").alias("id"))
-        .agg(score.alias("score"), F.count("known").alias("known"))
-        .where(F.col("known") == 0)
-    )
-    ranked = top_per_group(candidates, ["username"], [F.desc("score"), "id"], k)
-    return ranked.select("username", "position", "id", "score")
-
-
-def _chart_toppers(known: DataFrame, chart: DataFrame, k: int) -> DataFrame:
-    """For an account with n tracks, the chart's first n + `k`: enough to hold `k` new ones."""
-    depths = known.groupBy("username").agg((F.count("*") + k).alias("depth"))
-    starts = F.explode(F.sequence(F.lit(1), F.col("depth"), F.lit(POSITIONS_PER_ROW)))
-    # A very active account's positions are dealt out in pieces before they are spelled out.
-    pieces = depths.withColumn("first", starts).repartition("username", "first")
-    last = F.least(F.col("first") + POSITIONS_PER_ROW - 1, "depth")
-    wanted = pieces.select("username", F.explode(F.sequence("first", last)).alias("position"))
-    return lookup(wanted, chart, ["position"], "inner").select("username", "id_song", "sharers")
 
 
 def listener_communities(shares: DataFrame, max_communities: int = 128) -> DataFrame:
