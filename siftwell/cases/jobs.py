@@ -9,7 +9,7 @@ from siftwell.sources.files import WHOLE_LINES, read_csv
 from siftwell.sources.partitions import week_of, week_of_day
 from siftwell.sources.schemas import CASE_REPORT, TEXT, as_text, record
 from siftwell.sources.tables import Table
-from siftwell.sources.upserts import append_new, merge
+from siftwell.sources.upserts import append_new, merge, rebuild
 
 
 class CaseTables:
@@ -58,16 +58,15 @@ def declare_case_files(spark: SparkSession, folder: str, name: str) -> None:
 def store_case_days(typed: DataFrame, database: str) -> CaseTables:
     """Start the table of daily counts afresh, as the base to which revisions apply."""
     tables = CaseTables(typed.sparkSession, database)
-    tables.days.replace(
-        parsing.daily_cases(typed).select(
-            *parsing.DAY_KEY,
-            *parsing.DAILY_COUNTS,
-            F.lit(None).cast("timestamp").alias("delivered_at"),
-            F.lit(None).cast("string").alias("source_file"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            week_of_day(F.col("date")),
-        )
+    base = parsing.daily_cases(typed).select(
+        *parsing.DAY_KEY,
+        *parsing.DAILY_COUNTS,
+        F.lit(None).cast("timestamp").alias("delivered_at"),
+        F.lit(None).cast("string").alias("source_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        week_of_day(F.col("date")),
     )
+    rebuild(tables.days, base)
     return tables
 
 

@@ -68,11 +68,12 @@ def asof_join(
         *keys, F.col(right_time).alias(left_time), F.struct(right_time, *values).alias("_match")
     )
     questions = left.select(*keys, left_time, F.lit(True).alias("_asked"))
+    summary = (F.bool_or("_asked").alias("_asked"), F.max("_match").alias("_match"))
     timeline = (
         offers.unionByName(questions, allowMissingColumns=True)
         .dropna(subset=[*keys, left_time])
         .groupBy(*keys, left_time)
-        .agg(F.max("_match").alias("_match"), F.bool_or("_asked").alias("_asked"))
+        .agg(*summary)
         .withColumn("_day", utc_day(F.col(left_time)))
     )
 
@@ -80,7 +81,7 @@ def asof_join(
     earlier_days = earlier_days.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         timeline.groupBy(*keys, "_day")
-        .agg(F.max("_match").alias("_match"), F.bool_or("_asked").alias("_asked"))
+        .agg(*summary)
         .withColumn("_match", F.max("_match").over(earlier_days))
         .where("_asked")
         .drop("_asked")

@@ -47,12 +47,11 @@ def missing_ranges(rows: DataFrame, key: str, number: str, carry: str) -> DataFr
     within blocks of 65,536 numbers, then the blocks within blocks of blocks, and so on up, so no
     task ever orders more than that many entries of a key.
     """
-    points = rows.select(key, F.col(number).alias("low"), F.col(number).alias("high"), carry)
+    spans = rows.select(key, F.col(number).alias("low"), F.col(number).alias("high"), carry)
     gaps = []
     for bits in range(0, 64, BLOCK_BITS):
-        spans = points
         if bits:
-            spans = points.groupBy(key, F.shiftright("low", bits)).agg(
+            spans = spans.groupBy(key, F.shiftright("low", bits)).agg(
                 F.min("low").alias("low"),
                 F.max("high").alias("high"),
                 F.min_by(carry, "low").alias(carry),

@@ -162,7 +162,8 @@ def run_collection(
     """Run or backfill a range of collection runs over fetched posts, from search to reports.
 
     A run is finished once it is in the run log, which is written last. Finished runs are skipped,
-    and an unfinished one adds only the records that the history still lacks.
+    so end the range at the last run that is fetched in full. An unfinished run adds only the
+    records that the history still lacks.
     """
     tables = PostTables(posts.sparkSession, database)
     due = runs.assign_runs(posts, timetable, first_run, last_run)

@@ -26,6 +26,8 @@ def append_new(
     """
     fresh = rows.distinct()
     if table.exists():
+        # A stopped append may have written a new partition without telling the catalog.
+        table.spark.catalog.recoverPartitions(table.name)
         partitions = partitions or partition_values(rows, table.partition_by)
         fresh = without_known(fresh, table.read_partitions(partitions), keys)
     table.append(fresh)
@@ -61,6 +63,12 @@ def merge(
     staging.remove()
 
 
+def rebuild(table: Table, rows: DataFrame) -> None:
+    """Replace a table that takes merges, leaving no stopped merge to be applied on top later."""
+    finish_stopped_merges(table)
+    table.replace(rows)
+
+
 def finish_stopped_merges(table: Table) -> None:
     """Apply what an earlier merge had staged in full but not yet put in place."""
     for name in folders.children(table.spark, _staging_root(table)):

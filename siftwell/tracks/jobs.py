@@ -15,7 +15,7 @@ from siftwell.sources.schemas import TRACK
 from siftwell.sources.scratch import cached
 from siftwell.sources.tables import Table
 from siftwell.sources.topics import Topic
-from siftwell.sources.upserts import append_new, compact, merge
+from siftwell.sources.upserts import append_new, compact, merge, rebuild
 from siftwell.streaming.landing import landing_table, start_landing
 from siftwell.streaming.publishing import TRACK_LINK_WORDS, start_publishing
 from siftwell.tracks import charts, quality
@@ -105,7 +105,7 @@ def store_track_totals(catalog: DataFrame, messages: DataFrame, database: str) -
     counted = tables.counted.read()
     totals = count_matches(listed_ids(catalog), counted, "id", "id_song", "batch_total")
     no_recent = F.lit(0).cast("bigint").alias("recent_total")
-    tables.totals.replace(totals.select("*", no_recent, hash_bucket("id")))
+    rebuild(tables.totals, totals.select("*", no_recent, hash_bucket("id")))
     return tables
 
 

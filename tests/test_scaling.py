@@ -67,6 +67,13 @@ def test_top_rows_need_no_full_sort(spark, odd, name):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+@pytest.mark.parametrize("name", ["returns_matching", "track_audience_reach", "topic_offset_gaps"])
+def test_branches_share_their_common_shuffle(spark, odd, name):
+    result = PLANS[name](spark, odd)
+    result.collect()
+    assert "ReusedExchange" in physical_plan(result)
+
+
 def test_a_message_is_parsed_once_however_many_filters_follow(spark, odd):
     plan = physical_plan(PLANS["monthly_track_chart"](spark, odd))
     assert plan.count("split(") == plan.count("regexp_extract(") == plan.count("RLIKE(") == 1

@@ -9,7 +9,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from siftwell.plans.streams.queries import stream_source
 from siftwell.sources import files, scratch, upserts
+from siftwell.sources.archive import read_feed
 from siftwell.sources.schemas import COUNT, INVOICE_LINE, MESSAGE, TEXT, record
 from siftwell.sources.tables import Table
 from siftwell.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
@@ -158,6 +160,34 @@ def test_a_merge_stopped_at_the_worst_moment_loses_nothing(spark, weekly, monkey
     assert_same_rows(weekly.read().drop("week"), [("a", 1), ("b", 2), ("c", 3), ("d", 4)])
 
 
+def test_a_stopped_merge_does_not_come_back_after_a_rebuild(spark, weekly, monkeypatch):
+    def stop(table, rows):
+        raise InterruptedError
+
+    weekly.replace(scores(spark, ("old", 1, MONDAY)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace_partitions", stop)
+        upserts.merge(weekly, scores(spark, ("old", 2, MONDAY)), best_score)
+
+    upserts.rebuild(weekly, scores(spark, ("new", 1, MONDAY)))
+    upserts.merge(weekly, scores(spark, ("new", 2, MONDAY)), best_score)
+    assert rows_of(weekly.read()) == [("new", 2, MONDAY)]
+
+
+def test_rows_in_a_partition_that_the_catalog_missed_are_not_appended_again(spark, weekly):
+    rows = scores(spark, ("a", 1, MONDAY))
+    upserts.append_new(weekly, rows, ["key"])
+    spark.sql(f"ALTER TABLE {weekly.name} DROP PARTITION (week = '{MONDAY}')")
+    upserts.append_new(weekly, rows, ["key"])
+    assert rows_of(weekly.read()) == [("a", 1, MONDAY)]
+
+
+def test_an_archive_may_hold_folders_instead_of_single_files(spark, odd, tmp_path):
+    messages = read_feed(spark, odd, "topic_messages")
+    messages.repartition(3).write.parquet(str(tmp_path / "topic_messages.parquet"))
+    assert stream_source(spark, str(tmp_path)).count() == messages.count()
+
+
 def test_a_table_is_not_compacted_into_itself(spark, weekly):
     weekly.replace(scores(spark, ("a", 1, MONDAY)))
     with pytest.raises(ValueError, match="into itself"):
