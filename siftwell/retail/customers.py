@@ -1,6 +1,7 @@
 """How customers come back: cohorts, segments and the chance of another purchase."""
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -16,6 +17,8 @@ from siftwell.sources.scratch import materialize, materialize_measured
 
 SEGMENT_TRAITS = ("recency_days", "purchase_days", "products")
 REPURCHASE_TRAITS = ("recency_days", "purchase_days", "recent_purchase_days", "tenure_days")
+# The training horizons end this many days before the cutoff.
+TRAINING_LEAD_DAYS = (0, 30, 60, 90)
 
 
 def purchases(raw: DataFrame) -> DataFrame:
@@ -80,11 +83,12 @@ def _standardised(rows: DataFrame, values: list[Column]) -> Column:
 def predict_repurchase(bought: DataFrame, cutoff: date, horizon_days: int = 61) -> DataFrame:
     """The `probability` that each customer known before `cutoff` buys within the horizon.
 
-    A logistic regression learns from the same question asked one horizon earlier, whose answer is
+    A logistic regression learns from the same question asked on earlier days, whose answers are
     known by `cutoff`. Later purchases only fill `bought_again`, to judge the prediction by.
     """
     days = materialize(bought.select("customerid", "day").distinct())
-    earlier = _as_known_on(days, cutoff - timedelta(days=horizon_days), horizon_days)
+    asked_on = (cutoff - timedelta(days=horizon_days + lead) for lead in TRAINING_LEAD_DAYS)
+    earlier = reduce(DataFrame.union, (_as_known_on(days, day, horizon_days) for day in asked_on))
     log_odds = _fit_log_odds(count_by(earlier, [*REPURCHASE_TRAITS, "bought_again"], "customers"))
     return _as_known_on(days, cutoff, horizon_days).select(
         "customerid",

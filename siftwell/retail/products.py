@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.numbers import widened
@@ -12,8 +12,11 @@ from siftwell.operators.aggregates import count_by, sum_by
 from siftwell.operators.ranking import leader
 from siftwell.operators.sequences import running_total
 from siftwell.retail.sellers import sale_day
+from siftwell.sources.scratch import materialize
 
-DEMAND_HALF_LIFE_WEEKS = 10
+# The weight of past demand halves every eight weeks.
+WEEKLY_DECAY = 0.5 ** (1 / 8)
+MAX_GROWTH = 1.5
 
 
 def drilldown(sales: DataFrame) -> DataFrame:
@@ -77,21 +80,23 @@ def forecast_demand(
 ) -> DataFrame:
     """Forecast weekly units from the Monday `first_week` on, beside the `actual` units.
 
-    Demand is lumpy, and a plain mean would chase rare bulk orders. The forecast is an
+    Demand is lumpy, and a plain mean would chase rare bulk orders. A product's level is an
     exponentially weighted mean of the square roots of earlier weeks, squared again; weeks without
-    a sale count as zero from the product's first sale on.
+    a sale count as zero from its first sale on. The level then follows the whole shop's trend.
     """
     if first_week.weekday():
         raise ValueError(f"{first_week} is not a Monday")
     week = (F.datediff(utc_week(F.col("invoiced_at")), F.lit(first_week)) / 7).cast("int")
-    sold = sales.where(F.col("quantity") > 0)
-    weekly = sum_by(sold, ["stockcode", week.alias("week")], "quantity").dropna()
+    weekly = materialize(
+        sales.where(F.col("quantity") > 0)
+        .groupBy("stockcode", week.alias("week"))
+        .agg(F.sum("quantity").alias("quantity"), F.count("*").alias("lines"))
+    ).dropna()
 
-    past, keep = F.col("week") < 0, 0.5 ** (1 / DEMAND_HALF_LIFE_WEEKS)
-    weighted_root = F.pow(keep, -F.col("week") - 1) * F.sqrt("quantity")
-    all_weights = (1 - F.pow(keep, -F.min("week"))) / (1 - keep)
+    past = F.col("week") < 0
+    all_weights = (1 - F.pow(WEEKLY_DECAY, -F.min("week"))) / (1 - WEEKLY_DECAY)
     # Summing decimals makes the result independent of the order in which the weeks arrive.
-    roots = F.sum(F.when(past, weighted_root.cast("decimal(28, 12)")))
+    roots = F.sum(F.when(past, (_week_weight() * F.sqrt("quantity")).cast("decimal(28, 12)")))
     actuals = (
         F.sum(F.when(F.col("week") == ahead, F.col("quantity")).otherwise(0))
         for ahead in range(weeks)
@@ -100,11 +105,28 @@ def forecast_demand(
         weekly.groupBy("stockcode")
         .agg(
             F.count_if(past).alias("weeks_sold"),
-            F.pow(F.try_divide(roots, all_weights), 2).alias("forecast"),
+            F.pow(F.try_divide(roots, all_weights), 2).alias("level"),
             F.array(*actuals).alias("actuals"),
         )
         .where(F.col("weeks_sold") >= min_weeks_sold)
-        .select("stockcode", F.posexplode("actuals").alias("ahead", "actual"), "forecast")
-        .withColumn("week_start", F.date_add(F.lit(first_week), 7 * F.col("ahead")))
-        .select("stockcode", "week_start", "actual", "forecast")
+        .select("stockcode", "level", F.posexplode("actuals").alias("ahead", "actual"))
+        .select(
+            "stockcode",
+            F.date_add(F.lit(first_week), 7 * F.col("ahead")).alias("week_start"),
+            "actual",
+            (F.col("level") * _shop_growth(weekly.where(past), weeks)).alias("forecast"),
+        )
     )
+
+
+def _week_weight() -> Column:
+    return F.pow(WEEKLY_DECAY, -F.col("week") - 1)
+
+
+def _shop_growth(past: DataFrame, weeks: int) -> Column:
+    """The shop's lines in the coming `weeks`, by a straight trend, over their weighted past."""
+    expected = F.regr_intercept("lines", "week") + F.regr_slope("lines", "week") * (weeks - 1) / 2
+    usual = F.try_divide(F.sum(_week_weight() * F.col("lines")), F.sum(_week_weight()))
+    growth = F.coalesce(F.round(F.try_divide(expected, usual), 6), F.lit(1.0))
+    bounded = F.least(F.greatest(growth, F.lit(1 / MAX_GROWTH)), F.lit(MAX_GROWTH))
+    return sum_by(past, ["week"], "lines").select(bounded).scalar()

@@ -57,6 +57,10 @@ class Table:
             catalog.recoverPartitions(self.name)
         return True
 
+    def has_files(self) -> bool:
+        """Whether the table exists and is more than a declaration."""
+        return self.exists() and folders.holds_data(self.spark, self.location)
+
     def declare(self, schema: StructType, location: str | None = None, **options: str) -> None:
         """Declare the table over its own folder, or over `location`, unless it exists."""
         if self.spark.catalog.tableExists(self.name):

@@ -25,7 +25,7 @@ def append_new(
     The keys must determine the other columns. Pass the touched `partitions` if you have them.
     """
     fresh = rows.distinct()
-    if table.exists():
+    if table.has_files():
         # A stopped append may have written a new partition without telling the catalog.
         table.spark.catalog.recoverPartitions(table.name)
         partitions = partitions or partition_values(rows, table.partition_by)
@@ -46,8 +46,8 @@ def merge(
     one finishes it.
     """
     finish_stopped_merges(table)
-    if not table.exists():
-        table.replace(fold(changes))
+    if not table.has_files():
+        table.append(fold(changes))
         return
     partitions = partitions or partition_values(changes, table.partition_by)
     if not partitions:

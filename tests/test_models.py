@@ -156,6 +156,19 @@ def test_the_demand_forecast_beats_repeating_the_last_week(spark, large_sample):
     assert errors[0] < 0.9 * errors[1]
 
 
+def test_steady_demand_is_forecast_as_it_is_despite_odd_lines(spark):
+    def week(number):
+        return utc("2020-11-09") + timedelta(weeks=number)
+
+    lines = [("steady", 9, week(number)) for number in range(-8, 1)]
+    lines += [("young", 5, week(number)) for number in range(-7, 0)] + [("old", 5, week(-8))]
+    lines += [("steady", -90, week(-1)), ("steady", None, week(-1)), ("steady", 90, None)]
+    lines += [(None, 1, week(number)) for number in range(-9, 0)]
+    sales = spark.createDataFrame(lines, ["stockcode", "quantity", "invoiced_at"])
+    expected = [("steady", week(n).date(), 9 if n == 0 else 0, 9.0) for n in range(4)]
+    assert_same_rows(forecast_demand(sales, date(2020, 11, 9)), expected)
+
+
 def test_the_demand_forecast_does_not_see_later_lines(spark, sample):
     sales, monday = clean_sales(read_feed(spark, sample, "invoice_lines")), date(2020, 11, 9)
     blinded = forecast_demand(sales.where(F.col("invoiced_at") < utc("2020-11-09")), monday)
