@@ -28,10 +28,10 @@ def frequent_pairs(
     and none of them loses a pair:
 
     1. Items in fewer than `min_count` groups drop out.
-    2. Giants, the largest groups of more than `tile_items` items, are not expanded. Each item sets
-       aside the largest `min_count` - 1 of its giants, since a frequent pair must still meet in
-       some other group: the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006). A pair that
-       does meet gets the groups set aside credited from the two items' bit masks.
+    2. The largest groups of more than `tile_items` items are giants. Each item sets aside the
+       largest `min_count` - 1 of its giants and is not paired there, since a frequent pair must
+       still meet in some other group: the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE
+       2006). A pair that does meet gets the groups set aside credited from two bit masks.
     3. What remains of a large group is cut into tiles, which are spread over all tasks.
     """
     members = _distinct_members(memberships, group, item)
