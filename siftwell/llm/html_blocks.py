@@ -27,6 +27,7 @@ IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Far beyond any code point, and possibly beyond what `int` agrees to read.
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -111,7 +112,9 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
-        super().close()
+        # What is still unread may be a tag or comment that the page's end cut off.
+        if not MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_block()
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
