@@ -28,6 +28,8 @@ FEATURES = 1 << FEATURE_BITS
 MAX_CENTROIDS = 2048
 KMEANS_STEPS = 6
 MIN_CLOSENESS = 0.4
+# Centroids of one language in one script have at least this cosine.
+SAME_LANGUAGE = 0.5
 # A prime next to 2^32 over the golden ratio, the usual multiplier of Fibonacci hashing.
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -206,14 +208,15 @@ def _sound_centroids(centroids: np.ndarray, clusters: list[tuple[str, int]]) ->
     """The centroids to use, given the language and size of each.
 
     Mislabelled texts gather in a cluster of their own, which would capture the language that they
-    are really in. So one that is nearer another language's largest cluster than its own is dropped.
+    are really in. So a cluster is dropped if it looks like another language's largest one, and more
+    so than like its own.
     """
     by_size = sorted(range(len(clusters)), key=lambda index: clusters[index][1])
     largest = {clusters[index][0]: index for index in by_size}
     cosines = centroids @ centroids.T
-    return [
-        index
-        for index, (language, _) in enumerate(clusters)
-        if index == largest[language]
-        or cosines[index, largest[language]] >= cosines[index, list(largest.values())].max()
-    ]
+
+    def is_foreign(index: int, language: str) -> bool:
+        bar = max(cosines[index, largest[language]], SAME_LANGUAGE)
+        return index != largest[language] and cosines[index, list(largest.values())].max() > bar
+
+    return [index for index, (lang, _) in enumerate(clusters) if not is_foreign(index, lang)]
