@@ -4,7 +4,7 @@ The measures follow Rae et al., "Scaling Language Models" (2021), appendix A. Wo
 anything but ASCII white space, and lines end at line feeds.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -138,17 +138,21 @@ def _with_ratios(counts: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, so a text of n words costs n log n."""
+    """Sorting the windows puts equal ones side by side, so a text of n words costs n log n.
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+    They are first sorted as plain numbers, a hash above the start, and only those whose hash recurs
+    are then compared word for word.
+    """
 
-    def repeated_starts(ranked: Column) -> Column:
-        def has_twin(entry: Column, rank: Column) -> Column:
-            before, after = (F.get(ranked, rank + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(REPEAT_WINDOW)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start
 
-        return F.sort_array(F.filter(ranked, has_twin)["start"])
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return _struct(window=F.concat_ws(" ", *window(start)), start=start)
 
     def covered(starts: Column) -> Column:
         # `least` skips the null before the first start.
@@ -157,11 +161,21 @@ def _repeat_words(words: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, start: _struct(window=text, start=start))
-        any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeat, bind(bind(F.sort_array(placed), repeated_starts), covered))
-
     every_start = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    found = F.when(F.size(words) > REPEAT_WINDOW, bind(F.transform(every_start, window), count))
-    return F.coalesce(found, F.lit(0))
+    suspects = _recurring(F.transform(every_start, hashed), lambda number: F.shiftright(number, 32))
+    repeats = _recurring(F.transform(suspects, spelled), lambda entry: entry["window"])
+    count = bind(F.sort_array(repeats["start"]), covered)
+    return F.when(F.size(words) > REPEAT_WINDOW, count).otherwise(0)
+
+
+def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. They must sort by that key first."""
+
+    def twins(ranked: Column) -> Column:
+        def has_twin(entry: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ranked, rank + step)) for step in (-1, 1))
+            return (key(entry) == before) | (key(entry) == after)
+
+        return F.filter(ranked, has_twin)
+
+    return bind(F.sort_array(entries), twins)
