@@ -1,40 +1,47 @@
 """Communities in a graph whose edges join two kinds of node, such as people and things."""
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.operators.aggregates import count_by, sum_by
+from siftwell.operators.aggregates import count_by
 from siftwell.operators.joins import lookup
-from siftwell.operators.ranking import top_k
 from siftwell.sources.scratch import materialize, materialize_measured, temporary_folder
 
 
 def bipartite_communities(
-    links: DataFrame, left: str, right: str, max_communities: int = 128, sweeps: int = 3
+    links: DataFrame, left: str, right: str, tolerance: float = 0.005
 ) -> DataFrame:
     """Each node's `kind` (its column), `member`, `community`, `links` and `affinity`.
 
-    This raises Barber's bipartite modularity (Physical Review E 76, 2007). The best connected
-    right nodes each found a community. Then the two sides take turns joining the community to
-    which they have most links beyond chance, and communities that belong together are merged, so
-    their number comes from the data. Nodes that no community reaches get a null one.
+    This raises Barber's bipartite modularity (Physical Review E 76, 2007). Every right node starts
+    a community, which keeps its name. Then the two sides take turns joining the community to which
+    they have most links beyond chance, and communities that belong together are merged. That goes
+    on until none do and a turn adds less than `tolerance`, so their number comes from the data.
 
-    Every step is linear in the links. Only totals per community, and per pair of communities,
-    leave the executors, and `max_communities` bounds those.
+    Every step is linear in the links, and only the modularity leaves the executors.
     """
     with temporary_folder(links.sparkSession, "communities") as folder:
         distinct = links.select(left, right).dropna().distinct()
-        edges, size = materialize_measured(distinct, folder, edges=F.count("*"))
-        founders = top_k(count_by(edges, [right], "links"), "links", max_communities)
-        number = F.row_number().over(Window.orderBy(F.desc("links"), right)) - 1
-        rights = materialize(founders.withColumn("community", number), folder)
+        edges = distinct
+        for side in (left, right):
+            edges = lookup(edges, count_by(distinct, [side], f"{side}_links"), [side], "inner")
+        edges, size = materialize_measured(edges, folder, edges=F.count("*"))
+        total = max(size["edges"], 1)
 
-        for sweep in range(sweeps):
-            if sweep:
-                rights = _merge_related(rights, max_communities)
-            lefts = materialize(_join_best(edges, size["edges"], rights, right, left), folder)
-            rights = materialize(_join_best(edges, size["edges"], lefts, left, right), folder)
+        rights = count_by(edges, [right], "links").withColumn("community", F.col(right))
+        modularity = 0.0
+        while True:
+            lefts = materialize(_join_best(edges, total, rights, right, left), folder)
+            rights, found = materialize_measured(
+                _join_best(edges, total, lefts, left, right), folder, surplus=F.sum("surplus")
+            )
+            mergers, wanted = materialize_measured(
+                _mergers(edges, total, lefts, rights), folder, mergers=F.count("*")
+            )
+            earlier, modularity = modularity, (found["surplus"] or 0) / total
+            if not wanted["mergers"] and modularity - earlier < tolerance:
+                break
+            rights = _merged(rights, mergers)
 
         sides = (
             nodes.select(
@@ -51,46 +58,50 @@ def bipartite_communities(
 
 def _join_best(edges: DataFrame, total: int, voters: DataFrame, voter: str, node: str) -> DataFrame:
     """Put each `node` in the community that holds most of its neighbours beyond chance."""
-    volumes = voters.groupBy("community").agg((F.sum("links") / max(total, 1)).alias("chance"))
-    ballots = lookup(edges, voters.select(voter, "community"), [voter])
-    tallies = (
-        count_by(ballots, [node, "community"], "votes")
-        .join(F.broadcast(volumes), "community", "left")
-        .groupBy(node)
-        .agg(
-            F.sum("votes").alias("links"),
-            F.collect_list(
-                F.when(F.isnotnull("community"), F.struct("community", "votes", "chance"))
-            ).alias("tally"),
-        )
+    volumes = voters.groupBy("community").agg((F.sum("links") / total).alias("chance"))
+    ballots = lookup(edges, voters.select(voter, "community"), [voter], "inner")
+    votes = count_by(ballots, [node, F.col(f"{node}_links").alias("links"), "community"], "inside")
+    surplus = (F.col("inside") - F.col("links") * F.col("chance")).alias("surplus")
+    return (
+        lookup(votes, volumes, ["community"], "inner")
+        .groupBy(node, "links")
+        .agg(F.max(F.struct(surplus, "community", "inside")).alias("best"))
+        .select(node, "links", "best.*")
     )
-    shortfalls = F.transform(
-        "tally",
-        lambda entry: F.struct(
-            F.col("links") * entry["chance"] - entry["votes"],
-            entry["community"].alias("community"),
-            entry["votes"].alias("inside"),
-        ),
+
+
+def _mergers(edges: DataFrame, total: int, lefts: DataFrame, rights: DataFrame) -> DataFrame:
+    """Each `community` whose best partner, by links beyond chance, is a larger one: its `host`."""
+    for nodes, name in ((lefts, "one"), (rights, "other")):
+        node = nodes.columns[0]
+        edges = lookup(edges, nodes.select(node, F.col("community").alias(name)), [node], "inner")
+    both_ways = F.explode(F.create_map("one", "other", "other", "one")).alias("community", "host")
+    pairs = count_by(edges.where("one != other").select(both_ways), ["community", "host"], "links")
+
+    shares = (F.coalesce(F.sum(side) / total, F.lit(0.0)).alias(side) for side in ("left", "right"))
+    volumes = (
+        lefts.selectExpr("community", "links AS left", "NULL AS right")
+        .union(rights.selectExpr("community", "NULL", "links"))
+        .groupBy("community")
+        .agg(F.struct(*shares).alias("own"))
     )
-    return tallies.withColumn("best", F.array_min(shortfalls)).select(
-        node, "links", "tally", "best.community", "best.inside"
+    pairs = lookup(pairs, volumes, ["community"], "inner")
+    pairs = lookup(pairs, volumes.toDF("host", "theirs"), ["host"], "inner")
+    gain = F.col("links") - total * F.expr("own.left * theirs.right + own.right * theirs.left")
+    lead = F.expr("(theirs.left + theirs.right) - (own.left + own.right)")
+    is_larger = (lead > 0) | ((lead == 0) & (F.col("host") > F.col("community")))
+    best = F.max(F.struct(gain.alias("gain"), is_larger.alias("is_larger"), "host")).alias("best")
+    return (
+        pairs.groupBy("community")
+        .agg(best)
+        .where("best.gain > 0 AND best.is_larger")
+        .select("community", "best.host")
     )
 
 
-def _merge_related(nodes: DataFrame, communities: int) -> DataFrame:
-    """Keep merging the two communities with most links between them beyond chance, if any."""
-    crossings = nodes.select(F.col("community").alias("own"), F.inline("tally"))
-    flows = np.zeros((communities, communities))
-    for own, other, votes in sum_by(crossings, ["own", "community"], "votes").collect():
-        flows[own, other] = votes
-
-    surplus = flows - np.outer(flows.sum(axis=1), flows.sum(axis=0)) / max(flows.sum(), 1)
-    gain = surplus + surplus.T
-    np.fill_diagonal(gain, 0)
-    merged = np.arange(communities)
-    while gain.max() > 0:
-        kept, absorbed = sorted(np.unravel_index(gain.argmax(), gain.shape))
-        merged[merged == absorbed] = kept
-        gain[kept] = gain[:, kept] = gain[kept] + gain[absorbed]
-        gain[absorbed] = gain[:, absorbed] = gain[kept, kept] = 0
-    return nodes.withColumn("community", F.get(F.lit(merged.tolist()), "community"))
+def _merged(nodes: DataFrame, mergers: DataFrame) -> DataFrame:
+    """Move nodes to their community's host, or on to that host's host."""
+    onward = lookup(mergers, mergers.toDF("host", "next_host"), ["host"])
+    moved = lookup(nodes, onward, ["community"])
+    community = F.coalesce("next_host", "host", "community")
+    return moved.withColumn("community", community).select(nodes.columns)

@@ -35,6 +35,59 @@ def frequent_pairs(
     3. What remains of a large group is cut into tiles, which are spread over all tasks.
     """
     members = _distinct_members(memberships, group, item)
+    return _meetings(members, min_count, min(min_count - 1, MAX_GIANTS), tile_items)[0]
+
+
+def nearest_items(
+    memberships: DataFrame,
+    group: str,
+    item: str,
+    k: int,
+    min_count: int,
+    tile_items: int = TILE_ITEMS,
+) -> DataFrame:
+    """Each `item` with the `k` items that it is most often `together` with, the least on a tie.
+
+    Each of those is an `other`, numbered by `position`; `count` and `other_count` are their groups.
+    No giant is paired up at all. Items that meet in an ordinary group get their giants credited as
+    in `frequent_pairs`. All others differ only in which giants hold them, so of the items with the
+    same giants only the `k` + 1 least can be anybody's nearest.
+    """
+    members = _distinct_members(memberships, group, item)
+    pairs, items = _meetings(members, min_count, MAX_GIANTS, tile_items)
+    partners = _both_ways(pairs)
+    in_giants = items.where(F.bit_count("giants") >= min_count)
+    if not in_giants.isEmpty():
+        partners = (
+            partners.unionByName(_partners_in_giants(in_giants, k, min_count, tile_items))
+            .groupBy("item", "other", "count", "other_count")
+            .agg(F.max("together").alias("together"))
+        )
+    return top_per_group(partners, ["item"], [F.desc("together"), "other"], k)
+
+
+def _partners_in_giants(items: DataFrame, k: int, min_count: int, tile_items: int) -> DataFrame:
+    """Each item's `k` best partners by giants alone, found between the masks of their giants."""
+    masks = items.select(F.col("giants").alias("item")).distinct()
+    bits = masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(MAX_GIANTS - 1))))
+    held = bits.where(F.getbit("item", "bit") == 1)
+    overlaps = (
+        _both_ways(frequent_pairs(held, "bit", "item", min_count, tile_items))
+        .select("item", "other", "together")
+        .union(masks.select("item", "item", F.bit_count("item")))
+        .toDF("giants", "other_giants", "together")
+    )
+    leaders = top_per_group(items, ["giants"], ["item"], k + 1).select("giants", "item", "count")
+    offers = overlaps.join(leaders.toDF("other_giants", "other", "other_count"), "other_giants")
+    best = top_per_group(offers, ["giants"], [F.desc("together"), "other"], k + 1)
+    partners = lookup(items, best, ["giants"], "inner").where(F.col("item") != F.col("other"))
+    return partners.select("item", "other", "count", "other_count", "together")
+
+
+def _meetings(
+    members: DataFrame, min_count: int, giants_aside: int, tile_items: int
+) -> tuple[DataFrame, DataFrame]:
+    """The frequent pairs that meet outside the giants set aside, and the frequent items."""
     sizes, load = _group_sizes(members)
     has_giants = load["largest"] > tile_items
     if has_giants:
@@ -46,7 +99,7 @@ def frequent_pairs(
         members.groupBy("item")
         .agg(F.count("*").alias("count"), F.bit_or("giant").alias("giants"))
         .where(F.col("count") >= min_count)
-        .withColumn("aside", _lowest_bits(F.col("giants"), min(min_count - 1, MAX_GIANTS)))
+        .withColumn("aside", _lowest_bits(F.col("giants"), giants_aside))
         .withColumn("code", F.monotonically_increasing_id())
     )
     meeting = (
@@ -62,14 +115,10 @@ def frequent_pairs(
         chunks = F.ceil(F.col("size") / tile_items)
 
     counts = _count_in_tiles(meeting, chunks, load["pairs"])
-    return _decode_pairs(counts.where(F.col("together") >= min_count), items)
+    return _decode_pairs(counts.where(F.col("together") >= min_count), items), items
 
 
-def nearest_items(pairs: DataFrame, k: int) -> DataFrame:
-    """From `frequent_pairs`, each `item` with the `k` items that it is most often `together` with.
-
-    Each of those is an `other`, numbered by `position`; `count` and `other_count` are their groups.
-    """
+def _both_ways(pairs: DataFrame) -> DataFrame:
     directions = (
         F.struct(
             F.col(f"item_{this}").alias("item"),
@@ -79,8 +128,7 @@ def nearest_items(pairs: DataFrame, k: int) -> DataFrame:
         )
         for this, other in ("ab", "ba")
     )
-    both_ways = pairs.select(F.inline(F.array(*directions)), "together")
-    return top_per_group(both_ways, ["item"], [F.desc("together"), "other"], k)
+    return pairs.select(F.inline(F.array(*directions)), "together")
 
 
 def _distinct_members(memberships: DataFrame, group: str, item: str) -> DataFrame:

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.operators.communities import bipartite_communities
-from siftwell.operators.cooccurrence import frequent_pairs, nearest_items
+from siftwell.operators.cooccurrence import nearest_items
 from siftwell.tracks.mentions import has_sharer
 
 
 def co_shared_tracks(shares: DataFrame, k: int = 5, min_sharers: int = 2) -> DataFrame:
     """For every track, the `k` others with most sharers in common."""
-    pairs = frequent_pairs(shares.where(has_sharer()), "username", "id_song", min_sharers)
+    nearest = nearest_items(shares.where(has_sharer()), "username", "id_song", k, min_sharers)
     either = F.col("count") + F.col("other_count") - F.col("together")
-    return nearest_items(pairs, k).select(
+    return nearest.select(
         F.col("item").alias("id_song"),
         "position",
         F.col("other").alias("other_song"),
@@ -21,14 +21,14 @@ def co_shared_tracks(shares: DataFrame, k: int = 5, min_sharers: int = 2) -> Dat
     )
 
 
-def listener_communities(shares: DataFrame, max_communities: int = 128) -> DataFrame:
+def listener_communities(shares: DataFrame) -> DataFrame:
     """Group accounts and tracks so that most shares stay within a group.
 
     One row per account and per track: its `kind`, its name as `member`, its `community`, its
-    distinct `links` and the share of them that stay inside (`affinity`). Members cut off from all
-    widely shared tracks have no community.
+    distinct `links` and the share of them that stay inside (`affinity`). A community is named after
+    the track that it grew from.
     """
     links = shares.where(has_sharer()).select(
         F.col("username").alias("account"), F.col("id_song").alias("track")
     )
-    return bipartite_communities(links, "account", "track", max_communities)
+    return bipartite_communities(links, "account", "track")

@@ -52,10 +52,20 @@ def test_planted_communities_are_recovered_despite_a_hit_that_everyone_shares(sp
             links += [(f"{genre}-fan{fan}", song) for song in (*own, stray, "hit")]
 
     frame = spark.createDataFrame(links, "fan string, song string")
-    rows = rows_of(bipartite_communities(frame, "fan", "song", max_communities=24))
+    rows = rows_of(bipartite_communities(frame, "fan", "song"))
     found = {member: community for _, member, community, _, _ in rows}
     assert len(found) == len(rows) == 4 * (40 + 15) + 3
-    assert found["loner"] is None and found["obscure"] is None
+    assert found["loner"] == found["obscure"] == "obscure"
     by_genre = [{found[member] for member in found if member[0] == genre} for genre in "abcd"]
     assert [len(communities) for communities in by_genre] == [1, 1, 1, 1]
     assert len(set.union(*by_genre)) == 4
+
+
+def test_hundreds_of_disjoint_communities_and_a_long_chain_are_all_labelled(spark):
+    links = [(f"{n}/{a}", f"{n}/{b}") for n in range(300) for a in "abcde" for b in "vwxyz"]
+    links += [(f"chain/fan{n}", f"chain/song{n + step}") for n in range(100) for step in (0, 1)]
+    frame = spark.createDataFrame(links, "fan string, song string")
+    rows = bipartite_communities(frame, "fan", "song").collect()
+    assert len(rows) == 3_000 + 201
+    assert all(row.community.split("/")[0] == row.member.split("/")[0] for row in rows)
+    assert len({row.community for row in rows if not row.member.startswith("chain")}) == 300
