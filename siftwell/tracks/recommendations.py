@@ -1,17 +1,17 @@
-"""Recommending tracks by item-based collaborative filtering.
+"""Recommending to each account what its community of taste shares most.
 
 The heavy steps work on numbers rather than names. A `track` is its position in the chart of most
-sharers, which makes it the tie-break as well, and an `account` is a serial number.
+sharers, which makes it the tie-break as well.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.times import instant
 from siftwell.operators.aggregates import count_by
-from siftwell.operators.cooccurrence import frequent_pairs, nearest_items
+from siftwell.operators.communities import bipartite_communities
 from siftwell.operators.joins import lookup
 from siftwell.operators.ranking import top_per_group
 from siftwell.operators.sequences import running_total
@@ -19,76 +19,63 @@ from siftwell.sources.scratch import materialize
 from siftwell.tracks.catalog import listed_ids
 from siftwell.tracks.mentions import has_sharer
 
-MIN_COMMON_SHARERS = 2
-# A track's pull on its neighbours is shrunk as if this many more sharers had liked none of them.
-SMOOTHING_SHARERS = 5
-# Scores are summed as whole millionths, so that the order of addition cannot change a ranking.
-SCORE_UNIT = 1_000_000
 TRACKS_PER_PIECE = 4_096
 
 
 def recommend_tracks(
-    catalog: DataFrame,
-    timed_shares: DataFrame,
-    train_before: datetime,
-    k: int = 10,
-    neighbours: int = 20,
+    catalog: DataFrame, timed_shares: DataFrame, train_before: datetime, k: int = 10
 ) -> DataFrame:
     """Recommend `k` catalogue tracks that are new to each account active before `train_before`.
 
-    The model holds each track's `neighbours` and how likely its sharers are to share each of them
-    too. An account's score for a track adds that up over its own tracks. Popularity breaks ties
-    and ranks all tracks without such evidence, so every track of the training period can appear.
+    Accounts are grouped into communities by what they shared. A track's score is the number of its
+    sharers in the account's community, plus a fraction for its overall popularity, which breaks
+    ties and ranks all other tracks. The result is the exact top `k` under that score, and the work
+    is linear in the shares, however active an account is.
     """
     earlier = timed_shares.where(has_sharer() & (F.col("shared_at") < instant(train_before)))
     shared = earlier.select("username", F.col("id_song").alias("id")).distinct()
-    known, accounts, tracks = _numbered(lookup(shared, listed_ids(catalog), ["id"], "left_semi"))
+    shared = materialize(lookup(shared, listed_ids(catalog), ["id"], "left_semi"))
+    chart = running_total(count_by(shared, ["id"], "sharers"), [F.desc("sharers"), "id"], "sharers")
+    tracks = materialize(chart.select("id", F.col("position").alias("track")))
+    known = materialize(lookup(shared, tracks, ["id"]).select("username", "track"))
+    accounts = (
+        bipartite_communities(known, "username", "track")
+        .where(F.col("kind") == "username")
+        .select(F.col("member").alias("username"), "community", "links")
+    )
 
+    by_popularity = _chart_heads(accounts, F.lit(1), F.lit(tracks.count()), k)
     candidates = (
-        _by_taste(known, neighbours)
-        .unionByName(_by_popularity(accounts, tracks.count(), k))
+        _by_taste(known, accounts, k)
+        .union(by_popularity.select("username", "position", F.lit(0)))
         .unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
-        .groupBy("account", "track")
-        .agg(F.sum("evidence").alias("evidence"), F.count("known").alias("known"))
+        .groupBy("username", "track")
+        .agg(F.sum("peers").alias("peers"), F.count("known").alias("known"))
         .where(F.col("known") == 0)
     )
-    best = top_per_group(candidates, ["account"], [F.desc("evidence"), "track"], k)
-    score = (F.col("evidence") + 1 / (F.col("track") + 1)) / SCORE_UNIT
-    named = lookup(best.join(accounts, "account"), tracks, ["track"], "inner")
-    return named.select("username", "position", "id", score.alias("score"))
-
+    best = top_per_group(candidates, ["username"], [F.desc("peers"), "track"], k)
+    score = (F.col("peers") + 1 / (F.col("track") + 1)).alias("score")
+    return lookup(best, tracks, ["track"], "inner").select("username", "position", "id", score)
 
-def _numbered(shared: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Who shared what in numbers, and the accounts and tracks that the numbers stand for."""
-    shared = materialize(shared)
-    activity = count_by(shared, ["username"], "own_tracks")
-    accounts = materialize(activity.withColumn("account", F.monotonically_increasing_id()))
-    chart = running_total(count_by(shared, ["id"], "sharers"), [F.desc("sharers"), "id"], "sharers")
-    tracks = materialize(chart.select("id", F.col("position").alias("track")))
-    known = lookup(lookup(shared, accounts, ["username"]), tracks, ["id"])
-    return materialize(known.select("account", "track")), accounts, tracks
 
-
-def _by_taste(known: DataFrame, neighbours: int) -> DataFrame:
-    """The evidence that each of an account's tracks gives for each of its neighbours."""
-    likelihood = F.col("together") / (F.col("count") + SMOOTHING_SHARERS)
-    neighbour = F.struct(
-        F.col("other").alias("track"), F.floor(likelihood * SCORE_UNIT).alias("evidence")
-    )
-    model = (
-        nearest_items(frequent_pairs(known, "account", "track", MIN_COMMON_SHARERS), neighbours)
-        .groupBy(F.col("item").alias("track"))
-        .agg(F.collect_list(neighbour).alias("related"))
+def _by_taste(known: DataFrame, accounts: DataFrame, k: int) -> DataFrame:
+    """The head of the chart of each account's community, with the `peers` who shared a `track`."""
+    counts = count_by(lookup(known, accounts, ["username"]), ["community", "track"], "peers")
+    charts = running_total(counts, ["community", F.desc("peers"), "track"], "peers")
+    charts = materialize(charts.select("community", "position", "track", "peers"))
+    extents = charts.groupBy("community").agg(
+        F.min("position").alias("top"), F.max("position").alias("bottom")
     )
-    return lookup(known, model, ["track"], "inner").select("account", F.inline("related"))
+    placed = lookup(accounts, extents, ["community"], "inner")
+    heads = _chart_heads(placed, F.col("top"), F.col("bottom"), k)
+    return lookup(heads, charts, ["position"], "inner").select("username", "track", "peers")
 
 
-def _by_popularity(accounts: DataFrame, all_tracks: int, k: int) -> DataFrame:
-    """For an account with n tracks, the chart's first n + `k`: enough to hold `k` new ones."""
-    depth = F.least(F.col("own_tracks") + k, F.lit(all_tracks))
-    starts = F.explode(F.sequence(F.lit(1), depth, F.lit(TRACKS_PER_PIECE)))
+def _chart_heads(accounts: DataFrame, top: Column, bottom: Column, k: int) -> DataFrame:
+    """For an account with n tracks, a chart's first n + `k` positions: enough for `k` new ones."""
+    end = F.least(top + F.col("links") + k - 1, bottom)
+    starts = F.explode(F.sequence(top, end, F.lit(TRACKS_PER_PIECE)))
     # A very active account's stretch of the chart is dealt out in pieces before it is spelled out.
-    pieces = accounts.withColumn("first", starts).repartition("account", "first")
-    last = F.least(F.col("first") + TRACKS_PER_PIECE - 1, depth)
-    track = F.explode(F.sequence("first", last)).alias("track")
-    return pieces.select("account", track, F.lit(0).alias("evidence"))
+    pieces = accounts.withColumn("first", starts).repartition("username", "first")
+    last = F.least(F.col("first") + TRACKS_PER_PIECE - 1, end)
+    return pieces.select("username", F.explode(F.sequence("first", last)).alias("position"))
