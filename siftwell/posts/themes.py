@@ -1,29 +1,22 @@
 """Discovering what posts are about, without labels."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.operators.aggregates import count_by
-from siftwell.operators.joins import lookup
 from siftwell.operators.projection import on_all_cores
-from siftwell.operators.ranking import top_k
-from siftwell.sources.scratch import cached, materialize
+from siftwell.operators.ranking import top_per_group
+from siftwell.sources.scratch import cached, materialize, materialize_measured, temporary_folder
 
-# A word in more than this share of a language's posts is filler in that language.
-FILLER_SHARE = 0.02
-FILLER_MIN_POSTS = 30
-MIN_POSTS_PER_WORD = 3
-TRAINING_STEPS = 20
-TRAINING_PASSES = 4
+TRAINING_PASSES = 8
 
 
 def post_topics(
     posts: DataFrame,
     topics: int = 12,
-    vocabulary_size: int = 10_000,
+    features: int = 1 << 16,
     words_per_topic: int = 10,
     seed: int = 7,
 ) -> DataFrame:
@@ -31,32 +24,28 @@ def post_topics(
 
     Returns the post's key, its `mix` of all topics, its leading `topic` (an index into the mix,
     from 0) with that topic's `weight`, and the `topic_words` that characterise it. All four are
-    null for a post without a word of the vocabulary.
+    null for a post without a word.
+
+    Every pass reads every post. No word is left out: all are hashed to `features` columns, and
+    common ones merely weigh less, by their inverse document frequency.
     """
-    documents = materialize(posts.select("date", "username", "language", _terms().alias("terms")))
-    vocabulary = _vocabulary(documents, vocabulary_size)
-    if not vocabulary:
-        return _describe(documents.withColumn("mix", F.lit(None).cast("array<double>")), [])
+    with temporary_folder(posts.sparkSession, "topics") as folder:
+        documents, found = materialize_measured(
+            posts.select("date", "username", "language", _terms().alias("terms")),
+            folder,
+            any_term=F.bool_or(F.size("terms") > 0),
+        )
+        mixed = documents.withColumn("mix", F.lit(None).cast("array<double>"))
+        if found["any_term"]:
+            mixed = _with_mix(documents, topics, features, seed)
+        mixed = materialize(mixed)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counted = counter.transform(on_all_cores(documents))
-    learner = LDA(
-        k=topics,
-        maxIter=TRAINING_STEPS,
-        subsamplingRate=TRAINING_PASSES / TRAINING_STEPS,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
+    topic = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
+    return (
+        mixed.withColumns({"topic": topic, "weight": F.array_max("mix")})
+        .join(F.broadcast(_topic_words(mixed, topics, words_per_topic)), "topic", "left")
+        .select("date", "username", "language", "topic", "weight", "topic_words", "mix")
     )
-    with cached(counted.select("features")) as features:
-        model = learner.fit(features)
-
-    described = model.describeTopics(words_per_topic).orderBy("topic").collect()
-    topic_words = [[vocabulary[index] for index in topic.termIndices] for topic in described]
-    mix = vector_to_array(F.col("topicDistribution"))
-    mixed = model.transform(counted).select("date", "username", "language", mix.alias("mix"))
-    has_words = F.array_max("mix") > 0
-    return _describe(mixed.withColumn("mix", F.when(has_words, F.col("mix"))), topic_words)
 
 
 def _terms() -> Column:
@@ -65,32 +54,38 @@ def _terms() -> Column:
     return F.coalesce(F.regexp_extract_all(prose, F.lit(r"#?\p{L}[\p{L}\p{N}_]+"), 0), F.array())
 
 
-def _vocabulary(documents: DataFrame, size: int) -> list[str]:
-    """The most used terms that are filler in no language: stop words found from the data."""
-    documents = documents.fillna("", "language")
-    uses = documents.select("language", F.explode(F.array_distinct("terms")).alias("term"))
-    shares = lookup(
-        count_by(uses, ["language", "term"], "posts"),
-        count_by(documents, ["language"], "language_posts"),
-        ["language"],
-    )
-    filler_from = F.greatest(FILLER_SHARE * F.col("language_posts"), F.lit(FILLER_MIN_POSTS))
-    telling = (
-        shares.groupBy("term")
-        .agg(F.sum("posts").alias("uses"), F.bool_or(F.col("posts") > filler_from).alias("filler"))
-        .where(~F.col("filler") & (F.col("uses") >= MIN_POSTS_PER_WORD))
+def _with_mix(documents: DataFrame, topics: int, features: int, seed: int) -> DataFrame:
+    hasher = HashingTF(numFeatures=features, binary=True, inputCol="terms", outputCol="held")
+    learner = LDA(
+        k=topics,
+        maxIter=TRAINING_PASSES,
+        subsamplingRate=1.0,
+        learningOffset=0.01,
+        optimizeDocConcentration=False,
+        seed=seed,
     )
-    return [row.term for row in top_k(telling, "uses", size).collect()]
+    with cached(hasher.transform(on_all_cores(documents))) as hashed:
+        weighted = IDF(inputCol="held", outputCol="features").fit(hashed).transform(hashed)
+        model = learner.fit(weighted)
+    mix = vector_to_array(F.col("topicDistribution"))
+    # A post whose words are in all posts has no weight at all, and leans to no topic.
+    mix = F.when(F.array_max(mix) > 0, mix).otherwise(F.array_repeat(F.lit(1 / topics), topics))
+    mix = F.when(F.size("terms") > 0, mix)
+    return model.transform(weighted).select(*documents.columns, mix.alias("mix"))
 
 
-def _describe(mixed: DataFrame, topic_words: list[list[str]]) -> DataFrame:
-    topic = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
-    return mixed.select(
-        "date",
-        "username",
-        "language",
-        topic.alias("topic"),
-        F.array_max("mix").alias("weight"),
-        F.get(F.lit(topic_words).cast("array<array<string>>"), topic).alias("topic_words"),
-        "mix",
+def _topic_words(mixed: DataFrame, topics: int, count: int) -> DataFrame:
+    """One row per `topic`, with the words that it uses most beyond its share of all words."""
+    uses = F.array(*(F.sum(F.col("mix")[topic]) for topic in range(topics))).alias("uses")
+    by_topic = (
+        mixed.select("mix", F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("term")
+        .agg(uses, F.count("*").alias("posts"))
+        .select("term", "posts", F.posexplode("uses").alias("topic", "uses"))
     )
+    shares = by_topic.groupBy("topic").agg((F.sum("uses") / F.sum("posts")).alias("share"))
+    salience = F.col("uses") * F.ln(F.col("uses") / (F.col("posts") * F.col("share")))
+    scored = by_topic.join(F.broadcast(shares), "topic")
+    ranked = top_per_group(scored, ["topic"], [F.desc(salience), "term"], count)
+    words = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
+    return ranked.groupBy("topic").agg(words.alias("topic_words"))

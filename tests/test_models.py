@@ -223,7 +223,7 @@ def test_topics_separate_posts_with_different_vocabularies(spark):
     def text(theme):
         return " ".join(["the", *(f"{theme}{draw.randrange(60)}" for _ in range(12))])
 
-    rows = [(str(n), theme, "en", text(theme)) for theme in ("flu", "jazz") for n in range(90)]
+    rows = [(str(n), theme, "en", text(theme)) for theme in ("flu", "jazz") for n in range(2_000)]
     rows += [(None, None, None, None), ("0", "wordless", "en", "the @flu1 https://m.example/flu1")]
     frame = spark.createDataFrame(rows, ["date", "username", "language", "tweet"])
     found = post_topics(frame, topics=2).collect()
