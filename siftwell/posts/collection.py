@@ -14,6 +14,7 @@ from siftwell.operators.ranking import best_per_group
 DEFAULT_TAGS = ("covid19",)
 DEFAULT_PHRASE = " ".join(f"#{tag}" for tag in DEFAULT_TAGS)
 EXPORT_LIMIT = 1_000
+FETCH_KEY = ["id", "fetched_at"]
 
 
 def phrase_hashtags(phrase: str) -> list[str]:
@@ -51,9 +52,21 @@ def latest_fetch(posts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return best_per_group(posts, ["id", *within], [F.desc("fetched_at")])
 
 
+def search_hits(posts: DataFrame, tags: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """The id and times of the original posts that carried all of `tags` when last fetched."""
+    narrow = posts.select(*FETCH_KEY, "created_at", *within, matches_search(tags).alias("matches"))
+    return latest_fetch(narrow, within).where("matches").drop("matches")
+
+
+def whole_posts(posts: DataFrame, hits: DataFrame) -> DataFrame:
+    """The full row of each hit. Searches rank narrow rows, and fetch only the winners' texts."""
+    return posts.join(hits.select(FETCH_KEY), FETCH_KEY, "left_semi").dropDuplicates(FETCH_KEY)
+
+
 def hashtag_search(posts: DataFrame, tags: Sequence[str], limit: int = EXPORT_LIMIT) -> DataFrame:
     """The newest original posts that carried all of `tags` when they were last fetched."""
-    return latest_fetch(posts).where(matches_search(tags)).orderBy(*newest_first()).limit(limit)
+    newest = search_hits(posts, tags).orderBy(*newest_first()).limit(limit)
+    return whole_posts(posts, newest).orderBy(*newest_first()).limit(limit)
 
 
 def keyword_filter(posts: DataFrame, words: Sequence[str]) -> DataFrame:

@@ -14,7 +14,8 @@ from siftwell.functions.times import DAY, HOUR, floor_time, instant, shifted, ut
 from siftwell.operators.aggregates import count_by
 from siftwell.operators.ranking import top_per_group
 from siftwell.posts.cleaning import POST_KEY
-from siftwell.posts.collection import export_records, latest_fetch, matches_search, newest_first
+from siftwell.posts.collection import export_records, newest_first, search_hits, whole_posts
+from siftwell.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ def assign_runs(
 def run_exports(posts: DataFrame, tags: Sequence[str], limit: int) -> DataFrame:
     """The records that each run exports: its `limit` newest original posts with the tags."""
     newest = top_per_group(_found_by_run(posts, tags), ["run_at"], newest_first(), limit)
-    return export_records(newest, keep=["id", "run_at"])
+    # Stored, so that Spark knows how few they are before it plans the join.
+    return export_records(whole_posts(posts, materialize(newest)), keep=["id", "run_at"])
 
 
 def export_coverage(posts: DataFrame, tags: Sequence[str], limit: int) -> DataFrame:
@@ -73,7 +75,7 @@ def export_coverage(posts: DataFrame, tags: Sequence[str], limit: int) -> DataFr
 
 
 def _found_by_run(posts: DataFrame, tags: Sequence[str]) -> DataFrame:
-    return latest_fetch(posts, within=["run_at"]).where(matches_search(tags))
+    return search_hits(posts, tags, within=["run_at"])
 
 
 def run_log(history: DataFrame) -> DataFrame:

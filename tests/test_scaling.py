@@ -10,6 +10,7 @@ from siftwell.operators.joins import lookup
 from siftwell.plans.registry import all_plans
 from siftwell.posts.runs import Timetable, assign_runs
 from siftwell.sources.archive import read_feed
+from siftwell.tracks.tastes import co_shared_tracks
 from tests.support import physical_plan, settings, utc
 
 PLANS = all_plans()
@@ -74,6 +75,21 @@ def test_branches_share_their_common_shuffle(spark, odd, name):
     assert "ReusedExchange" in physical_plan(result)
 
 
+def test_a_search_ranks_posts_without_their_texts(spark, odd, capsys):
+    PLANS["hashtag_search"](spark, odd).explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    (ranked,) = (columns for columns in shuffles if "matches" in columns)
+    assert "full_text" not in ranked
+
+
+def test_three_accounts_with_the_same_100_000_tracks_are_not_paired_up(spark):
+    shares = spark.range(300_000).selectExpr(
+        "string(id % 3) AS username", "lpad(string(id DIV 3), 6, '0') AS id_song"
+    )
+    best = co_shared_tracks(shares).groupBy("other_song", "common_sharers").count().collect()
+    assert sorted(best) == [*((f"{n:06}", 3, 99_999) for n in range(5)), ("000005", 3, 5)]
+
+
 def test_a_message_is_parsed_once_however_many_filters_follow(spark, odd):
     plan = physical_plan(PLANS["monthly_track_chart"](spark, odd))
     assert plan.count("split(") == plan.count("regexp_extract(") == plan.count("RLIKE(") == 1
