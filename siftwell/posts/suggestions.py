@@ -13,8 +13,9 @@ from siftwell.operators.ranking import top_k, top_per_group
 from siftwell.posts.collection import entity_hashtags, is_repost
 from siftwell.sources.scratch import materialize_measured
 
-# A word without a #, up to its first punctuation mark.
-PLAIN_WORD = r"(?<!\S)([^\s\p{Punct}]++)[^\s#]*+(?!\S)"
+# Whatever touches a # could give the hashtag away.
+TAGGED_WORD = r"(?<!\S)[^\s#]*+#\S*+"
+PLAIN_WORD = r"[^\s\p{Punct}]+"
 # A word's evidence is shrunk as if it had also been seen in this many average posts.
 SMOOTHING_POSTS = 15
 # Scores are summed as whole millionths, so that the order of addition cannot change a ranking.
@@ -69,7 +70,8 @@ def _own_tags(ignored: Sequence[str]) -> Column:
 
 
 def _plain_words() -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower("full_text"), F.lit(PLAIN_WORD), 1))
+    untagged = F.regexp_replace(F.lower("full_text"), TAGGED_WORD, "")
+    return F.array_distinct(F.regexp_extract_all(untagged, F.lit(PLAIN_WORD), 0))
 
 
 def _cues(training: DataFrame, share: Column, min_evidence: float) -> DataFrame:

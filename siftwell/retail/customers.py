@@ -118,10 +118,13 @@ def _fit_log_odds(examples: DataFrame) -> Column:
     examples, outcomes = materialize_measured(
         examples.sortWithinPartitions(*examples.columns),
         differ=F.min("bought_again") != F.max("bought_again"),
+        customers=F.sum("customers"),
+        returned=F.sum(F.when(F.col("bought_again"), F.col("customers"))),
     )
     if not outcomes["differ"]:
-        # With nothing to learn from, the odds fall with time and are even after a month.
-        return F.ln(30 / F.col("recency_days"))
+        # Traits explain nothing here, so everyone gets the observed odds, smoothed by one case.
+        customers, returned = outcomes["customers"] or 0, outcomes["returned"] or 0
+        return F.ln(F.lit((returned + 1) / (customers - returned + 1)))
     training = examples.select(
         array_to_vector(F.array(*features)).alias("features"),
         F.col("bought_again").cast("double").alias("label"),
