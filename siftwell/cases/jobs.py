@@ -11,6 +11,9 @@ from siftwell.sources.schemas import CASE_REPORT, TEXT, as_text, record
 from siftwell.sources.tables import Table
 from siftwell.sources.upserts import append_new, merge, rebuild
 
+# Control characters and spaces only, of which at least one is not white space.
+CONTROL_LINE = r"\A\s*+[\x00- ]++\z"
+
 
 class CaseTables:
     """The tables that the epidemic jobs keep in a database."""
@@ -23,18 +26,27 @@ class CaseTables:
         self.quarantine = Table(spark, f"{database}.case_line_quarantine", partition_by="week")
 
 
-def load_cases(spark: SparkSession, input_path: str, database: str) -> CaseTables:
-    """Replace the contents of the typed case table with a CSV file, read by position."""
+def load_cases(
+    spark: SparkSession, input_path: str, database: str, multi_line: bool = True
+) -> CaseTables:
+    """Replace the contents of the typed case table with a CSV file, read by position.
+
+    The file supersedes all earlier ones, so revised daily counts start afresh from it too.
+    """
     tables = CaseTables(spark, database)
     tables.cases.declare(CASE_REPORT)
-    text = read_csv(spark, input_path, as_text(CASE_REPORT))
+    text = read_csv(spark, input_path, as_text(CASE_REPORT), multi_line=multi_line)
     tables.cases.load(parsing.typed_cases(text))
+    if tables.days.exists():
+        store_case_days(tables.cases.read(), database)
     return tables
 
 
-def run_epidemic_job(spark: SparkSession, input_path: str, database: str) -> CaseTables:
+def run_epidemic_job(
+    spark: SparkSession, input_path: str, database: str, multi_line: bool = True
+) -> CaseTables:
     """Load the case file, publish each location's average and peak day, and show the peaks."""
-    tables = load_cases(spark, input_path, database)
+    tables = load_cases(spark, input_path, database, multi_line)
     cases = tables.cases.read()
     tables.averages.replace(reports.average_new_cases(cases))
     tables.peaks.replace(reports.peak_new_cases(cases))
@@ -47,12 +59,18 @@ def declare_case_files(spark: SparkSession, folder: str, name: str) -> None:
 
     The name is a view over a table of the files' lines, called `<name>_lines`, because Spark's CSV
     reader would by itself reject a count written as 12.0, accept NaN and fail on a very wide line.
-    Headers are skipped, and so are lines of nothing but white space and control characters.
+    Headers are skipped, and so are lines of nothing but white space. That table also takes control
+    characters for white space, so lines made of those come from a second one, `<name>_text`.
     """
-    lines = Table(spark, f"{name}_lines", "csv")
-    lines.declare(record(line=TEXT), folder, header="true", **WHOLE_LINES)
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {parsing.typed_cases_sql(lines.name)}")
-    spark.catalog.refreshTable(lines.name)
+    lines, text = Table(spark, f"{name}_lines", "csv"), Table(spark, f"{name}_text", "text")
+    nested = {"recursiveFileLookup": "true"}
+    lines.declare(record(line=TEXT), folder, header="true", **WHOLE_LINES, **nested)
+    text.declare(record(line=TEXT), folder, **nested)
+    control_lines = f"SELECT line FROM {text.name} WHERE line RLIKE r'{CONTROL_LINE}'"
+    typed = parsing.typed_cases_sql(f"(SELECT line FROM {lines.name} UNION ALL {control_lines})")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {typed}")
+    for table in (lines, text):
+        spark.catalog.refreshTable(table.name)
 
 
 def store_case_days(typed: DataFrame, database: str) -> CaseTables:

@@ -107,10 +107,11 @@ def dedupe(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def merge_history(spark: SparkSession, archive: str) -> DataFrame:
-    """Each location and day that the case file or any later delivery speaks of, once."""
-    history = _case_counts(spark, archive).select(*DAY_KEY)
-    batch = parse_revisions(read_feed(spark, archive, "case_file_lines")).select(*DAY_KEY)
-    return deduplication.merge_history(history.dropna(), batch.dropna(), DAY_KEY)
+    """One row for each location and day of the case file and the later ones: the least counts."""
+    history = _case_counts(spark, archive).dropna(subset=DAY_KEY)
+    revisions = parse_revisions(read_feed(spark, archive, "case_file_lines"))
+    batch = revisions.select(history.columns).dropna(subset=DAY_KEY)
+    return deduplication.merge_history(history, batch, DAY_KEY)
 
 
 def count_by(spark: SparkSession, archive: str) -> DataFrame:
@@ -135,8 +136,9 @@ def word_count(spark: SparkSession, archive: str) -> DataFrame:
 
 def count_matches(spark: SparkSession, archive: str) -> DataFrame:
     """Each catalogue row's id with the number of messages that link to it."""
-    tracks = read_feed(spark, archive, "track_catalog").where(F.col("id") != "").select("id")
-    return joins.count_matches(tracks, parse_mentions(spark, archive), "id", "id_song")
+    tracks = read_feed(spark, archive, "track_catalog").select("id")
+    shares = mentions.shares(read_feed(spark, archive, "topic_messages"))
+    return joins.count_matches(tracks, shares, "id", "id_song")
 
 
 def best_per_group(spark: SparkSession, archive: str) -> DataFrame:

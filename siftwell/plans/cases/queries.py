@@ -3,14 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from siftwell.cases import jobs, models, parsing, reports, series
 from siftwell.operators.joins import join_null_safe
 from siftwell.operators.profiling import infer_column_types
 from siftwell.posts.cleaning import clean_posts, distinct_posts, post_day
 from siftwell.sources.archive import as_csv_files, read_feed
-from siftwell.sources.files import write_text_files
+from siftwell.sources.files import write_file_lines
 from siftwell.sources.schemas import CASE_REPORT
 from siftwell.sources.scratch import scratch_database, scratch_path
 
@@ -38,9 +37,9 @@ def case_table_load(spark: SparkSession, archive: str) -> DataFrame:
 
 def case_files_table(spark: SparkSession, archive: str) -> DataFrame:
     """The delivered case lines, laid out as text files and read in place through a typed table."""
-    lines = read_feed(spark, archive, "case_file_lines").where(F.col("line_no") != 1)
+    lines = read_feed(spark, archive, "case_file_lines")
     folder, name = scratch_path(spark, "case-files"), f"{scratch_database(spark)}.case_files"
-    write_text_files(lines, folder, header=",".join(CASE_REPORT.names))
+    write_file_lines(lines, folder, default_header=",".join(CASE_REPORT.names))
     jobs.declare_case_files(spark, folder, name)
     return spark.table(name)
 

@@ -120,6 +120,7 @@ def run_posts_job(
     run_at: datetime | None = None,
     total_language: str = languages.INDONESIAN,
     daily_language: str = languages.ENGLISH,
+    multi_line: bool = True,
 ) -> PostTables:
     """Clean exported CSV files, append them to the history, and publish snapshot and reports.
 
@@ -128,7 +129,7 @@ def run_posts_job(
     """
     tables = PostTables(spark, database)
     stamp = instant(run_at) if run_at else F.current_timestamp()
-    records = read_typed_csv(spark, input_path, schemas.POST_EXPORT)
+    records = read_typed_csv(spark, input_path, schemas.POST_EXPORT, multi_line=multi_line)
     tables.history.append(history_rows(records.withColumn("run_at", stamp)), regroup=False)
     publish_snapshot(tables, total_language, daily_language)
     return tables

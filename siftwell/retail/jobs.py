@@ -46,13 +46,16 @@ def run_retail_job(
     stock_code: str | None = None,
     description: str | None = None,
     infer_types: bool = False,
+    multi_line: bool = True,
 ) -> RetailTables:
     """Clean the invoice lines in CSV files once, and publish five reports from the result.
 
     Three reports drill into one product: the given `stock_code` and cleaned `description`, or
     else the best sellers.
     """
-    raw = read_typed_csv(spark, input_path, INVOICE_LINE, infer_types=infer_types)
+    raw = read_typed_csv(
+        spark, input_path, INVOICE_LINE, infer_types=infer_types, multi_line=multi_line
+    )
     tables = publish_clean_sales(raw, database)
     sales, reports = tables.sales.read(), tables.reports
 

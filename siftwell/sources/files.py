@@ -24,24 +24,37 @@ WHOLE_LINES = {"sep": "\r\n", "quote": "\r", "escape": "\r"}
 EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary")
 
-LARGE_FILE_BYTES = 128 * 2**20
+LINES_PER_FILE = 1_000_000
 # A stream works through a backlog in batches of this size and saves its position after each.
 MAX_BATCH_BYTES = 256 * 2**30
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, infer_types: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    infer_types: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files that start with a header.
 
     A `schema` applies by position. Without one the header names the columns, which are text
     unless `infer_types` asks for a further pass to find their types.
+
+    With `multi_line` a quoted field may span lines, and so each file is read by one task. Turn it
+    off for feeds with one record per line, and large files are split among tasks.
     """
-    return _csv_reader(spark, path).csv(path, schema, inferSchema=infer_types)
+    return _csv_reader(spark, multi_line).csv(path, schema, inferSchema=infer_types)
 
 
 def read_typed_csv(
-    spark: SparkSession, path: str, declared: StructType, *, infer_types: bool = False
+    spark: SparkSession,
+    path: str,
+    declared: StructType,
+    *,
+    infer_types: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV by its header, in any column order and case; further columns pass through.
 
@@ -49,7 +62,7 @@ def read_typed_csv(
     `infer_types` Spark chooses the types, except that declared text stays text: a code such as
     007 is no number. Files whose headers differ from each other are an error.
     """
-    reader = _csv_reader(spark, path).option("enforceSchema", False)
+    reader = _csv_reader(spark, multi_line).option("enforceSchema", False)
     known = {column.name.lower(): column for column in declared}
     schema, casts = StructType(), {}
     for column in reader.csv(path, inferSchema=infer_types).schema:
@@ -65,17 +78,8 @@ def _read_as(text: Column, kind: DataType) -> Column:
     return parse_count(F.trim(text)) if kind == COUNT else text.try_cast(kind)
 
 
-def _csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """A reader that splits large files among tasks whenever that is safe.
-
-    It is not if a quoted field spans lines, which shows as a line with an odd number of quotes.
-    Only a delivery that has a large file pays for the scan that finds out.
-    """
-    lines = spark.read.text(path)
-    large = lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES)
-    unfinished = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    whole_files = large.isEmpty() or not unfinished.isEmpty()
-    return spark.read.options(**CSV_DIALECT, header=True, multiLine=whole_files)
+def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    return spark.read.options(**CSV_DIALECT, header=True, multiLine=multi_line)
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -125,18 +129,35 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.withColumn("line_no", F.col("serial") + F.col("shift")).select(FILE_LINE.names)
 
 
-def write_text_files(lines: DataFrame, path: str, header: str) -> None:
-    """Write the `line` column as it is, one file per task, each starting with `header`."""
-    # The low 33 bits of this id count the rows of the task.
-    opens_file = F.monotonically_increasing_id() % 2**33 == 0
-    text = F.when(opens_file, F.concat(F.lit(f"{header}\n"), "line")).otherwise(F.col("line"))
-    lines.select(text).write.option("maxRecordsPerFile", 0).text(path)
+def write_file_lines(lines: DataFrame, path: str, default_header: str) -> None:
+    """Lay numbered lines out as the text files that they came from, each in a subfolder.
+
+    A long file is written in parts, which all start with its header, or with `default_header` if
+    it came without one.
+    """
+    is_header = F.col("line_no") == 1
+    headers = lines.where(is_header & F.col("line").rlike(r"[^\x00- ]")).select("file_name", "line")
+    body = lines.where(~is_header).withColumn("part", F.floor(F.col("line_no") / LINES_PER_FILE))
+    parts = body.select("file_name", "part").distinct()
+    openings = parts.join(headers, "file_name", "left").fillna(default_header, "line")
+    (
+        body.unionByName(openings, allowMissingColumns=True)
+        .select(F.md5(F.concat_ws("/", "file_name", "part")).alias("file"), "line_no", "line")
+        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "file")
+        .sortWithinPartitions("file", F.asc_nulls_first("line_no"))
+        .drop("line_no")
+        .write.option("maxRecordsPerFile", 0)
+        .partitionBy("file")
+        .text(path)
+    )
 
 
-def watch_folder(spark: SparkSession, path: str, schema: StructType, format: str) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, path: str, schema: StructType, format: str, multi_line: bool = True
+) -> DataFrame:
     """Stream the rows of a folder's `csv`, `json` or `parquet` files, present and future."""
     reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     if format == "csv":
-        reader = reader.options(**CSV_DIALECT, header=True, multiLine=True)
+        reader = reader.options(**CSV_DIALECT, header=True, multiLine=multi_line)
     # By default Spark skips files dated a week before the newest one, as late deliveries can be.
     return reader.options(timeZone="UTC", maxFileAge="36500d").load(path, format, schema)

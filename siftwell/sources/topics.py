@@ -3,8 +3,10 @@
 Both deliver the columns of `schemas.MESSAGE`, so the streaming jobs cannot tell them apart.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Literal, Protocol, get_args
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +33,20 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Spark needs its Kafka connector on the class path."""
+    """A Kafka topic. Spark needs its Kafka connector on the class path.
+
+    A batch is read by at least `min_partitions` tasks, however few partitions the topic has.
+    Further `options` go to the connector and win over the others; those that start with `kafka.`,
+    such as security settings and fetch sizes, go to publishers as well.
+    """
 
     servers: str
     name: str
     max_batch_messages: int = 1_000_000_000
     fail_on_data_loss: bool = True
+    min_partitions: int = 64
+    max_task_messages: int = 1_000_000
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def source_options(self, start: Start) -> dict[str, str]:
         """The options of Spark's Kafka source for a subscription."""
@@ -46,8 +56,16 @@ class KafkaTopic:
             "startingOffsets": _checked(start),
             "maxOffsetsPerTrigger": str(self.max_batch_messages),
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
+            "minPartitions": str(self.min_partitions),
+            "maxRecordsPerPartition": str(self.max_task_messages),
+            **self.options,
         }
 
+    def sink_options(self) -> dict[str, str]:
+        """The options of Spark's Kafka sink."""
+        client = {key: value for key, value in self.options.items() if key.startswith("kafka.")}
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **client}
+
     def subscribe(
         self, spark: SparkSession, checkpoint: str, start: Start = "earliest"
     ) -> DataFrame:
@@ -56,8 +74,7 @@ class KafkaTopic:
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         records = messages.select(F.col("msg_key").alias("key"), "value")
-        writer = records.writeStream.format("kafka").option("topic", self.name)
-        return writer.option("kafka.bootstrap.servers", self.servers)
+        return records.writeStream.format("kafka").options(**self.sink_options())
 
 
 @dataclass(frozen=True)
@@ -110,13 +127,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`; any other address is a folder."""
+    """The topic at `kafka://host:port[,...]/name[?option=value&...]`, or else in a folder."""
     if not address.startswith("kafka://"):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
+    location, _, options = address.partition("?")
+    servers, _, name = location.removeprefix("kafka://").partition("/")
     if not servers or not name:
-        raise ValueError(f"expected kafka://servers/topic, got {address!r}")
-    return KafkaTopic(servers, name)
+        raise ValueError(f"expected kafka://servers/topic, got {location!r}")
+    return KafkaTopic(servers, name, options=dict(parse_qsl(options)))
 
 
 def _checked(start: Start) -> Start:

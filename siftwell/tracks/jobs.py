@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions.times import leading_date
@@ -36,17 +36,29 @@ class TrackTables:
         self.recent = Table(spark, f"{database}.recent_mentions", partition_by="week")
         self.totals = Table(spark, f"{database}.track_totals", partition_by="bucket")
 
+    def ranked_tracks(self) -> DataFrame:
+        """The stored ranking in order, most mentioned first."""
+        return self.ranking.read().orderBy(*_most_mentioned_first())
+
     def current_totals(self) -> DataFrame:
         """Each catalogue track's mentions in the scheduled count, since then, and in all."""
         total = (F.col("batch_total") + F.col("recent_total")).alias("total")
         return self.totals.read().select("id", "batch_total", "recent_total", total)
 
 
+def _most_mentioned_first() -> list[Column]:
+    return [F.desc("total"), F.asc_nulls_last("id"), F.col("name")]
+
+
 def load_catalog(
-    spark: SparkSession, input_path: str, table: str, infer_types: bool = False
+    spark: SparkSession,
+    input_path: str,
+    table: str,
+    infer_types: bool = False,
+    multi_line: bool = True,
 ) -> Table:
     """Replace the catalogue table with the cleaned rows of CSV files."""
-    raw = read_typed_csv(spark, input_path, TRACK, infer_types=infer_types)
+    raw = read_typed_csv(spark, input_path, TRACK, infer_types=infer_types, multi_line=multi_line)
     catalog = Table(spark, table)
     catalog.replace(clean_catalog(raw))
     return catalog
@@ -63,7 +75,7 @@ def run_ranking_job(spark: SparkSession, database: str) -> TrackTables:
     """Compact the landed mentions, count them for every catalogue track, and show the top."""
     tables = compact_mentions(spark, database)
     tables.ranking.replace(charts.track_popularity(tables.catalog.read(), tables.mentions.read()))
-    preview(tables.ranking.read(), [F.desc("total"), F.asc_nulls_last("id"), "name"])
+    preview(tables.ranking.read(), _most_mentioned_first())
     return tables
 
 
@@ -74,6 +86,7 @@ def run_track_system(
     database: str,
     checkpoint: str,
     words: Sequence[str] = TRACK_LINK_WORDS,
+    multi_line: bool = True,
 ) -> TrackTables:
     """Load the catalogue, publish the posts available so far, land them, compact and rank.
 
@@ -82,7 +95,7 @@ def run_track_system(
     """
     spark = post_stream.sparkSession
     tables = TrackTables(spark, database)
-    load_catalog(spark, catalog_path, tables.catalog.name)
+    load_catalog(spark, catalog_path, tables.catalog.name, multi_line=multi_line)
     start_publishing(post_stream, topic, f"{checkpoint}/publish", words).awaitTermination()
     start_landing(spark, topic, tables.landing.name, f"{checkpoint}/land").awaitTermination()
     return run_ranking_job(spark, database)

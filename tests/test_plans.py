@@ -9,7 +9,8 @@ import pytest
 import siftwell.plans
 from siftwell.plans.expected import expected_sql
 from siftwell.plans.registry import all_plans
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan
+from tests.archives import write_archive
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of, run_sql, utc
 
 PLANS = all_plans()
 EXACT = [name for name, plan in PLANS.items() if expected_sql(plan)]
@@ -33,6 +34,36 @@ def test_estimates_and_models_give_no_rows_for_no_input(spark, empty, name):
     assert PLANS[name](spark, empty).collect() == []
 
 
+def test_sort_returns_its_rows_in_order(spark, sample):
+    _, expected = run_sql(sample, expected_sql(PLANS["sort"]))
+    found = rows_of(PLANS["sort"](spark, sample))
+    assert [(row[3], row[1]) for row in found] == [(row[3], row[1]) for row in expected]
+
+
+def test_every_catalogue_row_gets_a_count_of_matches(spark, tmp_path):
+    values = [b"d|u|/track/A", b"d|u|/track/A", b"d|u|no link", None]
+    archive = write_archive(
+        tmp_path,
+        track_catalog=[{"id": track} for track in ("A", "A", "B", "", None)],
+        topic_messages=[{"value": value} for value in values],
+    )
+    expected = [("A", 2), ("A", 2), ("B", 0), ("", 0), (None, 0)]
+    assert_same_rows(PLANS["count_matches"](spark, archive), expected)
+
+
+def test_case_files_lose_only_their_first_and_their_blank_lines(spark, tmp_path):
+    # These garbled lines are made up for the test.
+    files = {"a": ["head", "A,North", "\x01", "", " \t", " \x1a", "head"], "b": ["\x02", "B"]}
+    lines = [
+        {"file_name": name, "line_no": number, "delivered_at": utc("2020-12-01"), "line": line}
+        for name in files
+        for number, line in enumerate(files[name], 1)
+    ]
+    found = PLANS["case_files_table"](spark, write_archive(tmp_path, case_file_lines=lines))
+    expected = [("A", "North"), ("\x01", None), (" \x1a", None), ("head", None), ("B", None)]
+    assert_same_rows(found.select("iso_code", "continent"), expected)
+
+
 def test_every_sql_file_belongs_to_a_plan():
     files = Path(siftwell.plans.__file__).parent.glob("*/*.sql")
     assert {file.stem for file in files if file.parent.name != "shared"} == set(EXACT)

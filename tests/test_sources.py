@@ -1,6 +1,5 @@
 """Files, tables, topics and scratch space. The garbled text here is made up for the test."""
 
-import csv
 import random
 from datetime import date
 from pathlib import Path
@@ -63,18 +62,18 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         files.read_typed_csv(spark, str(tmp_path), INVOICE_LINE).collect()
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('a "b", c', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(
-    spark, tmp_path, monkeypatch, note, is_split
-):
-    rows = [(str(n), note if n == 400 else "plain") for n in range(500)]
-    with (tmp_path / "in.csv").open("w", newline="") as file:
-        csv.writer(file, lineterminator="\n").writerows([("n", "note"), *rows])
-    monkeypatch.setattr(files, "LARGE_FILE_BYTES", 1_000)
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_the_size_of_a_file_never_changes_how_it_is_parsed(spark, tmp_path, multi_line):
+    records = '5" pipe,"x\ny",6" pipe\n   \n\n1,"a ""b"", c",3\n'
+    for copies in (1, 300):
+        (tmp_path / f"{copies}.csv").write_text("a,b,c\n" + records * copies)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        read = files.read_csv(spark, str(tmp_path))
-        assert (read.rdd.getNumPartitions() > 1) == is_split
-        assert_same_rows(read, rows)
+        small, large = (
+            files.read_csv(spark, f"{tmp_path}/{n}.csv", multi_line=multi_line) for n in (1, 300)
+        )
+        assert (large.rdd.getNumPartitions() == 1) == multi_line
+        assert (('5" pipe', "x\ny", '6" pipe') in rows_of(small)) == multi_line
+        assert_same_rows(large, rows_of(small) * 300)
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
@@ -238,6 +237,14 @@ def test_a_kafka_subscription_starts_where_it_is_told():
         topic.source_options("middle")
 
 
+def test_kafka_options_in_an_address_reach_the_connector():
+    topic = open_topic("kafka://a:9092/links?kafka.security.protocol=SSL&minPartitions=500")
+    source, sink = topic.source_options("earliest"), topic.sink_options()
+    assert source["kafka.security.protocol"] == sink["kafka.security.protocol"] == "SSL"
+    assert source["subscribe"] == sink["topic"] == "links"
+    assert source["minPartitions"] == "500" and "minPartitions" not in sink
+
+
 def test_kafka_records_take_the_shape_of_messages(spark):
     records = spark.createDataFrame(
         [(b"7", b"hi", "links", 2, 9, utc("2020-01-01"))],
