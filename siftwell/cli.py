@@ -16,6 +16,7 @@ OPTIONS = {
     "archive": {"help": "folder with one Parquet table per raw feed"},
     "catalog_path": {"help": "CSV file or folder of the track catalogue"},
     "checkpoint": {"help": "folder in which the stream keeps its position"},
+    "daily_language": {"help": "language code whose busiest day is reported"},
     "database": {"help": "database for the job's tables; created if missing"},
     "description": {"help": "cleaned item description to drill into, instead of the best seller"},
     "every": {"help": "keep running at this interval, such as '10 seconds'; else catch up and end"},
@@ -25,6 +26,10 @@ OPTIONS = {
     "interval": {"type": int, "help": "length of a counting interval in seconds"},
     "last_run": {"type": datetime.fromisoformat, "help": "latest run, as an ISO time in UTC"},
     "limit": {"type": int, "help": "most posts in one export"},
+    "multi_line": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "whether a quoted CSV field may span lines; if not, large files are split",
+    },
     "name": {"choices": list(all_plans()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "output": {"help": "output folder"},
     "phrase": {"help": "search phrase with one or more #hashtags"},
@@ -32,7 +37,8 @@ OPTIONS = {
     "start": {"choices": ["earliest", "latest"], "help": "where a new subscription begins"},
     "stock_code": {"help": "stock code to drill into, instead of the best seller"},
     "table": {"help": "table name, as database.table"},
-    "topic": {"type": open_topic, "help": "kafka://servers/name, or a folder standing in for it"},
+    "topic": {"type": open_topic, "help": "kafka://servers/name[?option=value&...], or a folder"},
+    "total_language": {"help": "language code whose posts are counted"},
     "words": {"nargs": "+", "help": "words that a post must all contain"},
 }
 

@@ -10,6 +10,7 @@ from siftwell.functions.times import instant
 from siftwell.plans.registry import all_plans
 from siftwell.posts import jobs as posts
 from siftwell.posts.collection import DEFAULT_PHRASE, EXPORT_LIMIT
+from siftwell.posts.languages import ENGLISH, INDONESIAN
 from siftwell.retail import jobs as retail
 from siftwell.sources.files import read_file_lines, read_json_lines, read_typed_csv, watch_folder
 from siftwell.sources.schemas import API_POST, FILE_LINE, POST_EXPORT, TRACK
@@ -54,17 +55,28 @@ def check_posts(spark: SparkSession, input_path: str, database: str) -> None:
 
 @command
 def report_posts(
-    spark: SparkSession, input_path: str, database: str, run_at: datetime | None = None
+    spark: SparkSession,
+    input_path: str,
+    database: str,
+    run_at: datetime | None = None,
+    total_language: str = INDONESIAN,
+    daily_language: str = ENGLISH,
+    multi_line: bool = True,
 ) -> None:
     """Add CSV exports to the post history, and publish the snapshot and language reports."""
-    posts.run_posts_job(spark, input_path, database, run_at).all_reports().show()
+    tables = posts.run_posts_job(
+        spark, input_path, database, run_at, total_language, daily_language, multi_line
+    )
+    tables.all_reports().show()
 
 
 @command
-def merge_posts(spark: SparkSession, input_path: str, database: str, run_at: datetime) -> None:
+def merge_posts(
+    spark: SparkSession, input_path: str, database: str, run_at: datetime, multi_line: bool = True
+) -> None:
     """Merge one run's CSV exports into the table of when each post was first and last seen."""
-    records = read_typed_csv(spark, input_path, POST_EXPORT).withColumn("run_at", instant(run_at))
-    posts.merge_collection_runs(records, database)
+    records = read_typed_csv(spark, input_path, POST_EXPORT, multi_line=multi_line)
+    posts.merge_collection_runs(records.withColumn("run_at", instant(run_at)), database)
 
 
 @command
@@ -83,9 +95,11 @@ def run_collection(
 
 
 @command
-def report_cases(spark: SparkSession, input_path: str, database: str) -> None:
+def report_cases(
+    spark: SparkSession, input_path: str, database: str, multi_line: bool = True
+) -> None:
     """Load the epidemic CSV file, and publish each location's average and peak day."""
-    cases.run_epidemic_job(spark, input_path, database)
+    cases.run_epidemic_job(spark, input_path, database, multi_line)
 
 
 @command
@@ -111,20 +125,25 @@ def report_retail(
     stock_code: str | None = None,
     description: str | None = None,
     infer_types: bool = False,
+    multi_line: bool = True,
 ) -> None:
     """Clean invoice lines from CSV, and publish the best- and worst-seller reports."""
     tables = retail.run_retail_job(
-        spark, input_path, database, stock_code, description, infer_types
+        spark, input_path, database, stock_code, description, infer_types, multi_line
     )
     tables.all_reports().show(truncate=False)
 
 
 @command
 def load_catalog(
-    spark: SparkSession, input_path: str, table: str, infer_types: bool = False
+    spark: SparkSession,
+    input_path: str,
+    table: str,
+    infer_types: bool = False,
+    multi_line: bool = True,
 ) -> None:
     """Replace the track catalogue table from CSV."""
-    tracks.load_catalog(spark, input_path, table, infer_types)
+    tracks.load_catalog(spark, input_path, table, infer_types, multi_line)
 
 
 @command
@@ -142,10 +161,11 @@ def run_track_system(
     database: str,
     checkpoint: str,
     words: Sequence[str] = TRACK_LINK_WORDS,
+    multi_line: bool = True,
 ) -> None:
     """Go from a folder of JSON posts to the track ranking: load, publish, land and rank."""
     stream = watch_folder(spark, input_path, API_POST, "json")
-    tracks.run_track_system(stream, catalog_path, topic, database, checkpoint, words)
+    tracks.run_track_system(stream, catalog_path, topic, database, checkpoint, words, multi_line)
 
 
 @command
@@ -222,9 +242,10 @@ def watch_leaderboard(
     database: str,
     checkpoint: str,
     every: str | None = None,
+    multi_line: bool = True,
 ) -> None:
     """Keep a table of mentions per catalogue track up to date."""
-    catalog = read_typed_csv(spark, catalog_path, TRACK)
+    catalog = read_typed_csv(spark, catalog_path, TRACK, multi_line=multi_line)
     charts.start_leaderboard(catalog, topic, database, checkpoint, every).awaitTermination()
 
 
@@ -260,10 +281,17 @@ def watch_follow_ups(
 
 @command
 def watch_languages(
-    spark: SparkSession, input_path: str, database: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    database: str,
+    checkpoint: str,
+    every: str | None = None,
+    multi_line: bool = True,
 ) -> None:
     """Keep daily post counts per language from a watched folder of CSV exports."""
-    query = file_reports.start_language_counts(spark, input_path, database, checkpoint, every)
+    query = file_reports.start_language_counts(
+        spark, input_path, database, checkpoint, every, multi_line
+    )
     query.awaitTermination()
 
 

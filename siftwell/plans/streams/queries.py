@@ -101,7 +101,7 @@ def stream_mentions_dedupe(spark: SparkSession, archive: str) -> DataFrame:
     table = Table(spark, f"{scratch_database(spark)}.unique_mentions")
     topic = archived_topic(archive)
     landing.start_unique_landing(spark, topic, table.name, _checkpoint(spark)).awaitTermination()
-    return table.read().drop("week")
+    return landing.read_unique_mentions(spark, table.name)
 
 
 def stream_track_leaderboard(spark: SparkSession, archive: str) -> DataFrame:
@@ -109,14 +109,14 @@ def stream_track_leaderboard(spark: SparkSession, archive: str) -> DataFrame:
     topic, database = archived_topic(archive), scratch_database(spark)
     catalog = read_feed(spark, archive, "track_catalog")
     charts.start_leaderboard(catalog, topic, database, _checkpoint(spark)).awaitTermination()
-    return charts.LeaderboardTables(spark, database).report.read().drop("bucket")
+    return charts.LeaderboardTables(spark, database).report.read()
 
 
 def stream_trending_tracks(spark: SparkSession, archive: str) -> DataFrame:
     """The three most shared tracks of the past hour, every 15 minutes."""
     topic, database = archived_topic(archive), scratch_database(spark)
     charts.start_trending(spark, topic, database, _checkpoint(spark)).awaitTermination()
-    return charts.TrendingTables(spark, database).report.read().drop("week")
+    return charts.TrendingTables(spark, database).report.read()
 
 
 def stream_sharing_sessions(spark: SparkSession, archive: str) -> DataFrame:
@@ -131,7 +131,7 @@ def stream_post_share_join(spark: SparkSession, archive: str) -> DataFrame:
     topic, database = archived_topic(archive), scratch_database(spark)
     posts = stream_feed(spark, archive, "api_posts")
     follow_ups.start_follow_ups(posts, topic, database, _checkpoint(spark)).awaitTermination()
-    return follow_ups.FollowUpTables(spark, database).report.read().drop("week")
+    return follow_ups.FollowUpTables(spark, database).report.read()
 
 
 def stream_language_daily(spark: SparkSession, archive: str) -> DataFrame:
@@ -140,7 +140,7 @@ def stream_language_daily(spark: SparkSession, archive: str) -> DataFrame:
     database, checkpoint = scratch_database(spark), _checkpoint(spark)
     with as_csv_files(records) as exports:
         file_reports.start_language_counts(spark, exports, database, checkpoint).awaitTermination()
-    return file_reports.LanguageTables(spark, database).report.read().drop("week")
+    return file_reports.LanguageTables(spark, database).report.read()
 
 
 def stream_case_reports(spark: SparkSession, archive: str) -> DataFrame:

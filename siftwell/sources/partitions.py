@@ -4,13 +4,12 @@ Either way a table has at most a few thousand partitions, so a job can list thos
 Both rules are part of the layout of existing tables: rebuild those if you change one.
 """
 
-from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.times import shifted, utc_day, week_start
+from siftwell.functions.times import utc_day, week_start
 
 HASH_BUCKETS = 16
 FIRST_WEEK, LAST_WEEK = date(1990, 1, 1), date(2090, 1, 2)
@@ -27,22 +26,11 @@ def week_of_day(day: Column) -> Column:
     return within_range.otherwise(week_start(day)).alias("week")
 
 
-def week_of(time: str, shift_seconds: int = 0) -> Column:
-    """The `week` under which an instant is filed, or the instant that many seconds later."""
-    return week_of_day(utc_day(shifted(F.col(time), shift_seconds)))
+def week_of(time: str) -> Column:
+    """The `week` under which an instant is filed."""
+    return week_of_day(utc_day(F.col(time)))
 
 
 def partition_values(rows: DataFrame, partition: Column | str) -> list:
     """The partitions in which `rows` fall."""
     return [row[0] for row in rows.select(partition).distinct().collect()]
-
-
-def weeks_near(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> list[date]:
-    """The weeks of the rows' times, and of the instants `before` and `after` seconds from them."""
-    weeks = (week_of(time, shift) for shift in sorted({-before, 0, after}))
-    return partition_values(rows, F.explode(F.array(*weeks)))
-
-
-def and_following(weeks: Collection[date]) -> set[date]:
-    """The weeks, and the one after each."""
-    return {*weeks, *(week + timedelta(weeks=1) for week in weeks)}

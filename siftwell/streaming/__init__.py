@@ -5,6 +5,7 @@ available and stops, which suits a scheduler. Either way it resumes from its che
 
 Records come days late and are resent days apart, and none may be dropped or counted twice. A
 watermark would drop them, and operator state without one would grow for ever. So the jobs that
-must remember history keep it in tables partitioned by week, and a batch touches only the weeks of
-its own records. Every step of a batch can be repeated, so a replay after a failure is harmless.
+must remember history keep it in the tables of `state`. A batch reads only the hours or keys of its
+own records and appends only what it changes. Every step of a batch can be repeated, so a replay
+after a failure is harmless.
 """

@@ -25,13 +25,13 @@ def await_all(queries: Collection[StreamingQuery]) -> None:
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Start a query that gives `handle` each batch, cached so that it is read only once."""
+    """Start a query that gives `handle` each batch, cached to be read only once, and its number."""
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            handle(batch)
+            handle(batch, batch_id)
 
     return start_query(stream.writeStream.foreachBatch(handle_cached), checkpoint, every)
 

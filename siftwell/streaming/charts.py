@@ -7,31 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siftwell.functions.times import parse_utc
-from siftwell.operators.dedupe import dedupe
 from siftwell.operators.joins import lookup
-from siftwell.sources.partitions import and_following, hash_bucket, week_of, weeks_near
-from siftwell.sources.schemas import COUNT, DATE, INSTANT, INTEGER, TEXT, record
-from siftwell.sources.scratch import cached
-from siftwell.sources.tables import Table
+from siftwell.sources.schemas import COUNT, INSTANT, INTEGER, TEXT, record
 from siftwell.sources.topics import Topic
-from siftwell.sources.upserts import append_new, merge
 from siftwell.streaming.batches import for_each_batch
 from siftwell.streaming.landing import mention_stream
+from siftwell.streaming.state import History, LiveReport, hour_slot, widened, within
 from siftwell.tracks.catalog import track_names
-from siftwell.tracks.charts import TREND_WINDOW, trending_tracks
+from siftwell.tracks.charts import trending_tracks
 from siftwell.tracks.mentions import TIMED_MENTION_KEY, shares
 
-LEADERBOARD = record(id=TEXT, name=TEXT, total=COUNT, last_shared_at=INSTANT, bucket=INTEGER)
-TRENDING = record(window_start=INSTANT, position=INTEGER, id_song=TEXT, mentions=COUNT, week=DATE)
+LEADERBOARD = record(id=TEXT, name=TEXT, total=COUNT, last_shared_at=INSTANT)
+TRENDING = record(window_start=INSTANT, position=INTEGER, id_song=TEXT, mentions=COUNT)
 
 
 class LeaderboardTables:
-    """The leaderboard, and the mentions and weekly totals behind it."""
+    """The leaderboard, and the mentions behind it."""
 
     def __init__(self, spark: SparkSession, database: str) -> None:
-        self.mentions = Table(spark, f"{database}.leaderboard_mentions", partition_by="week")
-        self.weekly = Table(spark, f"{database}.leaderboard_weeks", partition_by="week")
-        self.report = Table(spark, f"{database}.track_leaderboard", partition_by="bucket")
+        self.mentions = History(spark, f"{database}.leaderboard_mentions")
+        self.report = LiveReport(spark, f"{database}.track_leaderboard", ["id"])
 
 
 def start_leaderboard(
@@ -39,58 +34,58 @@ def start_leaderboard(
 ) -> StreamingQuery:
     """Keep the total and the latest mention of each shared catalogue track up to date."""
     spark = catalog.sparkSession
-    tables = LeaderboardTables(spark, database)
-    tables.report.declare(LEADERBOARD)
     shared = shares(topic.subscribe(spark, checkpoint))
     timed = shared.withColumn("shared_at", parse_utc(F.col("date")))
-    stream = timed.select("*", week_of("shared_at"))
+    stream = timed.select("*", hour_slot(F.col("shared_at")))
+    tables = LeaderboardTables(spark, database)
+    tables.mentions.declare(stream.schema)
+    tables.report.declare(LEADERBOARD)
     return for_each_batch(stream, partial(update_leaderboard, tables, catalog), checkpoint, every)
 
 
-def update_leaderboard(tables: LeaderboardTables, catalog: DataFrame, batch: DataFrame) -> None:
-    """Recount the batch's weeks, then upsert the sum of all weeks for the batch's tracks."""
-    weeks = weeks_near(batch, "shared_at")
-    append_new(tables.mentions, batch, ["date", "username", "urls"], weeks)
-    tables.weekly.replace_partitions(
-        tables.mentions.read_partitions(weeks)
-        .groupBy(F.col("id_song").alias("id"), "week")
+def update_leaderboard(
+    tables: LeaderboardTables, catalog: DataFrame, batch: DataFrame, batch_id: int
+) -> None:
+    """Store the batch's new mentions, and add them to the earlier totals of their tracks."""
+    hours = tables.mentions.append_new(batch, ["date", "username", "urls"], batch_id)
+    added = (
+        tables.mentions.read(hours)
+        .where(F.col("batch") == batch_id)
+        .groupBy(F.col("id_song").alias("id"))
         .agg(F.count("*").alias("total"), F.max("shared_at").alias("last_shared_at"))
     )
-    changed = batch.select(F.col("id_song").alias("id")).distinct()
     totals = (
-        tables.weekly.read()
-        .join(changed, "id", "left_semi")
+        added.unionByName(tables.report.before(batch_id, added).drop("name"))
         .groupBy("id")
         .agg(F.sum("total").alias("total"), F.max("last_shared_at").alias("last_shared_at"))
-        .join(track_names(lookup(catalog, changed, ["id"], "left_semi")), "id")
     )
-    with cached(totals.withColumn("bucket", hash_bucket("id"))) as changes:
-        merge(tables.report, changes, lambda rows: dedupe(rows, ["id"], [F.desc("total")]))
+    names = track_names(lookup(catalog, added, ["id"], "left_semi"))
+    tables.report.upsert(totals.join(names, "id"), batch_id)
 
 
 class TrendingTables:
     """The trending tracks of each window, and the mentions behind them."""
 
     def __init__(self, spark: SparkSession, database: str) -> None:
-        self.mentions = Table(spark, f"{database}.trending_mentions", partition_by="week")
-        self.report = Table(spark, f"{database}.trending_tracks", partition_by="week")
+        self.mentions = History(spark, f"{database}.trending_mentions")
+        self.report = LiveReport(spark, f"{database}.trending_tracks", ["window_start", "position"])
 
 
 def start_trending(
     spark: SparkSession, topic: Topic, database: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the top tracks of every sliding hour; a late mention corrects its own windows."""
+    stream = mention_stream(spark, topic, checkpoint)
     tables = TrendingTables(spark, database)
+    tables.mentions.declare(stream.schema)
     tables.report.declare(TRENDING)
-    stream = mention_stream(spark, topic, checkpoint)
     return for_each_batch(stream, partial(update_trending, tables), checkpoint, every)
 
 
-def update_trending(tables: TrendingTables, batch: DataFrame) -> None:
-    """Store the batch's new mentions and rank again the weeks in which their windows start."""
-    weeks = weeks_near(batch, "shared_at", before=TREND_WINDOW)
-    append_new(tables.mentions, batch, TIMED_MENTION_KEY, weeks)
-    # A week's last windows reach into the next.
-    ranked = trending_tracks(tables.mentions.read_partitions(and_following(weeks)))
-    filed = ranked.select("*", week_of("window_start"))
-    tables.report.replace_partitions(filed.where(F.col("week").isin(weeks)))
+def update_trending(tables: TrendingTables, batch: DataFrame, batch_id: int) -> None:
+    """Store the batch's new mentions and rank again the hours in which their windows start."""
+    hours = tables.mentions.append_new(batch, TIMED_MENTION_KEY, batch_id)
+    # An hour's windows reach into the next.
+    ranked = trending_tracks(tables.mentions.read(widened(hours, (-1, 0, 1))))
+    touched = within(hour_slot(F.col("window_start")), widened(hours, (-1, 0)))
+    tables.report.upsert(ranked.where(touched), batch_id)

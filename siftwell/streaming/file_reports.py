@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from siftwell.cases.jobs import day_revisions
-from siftwell.cases.parsing import latest_revision, parse_revisions
-from siftwell.functions.numbers import rate
+from siftwell.cases.parsing import has_day_key, latest_revision, parse_revisions
+from siftwell.functions.times import parse_utc
+from siftwell.operators.aggregates import sum_by
+from siftwell.operators.joins import lookup
 from siftwell.operators.ranking import leader
-from siftwell.posts.cleaning import POST_KEY, clean_posts, post_day
+from siftwell.posts.cleaning import POST_KEY, clean_posts
 from siftwell.posts.languages import daily_posts
 from siftwell.sources.files import watch_folder
-from siftwell.sources.partitions import partition_values, week_of_day
 from siftwell.sources.schemas import COUNT, DATE, DECIMAL, POST_EXPORT, TEXT, record
-from siftwell.sources.tables import Table
-from siftwell.sources.upserts import append_new
 from siftwell.streaming.batches import for_each_batch
+from siftwell.streaming.state import History, LiveReport, hash_slot, hour_slot, slots_of
 
-LANGUAGE_DAY = record(day=DATE, language=TEXT, posts=COUNT, week=DATE)
+LANGUAGE_DAY = record(day=DATE, language=TEXT, posts=COUNT)
 LOCATION_REPORT = record(
     location=TEXT, days=COUNT, average_new_cases=DECIMAL, peak_date=DATE, peak_new_cases=COUNT
 )
@@ -29,73 +28,72 @@ class LanguageTables:
     """The daily counts per language, and the keys of the posts behind them."""
 
     def __init__(self, spark: SparkSession, database: str) -> None:
-        self.posts = Table(spark, f"{database}.counted_posts", partition_by="week")
-        self.report = Table(spark, f"{database}.daily_language_posts", partition_by="week")
+        self.posts = History(spark, f"{database}.counted_posts")
+        self.report = LiveReport(spark, f"{database}.daily_language_posts", ["day", "language"])
 
 
 def start_language_counts(
-    spark: SparkSession, folder: str, database: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    database: str,
+    checkpoint: str,
+    every: str | None = None,
+    multi_line: bool = True,
 ) -> StreamingQuery:
     """Watch a folder of CSV exports and count each post once, on its own day."""
+    records = clean_posts(watch_folder(spark, folder, POST_EXPORT, "csv", multi_line))
+    posts = records.select(*POST_KEY, hour_slot(parse_utc(F.col("date"))))
     tables = LanguageTables(spark, database)
+    tables.posts.declare(posts.schema)
     tables.report.declare(LANGUAGE_DAY)
-    records = clean_posts(watch_folder(spark, folder, POST_EXPORT, "csv"))
-    posts = records.select(*POST_KEY, week_of_day(post_day()))
     return for_each_batch(posts, partial(update_language_counts, tables), checkpoint, every)
 
 
-def update_language_counts(tables: LanguageTables, batch: DataFrame) -> None:
-    """Store the batch's new posts and recount their weeks."""
-    weeks = partition_values(batch, "week")
-    append_new(tables.posts, batch, POST_KEY, weeks)
-    counts = daily_posts(tables.posts.read_partitions(weeks))
-    tables.report.replace_partitions(counts.select("*", week_of_day(F.col("day"))))
+def update_language_counts(tables: LanguageTables, batch: DataFrame, batch_id: int) -> None:
+    """Store the batch's new posts, and add them to the earlier counts of their days."""
+    hours = tables.posts.append_new(batch, POST_KEY, batch_id)
+    added = daily_posts(tables.posts.read(hours).where(F.col("batch") == batch_id))
+    counts = added.unionByName(tables.report.before(batch_id, added))
+    tables.report.upsert(sum_by(counts, tables.report.key, "posts"), batch_id)
 
 
 class LiveCaseTables:
-    """The report per location, and the revisions and weekly summaries behind it."""
+    """The report per location, and the revisions behind it."""
 
     def __init__(self, spark: SparkSession, database: str) -> None:
-        self.revisions = Table(spark, f"{database}.case_revisions", partition_by="week")
-        self.weekly = Table(spark, f"{database}.case_weeks", partition_by="week")
-        self.report = Table(spark, f"{database}.live_case_report")
+        self.revisions = History(spark, f"{database}.case_revisions")
+        self.report = LiveReport(spark, f"{database}.live_case_report", ["location"])
 
 
 def start_case_reports(
     lines: DataFrame, database: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each location's average and peak current from a stream of delivered file lines."""
+    usable = parse_revisions(lines).where(has_day_key()).drop("line")
+    revisions = usable.select("*", hash_slot("location"))
     tables = LiveCaseTables(lines.sparkSession, database)
+    tables.revisions.declare(revisions.schema)
     tables.report.declare(LOCATION_REPORT)
-    revisions = day_revisions(parse_revisions(lines))
     return for_each_batch(revisions, partial(update_case_reports, tables), checkpoint, every)
 
 
-def update_case_reports(tables: LiveCaseTables, batch: DataFrame) -> None:
-    """Summarise the revised weeks again, then the locations from their weeks.
+def update_case_reports(tables: LiveCaseTables, batch: DataFrame, batch_id: int) -> None:
+    """Summarise again the locations that the batch revises.
 
     A revision can lower a peak, so a running maximum would not do. A replayed batch is stored
     twice, to no effect: only one version of a day counts.
     """
-    tables.revisions.append(batch)
-    revised = tables.revisions.read_partitions(partition_values(batch, "week"))
-    tables.weekly.replace_partitions(
-        latest_revision(revised)
-        .groupBy("location", "week")
+    tables.revisions.append(latest_revision(batch), batch_id)
+    locations = batch.select("location").distinct()
+    stored = lookup(tables.revisions.read(slots_of(batch)), locations, ["location"], "left_semi")
+    summaries = (
+        latest_revision(stored)
+        .groupBy("location")
         .agg(
             F.count("*").alias("days"),
-            F.count("new_cases").alias("counted_days"),
-            F.sum(F.col("new_cases").cast("double")).alias("cases"),
+            F.avg("new_cases").alias("average_new_cases"),
             leader("date", F.col("new_cases")).alias("peak_date"),
-            F.max("new_cases").alias("peak"),
-        )
-    )
-    locations = tables.weekly.read().groupBy("location")
-    tables.report.load(
-        locations.agg(
-            F.sum("days").alias("days"),
-            rate(F.sum("cases"), F.sum("counted_days")).alias("average_new_cases"),
-            leader("peak_date", F.col("peak")).alias("peak_date"),
-            F.max("peak").alias("peak_new_cases"),
+            F.max("new_cases").alias("peak_new_cases"),
         )
     )
+    tables.report.upsert(summaries, batch_id)

@@ -12,23 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siftwell.functions.times import HOUR, shifted, slot_number
-from siftwell.sources.partitions import and_following, week_of, weeks_near
-from siftwell.sources.schemas import COUNT, DATE, INSTANT, TEXT, record
-from siftwell.sources.tables import Table
+from siftwell.operators.joins import lookup
+from siftwell.sources.schemas import COUNT, INSTANT, TEXT, record
 from siftwell.sources.topics import Topic
-from siftwell.sources.upserts import append_new
 from siftwell.streaming.batches import for_each_batch
+from siftwell.streaming.state import History, LiveReport, hour_slot, widened, within
 from siftwell.tracks.mentions import has_sharer, timed_shares
 
-FOLLOW_UP = record(username=TEXT, posted_at=INSTANT, mentions=COUNT, first_track=TEXT, week=DATE)
+FOLLOW_UP = record(username=TEXT, posted_at=INSTANT, mentions=COUNT, first_track=TEXT)
 
 
 class FollowUpTables:
     """The follow-ups of each post, and the posts and mentions behind them."""
 
     def __init__(self, spark: SparkSession, database: str) -> None:
-        self.activity = Table(spark, f"{database}.account_activity", partition_by="week")
-        self.report = Table(spark, f"{database}.post_follow_ups", partition_by="week")
+        self.activity = History(spark, f"{database}.account_activity")
+        self.report = LiveReport(spark, f"{database}.post_follow_ups", ["username", "posted_at"])
 
 
 def start_follow_ups(
@@ -39,23 +38,25 @@ def start_follow_ups(
     Either side may arrive first, by any margin.
     """
     spark = posts.sparkSession
-    tables = FollowUpTables(spark, database)
-    tables.report.declare(FOLLOW_UP)
     written = posts.select("user.screen_name", "created_at").toDF("username", "at")
     shared = timed_shares(topic.subscribe(spark, checkpoint)).withColumnRenamed("shared_at", "at")
     both = written.unionByName(shared, allowMissingColumns=True)
-    stream = both.where(has_sharer() & F.col("at").isNotNull()).select("*", week_of("at"))
+    stream = both.where(has_sharer() & F.col("at").isNotNull()).select("*", hour_slot(F.col("at")))
+    tables = FollowUpTables(spark, database)
+    tables.activity.declare(stream.schema)
+    tables.report.declare(FOLLOW_UP)
     return for_each_batch(stream, partial(update_follow_ups, tables), checkpoint, every)
 
 
-def update_follow_ups(tables: FollowUpTables, batch: DataFrame) -> None:
-    """Store the batch's new activity, and work out again the weeks of the posts it bears on."""
-    weeks = weeks_near(batch, "at", before=HOUR)
-    append_new(tables.activity, batch, ["username", "at", "urls"], weeks)
+def update_follow_ups(tables: FollowUpTables, batch: DataFrame, batch_id: int) -> None:
+    """Store the batch's new activity, and work out again its accounts' posts of those hours."""
+    hours = tables.activity.append_new(batch, ["username", "at", "urls"], batch_id)
+    accounts = batch.select("username").distinct()
+    nearby = tables.activity.read(widened(hours, (-1, 0, 1)))
+    activity = lookup(nearby, accounts, ["username"], "left_semi")
     is_post = F.col("id_song").isNull()
-    posts = tables.activity.read_partitions(weeks).where(is_post)
-    mentions = tables.activity.read_partitions(and_following(weeks)).where(~is_post)
-    tables.report.replace_partitions(follow_ups(posts, mentions).select("*", week_of("posted_at")))
+    posts = activity.where(is_post & within(F.col("slot"), widened(hours, (-1, 0))))
+    tables.report.upsert(follow_ups(posts, activity.where(~is_post)), batch_id)
 
 
 def follow_ups(posts: DataFrame, mentions: DataFrame) -> DataFrame:

@@ -1,17 +1,17 @@
 """Landing the topic's messages in tables: all of them as text, or each mention once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from siftwell.functions.payloads import SEPARATOR
 from siftwell.sources.files import CSV_DIALECT, EXACT_TIMESTAMPS
-from siftwell.sources.partitions import week_of
 from siftwell.sources.schemas import MESSAGE, TEXT
 from siftwell.sources.tables import Table
 from siftwell.sources.topics import Topic
-from siftwell.sources.upserts import append_new
 from siftwell.streaming.batches import for_each_batch, start_query
+from siftwell.streaming.state import BOOKKEEPING, History, hour_slot
 from siftwell.tracks.mentions import (
     MENTION_COLUMNS,
     TIMED_MENTION_KEY,
@@ -20,6 +20,8 @@ from siftwell.tracks.mentions import (
 )
 
 POSITION_COLUMNS = ("msg_partition", "msg_offset", "arrived_at")
+# Fields may hold line breaks, so a landed file cannot be split and has to stay small.
+MESSAGES_PER_FILE = 1_000_000
 
 # No field can hold the message separator, so it can stand for null and keep that apart from empty.
 LANDING_CSV = {
@@ -50,6 +52,7 @@ def start_landing(
     checkpoint: str,
     with_position: bool = False,
     every: str | None = None,
+    messages_per_file: int = MESSAGES_PER_FILE,
 ) -> StreamingQuery:
     """Parse every message from the topic's start and append it to the table, exactly once.
 
@@ -59,12 +62,13 @@ def start_landing(
     messages = topic.subscribe(spark, checkpoint, "earliest")
     parsed = parse_mentions(messages, keep=POSITION_COLUMNS if with_position else ())
     writer = parsed.writeStream.format("csv").options(**LANDING_CSV, path=landing.location)
-    return start_query(writer, checkpoint, every)
+    return start_query(writer.option("maxRecordsPerFile", messages_per_file), checkpoint, every)
 
 
 def mention_stream(spark: SparkSession, topic: Topic, checkpoint: str) -> DataFrame:
-    """The topic's shares that have a time, with their `week`."""
-    return timed_shares(topic.subscribe(spark, checkpoint)).select("*", week_of("shared_at"))
+    """The topic's shares that have a time, with the `slot` of their hour."""
+    shared = timed_shares(topic.subscribe(spark, checkpoint))
+    return shared.select("*", hour_slot(F.col("shared_at")))
 
 
 def start_unique_landing(
@@ -72,8 +76,15 @@ def start_unique_landing(
 ) -> StreamingQuery:
     """Append each mention with a time and a track once, however far apart its copies arrive."""
     stream = mention_stream(spark, topic, checkpoint)
-    mentions = Table(spark, table, partition_by="week")
+    mentions = History(spark, table)
     mentions.declare(stream.schema)
-    return for_each_batch(
-        stream, lambda batch: append_new(mentions, batch, TIMED_MENTION_KEY), checkpoint, every
-    )
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        mentions.append_new(batch, TIMED_MENTION_KEY, batch_id)
+
+    return for_each_batch(stream, land, checkpoint, every)
+
+
+def read_unique_mentions(spark: SparkSession, table: str) -> DataFrame:
+    """The mentions that `start_unique_landing` has landed so far."""
+    return History(spark, table).table.read().drop(*BOOKKEEPING.names)

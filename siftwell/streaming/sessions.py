@@ -1,7 +1,7 @@
 """Sharing sessions: runs of an account's mentions without a pause of more than 30 minutes.
 
-Time is cut into slots as long as that pause. All of an account's mentions in one slot belong to
-one session, so sessions are found from at most 48 slots per account and day. The mentions
+Time is cut into ticks as long as that pause. All of an account's mentions in one tick belong to
+one session, so sessions are found from at most 48 ticks per account and day. The mentions
 themselves are only ever counted, however busy the account.
 """
 
@@ -13,70 +13,60 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siftwell.functions.times import MINUTE, shifted, slot_number
 from siftwell.operators.joins import lookup
-from siftwell.sources.partitions import partition_values, week_of, weeks_near
-from siftwell.sources.schemas import COUNT, DATE, INSTANT, TEXT, record
+from siftwell.sources.schemas import COUNT, INSTANT, TEXT, record
 from siftwell.sources.scratch import materialize, temporary_folder
-from siftwell.sources.tables import Table
 from siftwell.sources.topics import Topic
-from siftwell.sources.upserts import append_new, finish_stopped_merges, merge
 from siftwell.streaming.batches import for_each_batch
 from siftwell.streaming.landing import mention_stream
+from siftwell.streaming.state import History, hour_slot, slots_of, widened
 from siftwell.tracks.mentions import TIMED_MENTION_KEY, has_sharer
 
 MAX_PAUSE = 30 * MINUTE
 SESSION_SPAN = ("username", "session_start", "session_end")
 SESSION = record(
-    username=TEXT,
-    session_start=INSTANT,
-    session_end=INSTANT,
-    mentions=COUNT,
-    tracks=COUNT,
-    week=DATE,
+    username=TEXT, session_start=INSTANT, session_end=INSTANT, mentions=COUNT, tracks=COUNT
 )
 
 
 class SessionTables:
-    """The sessions, filed under every week that they touch, and the mentions behind them."""
+    """Each version of a session, filed under every hour it touches, and the mentions behind it."""
 
     def __init__(self, spark: SparkSession, database: str) -> None:
-        self.mentions = Table(spark, f"{database}.session_mentions", partition_by="week")
-        self.filed = Table(spark, f"{database}.sharing_sessions", partition_by="week")
+        self.mentions = History(spark, f"{database}.session_mentions")
+        self.versions = History(spark, f"{database}.session_versions")
 
     def sessions(self) -> DataFrame:
-        """Each session once, those still open included."""
-        first_week = F.col("week") == week_of("session_start")
-        return self.filed.read().where(first_week).drop("week")
+        """Each current session once, those still open included."""
+        first_hour = F.col("slot") == hour_slot(F.col("session_start"))
+        return _drop_absorbed(self.versions.table.read()).where(first_hour).select(SESSION.names)
 
 
 def start_sessions(
     spark: SparkSession, topic: Topic, database: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each account's sessions current. A late mention may extend one or join two."""
-    tables = SessionTables(spark, database)
-    tables.filed.declare(SESSION)
     stream = mention_stream(spark, topic, checkpoint).where(has_sharer())
+    tables = SessionTables(spark, database)
+    tables.mentions.declare(stream.schema)
+    tables.versions.declare(SESSION)
     return for_each_batch(stream, partial(update_sessions, tables), checkpoint, every)
 
 
-def update_sessions(tables: SessionTables, batch: DataFrame) -> None:
+def update_sessions(tables: SessionTables, batch: DataFrame, batch_id: int) -> None:
     """Join the batch to the stored sessions next to it, and recount only those that it changes."""
-    weeks = weeks_near(batch, "shared_at", before=MAX_PAUSE, after=MAX_PAUSE)
-    append_new(tables.mentions, batch, TIMED_MENTION_KEY, weeks)
-
-    finish_stopped_merges(tables.filed)
-    spans = batch.groupBy("username", _slot("shared_at")).agg(
+    hours = tables.mentions.append_new(batch, TIMED_MENTION_KEY, batch_id)
+    spans = batch.groupBy("username", _tick("shared_at")).agg(
         F.min("shared_at").alias("session_start"), F.max("shared_at").alias("session_end")
     )
     accounts = batch.select("username").distinct()
-    nearby = tables.filed.read_partitions(weeks).join(accounts, "username", "left_semi")
+    nearby = tables.versions.read(widened(hours, (-1, 0, 1))).join(accounts, "username", "semi")
     with temporary_folder(batch.sparkSession, "sessions") as folder:
         changed = materialize(_grown_sessions(nearby, spans), folder)
-        weeks = partition_values(_filed_by_week(changed), "week")
-        counted = _count_mentions(changed, tables.mentions.read_partitions(weeks))
-        merge(tables.filed, _filed_by_week(counted), _drop_absorbed, weeks)
+        mentions = tables.mentions.read(slots_of(_filed_by_hour(changed)))
+        tables.versions.append(_filed_by_hour(_count_mentions(changed, mentions)), batch_id)
 
 
-def _slot(time: str) -> Column:
+def _tick(time: str) -> Column:
     return slot_number(F.col(time), MAX_PAUSE)
 
 
@@ -99,11 +89,11 @@ def _grown_sessions(stored: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _count_mentions(sessions: DataFrame, mentions: DataFrame) -> DataFrame:
-    slots = F.explode(F.sequence(_slot("session_start"), _slot("session_end")))
+    ticks = F.explode(F.sequence(_tick("session_start"), _tick("session_end")))
     placed = lookup(
-        mentions.withColumn("slot", _slot("shared_at")),
-        sessions.withColumn("slot", slots),
-        ["username", "slot"],
+        mentions.withColumn("tick", _tick("shared_at")),
+        sessions.withColumn("tick", ticks),
+        ["username", "tick"],
         "inner",
     )
     return placed.groupBy(*SESSION_SPAN).agg(
@@ -111,15 +101,14 @@ def _count_mentions(sessions: DataFrame, mentions: DataFrame) -> DataFrame:
     )
 
 
-def _filed_by_week(sessions: DataFrame) -> DataFrame:
-    first, last = week_of("session_start"), week_of("session_end")
-    days = F.explode(F.sequence(F.unix_date(first), F.unix_date(last), F.lit(7)))
-    return sessions.withColumn("week", days).withColumn("week", F.date_from_unix_date("week"))
+def _filed_by_hour(sessions: DataFrame) -> DataFrame:
+    first, last = (hour_slot(F.col(name)) for name in ("session_start", "session_end"))
+    return sessions.withColumn("slot", F.explode(F.sequence(first, last)))
 
 
 def _drop_absorbed(sessions: DataFrame) -> DataFrame:
     """Sessions only grow, so one that lies within another is an older version of it."""
-    widest_first = Window.partitionBy("username", "week").orderBy(
+    widest_first = Window.partitionBy("username", "slot").orderBy(
         "session_start", F.desc("session_end"), F.desc("mentions")
     )
     reached = F.max("session_end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))

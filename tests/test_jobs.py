@@ -3,6 +3,7 @@
 import csv
 import json
 import os
+import re
 from datetime import date
 
 import pytest
@@ -205,6 +206,19 @@ def test_an_older_revision_never_undoes_a_newer_one(spark, run, file, database):
     rejected = tables.quarantine.read().select("source_file", "line_no", "line")
     assert rows_of(rejected) == [("newer.csv", 3, "X,North,A,soon")]
 
+    cases.load_cases(spark, str(file("next.csv", CASES.replace(",A,", ",Z,"))), database)
+    assert {row.location for row in tables.days.read().collect()} == {"Z", "B, The"}
+
+
+def test_a_second_delivery_of_posts_leaves_the_first_ones_files(spark, run, file, database):
+    options = {"input_path": file("posts.csv", POSTS), "database": database}
+    tables = posts.PostTables(spark, database)
+    run("report-posts", **options)
+    first = data_files(tables.history.location)
+    run("report-posts", "--no-multi-line", total_language="en", **options)
+    assert first < data_files(tables.history.location)
+    assert rows_of(spark.table(f"{database}.language_total")) == [("en", 3)]
+
 
 def test_a_declared_folder_shows_files_that_arrive_later(spark, run, file, database):
     for name, count in (("first", "1.0"), ("second", "NaN")):
@@ -224,6 +238,8 @@ def test_the_retail_job_drills_into_the_winners_or_a_given_product(spark, run, f
         ("top_country", "FR", 6),
         ("lowest_country", "UK", 3),
     ]
+    for report in tables.reports.values():
+        assert {path.suffix for path in data_files(report.location)} == {".orc"}
     product = {"stock_code": "S2", "description": "NO SUCH ITEM"}
     run("report-retail", "--infer-types", input_path=source, database=database, **product)
     assert rows_of(tables.all_reports())[2:] == [
@@ -241,7 +257,9 @@ def test_further_catalogue_columns_pass_through(spark, run, file, database):
     )
 
 
-def test_the_track_system_resumes_after_a_stop(spark, run, file, database, tmp_path, monkeypatch):
+def test_the_track_system_resumes_after_a_stop(
+    spark, run, file, database, tmp_path, monkeypatch, capsys
+):
     def stop(*arguments):
         raise InterruptedError
 
@@ -262,7 +280,9 @@ def test_the_track_system_resumes_after_a_stop(spark, run, file, database, tmp_p
 
     tables = tracks.TrackTables(spark, database)
     assert (tables.landing.read().count(), tables.mentions.read().count()) == (5, 4)
-    assert_same_rows(tables.ranking.read().select("id", "total"), [("T1", 2), ("T2", 1), ("T3", 0)])
+    ranked = rows_of(tables.ranked_tracks().select("id", "total"))
+    assert ranked == [("T1", 2), ("T2", 1), ("T3", 0)]
+    assert re.findall(r"\bT\d\b", capsys.readouterr().out) == ["T1", "T2", "T3"]
 
 
 def test_increments_may_overlap_each_other_and_the_scheduled_count(spark, odd, database):

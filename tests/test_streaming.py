@@ -14,7 +14,15 @@ from siftwell.sources.files import watch_folder, write_csv
 from siftwell.sources.schemas import MESSAGE, POST_EXPORT
 from siftwell.sources.tables import Table
 from siftwell.sources.topics import FolderTopic
-from siftwell.streaming import charts, file_reports, follow_ups, landing, monitoring, sessions
+from siftwell.streaming import (
+    charts,
+    file_reports,
+    follow_ups,
+    landing,
+    monitoring,
+    sessions,
+    state,
+)
 from siftwell.streaming.batches import await_all
 from siftwell.streaming.publishing import start_publishing
 from tests.support import ask, assert_matches_sql, assert_same_rows, data_files, rows_of, utc
@@ -109,7 +117,7 @@ def test_unique_landing(spark, drill, database):
     drill.run(
         lambda: landing.start_unique_landing(spark, drill.topic, table.name, drill.checkpoint)
     )
-    drill.check(table.read().drop("week"), plans.stream_mentions_dedupe)
+    drill.check(landing.read_unique_mentions(spark, table.name), plans.stream_mentions_dedupe)
 
 
 def test_word_count(spark, drill, tmp_path, capsys):
@@ -152,16 +160,18 @@ def test_lateness(spark, drill, database):
     assert_same_rows(copied, ask(drill.archive, late))
 
 
-def test_leaderboard(spark, drill, database):
+def test_leaderboard(spark, drill, database, monkeypatch):
+    # The batch that is replayed also compacts the report.
+    monkeypatch.setattr(state, "BATCHES_PER_COMPACTION", 2)
     catalog = read_feed(spark, drill.archive, "track_catalog")
     drill.run(lambda: charts.start_leaderboard(catalog, drill.topic, database, drill.checkpoint))
-    report = charts.LeaderboardTables(spark, database).report.read().drop("bucket")
+    report = charts.LeaderboardTables(spark, database).report.read()
     drill.check(report, plans.stream_track_leaderboard)
 
 
 def test_trending(spark, drill, database):
     drill.run(lambda: charts.start_trending(spark, drill.topic, database, drill.checkpoint))
-    report = charts.TrendingTables(spark, database).report.read().drop("week")
+    report = charts.TrendingTables(spark, database).report.read()
     drill.check(report, plans.stream_trending_tracks)
 
 
@@ -199,7 +209,7 @@ def test_follow_ups(spark, drill, database):
         drill.files("api_posts"),
         drill.messages,
     )
-    report = follow_ups.FollowUpTables(spark, database).report.read().drop("week")
+    report = follow_ups.FollowUpTables(spark, database).report.read()
     drill.check(report, plans.stream_post_share_join)
 
 
@@ -212,7 +222,7 @@ def test_language_counts(spark, drill, database):
         lambda: file_reports.start_language_counts(spark, drill.inbox, database, drill.checkpoint),
         export,
     )
-    report = file_reports.LanguageTables(spark, database).report.read().drop("week")
+    report = file_reports.LanguageTables(spark, database).report.read()
     drill.check(report, plans.stream_language_daily)
 
 
@@ -224,3 +234,43 @@ def test_case_reports(spark, drill, database):
     )
     report = file_reports.LiveCaseTables(spark, database).report.read()
     drill.check(report, plans.stream_case_reports)
+
+
+def test_a_large_batch_lands_as_many_files(spark, drill, database):
+    drill.topic.deliver(messages(spark, *[b"a|b|c"] * 100))
+    table = Table(spark, f"{database}.landed")
+    options = {"checkpoint": drill.checkpoint, "messages_per_file": 10}
+    landing.start_landing(spark, drill.topic, table.name, **options).awaitTermination()
+    assert (len(data_files(table.location)), table.read().count()) == (10, 100)
+
+
+@pytest.mark.parametrize("job", ["leaderboard", "trending", "sessions"])
+def test_a_small_batch_writes_few_rows_and_rewrites_none(spark, drill, database, job):
+    catalog = spark.range(1_000).selectExpr("concat('T', id) AS id", "'name' AS name")
+    start, first_argument = {
+        "leaderboard": (charts.start_leaderboard, catalog),
+        "trending": (charts.start_trending, spark),
+        "sessions": (sessions.start_sessions, spark),
+    }[job]
+    times = [f"{utc('2020-10-01') + timedelta(hours=n):%Y-%m-%d %H:%M:%S}" for n in range(1_000)]
+    backlog = [f"{time}|{name}|/track/T{n}" for n, time in enumerate(times) for name in "ab"]
+
+    files = []
+    for delivery in (backlog, [f"{times[500]}|late|/track/T500", backlog[0]]):
+        drill.topic.deliver(messages(spark, *map(str.encode, delivery)))
+        start(first_argument, drill.topic, database, drill.checkpoint).awaitTermination()
+        files.append(data_files(spark.catalog.getDatabase(database).locationUri))
+    assert files[0] < files[1]
+    assert 2 <= spark.read.parquet(*map(str, files[1] - files[0])).count() <= 20
+
+
+def test_reading_a_slot_skips_the_files_of_other_slots(spark, database):
+    history = state.History(spark, f"{database}.history")
+    rows = spark.range(300).selectExpr("id", "id DIV 100 AS slot")
+    history.declare(rows.schema)
+    for slot in range(3):
+        history.append(rows.where(F.col("slot") == slot), slot)
+    read = history.read([1])
+    assert len(read.collect()) == 100
+    scan = read._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
