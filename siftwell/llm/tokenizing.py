@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, chain, pairwise
@@ -16,15 +17,18 @@ from siftwell.llm.frames import keyed_texts
 
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
-WORDS_PER_CALL = 512
+WORDS_PER_CALL = 64
+PUNCTUATION = ".,;:!?"
+PLAIN_WORD = f"^[A-Za-z]+[{PUNCTUATION}]*$"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer of the `tokenizers` library, as JSON, and the id that ends each document.
 
-    Set `wordwise` only if the tokenizer drops white space and lets no token span it. Each distinct
-    word of a batch is then encoded once, which gives the same ids several times faster.
+    Set `wordwise` only if the tokenizer drops white space, lower-cases, and encodes each run of
+    letters on its own. Each distinct word of a batch is then encoded once, which gives the same ids
+    several times faster.
     """
 
     definition: str
@@ -74,20 +78,41 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]
 def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
+    by_word = _word_ids(tokenizer, coded.dictionary).take(coded.indices)
+    ids = by_word.values.to_numpy()
+    bounds = by_word.offsets.to_numpy()[words.offsets.to_numpy()]
+    return (ids[start:end] for start, end in pairwise(bounds))
+
+
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
+    """A plain word is a stem, which needs only the tokenizer's model, and a tail of punctuation.
 
-    # Many words share a call. A line feed, which no word holds, marks the end of each.
+    Any other word is all tail.
+    """
+    plain = pc.match_substring_regex(words, PLAIN_WORD)
+    letters = pc.ascii_lower(pc.ascii_rtrim(words, PUNCTUATION))
+    stems = pc.if_else(plain, letters, "").dictionary_encode()
+    marks = pc.ascii_ltrim(words, string.ascii_letters)
+    tails = pc.if_else(plain, marks, words).dictionary_encode()
+
+    tokenize = tokenizer.model.tokenize
+    stem_ids = ([token.id for token in tokenize(stem)] for stem in stems.dictionary.to_pylist())
+    tail_ids = _separate_ids(tokenizer, tails.dictionary.to_pylist())
+    parts = pa.concat_arrays([pa.array(stem_ids, tail_ids.type), tail_ids])
+    pairs = np.column_stack([stems.indices, tails.indices.to_numpy() + len(stems.dictionary)])
+    paired = parts.take(pairs.ravel())
+    return pa.LargeListArray.from_arrays(paired.offsets.to_numpy()[::2], paired.values)
+
+
+def _separate_ids(tokenizer: Tokenizer, words: list[str]) -> pa.LargeListArray:
+    """Many words share a call. A line feed, which no word holds, marks the end of each."""
     tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-    groups = batched(coded.dictionary.to_pylist(), WORDS_PER_CALL)
-    encoded = (_ids(tokenizer, "\n".join(group) + "\n") for group in groups)
+    encoded = (_ids(tokenizer, "\n".join(group) + "\n") for group in batched(words, WORDS_PER_CALL))
     marked = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
     is_mark = marked == tokenizer.token_to_id("\n")
     marks = np.flatnonzero(is_mark)
     offsets = np.append(0, marks - np.arange(len(marks)))
-
-    by_word = pa.LargeListArray.from_arrays(offsets, marked[~is_mark]).take(coded.indices)
-    ids = by_word.values.to_numpy()
-    bounds = by_word.offsets.to_numpy()[words.offsets.to_numpy()]
-    return (ids[start:end] for start, end in pairwise(bounds))
+    return pa.LargeListArray.from_arrays(offsets, marked[~is_mark])
 
 
 def _pieces(
