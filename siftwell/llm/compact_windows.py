@@ -6,7 +6,11 @@ within that node's subtree, has the node's hash for its minhash. Only about 2n /
 have a subtree of w or more, so a few windows stand for all subsequences of that length (Peng, Wang
 and Deng, "Near-Duplicate Sequence Search at Scale", SIGMOD 2023).
 
-This module is the part that runs inside tasks; `passages` joins its results.
+One shared minhash means little in a large corpus, where most shingles occur somewhere else too. So
+the windows of several hash functions, a band, are joined on their intervals. The subsequences in
+each piece of that join share a whole signature.
+
+This module is the part that runs inside tasks; `passages` matches its results.
 """
 
 from collections.abc import Iterator
@@ -17,17 +21,17 @@ import pyarrow as pa
 
 from siftwell.llm.hashing import RunHasher, odd_multipliers, utf8_texts, word_bounds, word_hashes
 
-# The shortest passages that begin from `start` up to `stop`, and so end by `end`, all have the
-# signature `key` under the hash `function`. Offsets are code points.
+# The shortest passages that lie between `start` and `end`, in code points, all have the signature
+# `key` in the `band`. A window is `shared` once another with its key is known.
 WINDOW = np.dtype(
     [
         ("key", "<i8"),
         ("doc_id", "<i8"),
         ("variant", "<i4"),
-        ("function", "i1"),
         ("start", "<i4"),
-        ("stop", "<i4"),
         ("end", "<i4"),
+        ("band", "i1"),
+        ("shared", "?"),
     ]
 )
 BYTES_PER_FOREST = 1 << 19
@@ -35,29 +39,32 @@ POSITION_MASK = np.uint64((1 << 30) - 1)
 # Odd, so that multiplying by it permutes positions.
 POSITION_STRIDE = 0x278DDE6D
 
+# The first place, the last place and the key of each of some ascending intervals.
+Intervals = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class PassageSearch:
     """What counts as a repeated passage, and how one is looked for.
 
     Both occurrences have at least `min_words` words, and their sets of `shingle_words`-word
-    shingles are at least `percent` alike. Two stretches are compared if their windows agree under
-    `agreeing` of `hash_functions`. With the defaults, that holds for 97% of the shortest, least
-    similar passages, for more of longer or closer ones, and for all exact ones.
+    shingles are at least `percent` alike. Two stretches are compared if they agree in all hashes of
+    one of the `bands`. With the defaults, that holds for 95% of the shortest, least similar
+    passages, for more of longer or closer ones, and for all exact ones.
     """
 
     min_words: int = 50
     percent: int = 80
     shingle_words: int = 5
-    hash_functions: int = 4
-    agreeing: int = 2
+    bands: int = 3
+    hashes_per_band: int = 2
     seed: int = 0
 
     def __post_init__(self) -> None:
         if self.min_words < self.shingle_words:
             raise ValueError("a passage must hold at least one shingle")
-        if not 1 <= self.agreeing <= self.hash_functions < 128:
-            raise ValueError("agreeing must be from 1 to hash_functions, and that below 128")
+        if not 1 <= self.bands < 128 or self.hashes_per_band < 1:
+            raise ValueError("there must be 1 to 127 bands, of at least one hash each")
 
     @property
     def width(self) -> int:
@@ -88,7 +95,7 @@ def cartesian_nodes(
 
 
 def minhash_windows(batch: pa.RecordBatch, search: PassageSearch) -> np.ndarray:
-    """The compact windows of a batch of keyed texts, under every hash function."""
+    """The compact windows of a batch of keyed texts, in every band."""
     texts = utf8_texts(batch)
     forests = np.cumsum([len(text) for text in texts]) // BYTES_PER_FOREST
     found = [np.empty(0, WINDOW)]
@@ -108,40 +115,62 @@ def _forest_windows(
     shingles = RunHasher(search.shingle_words)(word_hashes(b" ".join(texts)))
     shingle_ends = limits[1:] - (search.shingle_words - 1)
 
-    for function, permutation in enumerate(odd_multipliers(search.hash_functions, search.seed)):
-        hashes = shingles * permutation
-        starts, roots, ends = cartesian_nodes(hashes, limits[:-1], shingle_ends, search.width)
-        first = np.maximum(starts, roots - search.width + 1)
-        last = np.minimum(roots, ends - search.width)
-        owners = rows[np.searchsorted(limits, roots, "right") - 1]
-        extents = word_starts[first], word_ends[last], word_ends[last + search.min_words - 1]
-        yield _windows(batch, owners, hashes[roots], function, *extents)
+    permutations = odd_multipliers(search.bands * search.hashes_per_band, search.seed)
+    for band, multipliers in enumerate(permutations.reshape(search.bands, -1)):
+        tilings = [
+            _start_intervals(shingles * multiplier, limits[:-1], shingle_ends, search.width)
+            for multiplier in multipliers
+        ]
+        firsts, lasts, keys = _join_intervals(tilings)
+        owners = rows[np.searchsorted(limits, firsts, "right") - 1]
+        extents = word_starts[firsts], word_ends[lasts + search.min_words - 1]
+        yield _windows(batch, owners, keys, *extents, band)
+
+
+def _start_intervals(
+    hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int
+) -> Intervals:
+    """Where the subsequences of `width` hashes begin that have each minhash."""
+    nodes = cartesian_nodes(hashes, starts, ends, width)
+    starts, roots, ends = nodes[:, np.argsort(nodes[1])]
+    return np.maximum(starts, roots - width + 1), np.minimum(roots, ends - width), hashes[roots]
+
+
+def _join_intervals(tilings: list[Intervals]) -> Intervals:
+    """The overlaps of several tilings of the same places, each with the sum of their keys."""
+    cuts = np.sort(np.concatenate([firsts for firsts, _, _ in tilings]))
+    cuts = cuts[np.diff(cuts, prepend=-1) > 0]
+    lasts, keys = [], []
+    for own_firsts, own_lasts, own_keys in tilings:
+        holders = np.searchsorted(own_firsts, cuts, "right") - 1
+        lasts.append(own_lasts[holders])
+        keys.append(own_keys[holders])
+    return cuts, np.min(lasts, axis=0), np.sum(keys, axis=0)
 
 
 def verbatim_windows(batch: pa.RecordBatch, search: PassageSearch) -> np.ndarray:
-    """One window, keyed by all its words, for each shortest passage that begins within a stretch.
+    """One window, keyed by all its words, for each shortest passage within some compact windows.
 
-    The batch has keyed texts, and for each the sorted `starts` and `stops` of disjoint stretches.
+    The batch has keyed texts, and for each the sorted `starts` and `ends` of windows of one band.
     """
     passages, found = RunHasher(search.min_words), [np.empty(0, WINDOW)]
     reach = search.min_words - 1
     for row, text in enumerate(utf8_texts(batch)):
         words, (word_starts, word_ends) = word_hashes(text), word_bounds(text)
-        edges = [batch[name][row].values.to_numpy() for name in ("starts", "stops")]
+        edges = [batch[name][row].values.to_numpy() for name in ("starts", "ends")]
         stretches = np.searchsorted(word_starts, edges).T
-        keys = np.concatenate([passages(words[low : high + reach]) for low, high in stretches])
-        firsts = np.concatenate([np.arange(low, high) for low, high in stretches])
-        extents = word_starts[firsts], word_ends[firsts], word_ends[firsts + reach]
-        found.append(_windows(batch, row, keys, 0, *extents))
+        keys = np.concatenate([passages(words[low:high]) for low, high in stretches])
+        firsts = np.concatenate([np.arange(low, high - reach) for low, high in stretches])
+        found.append(_windows(batch, row, keys, word_starts[firsts], word_ends[firsts + reach]))
     return np.concatenate(found, dtype=WINDOW)
 
 
 def _windows(
-    batch: pa.RecordBatch, rows: np.ndarray | int, keys: np.ndarray, function: int, *extents
+    batch: pa.RecordBatch, rows: np.ndarray | int, keys: np.ndarray, *fields: np.ndarray | int
 ) -> np.ndarray:
     owners = (batch[name].to_numpy()[rows] for name in ("doc_id", "variant"))
-    windows = np.empty(len(keys), WINDOW)
-    for name, values in zip(WINDOW.names, (keys.view(np.int64), *owners, function, *extents)):
+    windows = np.zeros(len(keys), WINDOW)
+    for name, values in zip(WINDOW.names, (keys.view(np.int64), *owners, *fields)):
         windows[name] = values
     return windows
 

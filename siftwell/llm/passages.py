@@ -1,9 +1,10 @@
 """Substring deduplication: passages that repeat an earlier document, exactly or nearly.
 
-1. Every text becomes compact windows under a few hash functions (see `compact_windows`).
+1. Every text becomes compact windows, joined across the hash functions of a band so that each has
+   a signature (see `compact_windows`).
 2. Each window is matched with the earliest window of its signature. A passage that a million
    documents share thus makes a million matches, and no pairs among them.
-3. An interval join keeps the stretches where enough hash functions point at the same document.
+3. A document's overlapping matches with one source are merged into stretches.
 4. Only those stretches are cut out of the texts, and verified on their shingle sets.
 5. The earliest holder of a signature may share too little with the others, and so hide them from
    each other. Signatures that step 4 left unexplained are therefore checked once more, word for
@@ -15,7 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,7 +41,7 @@ from siftwell.llm.hashing import utf8_texts
 from siftwell.operators.joins import lookup
 from siftwell.sources.scratch import temporary_folder
 
-WINDOW_ROW = "key long, doc_id long, variant int, function byte, start int, stop int, end int"
+WINDOW_ROW = "key long, doc_id long, variant int, start int, end int, band byte"
 SPAN = [*ROW_KEY, "start", "end"]
 SOURCE_SPAN = ["source_id", "source_variant", "source_start", "source_end"]
 PASSAGE = (
@@ -48,7 +49,7 @@ PASSAGE = (
     "source_id long, source_variant int, source_start int, source_end int, similarity double"
 )
 WINDOWS_PER_BUCKET = 1_000_000
-BUCKETS_PER_PARTITION = 4
+BUCKETS_PER_PARTITION = 2
 
 
 def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -65,14 +66,14 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     with temporary_folder(documents.sparkSession, "passages") as folder:
         windows = _shared_windows(texts, lambda batch: minhash_windows(batch, search), buckets)
         windows = store(windows, folder)
-        candidates = store(_agreeing_stretches(_matches(windows), search.agreeing), folder)
+        candidates = store(_stretches(_matches(windows)), folder)
         near = store(_verified(candidates, documents, search, folder), folder)
 
-        doubts = with_texts(_unexplained_stretches(windows, near), documents)
+        doubts = with_texts(_unexplained_windows(windows, near), documents)
         windows = _shared_windows(doubts, lambda batch: verbatim_windows(batch, search), buckets)
         missed = _outside(_matches(store(windows, folder)), near)
         aligned = missed.withColumn("shift", F.col("start") - F.col("source_start"))
-        exact = _agreeing_stretches(aligned, 1, ["shift"]).withColumn("similarity", F.lit(1.0))
+        exact = _stretches(aligned, ["shift"]).withColumn("similarity", F.lit(1.0))
         return store(near.unionByName(exact))
 
 
@@ -82,10 +83,8 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     `removed` lists the disjoint spans that went, by `start` and `end` in the former text, and
     `n_removed_chars` is their total length. A null text becomes empty.
     """
-    by_start = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
     merged = (
-        _with_island(passages, by_start, F.col("start"))
-        .groupBy(*ROW_KEY, "island")
+        _overlapping(passages, ROW_KEY)
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
@@ -116,7 +115,7 @@ def drop_repeated_passages(
 def _bucket_count(texts: DataFrame, search: PassageSearch) -> int:
     """Enough buckets for one to fit a task, even if every other byte begins a word."""
     most_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 2
-    most_windows = most_words * search.hash_functions * 2 / (search.width + 1)
+    most_windows = most_words * search.bands * search.hashes_per_band * 2 / (search.width + 1)
     least = BUCKETS_PER_PARTITION * shuffle_partitions(texts)
     return max(least, math.ceil(most_windows / WINDOWS_PER_BUCKET))
 
@@ -134,29 +133,19 @@ def _shared_windows(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             windows = windows_of(batch)
-            repeats, has_twin = _twins(windows["key"])
+            repeats, windows["shared"] = _twins(windows["key"])
             homes = np.where(repeats, np.arange(len(windows)), windows["key"]) % buckets
-            parcels = 2 * homes + has_twin
-            order = np.argsort(parcels, kind="stable")
-            labels, firsts = np.unique(parcels[order], return_index=True)
-            contents = [part.tobytes() for part in np.split(windows.take(order), firsts)[1:]]
-            yield pa.record_batch(
-                {
-                    "bucket": labels // 2,
-                    "shared": labels % 2 == 1,
-                    "windows": pa.array(contents, pa.binary()),
-                }
-            )
+            order = np.argsort(homes, kind="stable")
+            labels, firsts = np.unique(homes[order], return_index=True)
+            parcels = [part.tobytes() for part in np.split(windows.take(order), firsts)[1:]]
+            yield pa.record_batch({"bucket": labels, "windows": pa.array(parcels, pa.binary())})
 
     def weed(parcels: pa.Table) -> pa.Table:
-        contents = parcels["windows"].to_pylist()
-        windows = np.frombuffer(b"".join(contents), WINDOW)
-        sizes = [len(content) // WINDOW.itemsize for content in contents]
-        known = np.repeat(parcels["shared"].to_numpy(), sizes)
-        shared = windows[known | _twins(windows["key"])[1]]
-        return pa.table({name: np.ascontiguousarray(shared[name]) for name in WINDOW.names})
-
-    packed = texts.mapInArrow(pack, "bucket long, shared boolean, windows binary")
+        windows = np.frombuffer(b"".join(parcels["windows"].to_pylist()), WINDOW)
+        shared = windows[windows["shared"] | _twins(windows["key"])[1]]
+        return pa.table({name: shared[name].copy() for name in WINDOW.names if name != "shared"})
+
+    packed = texts.mapInArrow(pack, "bucket long, windows binary")
     return packed.groupBy("bucket").applyInArrow(weed, WINDOW_ROW)
 
 
@@ -176,36 +165,23 @@ def _matches(windows: DataFrame) -> DataFrame:
     return lookup(windows, sources, ["key"], "inner").where(F.col("doc_id") != F.col("source_id"))
 
 
-def _with_island(rows: DataFrame, ordered: WindowSpec, position: Column) -> DataFrame:
-    """Number the runs of rows in which each begins before the greatest `end` so far."""
-    reach = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    marked = rows.withColumn("island", F.coalesce(position > reach, F.lit(True)).cast("int"))
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return marked.withColumn("island", F.sum("island").over(so_far))
+def _overlapping(spans: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group the spans of each key into runs that overlap, by sweeping along the text."""
+    along = Window.partitionBy(*keys).orderBy("start")
+    reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(reach.isNull() | (F.col("start") > reach), F.col("start"))
+    runs = spans.withColumn("run", opening).withColumn("run", F.max("run").over(along))
+    return runs.groupBy(*keys, "run")
 
 
-def _agreeing_stretches(matches: DataFrame, agreeing: int, also: Sequence[str] = ()) -> DataFrame:
-    """Join the intervals of a document's matches with one source, by sweeping along the text.
-
-    The windows of one hash function never overlap in where they begin, so the depth of the sweep is
-    the number of functions that agree. A run of matches is kept if it gets `agreeing` deep.
-    """
-    pair = [*ROW_KEY, "source_id", "source_variant", *also]
-    edges = F.array(
-        F.struct(F.col("start").alias("at"), F.lit(1).alias("step")),
-        F.struct(F.col("stop").alias("at"), F.lit(-1).alias("step")),
-    )
-    along = Window.partitionBy(*pair).orderBy("at", "step")
-    events = matches.repartition(*pair).select(*SPAN, *SOURCE_SPAN, *also, F.inline(edges))
-    depth = F.sum("step").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def _stretches(matches: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Merge a document's overlapping matches that agree in their source, and in `also`."""
     return (
-        _with_island(events.withColumn("depth", depth), along, F.col("at"))
-        .groupBy(*pair, "island")
+        _overlapping(matches, [*ROW_KEY, "source_id", "source_variant", *also])
         .agg(
             *(F.min(name).alias(name) for name in ("start", "source_start")),
-            *(F.max(name).alias(name) for name in ("end", "source_end", "depth")),
+            *(F.max(name).alias(name) for name in ("end", "source_end")),
         )
-        .where(F.col("depth") >= agreeing)
         .select(*SPAN, *SOURCE_SPAN)
     )
 
@@ -254,15 +230,15 @@ def _outside(matches: DataFrame, passages: DataFrame) -> DataFrame:
     return matches.join(covers, within, "left_anti")
 
 
-def _unexplained_stretches(windows: DataFrame, passages: DataFrame) -> DataFrame:
-    """Per document, the `starts` and `stops` of all windows whose key has an unexplained match.
+def _unexplained_windows(windows: DataFrame, passages: DataFrame) -> DataFrame:
+    """Per document, the `starts` and `ends` of all windows whose key has an unexplained match.
 
-    Equal passages agree under every hash function, so looking at one function is enough.
+    Equal passages agree in every band, so looking at one band is enough.
     """
-    windows = windows.where(F.col("function") == 0)
+    windows = windows.where(F.col("band") == 0)
     doubtful = _outside(_matches(windows), passages).select("key").distinct()
     return (
         lookup(windows, doubtful, ["key"], "left_semi")
         .groupBy(*ROW_KEY)
-        .agg(*(F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("start", "stop")))
+        .agg(*(F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("start", "end")))
     )
