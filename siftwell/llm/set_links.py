@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from siftwell.operators.joins import lookup
 
 ENTRIES_PER_TILE = 1024
+PARITY_WORDS = 8
+PROFILE = ("node", "size", "rest", "n_shared", "parity")
 
 
 def can_link(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
@@ -38,8 +40,12 @@ def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     """A row for each `shingle` that can be the rarest one a `node` shares with a linked set.
 
     `rest` counts the node's shingles from that one on, which bounds such an overlap. `typicality`
-    is the mean number of other sets that hold a shingle of the node.
+    is the mean number of other sets that hold a shingle of the node. `n_shared` counts its shingles
+    that any other set holds, and each of those flips one bit of its `parity`.
     """
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(PARITY_WORDS))
+    parity = (F.bit_xor(F.when(word == index, bit).otherwise(0)) for index in range(PARITY_WORDS))
     held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     common = held.groupBy("shingle").count().where(F.col("count") > 1)
     ranked = (
@@ -48,24 +54,21 @@ def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"),
             (F.sum(F.col("count") - 1) / F.col("size")).alias("typicality"),
+            F.array(*parity).alias("parity"),
         )
     )
     least_overlap = F.expr(f"(size * {percent} + 99) DIV 100")
     length = F.greatest(F.size("shared") - least_overlap + 1, F.lit(0)).cast("int")
-    return ranked.select(
-        "node",
-        "size",
-        "typicality",
-        F.size("shared").cast("long").alias("n_shared"),
-        F.posexplode(F.slice("shared", 1, length)).alias("place", "shingle"),
-    ).select(
-        "shingle", "node", "size", "typicality", (F.col("n_shared") - F.col("place")).alias("rest")
+    entries = ranked.withColumn("n_shared", F.size("shared").cast("long")).select(
+        "*", F.posexplode(F.slice("shared", 1, length)).alias("place", "shingle")
     )
+    rest = F.col("n_shared") - F.col("place")
+    return entries.withColumn("rest", rest).select("shingle", "typicality", *PROFILE)
 
 
 def pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """Each node as `src`, with the most typical holder of each of its prefix shingles as `dst`."""
-    best = F.max(F.struct("typicality", "node", "size", "rest")).alias("other")
+    best = F.max(F.struct("typicality", *PROFILE)).alias("other")
     met = lookup(entries, entries.groupBy("shingle").agg(best), ["shingle"], "inner")
     return met.where(_promising(percent) & (F.col("node") != F.col("other.node"))).select(
         F.col("node").alias("src"), F.col("other.node").alias("dst")
@@ -102,7 +105,7 @@ def remaining_pairs(entries: DataFrame, components: DataFrame, percent: int) ->
     holders = hopeful.select(
         "shingle",
         F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile"),
-        F.struct("node", "size", "rest", "component").alias("other"),
+        F.struct(*PROFILE, "component").alias("other"),
     )
     apart = F.col("component") != F.col("other.component")
     return (
@@ -116,4 +119,15 @@ def remaining_pairs(entries: DataFrame, components: DataFrame, percent: int) ->
 
 
 def _promising(percent: int) -> Column:
-    return can_link(F.least("rest", "other.rest"), F.col("size"), F.col("other.size"), percent)
+    """Whether an entry and the `other` one can be linked, by two bounds on their overlap.
+
+    Each parity bit in which they differ proves a shingle that only one of them holds (Sandes et
+    al., "Bitmap Filter", 2020). That tells apart copies which were edited in different places.
+    """
+    differing = sum(
+        F.bit_count(F.col("parity")[index].bitwiseXOR(F.col("other.parity")[index]))
+        for index in range(PARITY_WORDS)
+    )
+    by_parity = (F.col("n_shared") + F.col("other.n_shared") - differing) / 2
+    overlap = F.least("rest", "other.rest", by_parity)
+    return can_link(overlap, F.col("size"), F.col("other.size"), percent)

@@ -11,6 +11,8 @@ from tests.llm import support
 from tests.llm.support import ODD_TEXTS, WORD, ascii_lower, prose, table, with_clashes
 from tests.support import assert_same_rows
 
+SHINGLE_SET = pa.schema({"node": pa.int64(), "size": pa.int64(), "shingles": pa.list_(pa.int64())})
+
 
 def brute_force(rows, percent):
     sets = []
@@ -61,14 +63,24 @@ def test_a_crowd_costs_a_few_comparisons_for_each_member(spark):
 
     near_copies = [[*range(n % 90), *range(n % 90 + 4, 100), *own(n, 4)] for n in range(1_000)]
     sharers = [[*range(200, 260), *own(n, 40)] for n in range(1_000, 2_000)]
-    schema = pa.schema({"node": pa.int64(), "size": pa.int64(), "shingles": pa.list_(pa.int64())})
-    sets = table(spark, [(n, 100, held) for n, held in enumerate(near_copies + sharers)], schema)
+    rows = [(node, 100, held) for node, held in enumerate(near_copies + sharers)]
+    sets = table(spark, rows, SHINGLE_SET)
     entries = set_links.prefix_entries(sets, 80)
     assert 999 <= set_links.pivot_pairs(entries, 80).distinct().count() < 5_000
     joined = spark.range(1_000).selectExpr("id AS node", "0L AS component")
     assert set_links.remaining_pairs(entries, joined, 80).isEmpty()
 
 
+def test_copies_edited_in_different_places_are_told_apart_without_their_sets(spark):
+    def edited(node):
+        place = node % 14 * 5
+        return [*range(place), *range(place + 5, 70), *(1_000 * (node + 1) + n for n in range(5))]
+
+    sets = table(spark, [(node, 70, edited(node)) for node in range(280)], SHINGLE_SET)
+    joined = spark.range(280).selectExpr("id AS node", "id % 14 AS component")
+    assert set_links.remaining_pairs(set_links.prefix_entries(sets, 80), joined, 80).isEmpty()
+
+
 def test_the_collections_are_just_large_enough():
     banding = TensoredBanding(percent=85)
     misses = [2 * (1 - 0.85**3) ** (banding.collection_size - less) for less in (0, 1)]
