@@ -224,7 +224,8 @@ def test_topics_separate_posts_with_different_vocabularies(spark):
         return " ".join(["the", *(f"{theme}{draw.randrange(60)}" for _ in range(12))])
 
     rows = [(str(n), theme, "en", text(theme)) for theme in ("flu", "jazz") for n in range(2_000)]
-    rows += [(None, None, None, None), ("0", "wordless", "en", "the @flu1 https://m.example/flu1")]
+    rows += [(None, None, None, None), ("0", "wordless", "en", "@flu1 https://m.example/flu1")]
+    rows += [("0", "filler", "en", "the")]
     frame = spark.createDataFrame(rows, ["date", "username", "language", "tweet"])
     found = post_topics(frame, topics=2).collect()
 
@@ -233,6 +234,8 @@ def test_topics_separate_posts_with_different_vocabularies(spark):
         if post.username in ("flu", "jazz"):
             assert all(word.startswith(post.username) for word in post.topic_words)
             assert post.mix[post.topic] == post.weight and sum(post.mix) == pytest.approx(1)
+        elif post.username == "filler":
+            assert post.mix == pytest.approx([0.5, 0.5], abs=0.01)
         else:
             assert post.topic is post.weight is post.topic_words is post.mix is None
 
