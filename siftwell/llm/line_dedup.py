@@ -69,8 +69,9 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     n_lines = F.size(F.split(text, "\n")).cast("long")
     n_kept = F.aggregate(runs, F.lit(0), lambda total, run: total + run["length"])
+    # Bitmaps grow with the corpus, so they are never broadcast. Hashing spares the texts a sort.
     return unwrap(
-        wrap(documents).join(bitmaps, ROW_KEY, "left"),
+        wrap(documents).join(bitmaps.hint("shuffle_hash"), ROW_KEY, "left"),
         text=F.when(runs.isNull(), text).otherwise(bind(F.split(text, "\n"), kept_lines)),
         n_lines=n_lines,
         n_dropped=F.when(runs.isNull(), 0).otherwise(n_lines - n_kept),
