@@ -30,6 +30,7 @@ BLOCK_WEIGHTS = {
     "copyright": -1.5,
     "in_core": 4.5,
     "in_landmark": 0.7,
+    "beside_article": -2.0,
     "in_furniture": -14.0,
 }
 PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
@@ -91,7 +92,10 @@ def main_text(
 def block_features(elements: list[Element], blocks: list[Block]) -> Iterator[dict[str, float]]:
     """What the classifier sees of each block, under the names of `BLOCK_WEIGHTS`."""
     landmarks, furniture = _regions(elements, blocks)
-    core = _core(elements, [block for block in blocks if block.element not in furniture])
+    eligible = [block for block in blocks if block.element not in furniture]
+    titled = _with_ancestors(block.element for block in eligible if block.element.box.tag == "h1")
+    declared = _declared_article(elements, titled)
+    core = _core(elements, eligible, titled, declared)
     for block in blocks:
         yield {
             "bias": 1.0,
@@ -103,6 +107,7 @@ def block_features(elements: list[Element], blocks: list[Block]) -> Iterator[dic
             "copyright": "©" in block.text,
             "in_core": block.element in core,
             "in_landmark": block.element in landmarks,
+            "beside_article": bool(declared) and block.element not in declared,
             "in_furniture": block.element in furniture,
         }
 
@@ -154,7 +159,18 @@ def _regions(elements: list[Element], blocks: list[Block]) -> tuple[set[Element]
     return landmarks, furniture
 
 
-def _core(elements: list[Element], blocks: list[Block]) -> set[Element]:
+def _declared_article(elements: list[Element], titled: set[Element]) -> set[Element]:
+    """The elements within an `article` or `main` that holds a title."""
+    declared = set()
+    for element in elements:
+        if element.parent in declared or (element.tag in LANDMARK_TAGS and element in titled):
+            declared.add(element)
+    return declared
+
+
+def _core(
+    elements: list[Element], blocks: list[Block], titled: set[Element], declared: set[Element]
+) -> set[Element]:
     """The container with most running text, widened to its like siblings or to its article."""
     credit: Counter[Element] = Counter()
     for block in blocks:
@@ -167,13 +183,12 @@ def _core(elements: list[Element], blocks: list[Block]) -> set[Element]:
     if not credit:
         return set()
 
-    titled = _with_ancestors(block.element for block in blocks if block.element.box.tag == "h1")
-
     def merit(element: Element) -> float:
         signs = (element in titled) + (element.tag in LANDMARK_TAGS)
         return credit[element] * 2 ** (signs - (element.tag in ("html", "body")))
 
-    best = max(credit, key=merit)
+    # A declared article holds the core, however short it is.
+    best = max(credit, key=lambda element: (element in declared, merit(element)))
     article = best
     while article and article.tag != "article":
         article = article.parent

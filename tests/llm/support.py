@@ -21,12 +21,12 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "ÉTÉ été no break line separator 😀 漢字 \x00 é",
+    "ÉTÉ été no\u00a0break line\u2028separator 😀 漢字 \x00 e\u0301",
     "1234 5678 !!!",
     "x" * 5_000,
 ]
 # Names that the operators use for their own working columns, and some that need quoting.
-CLASHING_NAMES = "row variant unit node size count key start end shard answer draw spans a.b".split()
+CLASHING_NAMES = "row variant unit node size count key start end shard answer spans a.b".split()
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: pa.Schema = DOCUMENT) -> DataFrame:

@@ -54,6 +54,11 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+def test_a_short_article_beats_a_long_unmarked_neighbour():
+    page = f"<div><article>{TITLE}<p>Yes.</p></article><div><p>{REMARK * 9}</p></div></div>"
+    assert main_text(page) == "Flood & ruin\nYes."
+
+
 def test_its_neighbours_save_a_block_that_would_fall_alone():
     page = f"<article>{STORY}<p><a href='/r'>The full report is</a> out</p>{STORY}</article>"
     assert "The full report is out" in main_text(page)

@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, rows_of
 
 TRICKY_TEXTS = [
     "It's Dr. O'Neil's, isn't it?! YES... 42,5",
-    "<|endoftext|> <|ENDOFTEXT|> a<|endoftext|>b J̌ ́ ΟΔΟΣ İ\x1cx\x85y",
+    "<|endoftext|> <|ENDOFTEXT|> a<|endoftext|>b J\u030c \u0301 ΟΔΟΣ İ\x1cx\x85y",
 ]
 
 
