@@ -24,6 +24,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from siftwell.llm.tokenizing import ID_TYPE, Vocabulary, tokenize_pieces
 
 DOCUMENTS_PER_POOL = 4096
+# Only a document's last piece leaves room, so an ordinary pool has under half as many.
+MAX_OPEN_BINS = 2 * DOCUMENTS_PER_POOL
+UNSALTED_REPEATS = 2
 SEQUENCES_PER_BATCH = 512
 SEQUENCE = (
     "sequence_id long, n_tokens long, doc_ids array<long>, offsets array<long>, "
@@ -66,10 +69,15 @@ class BestFit:
 
 
 class Bins:
-    """The sequences of one pool. Only those that still have room are remembered."""
+    """The sequences of one pool. Only those that still have room are remembered.
 
-    def __init__(self, fit: BestFit) -> None:
+    Once `max_open` have, the fullest is finished as it is to make way for a new one (Csirik and
+    Johnson, "Bounded Space On-Line Bin Packing", 2001). Every piece is placed all the same.
+    """
+
+    def __init__(self, fit: BestFit, max_open: int = MAX_OPEN_BINS) -> None:
         self._fit = fit
+        self._max_open = max_open
         self._capacity = np.array(fit.capacity)[:, None]
         self._weights = np.array(fit.weights) / np.array(fit.capacity, float) ** 2
         self._room = np.empty((3, 0), np.int64)
@@ -87,8 +95,7 @@ class Bins:
         if least_room < 0:
             raise ValueError(f"a piece of {length} tokens fits no sequence")
         if least_room == 0:
-            self._room = np.delete(self._room, slot, axis=1)
-            del self._numbers[slot]
+            self._close(slot)
         return placement
 
     def _best(self, room: np.ndarray, need: np.ndarray) -> int:
@@ -96,7 +103,13 @@ class Bins:
             return np.argmax(self._weights @ (room * need.astype(float)))
         return np.argmin(self._weights @ np.square(room - need, dtype=float))
 
+    def _close(self, slot: int) -> None:
+        self._room = np.delete(self._room, slot, axis=1)
+        del self._numbers[slot]
+
     def _open(self) -> int:
+        if len(self._numbers) == self._max_open:
+            self._close(self._room[0].argmin())
         self._room = np.hstack([self._room, self._capacity])
         self._numbers.append(self._opened)
         self._opened += 1
@@ -109,11 +122,13 @@ def pool_count(documents: DataFrame, documents_per_pool: int = DOCUMENTS_PER_POO
 
 
 def pack_pieces(pieces: DataFrame, pools: int, fit: BestFit = BestFit()) -> DataFrame:
-    """Add a `sequence_id` and a gapless `offset` to pieces with a `doc_id`, `piece` and `length`.
+    """Add a `sequence_id` and a gapless `offset` to pieces, in place of their `repeat`.
 
-    A piece is placed as it streams by, so a task holds no more than the room of its open bins. All
-    pieces of a sequence end up in one partition. Equal lengths go by id and piece, which makes the
-    result independent of the input's order; repeated rows are placed separately.
+    They also need the `doc_id`, `piece` and `length` of `tokenize_pieces`. A piece is placed as it
+    streams by, so a task holds no more than the room of its open bins. All pieces of a sequence end
+    up in one partition. Equal lengths go by id and piece, which makes the result independent of the
+    input's order. Repeated rows are placed separately, and from its third time in a partition on a
+    row is salted over all pools; only then does the input's partitioning matter.
     """
     pieces = pieces.drop("sequence_id", "offset")
     placement = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
@@ -134,12 +149,16 @@ def pack_pieces(pieces: DataFrame, pools: int, fit: BestFit = BestFit()) -> Data
                 .append_column("offset", pa.array(offsets, pa.int64()))
             )
 
+    # Equal rows can trade places, so a task that is run again deals them alike in any order.
+    salt = F.when(F.col("repeat") >= UNSALTED_REPEATS, F.xxhash64("repeat", F.spark_partition_id()))
     # A pool goes by the id of its first sequence. Hashing whole rows spreads a repeated id, too.
     return (
-        pieces.withColumn("sequence_id", F.pmod(F.xxhash64("*"), F.lit(pools)))
+        pieces.withColumn("repeat", salt)
+        .withColumn("sequence_id", F.pmod(F.xxhash64("*"), F.lit(pools)))
+        .drop("repeat")
         .repartition("sequence_id")
         .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
-        .mapInArrow(place, StructType([*pieces.schema.fields, *placement]))
+        .mapInArrow(place, StructType([*pieces.drop("repeat").schema, *placement]))
     )
 
 

@@ -2,6 +2,7 @@
 
 import os
 import string
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, chain, pairwise
@@ -11,11 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from siftwell.llm.frames import keyed_texts
 
-PIECE = "doc_id long, piece int, start long, length long, ids binary"
+PIECE = "doc_id long, piece int, start long, length long, ids binary, repeat long"
 ID_TYPE = np.dtype("<u4")
 WORDS_PER_CALL = 64
 PUNCTUATION = ".,;:!?"
@@ -49,7 +51,8 @@ def tokenize_pieces(documents: DataFrame, vocabulary: Vocabulary, max_tokens: in
 
     A row has the `doc_id`, the number of the `piece` from 0, its `start` among the document's ids,
     its `length`, and its `ids` as little-endian unsigned 32-bit integers. An empty text gives just
-    the end id. Rows with a repeated or null id are tokenized like any other.
+    the end id. Rows with a repeated or null id are tokenized like any other, and `repeat` counts
+    the earlier rows of the partition that have the same id and text.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary.definition)
     end_id, wordwise = vocabulary.end_id, vocabulary.wordwise
@@ -61,10 +64,21 @@ def tokenize_pieces(documents: DataFrame, vocabulary: Vocabulary, max_tokens: in
         tokenizer.no_truncation()
         tokenizer.no_padding()
         encode = _encode_words if wordwise else _encode_texts
+        seen: Counter[int] = Counter()
         for batch in batches:
-            yield _pieces(batch["doc_id"], encode(tokenizer, batch["text"]), end_id, max_tokens)
+            owners = batch.append_column("repeat", _repeats(batch["digest"], seen))
+            yield _pieces(owners, encode(tokenizer, batch["text"]), end_id, max_tokens)
 
-    return keyed_texts(documents).select("doc_id", "text").mapInArrow(cut, PIECE)
+    digest = F.xxhash64("doc_id", "text").alias("digest")
+    return keyed_texts(documents).select("doc_id", "text", digest).mapInArrow(cut, PIECE)
+
+
+def _repeats(digests: pa.Array, seen: Counter[int]) -> pa.Array:
+    earlier = []
+    for digest in digests.to_pylist():
+        earlier.append(seen[digest])
+        seen[digest] += 1
+    return pa.array(earlier, pa.int64())
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
@@ -116,7 +130,7 @@ def _separate_ids(tokenizer: Tokenizer, words: list[str]) -> pa.LargeListArray:
 
 
 def _pieces(
-    doc_ids: pa.Array, encoded: Iterator[np.ndarray], end_id: int, max_tokens: int
+    owners: pa.RecordBatch, encoded: Iterator[np.ndarray], end_id: int, max_tokens: int
 ) -> pa.RecordBatch:
     rows, starts, pieces = [], [], []
     for row, text_ids in enumerate(encoded):
@@ -125,12 +139,14 @@ def _pieces(
             rows.append(row)
             starts.append(start)
             pieces.append(ids[start : start + max_tokens].tobytes())
+    owners = owners.select(["doc_id", "repeat"]).take(pa.array(rows, pa.int64()))
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(pa.array(rows, pa.int64())),
+            "doc_id": owners["doc_id"],
             "piece": pa.array([start // max_tokens for start in starts], pa.int32()),
             "start": pa.array(starts, pa.int64()),
             "length": pa.array([len(ids) // ID_TYPE.itemsize for ids in pieces], pa.int64()),
             "ids": pa.array(pieces, pa.binary()),
+            "repeat": owners["repeat"],
         }
     )

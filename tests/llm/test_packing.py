@@ -4,7 +4,7 @@ import math
 import random
 import struct
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from tokenizers import Tokenizer
@@ -35,7 +35,7 @@ def test_pieces_hold_the_ids_of_the_plain_tokenizer(spark, name):
     vocabulary = Vocabulary.load(name, end_id=7, wordwise=name.startswith("word"))
     rows = [*enumerate([*ODD_TEXTS, *TRICKY_TEXTS]), (None, "no id"), (3, "one"), (99, "a " * 15)]
     found = tokenize_pieces(with_clashes(table(spark, rows)), vocabulary, 16)
-    assert_same_rows(found, plain_pieces(vocabulary, rows, 16))
+    assert_same_rows(found.drop("repeat"), plain_pieces(vocabulary, rows, 16))
 
 
 @pytest.mark.parametrize("rule", ["norm", "dot"])
@@ -63,6 +63,20 @@ def test_a_piece_that_fits_no_sequence_is_refused():
         Bins(BestFit(max_attention=100)).place(11)
 
 
+def test_the_fullest_bin_makes_way_when_too_many_are_open():
+    bins = Bins(BestFit(max_tokens=10), max_open=2)
+    placements = [bins.place(length) for length in (9, 7, 6, 1)]
+    assert placements == [(0, 0), (1, 0), (2, 0), (1, 7)]
+
+
+def test_a_row_that_is_most_of_the_table_is_spread_over_all_pools(spark):
+    rows = [(None, "the same row")] * 3_000 + [(n, f"row {n}") for n in range(1_000)]
+    sequences = pack_documents(table(spark, rows), recipe.vocabulary(), BestFit(64), 200).collect()
+    placed = [(row.sequence_id % 20, doc_id) for row in sequences for doc_id in row.doc_ids]
+    assert Counter(doc_id for _, doc_id in placed) == Counter(doc_id for doc_id, _ in rows)
+    assert max(Counter(pool for pool, _ in placed).values()) < 400
+
+
 def test_sequences_hold_every_piece_once_within_all_capacities(spark):
     draw, vocabulary, fit = random.Random(2), recipe.vocabulary(), BestFit(64, 3, 2_000)
     texts = [*ODD_TEXTS, *(" ".join(prose(draw, draw.randrange(30))) for _ in range(80))]
