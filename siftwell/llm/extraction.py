@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from siftwell.llm.html_blocks import Block, Element, parse_blocks
 from siftwell.llm.min_cut import source_side
 
-# What each feature adds to a block's log-odds of being content.
+# What each feature adds to a block's log-odds of being content, before `block_training` fits it.
 BLOCK_WEIGHTS = {
     "bias": -3.5,
     "log_words": 0.5,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.llm import recipe
+from siftwell.llm.block_training import fit_block_weights
 from siftwell.llm.extraction import extract_main_text
 from siftwell.llm.language import fit_language_model, identify_languages
 from siftwell.llm.line_dedup import drop_repeated_lines
@@ -27,9 +28,10 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of every web page."""
+    """The main text of every web page, by a classifier fitted on those that mark their article."""
     pages = read_table(spark, folder, "pages")
-    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+    extracted = extract_main_text(pages, fit_block_weights(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
