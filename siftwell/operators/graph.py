@@ -84,23 +84,25 @@ def shortest_paths_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """Each `node` from which edges lead to one of the `targets`, a DataFrame of `node`.
 
     `hops` is the fewest edges needed, and `via` the least neighbour that is one hop nearer. The
-    search goes on until it finds nobody new. It reads `edges` once per hop: materialize them.
+    search goes on until it finds nobody new. The edges of the nodes reached are dropped as it goes,
+    so the many late hops of a small world read next to nothing.
     """
     folder = scratch_path(edges.sparkSession, "paths")
     no_step = F.lit(None).cast(targets.schema["node"].dataType)
     level = targets.select("node", F.lit(0).alias("hops"), no_step.alias("via"))
     reader = edges.sparkSession.read.schema(level.schema).option("recursiveFileLookup", True)
-    for hops in count(1):
-        frontier, found = materialize_measured(level, folder, nodes=F.count("*"))
-        reached = reader.parquet(folder)
-        if not found["nodes"]:
-            return reached
-        level = (
-            lookup(edges, frontier.select(F.col("node").alias("dst")), ["dst"], "left_semi")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.lit(hops).alias("hops"), F.min("dst").alias("via"))
-            .join(reached.select("node"), "node", "left_anti")
-        )
+    with temporary_folder(edges.sparkSession, "open-edges") as edge_folder:
+        for hops in count(1):
+            frontier, found = materialize_measured(level, folder, nodes=F.count("*"))
+            if not found["nodes"]:
+                return reader.parquet(folder)
+            nodes = frontier.select("node")
+            edges = materialize(lookup(edges, nodes.toDF("src"), ["src"], "left_anti"), edge_folder)
+            level = (
+                lookup(edges, nodes.toDF("dst"), ["dst"], "left_semi")
+                .groupBy(F.col("src").alias("node"))
+                .agg(F.lit(hops).alias("hops"), F.min("dst").alias("via"))
+            )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
