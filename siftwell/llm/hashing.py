@@ -3,10 +3,27 @@
 Texts are handled as UTF-8 bytes, whose `split` and `lower` know only ASCII white space and A-Z.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
+TEXT_BYTES_PER_STEP = 1 << 21
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about 2 MB of whole texts, which must not be null.
+
+    Work on words takes ten times the memory of their text, and a worker keeps what it once took.
+    """
+    for batch in batches:
+        steps = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // TEXT_BYTES_PER_STEP
+        firsts = np.unique(steps, return_index=True)[1].tolist()
+        yield from (batch[start:end] for start, end in pairwise([*firsts, len(batch)]))
+
 
 def utf8_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """A batch's texts, which must not be null, as bytes."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from siftwell.llm import set_links
 from siftwell.llm.frames import ROW_KEY, keyed_texts, store, unwrap, with_texts, wrap
-from siftwell.llm.hashing import RunHasher, odd_multipliers, utf8_texts, word_hashes
+from siftwell.llm.hashing import RunHasher, odd_multipliers, small_batches, utf8_texts, word_hashes
 from siftwell.operators.graph import connected_components
 from siftwell.operators.joins import lookup
 from siftwell.sources.scratch import temporary_folder
@@ -143,7 +143,7 @@ def _sketches(
 ) -> Iterator[pa.RecordBatch]:
     half_keys = 2 * banding.collection_size
     permutations = odd_multipliers(half_keys * banding.minhashes_per_half, banding.seed)[:, None]
-    for batch in batches:
+    for batch in small_batches(batches):
         sizes, digests = [], []
         minhashes = np.full((len(batch), len(permutations)), np.iinfo(np.uint64).max, np.uint64)
         for least, shingles in zip(minhashes, _shingle_sets(batch, banding)):
@@ -165,7 +165,7 @@ def _sketches(
 def _full_sets(
     batches: Iterator[pa.RecordBatch], banding: TensoredBanding
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = [shingles.view(np.int64) for shingles in _shingle_sets(batch, banding)]
         described = batch.select(["node", "size", "crowded"])
         yield described.append_column("shingles", pa.array(sets, pa.list_(pa.int64())))

@@ -9,7 +9,8 @@ the lengths, so it fills its bins about as well as the whole corpus would.
 """
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
@@ -27,7 +28,7 @@ DOCUMENTS_PER_POOL = 4096
 # Only a document's last piece leaves room, so an ordinary pool has under half as many.
 MAX_OPEN_BINS = 2 * DOCUMENTS_PER_POOL
 UNSALTED_REPEATS = 2
-SEQUENCES_PER_BATCH = 512
+ROWS_PER_STEP = 512
 SEQUENCE = (
     "sequence_id long, n_tokens long, doc_ids array<long>, offsets array<long>, "
     "input_ids array<int>"
@@ -73,11 +74,18 @@ class Bins:
 
     Once `max_open` have, the fullest is finished as it is to make way for a new one (Csirik and
     Johnson, "Bounded Space On-Line Bin Packing", 2001). Every piece is placed all the same.
+    `on_close` is told the number of each bin that will get no further piece.
     """
 
-    def __init__(self, fit: BestFit, max_open: int = MAX_OPEN_BINS) -> None:
+    def __init__(
+        self,
+        fit: BestFit,
+        max_open: int = MAX_OPEN_BINS,
+        on_close: Callable[[int], None] = lambda number: None,
+    ) -> None:
         self._fit = fit
         self._max_open = max_open
+        self._on_close = on_close
         self._capacity = np.array(fit.capacity)[:, None]
         self._weights = np.array(fit.weights) / np.array(fit.capacity, float) ** 2
         self._room = np.empty((3, 0), np.int64)
@@ -105,7 +113,7 @@ class Bins:
 
     def _close(self, slot: int) -> None:
         self._room = np.delete(self._room, slot, axis=1)
-        del self._numbers[slot]
+        self._on_close(self._numbers.pop(slot))
 
     def _open(self) -> int:
         if len(self._numbers) == self._max_open:
@@ -130,7 +138,7 @@ def pack_pieces(pieces: DataFrame, pools: int, fit: BestFit = BestFit()) -> Data
     input's order. Repeated rows are placed separately, and from its third time in a partition on a
     row is salted over all pools; only then does the input's partitioning matter.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    pooled = _pooled(pieces, pools)
     placement = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,17 +157,7 @@ def pack_pieces(pieces: DataFrame, pools: int, fit: BestFit = BestFit()) -> Data
                 .append_column("offset", pa.array(offsets, pa.int64()))
             )
 
-    # Equal rows can trade places, so a task that is run again deals them alike in any order.
-    salt = F.when(F.col("repeat") >= UNSALTED_REPEATS, F.xxhash64("repeat", F.spark_partition_id()))
-    # A pool goes by the id of its first sequence. Hashing whole rows spreads a repeated id, too.
-    return (
-        pieces.withColumn("repeat", salt)
-        .withColumn("sequence_id", F.pmod(F.xxhash64("*"), F.lit(pools)))
-        .drop("repeat")
-        .repartition("sequence_id")
-        .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
-        .mapInArrow(place, StructType([*pieces.drop("repeat").schema, *placement]))
-    )
+    return pooled.mapInArrow(place, StructType([*pooled.drop("sequence_id").schema, *placement]))
 
 
 def pack_documents(
@@ -171,16 +169,43 @@ def pack_documents(
     """Training sequences: `sequence_id`, `n_tokens`, `input_ids`, and the `doc_ids` and `offsets`
     of the pieces, from which a trainer builds its attention mask.
 
-    Every row is packed, as `tokenize_pieces` cuts it, and the ids are shuffled only once.
+    Every row is packed, as `tokenize_pieces` cuts it and where `pack_pieces` would place it. The
+    ids are shuffled only once, and a task holds only those of its open bins.
     """
-    pieces = tokenize_pieces(documents, vocabulary, fit.longest_piece)
-    placed = pack_pieces(pieces, pool_count(documents, documents_per_pool), fit)
-    return placed.sortWithinPartitions("sequence_id", "offset").mapInArrow(_assemble, SEQUENCE)
+    pools = pool_count(documents, documents_per_pool)
+    pooled = _pooled(tokenize_pieces(documents, vocabulary, fit.longest_piece), pools)
+    return pooled.mapInArrow(lambda batches: _assemble(batches, pools, fit), SEQUENCE)
+
+
+def _pooled(pieces: DataFrame, pools: int) -> DataFrame:
+    """The pieces by pool, longest first. A pool goes by the `sequence_id` of its first sequence."""
+    # Equal rows can trade places, so a task that is run again deals them alike in any order.
+    salt = F.when(F.col("repeat") >= UNSALTED_REPEATS, F.xxhash64("repeat", F.spark_partition_id()))
+    # Hashing whole rows spreads the texts of a repeated id, too.
+    return (
+        pieces.drop("sequence_id", "offset")
+        .withColumn("repeat", salt)
+        .withColumn("sequence_id", F.pmod(F.xxhash64("*"), F.lit(pools)))
+        .drop("repeat")
+        .repartition("sequence_id")
+        .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
+    )
 
 
-def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (piece for batch in batches for piece in batch.to_pylist())
-    sequences = (_sequence(list(held)) for _, held in groupby(pieces, itemgetter("sequence_id")))
+def _assemble(
+    batches: Iterator[pa.RecordBatch], pools: int, fit: BestFit
+) -> Iterator[pa.RecordBatch]:
+    pieces = (
+        piece
+        for batch in batches
+        for start in range(0, len(batch), ROWS_PER_STEP)
+        for piece in batch.slice(start, ROWS_PER_STEP).to_pylist()
+    )
+    sequences = (
+        _sequence(number * pools + pool, held)
+        for pool, members in groupby(pieces, itemgetter("sequence_id"))
+        for number, held in _filled_bins(members, fit)
+    )
     schema = pa.schema(
         {
             "sequence_id": pa.int64(),
@@ -190,14 +215,26 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "input_ids": pa.list_(pa.int32()),
         }
     )
-    for rows in batched(sequences, SEQUENCES_PER_BATCH):
+    for rows in batched(sequences, ROWS_PER_STEP):
         yield pa.RecordBatch.from_pylist(list(rows), schema)
 
 
-def _sequence(pieces: list[dict]) -> dict:
+def _filled_bins(pieces: Iterator[dict], fit: BestFit) -> Iterator[tuple[int, list[dict]]]:
+    """The number and the pieces of each of a pool's bins, as soon as it is closed."""
+    held, closed = defaultdict(list), []
+    bins = Bins(fit, on_close=closed.append)
+    for piece in pieces:
+        number, offset = bins.place(piece["length"])
+        held[number].append({**piece, "offset": offset})
+        yield from ((done, held.pop(done)) for done in closed)
+        closed.clear()
+    yield from held.items()
+
+
+def _sequence(sequence_id: int, pieces: list[dict]) -> dict:
     ids = np.frombuffer(b"".join(piece["ids"] for piece in pieces), ID_TYPE)
     return {
-        "sequence_id": pieces[0]["sequence_id"],
+        "sequence_id": sequence_id,
         "n_tokens": len(ids),
         "doc_ids": [piece["doc_id"] for piece in pieces],
         "offsets": [piece["offset"] for piece in pieces],

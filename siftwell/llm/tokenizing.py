@@ -5,6 +5,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, chain, pairwise
 from pathlib import Path
 
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from siftwell.llm.frames import keyed_texts
+from siftwell.llm.hashing import small_batches
 
 PIECE = "doc_id long, piece int, start long, length long, ids binary, repeat long"
 ID_TYPE = np.dtype("<u4")
 WORDS_PER_CALL = 64
+LEXICON_BYTES = 1 << 24
 PUNCTUATION = ".,;:!?"
 PLAIN_WORD = f"^[A-Za-z]+[{PUNCTUATION}]*$"
 
@@ -29,8 +32,8 @@ class Vocabulary:
     """A tokenizer of the `tokenizers` library, as JSON, and the id that ends each document.
 
     Set `wordwise` only if the tokenizer drops white space, lower-cases, and encodes each run of
-    letters on its own. Each distinct word of a batch is then encoded once, which gives the same ids
-    several times faster.
+    letters on its own. A task then remembers the words that it has encoded, which gives the same
+    ids several times faster.
     """
 
     definition: str
@@ -63,11 +66,11 @@ def tokenize_pieces(documents: DataFrame, vocabulary: Vocabulary, max_tokens: in
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = _encode_words if wordwise else _encode_texts
+        encode = _Lexicon(tokenizer).encode if wordwise else partial(_encode_texts, tokenizer)
         seen: Counter[int] = Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             owners = batch.append_column("repeat", _repeats(batch["digest"], seen))
-            yield _pieces(owners, encode(tokenizer, batch["text"]), end_id, max_tokens)
+            yield _pieces(owners, encode(batch["text"]), end_id, max_tokens)
 
     digest = F.xxhash64("doc_id", "text").alias("digest")
     return keyed_texts(documents).select("doc_id", "text", digest).mapInArrow(cut, PIECE)
@@ -89,13 +92,36 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]
     return (np.array(_ids(tokenizer, text.as_py()), ID_TYPE) for text in texts)
 
 
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    by_word = _word_ids(tokenizer, coded.dictionary).take(coded.indices)
-    ids = by_word.values.to_numpy()
-    bounds = by_word.offsets.to_numpy()[words.offsets.to_numpy()]
-    return (ids[start:end] for start, end in pairwise(bounds))
+class _Lexicon:
+    """The words met so far and their ids. It starts afresh when it outgrows `LEXICON_BYTES`."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        by_word = self._look_up(coded.dictionary.cast(pa.string())).take(coded.indices)
+        ids = by_word.values.to_numpy()
+        bounds = by_word.offsets.to_numpy()[words.offsets.to_numpy()]
+        return (ids[start:end] for start, end in pairwise(bounds))
+
+    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+        if self._words.nbytes + self._ids.nbytes > LEXICON_BYTES:
+            self._forget()
+        places = pc.index_in(words, self._words)
+        if len(new := words.filter(places.is_null())):
+            new_places = np.arange(len(new), dtype=np.int32) + len(self._words)
+            places = pc.replace_with_mask(places, places.is_null(), pa.array(new_places))
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, _word_ids(self._tokenizer, new)])
+        return self._ids.take(places)
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
 
 
 def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from siftwell.llm import queries, recipe
+from siftwell.llm import hashing, queries, recipe, tokenizing
 from siftwell.llm.packing import BestFit, Bins, pack_documents
 from siftwell.llm.tokenizing import Vocabulary, tokenize_pieces
 from tests.llm.support import ODD_TEXTS, prose, table, with_clashes
@@ -38,6 +38,14 @@ def test_pieces_hold_the_ids_of_the_plain_tokenizer(spark, name):
     assert_same_rows(found.drop("repeat"), plain_pieces(vocabulary, rows, 16))
 
 
+def test_ids_survive_small_steps_and_a_lexicon_that_keeps_starting_afresh(spark, monkeypatch):
+    monkeypatch.setattr(hashing, "TEXT_BYTES_PER_STEP", 40)
+    monkeypatch.setattr(tokenizing, "LEXICON_BYTES", 600)
+    rows = list(enumerate(random.Random(3).choices([*ODD_TEXTS[:-1], *TRICKY_TEXTS], k=200)))
+    found = tokenize_pieces(table(spark, rows).coalesce(1), recipe.vocabulary(), 16)
+    assert_same_rows(found.drop("repeat"), plain_pieces(recipe.vocabulary(), rows, 16))
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_each_piece_takes_the_best_bin_that_has_room_in_every_way(rule):
     fit = BestFit(128, 4, 8_192, weights=(1.0, 0.5, 2.0), rule=rule)
