@@ -18,6 +18,12 @@ PAIRS_PER_TASK = 20_000_000
 MAX_GIANTS = 63
 
 
+def stored_members(memberships: DataFrame, group: str, item: str) -> DataFrame:
+    """Each `group` with each of its items, as `item`, once and without nulls, in scratch space."""
+    named = memberships.select(F.col(group).alias("group"), F.col(item).alias("item"))
+    return materialize(named.dropna().distinct())
+
+
 def frequent_pairs(
     memberships: DataFrame, group: str, item: str, min_count: int, tile_items: int = TILE_ITEMS
 ) -> DataFrame:
@@ -34,7 +40,11 @@ def frequent_pairs(
        2006). A pair that does meet gets the groups set aside credited from two bit masks.
     3. What remains of a large group is cut into tiles, which are spread over all tasks.
     """
-    members = _distinct_members(memberships, group, item)
+    return pairs_among(stored_members(memberships, group, item), min_count, tile_items)
+
+
+def pairs_among(members: DataFrame, min_count: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+    """`frequent_pairs` for a caller that has further use for the `stored_members`."""
     return _meetings(members, min_count, min(min_count - 1, MAX_GIANTS), tile_items)[0]
 
 
@@ -53,7 +63,7 @@ def nearest_items(
     in `frequent_pairs`. All others differ only in which giants hold them, so of the items with the
     same giants only the `k` + 1 least can be anybody's nearest.
     """
-    members = _distinct_members(memberships, group, item)
+    members = stored_members(memberships, group, item)
     pairs, items = _meetings(members, min_count, MAX_GIANTS, tile_items)
     partners = _both_ways(pairs)
     in_giants = items.where(F.bit_count("giants") >= min_count)
@@ -131,11 +141,6 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(*directions)), "together")
 
 
-def _distinct_members(memberships: DataFrame, group: str, item: str) -> DataFrame:
-    named = memberships.select(F.col(group).alias("group"), F.col(item).alias("item"))
-    return materialize(named.dropna().distinct())
-
-
 def _group_sizes(members: DataFrame) -> tuple[DataFrame, dict]:
     """The `size` of each group of two or more, and the largest size and the pairs of them all."""
     size = F.col("size")
@@ -213,7 +218,7 @@ def frequent_itemsets(
     """
     if min_share <= 0:
         raise ValueError("min_share must be positive")
-    members = _distinct_members(memberships, group, item)
+    members = stored_members(memberships, group, item)
     groups = members.select("group").distinct().count()
     threshold = max(min_count, math.ceil(Fraction(str(min_share)) * groups))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.operators.cooccurrence import frequent_itemsets, frequent_pairs
+from siftwell.operators.cooccurrence import frequent_itemsets, pairs_among, stored_members
 
 
 def basket_items(raw: DataFrame) -> DataFrame:
@@ -14,10 +14,10 @@ def basket_items(raw: DataFrame) -> DataFrame:
 
 def basket_pairs(raw: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs of products in at least `min_baskets` baskets, with confidence and lift."""
-    items = basket_items(raw)
-    all_baskets = items.select(F.count_distinct("invoiceno")).scalar()
+    members = stored_members(basket_items(raw), "invoiceno", "stockcode")
+    all_baskets = members.select(F.count_distinct("group")).scalar()
     confidence = F.col("together") / F.col("count_a")
-    return frequent_pairs(items, "invoiceno", "stockcode", min_baskets).select(
+    return pairs_among(members, min_baskets).select(
         F.col("item_a").alias("stock_a"),
         F.col("item_b").alias("stock_b"),
         F.col("together").alias("baskets"),
