@@ -121,6 +121,13 @@ class Table:
         self._overwriter(self._regrouped(rows), "dynamic").save(self.location)
         self.spark.catalog.recoverPartitions(self.name)
 
+    def clear_partition(self, name: str) -> None:
+        """Replace the partition whose value is written as `name` with one that has no rows."""
+        columns = self.read().drop(self.partition_by).schema
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in columns)
+        writer = self.spark.range(0).select(*nulls).write.format(self.format).mode("overwrite")
+        writer.save(f"{self.location}/{self.partition_by}={name}")
+
     def _create_database(self) -> None:
         database = self.name.split(".")[0]
         if not self.spark.catalog.databaseExists(database):

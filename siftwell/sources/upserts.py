@@ -14,7 +14,9 @@ from siftwell.sources import folders
 from siftwell.sources.partitions import partition_values
 from siftwell.sources.tables import Table
 
-_READY, _APPLIED = "_READY", "_APPLIED"
+_READY, _APPLIED, _EMPTIED = "_READY", "_APPLIED", "_EMPTIED-"
+# How Spark writes null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def append_new(
@@ -43,7 +45,7 @@ def merge(
 
     Folding the same changes in twice must have no further effect. The new partitions are staged
     in full before an old one is touched, so a merge that stops halfway loses nothing: the next
-    one finishes it.
+    one finishes it. `fold` may move rows among the `partitions`, or into ones that are new.
     """
     finish_stopped_merges(table)
     if not table.has_files():
@@ -56,6 +58,10 @@ def merge(
     staged = folders.OwnFolder(table.spark, staging.path, "rows")
     merged = fold(table.read_partitions(partitions).unionByName(changes))
     merged.write.mode("append").parquet(staged.path)
+    written = table.spark.read.schema(merged.schema).parquet(staged.path)
+    for value in set(partitions) - set(partition_values(written, table.partition_by)):
+        name = _NULL_PARTITION if value is None else value
+        folders.touch(table.spark, f"{staging.path}/{_EMPTIED}{name}")
     folders.touch(table.spark, f"{staging.path}/{_READY}")
     _apply(table, staging.path)
     # The rows go before the markers, so no stop can leave a part of them looking ready.
@@ -91,4 +97,7 @@ def _staging_root(table: Table) -> str:
 
 def _apply(table: Table, staging: str) -> None:
     table.replace_partitions(table.spark.read.parquet(staging, recursiveFileLookup=True))
+    for marker in folders.children(table.spark, staging):
+        if marker.startswith(_EMPTIED):
+            table.clear_partition(marker.removeprefix(_EMPTIED))
     folders.touch(table.spark, f"{staging}/{_APPLIED}")
