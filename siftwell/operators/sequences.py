@@ -1,4 +1,4 @@
-"""Work along an ordering that is too long for one task: running totals and gaps."""
+"""Work along an ordering that is too long for one task: running totals, medians and gaps."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siftwell.operators.aggregates import count_by
+from siftwell.operators.joins import lookup
 from siftwell.sources.scratch import materialize
 
 BLOCK_BITS = 16
@@ -40,6 +42,24 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], measure: str)
     )
 
 
+def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each non-null key's `median`: its middle non-null value, or the mean of the middle two.
+
+    The values of all keys are numbered in one order, so a huge group is spread over many tasks.
+    """
+    counts = count_by(rows.dropna(subset=[key, value]), [key, value], "copies")
+    last = F.col("running_total")
+    first = last - F.col("copies") + 1
+    numbered = running_total(counts, [key, value], "copies")
+    middles = numbered.groupBy(key).agg(((F.min(first) + F.max(last)) / 2).alias("middle"))
+    return (
+        lookup(numbered, middles, [key], "inner")
+        .where((first <= F.ceil("middle")) & (last >= F.floor("middle")))
+        .groupBy(key)
+        .agg(F.avg(value).alias("median"))
+    )
+
+
 def missing_ranges(rows: DataFrame, key: str, number: str, carry: str) -> DataFrame:
     """The gaps in each key's bigint numbers, as `first_missing` and `last_missing`.
 

@@ -1,6 +1,7 @@
 """The generic operators against brute force, on random rows with hot keys, ties and nulls."""
 
 import random
+import statistics
 from collections import Counter
 from datetime import timedelta
 from itertools import accumulate, combinations, pairwise
@@ -192,3 +193,12 @@ def test_least_squares_agrees_with_numpy(spark, draw):
 )
 def test_least_squares_gives_nulls_without_a_single_best_fit(spark, rows):
     assert fit(spark, rows) == [(term, None, len(rows)) for term in ("intercept", "a", "b")]
+
+
+def test_exact_medians_of_groups_that_span_several_slices(spark, draw):
+    groups = {key: [draw.randint(-50, 50) for _ in range(key)] for key in (1, 2, 3, 8, 600, 601)}
+    rows = [(key, value) for key in groups for value in groups[key]] + [(1, None), (9, None)]
+    values = spark.createDataFrame(rows, "key long, value long")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(sequences.exact_medians(values, "key", "value"))
+    assert_same_rows(found, [(key, float(statistics.median(groups[key]))) for key in groups])
