@@ -34,11 +34,13 @@ OPTIONS = {
     "output": {"help": "output folder"},
     "phrase": {"help": "search phrase with one or more #hashtags"},
     "run_at": {"type": datetime.fromisoformat, "help": "time of the collection run, in UTC"},
+    "settings": {"nargs": "+", "metavar": "KEY=VALUE", "help": "settings of the Kafka consumer"},
     "start": {"choices": ["earliest", "latest"], "help": "where a new subscription begins"},
     "stock_code": {"help": "stock code to drill into, instead of the best seller"},
     "table": {"help": "table name, as database.table"},
     "topic": {"type": open_topic, "help": "kafka://servers/name[?option=value&...], or a folder"},
     "total_language": {"help": "language code whose posts are counted"},
+    "with_position": {"action": "store_true", "help": "keep partition, offset and arrival time"},
     "words": {"nargs": "+", "help": "words that a post must all contain"},
 }
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from siftwell.cases import jobs as cases
 from siftwell.functions.times import instant
@@ -15,7 +15,7 @@ from siftwell.retail import jobs as retail
 from siftwell.sources.files import read_file_lines, read_json_lines, read_typed_csv, watch_folder
 from siftwell.sources.schemas import API_POST, FILE_LINE, POST_EXPORT, TRACK
 from siftwell.sources.topics import Start, Topic
-from siftwell.streaming import charts, file_reports, follow_ups, landing, monitoring, sessions
+from siftwell.streaming import charts, file_reports, follow_ups, landing, load, monitoring, sessions
 from siftwell.streaming.batches import await_all
 from siftwell.streaming.publishing import TRACK_LINK_WORDS, start_publishing
 from siftwell.tracks import jobs as tracks
@@ -79,6 +79,15 @@ def merge_posts(
     posts.merge_collection_runs(records.withColumn("run_at", instant(run_at)), database)
 
 
+@command
+def merge_followers(
+    spark: SparkSession, input_path: str, database: str, run_at: datetime, multi_line: bool = True
+) -> None:
+    """Merge one run's CSV exports, however late, into the history of authors' follower counts."""
+    records = read_typed_csv(spark, input_path, POST_EXPORT, multi_line=multi_line)
+    posts.merge_follower_counts(records.withColumn("run_at", instant(run_at)), database)
+
+
 @command
 def run_collection(
     spark: SparkSession,
@@ -152,6 +161,23 @@ def rank_tracks(spark: SparkSession, database: str) -> None:
     tracks.run_ranking_job(spark, database)
 
 
+@command
+def run_rankings(
+    spark: SparkSession,
+    database: str,
+    first_run: datetime | None = None,
+    last_run: datetime | None = None,
+) -> None:
+    """Run or backfill the monthly ranking runs over mentions landed with their position."""
+    tracks.run_ranking_schedule(spark, database, first_run, last_run)
+
+
+@command
+def read_ranking(spark: SparkSession, database: str, output: str | None = None) -> None:
+    """Read the stored track ranking in order; print its top or write all of it as Parquet."""
+    _deliver(tracks.TrackTables(spark, database).ranked_tracks(), output)
+
+
 @command
 def run_track_system(
     spark: SparkSession,
@@ -184,10 +210,15 @@ def publish(
 
 @command
 def land(
-    spark: SparkSession, topic: Topic, table: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    table: str,
+    checkpoint: str,
+    with_position: bool = False,
+    every: str | None = None,
 ) -> None:
     """Parse every message of a topic and append it to a CSV table."""
-    landing.start_landing(spark, topic, table, checkpoint, every=every).awaitTermination()
+    landing.start_landing(spark, topic, table, checkpoint, with_position, every).awaitTermination()
 
 
 @command
@@ -234,6 +265,20 @@ def watch_lateness(
     await_all(monitoring.start_lateness_monitor(spark, topic, database, checkpoint, every=every))
 
 
+@command
+def watch_load(
+    spark: SparkSession,
+    topic: Topic,
+    table: str,
+    checkpoint: str,
+    settings: Sequence[str] = (),
+    every: str | None = None,
+) -> None:
+    """Keep a table of each topic partition's daily traffic, bursts and heaviest sender."""
+    consumer = dict(setting.split("=", 1) for setting in settings)
+    load.start_load_monitor(spark, topic, table, checkpoint, consumer, every).awaitTermination()
+
+
 @command
 def watch_leaderboard(
     spark: SparkSession,
@@ -307,7 +352,10 @@ def watch_cases(
 @command
 def plan(spark: SparkSession, name: str, archive: str, output: str | None = None) -> None:
     """Run a ready-made query over an archive; print its first rows or write it as Parquet."""
-    result = all_plans()[name](spark, archive)
+    _deliver(all_plans()[name](spark, archive), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:

@@ -9,10 +9,12 @@ from siftwell.posts import (
     authors,
     cleaning,
     collection,
+    followers,
     hashtags,
     jobs,
     languages,
     network,
+    reposts,
     runs,
     suggestions,
     themes,
@@ -23,6 +25,7 @@ from siftwell.sources.files import write_json_lines
 from siftwell.sources.schemas import POST_EXPORT
 from siftwell.sources.scratch import scratch_database, scratch_path, temporary_folder
 
+OCTOBER = datetime(2020, 10, 1, tzinfo=UTC)
 NOVEMBER = datetime(2020, 11, 1, tzinfo=UTC)
 MID_NOVEMBER = datetime(2020, 11, 16, tzinfo=UTC)
 DECEMBER = datetime(2020, 12, 1, tzinfo=UTC)
@@ -200,6 +203,23 @@ def author_activity(spark: SparkSession, archive: str) -> DataFrame:
     return authors.author_activity(_cleaned(spark, archive))
 
 
+def author_follower_history(
+    spark: SparkSession, archive: str, late_from: datetime = OCTOBER, late_to: datetime = NOVEMBER
+) -> DataFrame:
+    """Each author's follower counts over time. The runs of one period are loaded last, twice."""
+    records, run_at = read_feed(spark, archive, "scraped_posts"), F.col("run_at")
+    before, after = run_at < late_from, run_at >= late_to
+    late, database = ~before & ~after, scratch_database(spark)
+    for batch in (before, after, late, late):
+        tables = jobs.merge_follower_counts(records.where(batch), database)
+    return tables.followers.read().select(*followers.VERSION_COLUMNS)
+
+
+def repost_spread(spark: SparkSession, archive: str) -> DataFrame:
+    """How far and how fast each reposted post spread."""
+    return reposts.repost_spread(read_feed(spark, archive, "api_posts"))
+
+
 def approx_follower_quantiles(spark: SparkSession, archive: str) -> DataFrame:
     """The median and upper percentiles of authors' followers in each language."""
     return authors.follower_quantiles(collection.flatten_posts(_latest_posts(spark, archive)))

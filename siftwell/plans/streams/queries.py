@@ -11,7 +11,7 @@ from siftwell.sources.schemas import POST_EXPORT
 from siftwell.sources.scratch import scratch_database, scratch_path
 from siftwell.sources.tables import Table
 from siftwell.sources.topics import FolderTopic
-from siftwell.streaming import charts, file_reports, follow_ups, landing, monitoring, sessions
+from siftwell.streaming import charts, file_reports, follow_ups, landing, load, monitoring, sessions
 from siftwell.streaming.batches import await_all
 from siftwell.streaming.publishing import start_publishing
 from siftwell.tracks.quality import landing_audit
@@ -96,6 +96,13 @@ def stream_late_messages(spark: SparkSession, archive: str) -> DataFrame:
     return monitoring.LatenessTables(spark, database).hours.read()
 
 
+def stream_partition_load(spark: SparkSession, archive: str) -> DataFrame:
+    """Each topic partition's daily traffic, greatest burst and heaviest sender."""
+    topic, table = archived_topic(archive), f"{scratch_database(spark)}.partition_load"
+    load.start_load_monitor(spark, topic, table, _checkpoint(spark)).awaitTermination()
+    return load.LoadTables(spark, table).report.read()
+
+
 def stream_mentions_dedupe(spark: SparkSession, archive: str) -> DataFrame:
     """Each timed mention once, as landed without waiting for compaction."""
     table = Table(spark, f"{scratch_database(spark)}.unique_mentions")

@@ -10,7 +10,16 @@ from siftwell.sources.archive import archived_topic, as_csv_files, read_feed, st
 from siftwell.sources.scratch import scratch_database, scratch_path
 from siftwell.sources.topics import FolderTopic
 from siftwell.streaming.landing import start_landing
-from siftwell.tracks import audience, automation, charts, jobs, quality, recommendations, tastes
+from siftwell.tracks import (
+    audience,
+    automation,
+    charts,
+    jobs,
+    quality,
+    recommendations,
+    sound,
+    tastes,
+)
 from siftwell.tracks.catalog import clean_catalog, repeated_ids
 from siftwell.tracks.mentions import dedupe_mentions, shares, timed_shares
 
@@ -31,10 +40,19 @@ def _mentions(spark: SparkSession, archive: str) -> DataFrame:
     return dedupe_mentions(shares(_messages(spark, archive)))
 
 
-def _database_with_landed_messages(spark: SparkSession, archive: str) -> str:
+def _database_with_landed_messages(
+    spark: SparkSession, archive: str, with_position: bool = False
+) -> str:
     database = scratch_database(spark)
     table, checkpoint = jobs.TrackTables(spark, database).landing, scratch_path(spark, "checkpoint")
-    start_landing(spark, archived_topic(archive), table.name, checkpoint).awaitTermination()
+    topic = archived_topic(archive)
+    start_landing(spark, topic, table.name, checkpoint, with_position).awaitTermination()
+    return database
+
+
+def _database_to_rank(spark: SparkSession, archive: str, with_position: bool = False) -> str:
+    database = _database_with_landed_messages(spark, archive, with_position)
+    jobs.TrackTables(spark, database).catalog.replace(clean_catalog(_catalog(spark, archive)))
     return database
 
 
@@ -57,9 +75,18 @@ def mentions_compact(spark: SparkSession, archive: str) -> DataFrame:
 
 def track_popularity(spark: SparkSession, archive: str) -> DataFrame:
     """Run the ranking job: every catalogue track with how often it was shared."""
-    database = _database_with_landed_messages(spark, archive)
-    jobs.TrackTables(spark, database).catalog.replace(clean_catalog(_catalog(spark, archive)))
-    return jobs.run_ranking_job(spark, database).ranking.read()
+    return jobs.run_ranking_job(spark, _database_to_rank(spark, archive)).ranking.read()
+
+
+def track_ranking_read(spark: SparkSession, archive: str) -> DataFrame:
+    """The whole table that the ranking job stores, in order and with each row's place."""
+    return jobs.run_ranking_job(spark, _database_to_rank(spark, archive)).ranked_tracks()
+
+
+def tracks_scheduled_runs(spark: SparkSession, archive: str) -> DataFrame:
+    """Backfill every monthly ranking run, and return the log of what each one added."""
+    database = _database_to_rank(spark, archive, with_position=True)
+    return jobs.run_ranking_schedule(spark, database).run_log.read()
 
 
 def tracks_end_to_end(spark: SparkSession, archive: str) -> DataFrame:
@@ -123,6 +150,11 @@ def co_shared_tracks(spark: SparkSession, archive: str) -> DataFrame:
     return tastes.co_shared_tracks(shares(_messages(spark, archive)))
 
 
+def similar_sounding_tracks(spark: SparkSession, archive: str) -> DataFrame:
+    """For every catalogue track, the five closest in tempo, energy and length."""
+    return sound.similar_sounding_tracks(_catalog(spark, archive))
+
+
 def track_audience_reach(spark: SparkSession, archive: str) -> DataFrame:
     """Each track's audience, from the followers its sharers had when they first shared it."""
     posts = clean_posts(read_feed(spark, archive, "scraped_posts"))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions.times import instant
-from siftwell.posts import cleaning, collection, hashtags, languages, runs
+from siftwell.posts import cleaning, collection, followers, hashtags, languages, runs
 from siftwell.posts.validation import RECORD_FIELDS, classify_lines
 from siftwell.sources import schemas
 from siftwell.sources.files import read_json_lines, read_typed_csv, replace_csv_export
-from siftwell.sources.partitions import week_of, week_of_day
+from siftwell.sources.partitions import partition_values, week_of, week_of_day
 from siftwell.sources.scratch import cached, materialize
 from siftwell.sources.tables import Table
-from siftwell.sources.upserts import append_new, merge
+from siftwell.sources.upserts import append_new, finish_stopped_merges, merge
 
 
 class PostTables:
@@ -24,6 +24,7 @@ class PostTables:
         self.history = Table(spark, f"{database}.post_history", partition_by="week")
         self.snapshot = Table(spark, f"{database}.post_snapshot")
         self.sightings = Table(spark, f"{database}.post_sightings", partition_by="week")
+        self.followers = Table(spark, f"{database}.follower_versions", partition_by="week")
         self.flat = Table(spark, f"{database}.flat_posts")
         self.records = Table(spark, f"{database}.post_records")
         self.quarantine = Table(spark, f"{database}.post_line_quarantine")
@@ -151,6 +152,28 @@ def merge_collection_runs(records: DataFrame, database: str) -> PostTables:
     return tables
 
 
+def merge_follower_counts(records: DataFrame, database: str) -> PostTables:
+    """Merge exported records with their `run_at` into the versions of each author's followers.
+
+    Versions are filed by the week in which they ended, and the current ones under null. No run can
+    change a version that ended before it, so earlier weeks are neither read nor rewritten. Batches
+    may come in any order and any number of times.
+    """
+
+    def by_week(versions: DataFrame) -> DataFrame:
+        return versions.select("*", week_of("valid_to"))
+
+    tables = PostTables(records.sparkSession, database)
+    table, week, open_weeks = tables.followers, F.col("week"), None
+    finish_stopped_merges(table)
+    if table.has_files() and (run_weeks := partition_values(records, week_of("run_at"))):
+        still_open = table.read().where(week.isNull() | (week >= min(run_weeks)))
+        open_weeks = partition_values(still_open, week)
+    changes = by_week(followers.observed_versions(cleaning.clean_posts(records)))
+    merge(table, changes, lambda versions: by_week(followers.fold_versions(versions)), open_weeks)
+    return tables
+
+
 def run_collection(
     posts: DataFrame,
     database: str,

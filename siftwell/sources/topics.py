@@ -4,8 +4,8 @@ Both deliver the columns of `schemas.MESSAGE`, so the streaming jobs cannot tell
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from typing import Literal, Protocol, get_args
+from dataclasses import dataclass, field, replace
+from typing import Literal, Protocol, Self, get_args
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +17,20 @@ from siftwell.sources.files import watch_folder
 from siftwell.sources.schemas import MESSAGE
 
 Start = Literal["earliest", "latest"]
+# How those options of Spark's Kafka connector start that have a dot in their name.
+CONNECTOR_PREFIXES = ("kafka.", "kafkaconsumer.", "fetchoffset.")
 
 
 class Topic(Protocol):
     """What the streaming jobs need of a topic."""
 
+    def with_settings(self, settings: Mapping[str, str]) -> Self:
+        """The topic with further settings for its consumer, which win over earlier ones.
+
+        They are connector options, such as `failOnDataLoss`, or Kafka's own properties, such as
+        `group.id` and `fetch.max.bytes`.
+        """
+
     def subscribe(
         self, spark: SparkSession, checkpoint: str, start: Start = "earliest"
     ) -> DataFrame:
@@ -48,6 +57,10 @@ class KafkaTopic:
     max_task_messages: int = 1_000_000
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def with_settings(self, settings: Mapping[str, str]) -> Self:
+        named = {_option_name(name): value for name, value in settings.items()}
+        return replace(self, options={**self.options, **named})
+
     def source_options(self, start: Start) -> dict[str, str]:
         """The options of Spark's Kafka source for a subscription."""
         return {
@@ -87,6 +100,10 @@ class FolderTopic:
 
     path: str
 
+    def with_settings(self, settings: Mapping[str, str]) -> Self:
+        """A folder has no consumer to set up."""
+        return self
+
     def subscribe(
         self, spark: SparkSession, checkpoint: str, start: Start = "earliest"
     ) -> DataFrame:
@@ -134,7 +151,13 @@ def open_topic(address: str) -> Topic:
     servers, _, name = location.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://servers/topic, got {location!r}")
-    return KafkaTopic(servers, name, options=dict(parse_qsl(options)))
+    return KafkaTopic(servers, name).with_settings(dict(parse_qsl(options)))
+
+
+def _option_name(setting: str) -> str:
+    # The connector silently ignores a Kafka property that lacks its prefix.
+    is_bare_property = "." in setting and not setting.lower().startswith(CONNECTOR_PREFIXES)
+    return f"kafka.{setting}" if is_bare_property else setting
 
 
 def _checked(start: Start) -> Start:

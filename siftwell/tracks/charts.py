@@ -3,13 +3,14 @@
 Mentions are counted per track before they meet the catalogue, so a hit is one row in the join.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.times import MINUTE, floor_time, parse_utc, shifted, utc_month
 from siftwell.operators.aggregates import count_by, sum_by
-from siftwell.operators.joins import count_matches
+from siftwell.operators.joins import count_matches, lookup
 from siftwell.operators.ranking import leader, top_per_group
+from siftwell.operators.sequences import running_total
 from siftwell.tracks.catalog import listed_ids, track_artists
 from siftwell.tracks.mentions import count_sharers
 
@@ -21,6 +22,22 @@ def track_popularity(catalog: DataFrame, mentions: DataFrame) -> DataFrame:
     return count_matches(catalog.select("id", "artists", "name"), mentions, "id", "id_song")
 
 
+def most_mentioned_first() -> list[Column]:
+    """The order of the rows of `track_popularity`."""
+    return [F.desc("total"), *map(F.asc_nulls_last, ("id", "artists", "name"))]
+
+
+def with_places(ranking: DataFrame) -> DataFrame:
+    """A whole ranking in order, with a gapless `position` and a `track_rank` that ties share."""
+    # There are few different totals: n of them take at least n * (n - 1) / 2 mentions.
+    ahead = F.sum("rows").over(Window.orderBy(F.desc("total"))) - F.col("rows")
+    ranks = count_by(ranking, ["total"], "rows").select("total", (ahead + 1).alias("track_rank"))
+    told_apart = ranking.withColumn("copy", F.monotonically_increasing_id())
+    numbered = running_total(told_apart, [*most_mentioned_first(), "copy"], "total")
+    placed = lookup(numbered, ranks, ["total"], "inner")
+    return placed.select("position", "track_rank", *ranking.columns).orderBy("position")
+
+
 def artist_popularity(raw_catalog: DataFrame, mentions: DataFrame) -> DataFrame:
     """Each artist's tracks, mentions and most shared track. Co-artists each get full credit."""
     credited = count_matches(track_artists(raw_catalog), mentions, "id", "id_song")

@@ -1,24 +1,25 @@
 """The batch jobs for tracks, and the one that runs the whole system from posts to chart."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.functions.times import leading_date
+from siftwell.functions.times import instant, leading_date
 from siftwell.operators.aggregates import count_by
 from siftwell.operators.joins import count_matches, without_known
 from siftwell.operators.ranking import preview
 from siftwell.sources.files import read_typed_csv
 from siftwell.sources.partitions import hash_bucket, partition_values, week_of_day
-from siftwell.sources.schemas import TRACK
-from siftwell.sources.scratch import cached
+from siftwell.sources.schemas import INSTANT, TRACK
+from siftwell.sources.scratch import cached, materialize, temporary_folder
 from siftwell.sources.tables import Table
 from siftwell.sources.topics import Topic
 from siftwell.sources.upserts import append_new, compact, merge, rebuild
 from siftwell.streaming.landing import landing_table, start_landing
 from siftwell.streaming.publishing import TRACK_LINK_WORDS, start_publishing
-from siftwell.tracks import charts, quality
+from siftwell.tracks import charts, quality, runs
 from siftwell.tracks.catalog import clean_catalog, listed_ids
 from siftwell.tracks.mentions import MENTION_COLUMNS, dedupe_mentions, shares
 
@@ -31,14 +32,15 @@ class TrackTables:
         self.landing = Table(spark, f"{database}.landed_mentions", "csv")
         self.mentions = Table(spark, f"{database}.mentions")
         self.ranking = Table(spark, f"{database}.track_ranking")
+        self.run_log = Table(spark, f"{database}.ranking_run_log")
         self.quarantine = Table(spark, f"{database}.message_quarantine")
         self.counted = Table(spark, f"{database}.counted_mentions", partition_by="week")
         self.recent = Table(spark, f"{database}.recent_mentions", partition_by="week")
         self.totals = Table(spark, f"{database}.track_totals", partition_by="bucket")
 
     def ranked_tracks(self) -> DataFrame:
-        """The stored ranking in order, most mentioned first."""
-        return self.ranking.read().orderBy(*_most_mentioned_first())
+        """The stored ranking in order, most mentioned first, with each row's place."""
+        return charts.with_places(self.ranking.read())
 
     def current_totals(self) -> DataFrame:
         """Each catalogue track's mentions in the scheduled count, since then, and in all."""
@@ -46,10 +48,6 @@ class TrackTables:
         return self.totals.read().select("id", "batch_total", "recent_total", total)
 
 
-def _most_mentioned_first() -> list[Column]:
-    return [F.desc("total"), F.asc_nulls_last("id"), F.col("name")]
-
-
 def load_catalog(
     spark: SparkSession,
     input_path: str,
@@ -75,10 +73,59 @@ def run_ranking_job(spark: SparkSession, database: str) -> TrackTables:
     """Compact the landed mentions, count them for every catalogue track, and show the top."""
     tables = compact_mentions(spark, database)
     tables.ranking.replace(charts.track_popularity(tables.catalog.read(), tables.mentions.read()))
-    preview(tables.ranking.read(), _most_mentioned_first())
+    preview(tables.ranking.read(), charts.most_mentioned_first())
     return tables
 
 
+def run_ranking_schedule(
+    spark: SparkSession,
+    database: str,
+    first_run: datetime | None = None,
+    last_run: datetime | None = None,
+    timetable: runs.MonthlyTimetable = runs.MonthlyTimetable(),
+) -> TrackTables:
+    """Run or backfill a range of ranking runs over messages that were landed with their position.
+
+    By default the range ends at the first run that sees every message. The mentions and the ranking
+    are left as of the latest finished run. A run is finished once it is in the log, which is written
+    last, and is never run again: name a `last_run` while messages are still to land before it.
+    """
+    tables, run_at = TrackTables(spark, database), F.col("run_at")
+    with temporary_folder(spark, "ranking-runs") as folder:
+        mentions, end = _mentions_by_run(tables, timetable, last_run, folder)
+        in_range = timetable.runs_until(spark, end)
+        if first_run:
+            in_range = in_range.where(run_at >= instant(first_run))
+        finished = tables.run_log.read() if tables.run_log.exists() else in_range.limit(0)
+        due = materialize(in_range.join(finished, "run_at", "left_anti"), folder)
+        if due.isEmpty():
+            return tables
+        (latest,) = due.union(finished.select(run_at)).agg(F.max(F.unix_seconds(run_at))).first()
+        catalog, seen = tables.catalog.read(), mentions.where(F.unix_seconds(run_at) <= latest)
+        tables.mentions.replace(seen.select(*MENTION_COLUMNS))
+        tables.ranking.replace(charts.track_popularity(catalog, seen))
+        log = runs.run_log(timetable.runs_until(spark, latest), catalog, seen)
+        tables.run_log.append(log.join(due, "run_at", "left_semi"))
+    return tables
+
+
+def _mentions_by_run(
+    tables: TrackTables, timetable: runs.MonthlyTimetable, last_run: datetime | None, folder: str
+) -> tuple[DataFrame, int]:
+    """Each landed mention with the first `run_at` to see it, and the second that ends the range."""
+    landed = landing_table(tables.landing.spark, tables.landing.name, with_position=True).read()
+    arrival = F.col("arrived_at") if "arrived_at" in landed.columns else F.lit(None).cast(INSTANT)
+    first_seen = landed.groupBy(*MENTION_COLUMNS).agg(
+        timetable.run_after(F.min(arrival)).alias("run_at"), F.max(arrival).alias("last_arrival")
+    )
+    mentions = materialize(first_seen, folder)
+    end = instant(last_run) if last_run else timetable.run_after(F.max("last_arrival"))
+    second, untimed = mentions.agg(F.unix_seconds(end), F.count_if(F.isnull("last_arrival"))).first()
+    if untimed:
+        raise ValueError(f"{tables.landing.name} lacks arrival times; land it with positions")
+    return mentions, second
+
+
 def run_track_system(
     post_stream: DataFrame,
     catalog_path: str,

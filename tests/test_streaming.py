@@ -13,12 +13,13 @@ from siftwell.sources.archive import FEEDS, read_feed
 from siftwell.sources.files import watch_folder, write_csv
 from siftwell.sources.schemas import MESSAGE, POST_EXPORT
 from siftwell.sources.tables import Table
-from siftwell.sources.topics import FolderTopic
+from siftwell.sources.topics import FolderTopic, KafkaTopic
 from siftwell.streaming import (
     charts,
     file_reports,
     follow_ups,
     landing,
+    load,
     monitoring,
     sessions,
     state,
@@ -120,6 +121,31 @@ def test_unique_landing(spark, drill, database):
     drill.check(landing.read_unique_mentions(spark, table.name), plans.stream_mentions_dedupe)
 
 
+def test_partition_load(spark, drill, database):
+    table = f"{database}.load"
+    drill.run(lambda: load.start_load_monitor(spark, drill.topic, table, drill.checkpoint))
+    drill.check(spark.table(table), plans.stream_partition_load)
+
+
+def test_the_load_monitor_subscribes_with_the_given_settings(spark, drill, database, monkeypatch):
+    def subscribe(topic, session, checkpoint, start):
+        options.update(topic.source_options(start))
+        return drill.topic.subscribe(session, checkpoint, start)
+
+    options, table = {}, f"{database}.load"
+    monkeypatch.setattr(KafkaTopic, "subscribe", subscribe)
+    given = {"fetch.max.bytes": "9", "kafka.group.id": "watch", "failOnDataLoss": "false"}
+    for keys in (["b", "b", "a", "", "", ""], ["a", None]):
+        rows = [(n, 0, utc("2020-11-01"), key, b"\xff\xfe") for n, key in enumerate(keys)]
+        drill.topic.deliver(spark.createDataFrame(rows, MESSAGE).coalesce(1))
+        topic = KafkaTopic("broker:9092", "links")
+        load.start_load_monitor(spark, topic, table, drill.checkpoint, given).awaitTermination()
+
+    wanted = {"kafka.fetch.max.bytes": "9", "kafka.group.id": "watch", "failOnDataLoss": "false"}
+    assert options.items() >= (wanted | {"startingOffsets": "earliest"}).items()
+    assert rows_of(spark.table(table).drop("day")) == [(0, 8, 16, 2, 16, "a", 2)]
+
+
 def test_word_count(spark, drill, tmp_path, capsys):
     output = str(tmp_path / "counts")
     drill.run(
