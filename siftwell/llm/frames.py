@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from siftwell.sources.scratch import materialize
 
 ROW_KEY = ["doc_id", "variant"]
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def whole_text() -> Column:
@@ -64,11 +68,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Materialize a step in shared scratch space, and free the shuffle files that led to it."""
+    """Materialize a step in shared scratch space, and free the shuffle files that led to it.
+
+    Its Python functions get whole rows in small batches. The session's settings are then restored.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in STEP_SETTINGS}
     try:
+        for name, value in STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows, folder)
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)

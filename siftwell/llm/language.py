@@ -14,8 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from siftwell.llm.frames import store, unwrap, whole_text
 from siftwell.sources.scratch import temporary_folder
@@ -34,6 +36,7 @@ SAME_LANGUAGE = 0.5
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 SparseVector = tuple[np.ndarray, np.ndarray]
+ANSWER = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -91,7 +94,7 @@ def fit_language_model(
         cutoffs = store(rows.groupBy("lang").agg(cutoff), folder)
         if cutoffs.count() * centroids_per_language > MAX_CENTROIDS:
             raise ValueError(f"the languages need more than {MAX_CENTROIDS} centroids in all")
-        idf = _inverse_document_frequencies(rows)
+        idf = _inverse_document_frequencies(rows, folder)
 
         def cluster(sample: pd.DataFrame) -> pd.DataFrame:
             return _cluster(sample.sort_values("draw"), idf, centroids_per_language)
@@ -122,17 +125,15 @@ def identify_languages(
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
-    @F.pandas_udf("lang_pred string, score double, rejected boolean")
-    def predicted(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf(from_arrow_type(ANSWER))
+    def predicted(texts: pa.Array) -> pa.Array:
         local = LanguageModel(**shared.value)
-        answers = [local.predict(text, min_closeness) for text in texts]
-        return pd.DataFrame(answers, columns=["lang_pred", "score", "rejected"])
+        return pa.array([local.predict(text.as_py(), min_closeness) for text in texts], ANSWER)
 
     # Marked so that Spark does not classify again for a filter on the answer.
     answer = predicted.asNondeterministic()(whole_text())
     rows = documents.select(F.struct("*").alias("row"), answer.alias("answer"))
-    added = ("lang_pred", "score", "rejected")
-    return unwrap(rows, **{name: F.col("answer")[name] for name in added})
+    return unwrap(rows, **{name: F.col("answer")[name] for name in ANSWER.names})
 
 
 def drop_rejected(
@@ -148,20 +149,20 @@ def _unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) ->
     return weights / np.sqrt(weights @ weights)
 
 
-def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _inverse_document_frequencies(rows: DataFrame, folder: str) -> np.ndarray:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One slot past the features counts the documents.
         holders = np.zeros(FEATURES + 1, np.int64)
         for batch in batches:
             holders[FEATURES] += len(batch)
             for text in batch["text"]:
-                holders[ngram_counts(text)[0]] += 1
+                holders[ngram_counts(text.as_py())[0]] += 1
         seen = np.flatnonzero(holders)
-        yield pd.DataFrame({"feature": seen, "holders": holders[seen]})
+        yield pa.record_batch({"feature": seen, "holders": holders[seen]})
 
-    tallies = rows.select("text").mapInPandas(tally, "feature long, holders long")
+    tallies = rows.select("text").mapInArrow(tally, "feature long, holders long")
     totals = np.zeros(FEATURES + 1)
-    for feature, holders in tallies.groupBy("feature").sum("holders").collect():
+    for feature, holders in store(tallies.groupBy("feature").sum("holders"), folder).collect():
         totals[feature] = holders
     return (1 + np.log((1 + totals[FEATURES]) / (1 + totals[:FEATURES]))).astype(np.float32)
 
