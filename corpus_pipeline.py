@@ -4,6 +4,7 @@
 
 `TABLES` is a folder that holds `documents.parquet`. Each stage takes the session, the documents
 that the stage before it kept, and that folder. All but the last return the documents' columns.
+The stages whose result still has to pass through Python lower the session's Arrow batch size.
 """
 
 import argparse
@@ -11,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.llm.frames import store, unwrap
+from siftwell.llm.frames import store, unwrap, use_small_batches
 from siftwell.llm.language import drop_rejected, fit_language_model
 from siftwell.llm.line_dedup import drop_repeated_lines
 from siftwell.llm.near_dedup import drop_near_duplicates
@@ -23,6 +24,7 @@ from siftwell.sources.scratch import temporary_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the texts that have no letter or are far from all."""
+    use_small_batches(spark)
     return drop_rejected(docs, fit_language_model(docs))
 
 
@@ -44,6 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeated ones included, and pack the pieces into sequences."""
+    use_small_batches(spark)
     return pack_documents(docs, vocabulary(), SEQUENCE_FIT)
 
 

@@ -6,16 +6,17 @@ hash of the text, which tells apart different texts that were delivered under on
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.sources.scratch import materialize
 
 ROW_KEY = ["doc_id", "variant"]
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch on its way to Python is held several times over, all outside the executor's heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    BATCH_BYTES: "4m",
 }
 
 
@@ -67,6 +68,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Give the whole session the batch size of `store`, for results that are computed later."""
+    spark.conf.set(BATCH_BYTES, STEP_SETTINGS[BATCH_BYTES])
+
+
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Materialize a step in shared scratch space, and free the shuffle files that led to it.
 

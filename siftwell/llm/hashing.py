@@ -17,12 +17,14 @@ TEXT_BYTES_PER_STEP = 1 << 21
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about 2 MB of whole texts, which must not be null.
 
-    Work on words takes ten times the memory of their text, and a worker keeps what it once took.
+    Work on words takes ten times the memory of their text, which Arrow gives back only if asked.
     """
     for batch in batches:
         steps = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // TEXT_BYTES_PER_STEP
         firsts = np.unique(steps, return_index=True)[1].tolist()
-        yield from (batch[start:end] for start, end in pairwise([*firsts, len(batch)]))
+        for start, end in pairwise([*firsts, len(batch)]):
+            yield batch[start:end]
+            pa.default_memory_pool().release_unused()
 
 
 def utf8_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
