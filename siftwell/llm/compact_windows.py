@@ -13,7 +13,7 @@ each piece of that join share a whole signature.
 This module is the part that runs inside tasks; `passages` matches its results.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +35,7 @@ WINDOW = np.dtype(
     ]
 )
 BYTES_PER_FOREST = 1 << 19
+PASSAGES_PER_STEP = 4096
 POSITION_MASK = np.uint64((1 << 30) - 1)
 # Odd, so that multiplying by it permutes positions.
 POSITION_STRIDE = 0x278DDE6D
@@ -71,6 +72,11 @@ class PassageSearch:
         """The shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def least_shared(self) -> int:
+        """Two shortest passages are alike enough if they share this many shingles."""
+        return -(-2 * self.width * self.percent // (100 + self.percent))
+
 
 def cartesian_nodes(
     hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int
@@ -151,12 +157,13 @@ def _join_intervals(tilings: list[Intervals]) -> Intervals:
 def verbatim_windows(batch: pa.RecordBatch, search: PassageSearch) -> np.ndarray:
     """One window, keyed by all its words, for each shortest passage within some compact windows.
 
-    The batch has keyed texts, and for each the sorted `starts` and `ends` of windows of one band.
+    The batch has excerpts, and for each the sorted `starts` and `ends` of windows of one band.
     """
     passages, found = RunHasher(search.min_words), [np.empty(0, WINDOW)]
     reach = search.min_words - 1
     for row, text in enumerate(utf8_texts(batch)):
-        words, (word_starts, word_ends) = word_hashes(text), word_bounds(text)
+        words, offset = word_hashes(text), batch["start"][row].as_py()
+        word_starts, word_ends = (side + offset for side in word_bounds(text))
         edges = [batch[name][row].values.to_numpy() for name in ("starts", "ends")]
         stretches = np.searchsorted(word_starts, edges).T
         keys = np.concatenate([passages(words[low:high]) for low, high in stretches])
@@ -165,6 +172,57 @@ def verbatim_windows(batch: pa.RecordBatch, search: PassageSearch) -> np.ndarray
     return np.concatenate(found, dtype=WINDOW)
 
 
+def shingle_windows(batch: pa.RecordBatch, search: PassageSearch) -> np.ndarray:
+    """One window for each distinct shingle of an excerpt, with the span of the whole excerpt."""
+    shingles = RunHasher(search.shingle_words)
+    keys = [np.unique(shingles(word_hashes(text))) for text in utf8_texts(batch)]
+    rows = np.repeat(np.arange(len(keys)), [len(own) for own in keys])
+    spans = (batch[name].to_numpy()[rows] for name in ("start", "end"))
+    return _windows(batch, rows, np.concatenate([np.empty(0, np.uint64), *keys]), *spans)
+
+
+def probe_shingles(
+    text: bytes, holders: Mapping[int, int], covers: np.ndarray, search: PassageSearch
+) -> list[int]:
+    """Shingles of which a source must hold one to repeat any word outside the spans in `covers`.
+
+    `holders` says how common each shingle is that an earlier document has. Every word that the
+    `Verifier` finds lies in a shortest passage of which the source lacks at most `spare` shingles,
+    within a stretch that has matches at both ends and no gap longer than twice that. So the source
+    holds one of any `spare + 1` shingles in that passage, one at or just before its start, and one
+    at or just after its end. The rarest of these three choices is taken, which keeps apart texts
+    that have only a shorter line in common.
+    """
+    shingles = RunHasher(search.shingle_words)(word_hashes(text)).view(np.int64)
+    costs = np.array([holders.get(shingle, 0) for shingle in shingles.tolist()])
+    hopeful = _moving_sums(costs > 0, search.width) >= search.least_shared
+    if not hopeful.any():
+        return []
+    word_starts = word_bounds(text)[0]
+    uncovered = np.ones(len(word_starts), bool)
+    for low, high in np.searchsorted(word_starts, covers):
+        uncovered[low:high] = False
+    firsts = np.flatnonzero(hopeful & (_moving_sums(uncovered, search.min_words) > 0))
+
+    spare = search.width - search.least_shared
+    gap = 2 * spare
+    costs, outwards = np.pad(costs, gap), np.arange(gap + 1)
+    chosen = np.zeros(len(costs), bool)
+    for step in range(0, len(firsts), PASSAGES_PER_STEP):
+        inside = gap + firsts[step : step + PASSAGES_PER_STEP, None] + np.arange(search.width)
+        rarest = inside[:, :1] + np.argsort(costs[inside], kind="stable")[:, : spare + 1]
+        choices = rarest, inside[:, :1] - outwards, inside[:, -1:] + outwards
+        cheapest = np.argmin([costs[places].sum(axis=1) for places in choices], axis=0)
+        for index, places in enumerate(choices):
+            chosen[places[cheapest == index]] = True
+    return np.unique(shingles[np.flatnonzero(chosen & (costs > 0)) - gap]).tolist()
+
+
+def _moving_sums(values: np.ndarray, width: int) -> np.ndarray:
+    so_far = np.append(0, np.cumsum(values))
+    return so_far[width:] - so_far[:-width]
+
+
 def _windows(
     batch: pa.RecordBatch, rows: np.ndarray | int, keys: np.ndarray, *fields: np.ndarray | int
 ) -> np.ndarray:
@@ -181,8 +239,6 @@ class Verifier:
     def __init__(self, search: PassageSearch) -> None:
         self._search = search
         self._shingles = RunHasher(search.shingle_words)
-        # Two shortest passages are alike enough if they share this many shingles.
-        self._least_shared = -(-2 * search.width * search.percent // (100 + search.percent))
 
     def __call__(self, text: bytes, source: bytes) -> Iterator[tuple[int, int, int, int, float]]:
         """Each passage's start and end, those of its source, and their Jaccard similarity."""
@@ -211,8 +267,7 @@ class Verifier:
     def _stretches(self, matched: np.ndarray) -> Iterator[tuple[int, int]]:
         """The first and last matched shingle of each run of overlapping, well-matched windows."""
         width = self._search.width
-        so_far = np.append(0, np.cumsum(matched))
-        good = np.flatnonzero(so_far[width:] - so_far[:-width] >= self._least_shared)
+        good = np.flatnonzero(_moving_sums(matched, width) >= self._search.least_shared)
         for run in np.split(good, np.flatnonzero(np.diff(good) > width) + 1) if len(good) else []:
             hits = run[0] + np.flatnonzero(matched[run[0] : run[-1] + width])
             yield hits[0], hits[-1]

@@ -9,6 +9,8 @@
 5. The earliest holder of a signature may share too little with the others, and so hide them from
    each other. Signatures that step 4 left unexplained are therefore checked once more, word for
    word, which makes sure that no exact repeat is missed.
+6. What is then still uncovered is compared with every earlier holder that an exact prefix filter
+   leaves, a few at first and then ever more, until it is covered or no holder is left.
 """
 
 import math
@@ -26,6 +28,8 @@ from siftwell.llm.compact_windows import (
     PassageSearch,
     Verifier,
     minhash_windows,
+    probe_shingles,
+    shingle_windows,
     verbatim_windows,
 )
 from siftwell.llm.frames import (
@@ -48,8 +52,16 @@ PASSAGE = (
     "doc_id long, variant int, start int, end int, "
     "source_id long, source_variant int, source_start int, source_end int, similarity double"
 )
+SHINGLES = "array<struct<key: long, holders: long>>"
+SEEKER = (
+    "doc_id long, variant int, start int, end int, text string, "
+    f"known {SHINGLES}, probes {SHINGLES}"
+)
 WINDOWS_PER_BUCKET = 1_000_000
 BUCKETS_PER_PARTITION = 2
+# Each sweep reaches this many times as many holders of a shingle as the one before.
+SWEEP_GROWTH = 16
+LOTS = 1 << 30
 
 
 def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -67,14 +79,22 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
         windows = _shared_windows(texts, lambda batch: minhash_windows(batch, search), buckets)
         windows = store(windows, folder)
         candidates = store(_stretches(_matches(windows)), folder)
-        near = store(_verified(candidates, documents, search, folder), folder)
+        spans = candidates.select(SPAN).union(candidates.select(SOURCE_SPAN)).distinct()
+        excerpts = store(_excerpts(spans, documents), folder)
+        near = store(_verified(candidates, excerpts, search), folder)
 
-        doubts = with_texts(_unexplained_windows(windows, near), documents)
+        regions = store(_unexplained_regions(windows, near), folder)
+        excerpts = store(_excerpts(regions, documents), folder)
+        doubts = excerpts.where(F.size("starts") > 0)
         windows = _shared_windows(doubts, lambda batch: verbatim_windows(batch, search), buckets)
         missed = _outside(_matches(store(windows, folder)), near)
         aligned = missed.withColumn("shift", F.col("start") - F.col("source_start"))
         exact = _stretches(aligned, ["shift"]).withColumn("similarity", F.lit(1.0))
-        return store(near.unionByName(exact))
+        found = near.unionByName(store(exact, folder))
+
+        excerpts = excerpts.select(*SPAN, "text")
+        windows = _shared_windows(excerpts, lambda batch: shingle_windows(batch, search), buckets)
+        return store(_with_hidden(found, excerpts, store(windows, folder), search, folder))
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -186,12 +206,13 @@ def _stretches(matches: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _verified(
-    candidates: DataFrame, documents: DataFrame, search: PassageSearch, folder: str
-) -> DataFrame:
-    spans = candidates.select(SPAN).union(candidates.select(SOURCE_SPAN)).distinct()
+def _excerpts(spans: DataFrame, documents: DataFrame) -> DataFrame:
+    """The spans, each with its own `text`."""
     excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
-    excerpts = store(with_texts(spans, documents).select(*SPAN, excerpt.alias("text")), folder)
+    return with_texts(spans, documents).select(*spans.columns, excerpt.alias("text"))
+
+
+def _verified(candidates: DataFrame, excerpts: DataFrame, search: PassageSearch) -> DataFrame:
     paired = lookup(
         candidates.join(excerpts, SPAN), excerpts.toDF(*SOURCE_SPAN, "source"), SOURCE_SPAN, "inner"
     )
@@ -230,15 +251,82 @@ def _outside(matches: DataFrame, passages: DataFrame) -> DataFrame:
     return matches.join(covers, within, "left_anti")
 
 
-def _unexplained_windows(windows: DataFrame, passages: DataFrame) -> DataFrame:
-    """Per document, the `starts` and `ends` of all windows whose key has an unexplained match.
+def _unexplained_regions(windows: DataFrame, passages: DataFrame) -> DataFrame:
+    """The merged spans of all windows, in any band, whose key has an unexplained match.
 
-    Equal passages agree in every band, so looking at one band is enough.
+    `starts` and `ends` are those of the first band's windows, as equal passages agree in all bands.
     """
-    windows = windows.where(F.col("band") == 0)
     doubtful = _outside(_matches(windows), passages).select("key").distinct()
+    edges = (
+        F.sort_array(F.collect_set(F.when(F.col("band") == 0, F.col(name)))).alias(f"{name}s")
+        for name in ("start", "end")
+    )
     return (
-        lookup(windows, doubtful, ["key"], "left_semi")
-        .groupBy(*ROW_KEY)
-        .agg(*(F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("start", "end")))
+        _overlapping(lookup(windows, doubtful, ["key"], "left_semi"), ROW_KEY)
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *edges)
+        .drop("run")
+    )
+
+
+def _with_hidden(
+    found: DataFrame, excerpts: DataFrame, shingles: DataFrame, search: PassageSearch, folder: str
+) -> DataFrame:
+    """The passages `found`, and the near repeats among the excerpts that those do not cover.
+
+    The holders of each of the shared `shingles` take turns by lot. An excerpt drops out once it is
+    covered, so a crowd of near copies is settled by the first few and is not paired up.
+    """
+    tally = shingles.groupBy("key").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("first_id")
     )
+    held = store(lookup(shingles.drop("band"), tally, ["key"], "inner"), folder)
+    known = (
+        held.where(F.col("doc_id") > F.col("first_id"))
+        .groupBy(*SPAN)
+        .agg(F.collect_list(F.struct("key", "holders")).alias("known"))
+    )
+    turn = F.pmod(F.xxhash64(*SPAN), F.lit(LOTS)) / LOTS * F.col("holders")
+
+    seekers, tried, most_holders = excerpts.join(known, SPAN), 0, math.inf
+    while tried < most_holders:
+        seekers = store(_with_probes(seekers, found, tried, search), folder)
+        probes = seekers.select(*SPAN, F.inline("probes"))
+        most_holders = probes.agg(F.max("holders")).first()[0]
+        if most_holders is None:
+            break
+        reach = max(tried, 1) * SWEEP_GROWTH
+        due = held.where((turn >= tried) & (turn < reach)).select("key", *SPAN)
+        pairs = (
+            probes.join(due.toDF("key", *SOURCE_SPAN), "key")
+            .where(F.col("source_id") < F.col("doc_id"))
+            .select(*SPAN, *SOURCE_SPAN)
+            .distinct()
+        )
+        found = found.unionByName(store(_verified(pairs, excerpts, search), folder))
+        tried = reach
+    return found
+
+
+def _with_probes(
+    seekers: DataFrame, passages: DataFrame, tried: int, search: PassageSearch
+) -> DataFrame:
+    """The excerpts that may still find a source, with their `probes` that have untried holders."""
+    covers = passages.groupBy(*ROW_KEY).agg(F.collect_set(F.array("start", "end")).alias("covers"))
+    schema = to_arrow_schema(StructType.fromDDL(SEEKER))
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, probes = [], []
+            for row, text in enumerate(utf8_texts(batch)):
+                known = batch["known"][row].values.flatten()
+                holders = dict(zip(*(column.to_numpy().tolist() for column in known)))
+                spans = np.array(batch["covers"][row].as_py() or []) - batch["start"][row].as_py()
+                keys = probe_shingles(text, holders, spans, search)
+                if untried := [(key, holders[key]) for key in keys if holders[key] > tried]:
+                    rows.append(row)
+                    probes.append(untried)
+            kept = batch.drop_columns("covers").take(pa.array(rows, pa.int64()))
+            yield kept.append_column("probes", pa.array(probes, schema.field("probes").type))
+
+    covered = seekers.select(*SPAN, "text", "known").join(covers, ROW_KEY, "left")
+    return covered.mapInArrow(probe, SEEKER)

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from siftwell.llm.compact_windows import cartesian_nodes
+from siftwell.llm.compact_windows import PassageSearch, cartesian_nodes, probe_shingles
+from siftwell.llm.hashing import RunHasher, word_hashes
 from siftwell.llm.passages import cut_passages, drop_repeated_passages, repeated_passages
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, WORD, ascii_lower, prose, table, with_clashes
@@ -56,6 +57,70 @@ def test_every_exact_repeat_is_found_and_every_finding_is_similar(spark):
                 assert covered[doc_id][first.start() : last.end()].all()
 
 
+def edited(words, *places):
+    return [f"{word}x" if n in places else word for n, word in enumerate(words)]
+
+
+def cut_words(spark, texts, search=PassageSearch()):
+    """The document and place of each word in a passage, all of which must be truly similar."""
+    texts, cut = [" ".join(words) for words in texts], set()
+    for found in repeated_passages(table(spark, enumerate(texts)), search).collect():
+        text = texts[found.doc_id]
+        own = shingles(text[found.start : found.end])
+        source = shingles(texts[found.source_id][found.source_start : found.source_end])
+        assert found.source_id < found.doc_id
+        assert found.similarity == len(own & source) / len(own | source) >= 0.8
+        first, last = (text.count(" ", 0, edge) for edge in (found.start, found.end))
+        cut.update((found.doc_id, place) for place in range(first, last + 1))
+    return cut
+
+
+def repeated_words(texts):
+    """By brute force, the words of all 50-word runs that begin and end like a similar older one."""
+    earlier, repeated = {}, set()
+    for doc_id, words in enumerate(texts):
+        for first in range(len(words) - 49):
+            run = words[first : first + 50]
+            own, others = shingles(" ".join(run)), earlier.setdefault((*run[:5], *run[-5:]), [])
+            if any(n < doc_id and len(own & old) / len(own | old) >= 0.8 for n, old in others):
+                repeated.update((doc_id, place) for place in range(first, first + 50))
+            others.append((doc_id, own))
+    return repeated
+
+
+def test_earlier_holders_of_a_line_hide_no_near_repeat(spark):
+    draw, texts = random.Random(3), []
+    for _ in range(40):
+        line = prose(draw, 40)
+        passage = line + prose(draw, 10)
+        for part in (line, line, line, passage, edited(passage, 42)):
+            texts.append(prose(draw, 30) + part + prose(draw, 30))
+    expected = repeated_words(texts)
+    assert len(expected) == 40 * 50
+    # With single hashes every such pair shares a signature, so none is missed by chance.
+    assert cut_words(spark, texts, PassageSearch(bands=5, hashes_per_band=1)) == expected
+
+
+def test_the_one_true_source_is_found_among_hundreds_of_holders(spark):
+    draw, texts = random.Random(4), []
+    passages = [prose(draw, 50) for _ in range(6)]
+    for passage in passages:
+        texts += [prose(draw, 6) + passage[:44] + prose(draw, 6) for _ in range(400)]
+        texts += [prose(draw, 6) + passage[6:] + prose(draw, 6) for _ in range(400)]
+    texts += [*passages, *(edited(passage, 25) for passage in passages)]
+    cut = cut_words(spark, texts, PassageSearch(bands=5, hashes_per_band=1))
+    assert cut == {(n, place) for n in range(len(texts) - 6, len(texts)) for place in range(50)}
+
+
+@pytest.mark.parametrize("length", [40, 45, 49])
+def test_a_common_line_alone_pairs_up_none_of_its_holders(length):
+    draw = random.Random(5)
+    line = prose(draw, length)
+    keys = RunHasher(5)(word_hashes(" ".join(line).encode())).view(np.int64).tolist()
+    text = " ".join(prose(draw, 30) + line + prose(draw, 30)).encode()
+    assert probe_shingles(text, dict.fromkeys(keys, 10**6), np.array([]), PassageSearch()) == []
+
+
 def test_later_occurrences_are_cut_and_all_else_stays(spark):
     draw = random.Random(2)
     passage, short, long = (" ".join(prose(draw, words)) for words in (50, 49, 60_000))
