@@ -13,6 +13,8 @@ each piece of that join share a whole signature.
 This module is the part that runs inside tasks; `passages` matches its results.
 """
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -42,6 +44,8 @@ POSITION_STRIDE = 0x278DDE6D
 
 # The first place, the last place and the key of each of some ascending intervals.
 Intervals = tuple[np.ndarray, np.ndarray, np.ndarray]
+# The first and last shingle of a passage, those of its source, and their similarity.
+Match = tuple[int, int, int, int, float]
 
 
 @dataclass(frozen=True)
@@ -247,22 +251,19 @@ class Verifier:
             yield 0, length, 0, length, 1.0
             return
         own, theirs = (self._shingles(word_hashes(excerpt)).tolist() for excerpt in (text, source))
-        last_places = dict(zip(theirs, range(len(theirs))))
-        stretches = list(self._stretches(np.array([shingle in last_places for shingle in own])))
+        held = set(theirs)
+        matched = np.array([shingle in held for shingle in own])
+        stretches = list(self._stretches(matched))
         if not stretches:
             return
-        first_places = dict(zip(reversed(theirs), reversed(range(len(theirs)))))
+        comparison = _Comparison(own, theirs, self._search)
         (starts, ends), (source_starts, source_ends) = word_bounds(text), word_bounds(source)
         tail = self._search.shingle_words - 1
-        for first, last in stretches:
-            passage = set(own[first : last + 1])
-            shared = [shingle for shingle in passage if shingle in last_places]
-            low, high = min(map(first_places.get, shared)), max(map(last_places.get, shared))
-            union = len(passage.union(theirs[low : high + 1]))
-            long_enough = min(last - first, high - low) + 1 >= self._search.width
-            if long_enough and 100 * len(shared) >= self._search.percent * union:
+        for opening, closing in stretches:
+            hits = opening + np.flatnonzero(matched[opening : closing + 1])
+            for first, last, low, high, similarity in comparison.passages(hits):
                 source_span = source_starts[low], source_ends[high + tail]
-                yield starts[first], ends[last + tail], *source_span, len(shared) / union
+                yield starts[first], ends[last + tail], *source_span, similarity
 
     def _stretches(self, matched: np.ndarray) -> Iterator[tuple[int, int]]:
         """The first and last matched shingle of each run of overlapping, well-matched windows."""
@@ -271,3 +272,101 @@ class Verifier:
         for run in np.split(good, np.flatnonzero(np.diff(good) > width) + 1) if len(good) else []:
             hits = run[0] + np.flatnonzero(matched[run[0] : run[-1] + width])
             yield hits[0], hits[-1]
+
+
+class _Comparison:
+    """The shingles of an excerpt beside those of its source. `hits` are places of shared ones."""
+
+    def __init__(self, own: list[int], theirs: list[int], search: PassageSearch) -> None:
+        self._own, self._theirs, self._search = own, theirs, search
+        self._places = defaultdict(list)
+        for place, shingle in enumerate(theirs):
+            self._places[shingle].append(place)
+
+    def passages(self, hits: np.ndarray) -> list[Match]:
+        """A whole stretch if it is alike enough, or else all the pieces of it that are."""
+        places = [self._places[self._own[hit]] for hit in hits.tolist()]
+        low, high = min(each[0] for each in places), max(each[-1] for each in places)
+        if whole := self._match(hits[0], hits[-1], low, high):
+            return [whole]
+        parts = list(self._parts(hits, _aligned(places)))
+        return _fewest([*parts, *self._shortest(hits, parts)])
+
+    def _match(self, first: int, last: int, low: int, high: int) -> Match | None:
+        if min(last - first, high - low) + 1 < self._search.width:
+            return None
+        passage, source = set(self._own[first : last + 1]), set(self._theirs[low : high + 1])
+        shared = len(passage & source)
+        union = len(passage) + len(source) - shared
+        alike = 100 * shared >= self._search.percent * union
+        return (first, last, low, high, shared / union) if alike else None
+
+    def _parts(self, hits: np.ndarray, places: np.ndarray) -> Iterator[Match]:
+        """Split where the `places` in the source jump farthest, until the parts are alike."""
+        pending = [(hits, places)]
+        while pending:
+            hits, places = pending.pop()
+            if match := self._match(hits[0], hits[-1], places.min(), places.max()):
+                yield match
+            elif hits[-1] - hits[0] >= self._search.width:
+                jumps = np.abs(np.diff(places - hits))
+                if jumps.any():
+                    farthest = np.flatnonzero(jumps == jumps.max())
+                    cut = farthest[len(farthest) // 2] + 1
+                    pending += [(hits[:cut], places[:cut]), (hits[cut:], places[cut:])]
+
+    def _shortest(self, hits: np.ndarray, parts: list[Match]) -> Iterator[Match]:
+        """Try the shortest passage from and to each hit, as a part may fail for edits elsewhere."""
+        reach = self._search.width - 1
+        firsts, lasts = hits[hits + reach <= hits[-1]], hits[hits - reach >= hits[0]]
+        onwards = firsts, hits[np.searchsorted(hits, firsts + reach)]
+        backwards = hits[np.searchsorted(hits, lasts - reach, "right") - 1], lasts
+        spans = np.hstack([onwards, backwards])
+        for first, last, *_ in parts:
+            spans = spans[:, (spans[0] < first) | (spans[1] > last)]
+        for first, last in set(zip(*spans.tolist())):
+            if match := self._anywhere(first, last):
+                yield match
+
+    def _anywhere(self, first: int, last: int) -> Match | None:
+        """A passage's first match. Shared shingles never harm, so their runs are taken whole."""
+        passage, percent = set(self._own[first : last + 1]), self._search.percent
+        shared = [self._places[shingle] for shingle in passage if shingle in self._places]
+        if 100 * len(shared) < percent * len(passage):
+            return None
+        places = set().union(*shared)
+        lows = sorted(place for place in places if place - 1 not in places)
+        highs = sorted(place for place in places if place + 1 not in places)
+        for opening, low in enumerate(lows):
+            union, reached = set(passage), low
+            for closing in range(opening, len(highs)):
+                union.update(self._theirs[reached : highs[closing]])
+                reached = highs[closing]
+                if 100 * len(shared) < percent * len(union):
+                    break
+                if match := self._match(first, last, low, reached):
+                    return match
+        return None
+
+
+def _aligned(choices: list[list[int]]) -> np.ndarray:
+    """One of each shingle's ascending places: the nearest to where the one before left off."""
+    places, expected = [], 0
+    for each in choices:
+        index = bisect_left(each, expected)
+        before, after = each[max(index - 1, 0)], each[min(index, len(each) - 1)]
+        places.append(before if expected - before < after - expected else after)
+        expected = places[-1] + 1
+    return np.array(places)
+
+
+def _fewest(matches: list[Match]) -> list[Match]:
+    """The matches without those that their neighbours cover."""
+    kept = []
+    for match in sorted(matches, key=lambda match: (match[0], -match[1])):
+        if kept and match[1] <= kept[-1][1]:
+            continue
+        if len(kept) > 1 and match[0] <= kept[-2][1]:
+            kept.pop()
+        kept.append(match)
+    return kept

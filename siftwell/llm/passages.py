@@ -5,7 +5,8 @@
 2. Each window is matched with the earliest window of its signature. A passage that a million
    documents share thus makes a million matches, and no pairs among them.
 3. A document's overlapping matches with one source are merged into stretches.
-4. Only those stretches are cut out of the texts, and verified on their shingle sets.
+4. Only those stretches are cut out of the texts, and verified on their shingle sets. One that fails
+   is split where it jumps within the source, and then tried down to its shortest passages.
 5. The earliest holder of a signature may share too little with the others, and so hide them from
    each other. Signatures that step 4 left unexplained are therefore checked once more, word for
    word, which makes sure that no exact repeat is missed.

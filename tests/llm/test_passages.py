@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from siftwell.llm.compact_windows import PassageSearch, cartesian_nodes, probe_shingles
+from siftwell.llm.compact_windows import PassageSearch, Verifier, cartesian_nodes, probe_shingles
 from siftwell.llm.hashing import RunHasher, word_hashes
 from siftwell.llm.passages import cut_passages, drop_repeated_passages, repeated_passages
 from tests.llm import support
@@ -121,6 +121,35 @@ def test_a_common_line_alone_pairs_up_none_of_its_holders(length):
     assert probe_shingles(text, dict.fromkeys(keys, 10**6), np.array([]), PassageSearch()) == []
 
 
+def verified(words, source):
+    text = " ".join(words)
+    found = Verifier(PassageSearch())(text.encode(), " ".join(source).encode())
+    return [(text[start:end].split(), similarity) for start, end, *_, similarity in found]
+
+
+def test_passages_joined_from_distant_places_are_verified_apart():
+    draw = random.Random(6)
+    one, between, other = (prose(draw, words) for words in (80, 100, 80))
+    copies = [edited(one, 40), edited(other, 40)]
+    for first, second in (copies, copies[::-1]):
+        found = verified(first + second, one + between + other)
+        assert found == [(first, 71 / 81), (second, 71 / 81)]
+
+
+def test_a_phrase_that_the_source_repeats_far_away_hides_no_passage():
+    draw = random.Random(7)
+    passage = prose(draw, 50)
+    source = passage[:10] + prose(draw, 100) + passage + prose(draw, 100) + passage[-10:]
+    assert verified(edited(passage, 25), source) == [(edited(passage, 25), 41 / 51)]
+
+
+def test_a_passage_is_found_within_a_stretch_that_has_too_many_edits():
+    source = prose(random.Random(8), 66)
+    copy = edited(source, 10, 55)
+    cut = {word for words, _ in verified(copy, source) for word in words}
+    assert cut == {copy[place] for _, place in repeated_words([source, copy])} == set(copy)
+
+
 def test_later_occurrences_are_cut_and_all_else_stays(spark):
     draw = random.Random(2)
     passage, short, long = (" ".join(prose(draw, words)) for words in (50, 49, 60_000))
