@@ -54,14 +54,14 @@ class PassageSearch:
 
     Both occurrences have at least `min_words` words, and their sets of `shingle_words`-word
     shingles are at least `percent` alike. Two stretches are compared if they agree in all hashes of
-    one of the `bands`. With the defaults, that holds for 95% of the shortest, least similar
+    one of the `bands`. With the defaults, that holds for 99% of the shortest, least similar
     passages, for more of longer or closer ones, and for all exact ones.
     """
 
     min_words: int = 50
     percent: int = 80
     shingle_words: int = 5
-    bands: int = 3
+    bands: int = 5
     hashes_per_band: int = 2
     seed: int = 0
 

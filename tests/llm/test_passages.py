@@ -3,9 +3,16 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from siftwell.llm.compact_windows import PassageSearch, Verifier, cartesian_nodes, probe_shingles
+from siftwell.llm.compact_windows import (
+    PassageSearch,
+    Verifier,
+    cartesian_nodes,
+    minhash_windows,
+    probe_shingles,
+)
 from siftwell.llm.hashing import RunHasher, word_hashes
 from siftwell.llm.passages import cut_passages, drop_repeated_passages, repeated_passages
 from tests.llm import support
@@ -150,6 +157,19 @@ def test_a_passage_is_found_within_a_stretch_that_has_too_many_edits():
     assert cut == {copy[place] for _, place in repeated_words([source, copy])} == set(copy)
 
 
+def test_nearly_all_of_the_shortest_and_least_similar_passages_share_a_signature():
+    def signatures(passages):
+        texts = [" ".join(words) for words in passages]
+        keyed = {"doc_id": range(len(texts)), "variant": [0] * len(texts), "text": texts}
+        windows = minhash_windows(pa.record_batch(keyed), PassageSearch())
+        return set(windows[["doc_id", "key"]].tolist())
+
+    draw = random.Random(9)
+    passages = [prose(draw, 50) for _ in range(4000)]
+    shared = signatures(passages) & signatures(edited(passage, 25) for passage in passages)
+    assert len({doc_id for doc_id, _ in shared}) >= 0.99 * len(passages)
+
+
 def test_later_occurrences_are_cut_and_all_else_stays(spark):
     draw = random.Random(2)
     passage, short, long = (" ".join(prose(draw, words)) for words in (50, 49, 60_000))
