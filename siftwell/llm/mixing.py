@@ -15,7 +15,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.text import tokenize
@@ -37,6 +37,7 @@ class MixPlan:
     """Which documents a mix takes, how often, and into which of its `shards`."""
 
     sized: DataFrame
+    repeated: DataFrame
     sources: DataFrame
     draws: DataFrame
     shards: int
@@ -60,7 +61,8 @@ class MixPlan:
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """The planned documents, unchanged and once per draw. A partition is a shuffled shard."""
-        rows = documents.select(_unit(), F.struct("*").alias("row")).join(self.draws, "unit")
+        rows = documents.select(_unit(), _digest(), F.struct("*").alias("row"))
+        rows = _told_apart(rows, self.repeated).join(self.draws, "unit")
         order = F.xxhash64("unit", "pass", "shard", F.lit(self.seed))
         return unwrap(rows.repartitionById(self.shards, "shard").sortWithinPartitions(order))
 
@@ -82,12 +84,15 @@ def plan_mix(
 
     Documents are taken whole, and a source misses its target by at most half of one. Null is a
     source like any other, and a document without words is never drawn. Rows that agree in source,
-    id and text are drawn together. The plan depends on the `seed`, but not on the order of rows.
-    Blocks grow beyond `block_words` if there would be a billion of them.
+    id and text are drawn one by one, and any of them may stand for another. The plan depends on the
+    `seed`, but not on the order of rows. Blocks grow beyond `block_words` if there would be a
+    billion of them.
     """
     spark = documents.sparkSession
     size = F.size(tokenize(whole_text())).cast("long")
-    sized = store(documents.select(_unit(), _source(), size.alias("size")))
+    sized = store(documents.select(_unit(), _digest(), _source(), size.alias("size")))
+    repeated = store(sized.groupBy("unit").count().where(F.col("count") > 1).select("unit"))
+    sized = _told_apart(sized, repeated)
 
     names, row_counts, sizes = _source_totals(sized)
     shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
@@ -109,7 +114,8 @@ def plan_mix(
     block = F.expr(f"position DIV {block_words}")
     streams = _source_streams(sized, sources, seed).withColumn("block", block)
     draws = streams.join(_dealt_blocks(spark, tree), ["rank", "block"])
-    return MixPlan(sized, sources, store(draws.select("unit", "pass", "shard")), tree.shards, seed)
+    draws = store(draws.select("unit", "pass", "shard"))
+    return MixPlan(sized, repeated, sources, draws, tree.shards, seed)
 
 
 def mix_sources(documents: DataFrame, weights: Weights, **options) -> DataFrame:
@@ -136,7 +142,34 @@ def _source() -> Column:
 
 def _unit() -> Column:
     # Unlike plain columns, structs are equal where their fields are both null.
-    return F.struct(_source(), *row_key()).alias("unit")
+    return F.struct(_source(), *row_key(), F.lit(None).cast("long").alias("copy")).alias("unit")
+
+
+def _digest() -> Column:
+    # Among many rows without an id, different texts share a 32-bit variant.
+    return F.xxhash64(whole_text()).alias("digest")
+
+
+def _told_apart(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Make each row of the `repeated` units a unit of its own, by setting its `copy`.
+
+    Each input partition's copies are numbered on their own, so no task gathers a whole group.
+    """
+    if repeated.isEmpty():
+        return rows.drop("digest")
+    placed = rows.withColumn("part", F.spark_partition_id())
+    copies = store(lookup(placed, repeated, ["unit"], "left_semi"))
+    keys = ["unit", "digest", "part"]
+    so_far = F.sum("count").over(Window.partitionBy("unit", "digest").orderBy("part"))
+    offsets = copies.groupBy(*keys).count().select(*keys, (so_far - F.col("count")).alias("before"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy(*keys).orderBy("part"))
+    numbered = (
+        copies.join(offsets, keys)
+        .withColumn("number", number)
+        .withColumn("unit", F.col("unit").withField("copy", F.xxhash64("digest", "number")))
+        .select(rows.columns)
+    )
+    return lookup(rows, repeated, ["unit"], "left_anti").unionByName(numbered).drop("digest")
 
 
 def _source_totals(sized: DataFrame) -> tuple[list[Source], list[int], list[int]]:

@@ -70,6 +70,24 @@ def test_the_mix_meets_its_targets_whatever_the_order_of_rows(spark, monkeypatch
     assert_same_rows(again.draws, rows_of(plan.draws))
 
 
+@pytest.mark.parametrize("scale", [0.4, 1.5])
+def test_a_much_repeated_row_is_drawn_copy_by_copy(spark, monkeypatch, scale):
+    monkeypatch.setattr(mixing, "DOCUMENTS_PER_CELL", 64)
+    draw = random.Random(2)
+    rows = [(n, " ".join(prose(draw, 10)), None, "web") for n in (None, *range(20))]
+    rows += [rows[0]] * 9 + [rows[1]] * 1000
+    documents = table(spark, rows).repartition(5)
+    plan = mixing.plan_mix(documents, {"web": 1}, scale=scale, block_words=100, shard_words=1_000)
+    ledger = plan.ledger().collect()
+    assert len(ledger) == len(rows)
+    assert abs(sum(row.taken for row in ledger) - scale * 10 * len(rows)) <= 5
+
+    mixed = plan.apply(documents.repartition(3)).select("doc_id", F.spark_partition_id())
+    draws = [(row.doc_id, shard) for row in ledger for shard in row.shards]
+    assert_same_rows([tuple(row) for row in mixed.collect()], draws)
+    assert {shard for doc_id, shard in draws if doc_id == 0} == set(range(plan.shards))
+
+
 def test_no_documents_make_an_empty_mix(spark):
     assert mixing.mix_sources(table(spark, []), {"web": 1}).collect() == []
 
