@@ -13,18 +13,21 @@ each piece of that join share a whole signature.
 This module is the part that runs inside tasks; `passages` matches its results.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from siftwell.llm.hashing import RunHasher, odd_multipliers, utf8_texts, word_bounds, word_hashes
 
 # The shortest passages that lie between `start` and `end`, in code points, all have the signature
-# `key` in the `band`. A window is `shared` once another with its key is known.
+# `key` in the `band`. When the holders of a key are counted, a window stands for `holders`.
 WINDOW = np.dtype(
     [
         ("key", "<i8"),
@@ -33,11 +36,14 @@ WINDOW = np.dtype(
         ("start", "<i4"),
         ("end", "<i4"),
         ("band", "i1"),
-        ("shared", "?"),
+        ("holders", "<i4"),
     ]
 )
 BYTES_PER_FOREST = 1 << 19
 PASSAGES_PER_STEP = 4096
+WORDS_PER_SCREENING = 256
+# Each class of rare shingles has up to this many times as many holders as the one before.
+RARITY_STEP = 4
 POSITION_MASK = np.uint64((1 << 30) - 1)
 # Odd, so that multiplying by it permutes positions.
 POSITION_STRIDE = 0x278DDE6D
@@ -46,6 +52,10 @@ POSITION_STRIDE = 0x278DDE6D
 Intervals = tuple[np.ndarray, np.ndarray, np.ndarray]
 # The first and last shingle of a passage, those of its source, and their similarity.
 Match = tuple[int, int, int, int, float]
+# The same with each start and end in code points.
+Passage = tuple[int, int, int, int, float]
+# The start and end of ascending, disjoint spans of a text, in code points.
+Covers = Sequence[Sequence[int]]
 
 
 @dataclass(frozen=True)
@@ -81,6 +91,11 @@ class PassageSearch:
         """Two shortest passages are alike enough if they share this many shingles."""
         return -(-2 * self.width * self.percent // (100 + self.percent))
 
+    @cached_property
+    def shingle_hasher(self) -> RunHasher:
+        """Turns the hashes of words into those of shingles."""
+        return RunHasher(self.shingle_words)
+
 
 def cartesian_nodes(
     hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int
@@ -179,7 +194,7 @@ def verbatim_windows(batch: pa.RecordBatch, search: PassageSearch) -> np.ndarray
 def shingle_windows(batch: pa.RecordBatch, search: PassageSearch) -> np.ndarray:
     """One window for each distinct shingle of an excerpt, with the span of the whole excerpt."""
     shingles = RunHasher(search.shingle_words)
-    keys = [np.unique(shingles(word_hashes(text))) for text in utf8_texts(batch)]
+    keys = [_distinct(shingles(word_hashes(text))) for text in utf8_texts(batch)]
     rows = np.repeat(np.arange(len(keys)), [len(own) for own in keys])
     spans = (batch[name].to_numpy()[rows] for name in ("start", "end"))
     return _windows(batch, rows, np.concatenate([np.empty(0, np.uint64), *keys]), *spans)
@@ -190,40 +205,96 @@ def probe_shingles(
 ) -> list[int]:
     """Shingles of which a source must hold one to repeat any word outside the spans in `covers`.
 
-    `holders` says how common each shingle is that an earlier document has. Every word that the
-    `Verifier` finds lies in a shortest passage of which the source lacks at most `spare` shingles,
-    within a stretch that has matches at both ends and no gap longer than twice that. So the source
-    holds one of any `spare + 1` shingles in that passage, one at or just before its start, and one
-    at or just after its end. The rarest of these three choices is taken, which keeps apart texts
-    that have only a shorter line in common.
+    `holders` says how common each shingle is that an earlier document has. A word needs no probe
+    if even a source with all of those would not repeat it. If the common ones would not do, the
+    rare ones around it may serve as its probes, so a near copy is not paired with its whole crowd
+    for an edit that few others have. Otherwise it takes those of the shortest passages it lies in.
+    A word's probes do not depend on `covers`, so more covers never bring up a new one.
     """
-    shingles = RunHasher(search.shingle_words)(word_hashes(text)).view(np.int64)
-    costs = np.array([holders.get(shingle, 0) for shingle in shingles.tolist()])
-    hopeful = _moving_sums(costs > 0, search.width) >= search.least_shared
-    if not hopeful.any():
+    shingles = search.shingle_hasher(word_hashes(text)).view(np.int64)
+    costs = np.fromiter(map(holders.get, shingles.tolist(), repeat(0)), np.int64, len(shingles))
+    sought = _repeatable(costs > 0, search)
+    if sought.any() and len(covers):
+        for low, high in np.searchsorted(word_bounds(text)[0], covers):
+            sought[low:high] = False
+    if not sought.any():
         return []
-    word_starts = word_bounds(text)[0]
-    uncovered = np.ones(len(word_starts), bool)
-    for low, high in np.searchsorted(word_starts, covers):
-        uncovered[low:high] = False
-    firsts = np.flatnonzero(hopeful & (_moving_sums(uncovered, search.min_words) > 0))
 
+    hopeful = _moving_sums(costs > 0, search.width) >= search.least_shared
+
+    def passages_with(words: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(hopeful & (_moving_sums(words, search.min_words) > 0))
+
+    prices = np.pad(_passage_probes(passages_with(sought), costs, search)[1], search.min_words - 1)
+    prices = sliding_window_view(prices, search.min_words).max(axis=1)
+    # Whether a word lies in a stretch is decided within this distance of it.
+    radius, tail = 3 * search.min_words, search.shingle_words - 1
+    chosen, most = np.zeros(len(costs), bool), RARITY_STEP
+    while most < prices[sought].max(initial=0):
+        rare = np.where(costs <= most, costs, 0)
+        around = _moving_sums(np.pad(rare, (radius, radius + tail)), 2 * radius + 1)
+        served = sought & (around < prices) & ~_repeatable(costs > most, search)
+        near = _moving_sums(np.pad(served, (radius, radius - tail)), 2 * radius + 1) > 0
+        chosen |= near & (rare > 0)
+        sought &= ~served
+        most *= RARITY_STEP
+    chosen |= _passage_probes(passages_with(sought), costs, search)[0]
+    return np.unique(shingles[chosen & (costs > 0)]).tolist()
+
+
+def _passage_probes(
+    firsts: np.ndarray, costs: np.ndarray, search: PassageSearch
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which shingles probe for the shortest passages at `firsts`, and what they cost at each place.
+
+    Every word that the `Verifier` finds lies in a shortest passage of which the source lacks at
+    most `spare` shingles, within a stretch that has matches at both ends and no gap longer than
+    twice that. So the source holds one of any `spare + 1` shingles in that passage, one at or just
+    before its start, and one at or just after its end. The rarest of these three choices is taken,
+    which keeps apart texts that have only a shorter line in common.
+    """
     spare = search.width - search.least_shared
     gap = 2 * spare
+    prices = np.zeros(len(costs) - search.width + 1, np.int64)
     costs, outwards = np.pad(costs, gap), np.arange(gap + 1)
     chosen = np.zeros(len(costs), bool)
     for step in range(0, len(firsts), PASSAGES_PER_STEP):
-        inside = gap + firsts[step : step + PASSAGES_PER_STEP, None] + np.arange(search.width)
+        some = firsts[step : step + PASSAGES_PER_STEP]
+        inside = gap + some[:, None] + np.arange(search.width)
         rarest = inside[:, :1] + np.argsort(costs[inside], kind="stable")[:, : spare + 1]
         choices = rarest, inside[:, :1] - outwards, inside[:, -1:] + outwards
-        cheapest = np.argmin([costs[places].sum(axis=1) for places in choices], axis=0)
+        totals = np.array([costs[places].sum(axis=1) for places in choices])
+        cheapest, prices[some] = totals.argmin(axis=0), totals.min(axis=0)
         for index, places in enumerate(choices):
             chosen[places[cheapest == index]] = True
-    return np.unique(shingles[np.flatnonzero(chosen & (costs > 0)) - gap]).tolist()
+    return chosen[gap : len(chosen) - gap], prices
+
+
+def _repeatable(held: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """The words that a source can repeat at best if it has no shingles but those `held`."""
+    words = np.zeros(len(held) + search.shingle_words - 1, bool)
+    for first, last in _stretches(held, search):
+        words[first : last + search.shingle_words] = True
+    return words
+
+
+def _stretches(matched: np.ndarray, search: PassageSearch) -> list[tuple[int, int]]:
+    """The first and last matched shingle of each long run of overlapping, well-matched windows."""
+    width = search.width
+    good = np.flatnonzero(_moving_sums(matched, width) >= search.least_shared)
+    if not len(good):
+        return []
+    apart = np.ones(len(good) + 1, bool)
+    apart[1:-1] = good[1:] - good[:-1] > width
+    hits = np.flatnonzero(matched)
+    firsts = hits[hits.searchsorted(good[apart[:-1]])].tolist()
+    lasts = hits[hits.searchsorted(good[apart[1:]] + width) - 1].tolist()
+    return [(first, last) for first, last in zip(firsts, lasts) if last - first + 1 >= width]
 
 
 def _moving_sums(values: np.ndarray, width: int) -> np.ndarray:
-    so_far = np.append(0, np.cumsum(values))
+    so_far = np.zeros((len(values) + 1, *values.shape[1:]), np.int64)
+    values.cumsum(axis=0, out=so_far[1:])
     return so_far[width:] - so_far[:-width]
 
 
@@ -242,60 +313,192 @@ class Verifier:
 
     def __init__(self, search: PassageSearch) -> None:
         self._search = search
-        self._shingles = RunHasher(search.shingle_words)
+        # Pairs come sorted by source, so the last few excerpts are all that is worth keeping.
+        self._excerpt = lru_cache(4)(lambda text: _Excerpt(text, search))
 
-    def __call__(self, text: bytes, source: bytes) -> Iterator[tuple[int, int, int, int, float]]:
+    def __call__(self, text: bytes, source: bytes) -> Iterator[Passage]:
         """Each passage's start and end, those of its source, and their Jaccard similarity."""
         if text == source:
             length = len(text.decode(errors="replace"))
             yield 0, length, 0, length, 1.0
             return
-        own, theirs = (self._shingles(word_hashes(excerpt)).tolist() for excerpt in (text, source))
-        held = set(theirs)
-        matched = np.array([shingle in held for shingle in own])
-        stretches = list(self._stretches(matched))
-        if not stretches:
-            return
-        comparison = _Comparison(own, theirs, self._search)
-        (starts, ends), (source_starts, source_ends) = word_bounds(text), word_bounds(source)
-        tail = self._search.shingle_words - 1
-        for opening, closing in stretches:
-            hits = opening + np.flatnonzero(matched[opening : closing + 1])
-            for first, last, low, high, similarity in comparison.passages(hits):
-                source_span = source_starts[low], source_ends[high + tail]
-                yield starts[first], ends[last + tail], *source_span, similarity
-
-    def _stretches(self, matched: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The first and last matched shingle of each run of overlapping, well-matched windows."""
-        width = self._search.width
-        good = np.flatnonzero(_moving_sums(matched, width) >= self._search.least_shared)
-        for run in np.split(good, np.flatnonzero(np.diff(good) > width) + 1) if len(good) else []:
-            hits = run[0] + np.flatnonzero(matched[run[0] : run[-1] + width])
-            yield hits[0], hits[-1]
+        comparison = _Comparison(self._excerpt(text), self._excerpt(source), [], self._search)
+        yield from comparison.new_passages(set())
+
+
+class Sources:
+    """Many excerpts under one index, so that another is screened against all of them at once."""
+
+    def __init__(self, texts: Sequence[bytes], search: PassageSearch) -> None:
+        self._search = search
+        self._excerpts = [_Excerpt(text, search) for text in texts]
+        keys = [_distinct(excerpt.keys) for excerpt in self._excerpts]
+        owners = np.repeat(np.arange(len(keys)), [len(own) for own in keys])
+        keys = np.concatenate(keys)
+        order = np.argsort(keys)
+        self._keys, self._owners = keys[order], owners[order]
+
+    def passages(
+        self, text: bytes, covers: Covers, probes: Sequence[int], count: int
+    ) -> Iterator[tuple[int, Passage]]:
+        """What those of the first `count` sources that hold a probe add to `covers`, by index."""
+        own, seen = _Excerpt(text, self._search), set()
+        holders = _distinct(self._holders(np.array(probes, np.int64))[1])
+        for index in self._screened(own, covers, holders[holders < count]).tolist():
+            comparison = _Comparison(own, self._excerpts[index], covers, self._search)
+            for passage in comparison.new_passages(seen):
+                covers = _with_cover(covers, *passage[:2])
+                yield index, passage
+
+    def _holders(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every place among the keys beside every source that holds the key there."""
+        lows, highs = (self._keys.searchsorted(keys, side) for side in ("left", "right"))
+        places = np.repeat(np.arange(len(keys)), highs - lows)
+        entries = np.arange(len(places)) + (highs - np.cumsum(highs - lows))[places]
+        return places, self._owners[entries]
+
+    def _screened(self, own: "_Excerpt", covers: Covers, sources: np.ndarray) -> np.ndarray:
+        """Those of the sources with which a stretch would reach beyond the covers."""
+        if len(sources) <= 1:
+            return sources
+        search, margin = self._search, 2 * self._search.min_words
+        held = self._keys.take(self._keys.searchsorted(own.keys), mode="clip") == own.keys
+        words = _repeatable(held, search) & own.open_words(covers)
+        sought = np.flatnonzero(_moving_sums(words, search.shingle_words))
+        passed = np.zeros(len(sources), bool)
+        for part in np.unique(sought // WORDS_PER_SCREENING):
+            places = sought[sought // WORDS_PER_SCREENING == part]
+            low = max(places[0] - margin, 0)
+            keys = own.keys[low : places[-1] + margin]
+            matched = np.zeros((len(keys), len(self._excerpts)), bool)
+            matched[self._holders(keys)] = True
+            passed |= _in_stretches(matched[:, sources], search)[places - low].any(axis=0)
+        return sources[passed]
+
+
+def _with_cover(covers: Covers, start: int, end: int) -> Covers:
+    """The covers with one more, which takes in all that it touches."""
+    before = [cover for cover in covers if cover[1] < start]
+    after = [cover for cover in covers if cover[0] > end]
+    starts, ends = zip((start, end), *covers[len(before) : len(covers) - len(after)])
+    return [*before, (min(starts), max(ends)), *after]
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Like `np.unique`, which is several times slower on a few hundred integers."""
+    values, is_first = np.sort(values), np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    return values[is_first]
+
+
+def _in_stretches(matched: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Which shingles lie in a stretch, long or not, for each column of matches."""
+    good = _moving_sums(matched, search.width) >= search.least_shared
+    inside = _moving_sums(np.pad(good, [(search.width - 1,) * 2, (0, 0)]), search.width) > 0
+    # Seen from either end, the latest place that is a hit or outside must be a hit.
+    marks, hits = matched | ~inside, matched & inside
+    places = 2 * np.arange(len(matched), dtype=np.int32)[:, None]
+    for way in (1, -1):
+        latest = np.maximum.accumulate(places * marks[::way] + hits[::way])[::way]
+        inside &= latest & 1 > 0
+    return inside
+
+
+class _Excerpt:
+    """The shingles of a text. Where they lie is worked out only when it is asked for."""
+
+    def __init__(self, text: bytes, search: PassageSearch) -> None:
+        self._text, self._tail = text, search.shingle_words - 1
+        self.keys = search.shingle_hasher(word_hashes(text)).view(np.int64)
+
+    @cached_property
+    def shingles(self) -> list[int]:
+        return self.keys.tolist()
+
+    @cached_property
+    def last_places(self) -> dict[int, int]:
+        return dict(zip(self.shingles, range(len(self.shingles))))
+
+    @cached_property
+    def first_twins(self) -> np.ndarray:
+        """For each place, the first one that has the same shingle."""
+        if len(self.last_places) == len(self.shingles):
+            return np.arange(len(self.shingles))
+        _, firsts, kinds = np.unique(self.keys, return_index=True, return_inverse=True)
+        return firsts[kinds]
+
+    @cached_property
+    def _bounds(self) -> tuple[np.ndarray, np.ndarray]:
+        return word_bounds(self._text)
+
+    def span(self, first: int, last: int) -> tuple[int, int]:
+        """Where the shingles from `first` to `last` start and end, in code points."""
+        starts, ends = self._bounds
+        return int(starts[first]), int(ends[last + self._tail])
+
+    def open_words(self, covers: Covers) -> np.ndarray:
+        """The words outside the covers, and those with which one begins right after another."""
+        starts = self._bounds[0]
+        words, reached = np.ones(len(starts), bool), None
+        for low, high in starts.searchsorted(np.reshape(covers, (-1, 2))).tolist():
+            words[low + (low == reached) : high], reached = False, high
+        return words
 
 
 class _Comparison:
     """The shingles of an excerpt beside those of its source. `hits` are places of shared ones."""
 
-    def __init__(self, own: list[int], theirs: list[int], search: PassageSearch) -> None:
-        self._own, self._theirs, self._search = own, theirs, search
-        self._places = defaultdict(list)
-        for place, shingle in enumerate(theirs):
-            self._places[shingle].append(place)
-
-    def passages(self, hits: np.ndarray) -> list[Match]:
+    def __init__(
+        self, own: _Excerpt, source: _Excerpt, covers: Covers, search: PassageSearch
+    ) -> None:
+        self._own, self._theirs, self._search = own.shingles, source.shingles, search
+        self._excerpt, self._source, self._covers = own, source, covers
+
+    @cached_property
+    def _places(self) -> dict[int, list[int]]:
+        places = defaultdict(list)
+        for place, shingle in enumerate(self._theirs):
+            places[shingle].append(place)
+        return places
+
+    def _is_new(self, first: int, last: int) -> bool:
+        if not self._covers:
+            return True
+        start, end = self._excerpt.span(first, last)
+        index = bisect_right(self._covers, start, key=lambda cover: cover[0])
+        return not index or self._covers[index - 1][1] < end
+
+    def new_passages(self, seen: set) -> Iterator[Passage]:
+        """The passages that lie within no cover. A stretch `seen` with an equal source has none."""
+        own, source = self._excerpt, self._source
+        places = np.fromiter(map(source.last_places.get, self._own, repeat(-1)), np.int64)
+        for opening, closing in _stretches(places >= 0, self._search):
+            if not self._is_new(opening, closing):
+                continue
+            hits = opening + np.flatnonzero(places[opening : closing + 1] >= 0)
+            low, high = source.first_twins[places[hits]].min(), places[hits].max()
+            if (case := (opening, closing, source.keys[low : high + 1].tobytes())) in seen:
+                continue
+            seen.add(case)
+            for first, last, *theirs, similarity in self._passages(hits, low, high):
+                if self._is_new(first, last):
+                    yield *own.span(first, last), *source.span(*theirs), similarity
+
+    def _passages(self, hits: np.ndarray, low: int, high: int) -> list[Match]:
         """A whole stretch if it is alike enough, or else all the pieces of it that are."""
-        places = [self._places[self._own[hit]] for hit in hits.tolist()]
-        low, high = min(each[0] for each in places), max(each[-1] for each in places)
         if whole := self._match(hits[0], hits[-1], low, high):
             return [whole]
+        places = [self._places[self._own[hit]] for hit in hits.tolist()]
         parts = list(self._parts(hits, _aligned(places)))
         return _fewest([*parts, *self._shortest(hits, parts)])
 
     def _match(self, first: int, last: int, low: int, high: int) -> Match | None:
         if min(last - first, high - low) + 1 < self._search.width:
             return None
-        passage, source = set(self._own[first : last + 1]), set(self._theirs[low : high + 1])
+        passage, source = self._own[first : last + 1], self._theirs[low : high + 1]
+        if passage == source:
+            return first, last, low, high, 1.0
+        passage, source = set(passage), set(source)
         shared = len(passage & source)
         union = len(passage) + len(source) - shared
         alike = 100 * shared >= self._search.percent * union
@@ -324,14 +527,20 @@ class _Comparison:
         spans = np.hstack([onwards, backwards])
         for first, last, *_ in parts:
             spans = spans[:, (spans[0] < first) | (spans[1] > last)]
-        for first, last in set(zip(*spans.tolist())):
-            if match := self._anywhere(first, last):
-                yield match
+        # A monotonous text has many passages with one set of shingles, and they all fare alike.
+        tried = match = None
+        for first, last in sorted(set(zip(*spans.tolist()))):
+            if not self._is_new(first, last):
+                continue
+            if (passage := set(self._own[first : last + 1])) != tried:
+                tried, match = passage, self._anywhere(first, last)
+            if match:
+                yield first, last, *match[2:]
 
     def _anywhere(self, first: int, last: int) -> Match | None:
         """A passage's first match. Shared shingles never harm, so their runs are taken whole."""
         passage, percent = set(self._own[first : last + 1]), self._search.percent
-        shared = [self._places[shingle] for shingle in passage if shingle in self._places]
+        shared = list(filter(None, map(self._places.get, passage)))
         if 100 * len(shared) < percent * len(passage):
             return None
         places = set().union(*shared)

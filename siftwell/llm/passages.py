@@ -11,14 +11,19 @@
    each other. Signatures that step 4 left unexplained are therefore checked once more, word for
    word, which makes sure that no exact repeat is missed.
 6. What is then still uncovered is compared with every earlier holder that an exact prefix filter
-   leaves, a few at first and then ever more, until it is covered or no holder is left.
+   leaves, a few at first and then ever more, until it is covered or no holder is left. Words that
+   no earlier document could repeat are not sought, and covered ones are not verified again.
+   Excerpts meet their sources in tiles, so no text is shuffled once for each pair.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,6 +32,7 @@ from pyspark.sql.types import StructType
 from siftwell.llm.compact_windows import (
     WINDOW,
     PassageSearch,
+    Sources,
     Verifier,
     minhash_windows,
     probe_shingles,
@@ -46,23 +52,27 @@ from siftwell.llm.hashing import utf8_texts
 from siftwell.operators.joins import lookup
 from siftwell.sources.scratch import temporary_folder
 
-WINDOW_ROW = "key long, doc_id long, variant int, start int, end int, band byte"
 SPAN = [*ROW_KEY, "start", "end"]
 SOURCE_SPAN = ["source_id", "source_variant", "source_start", "source_end"]
-PASSAGE = (
+MATCH = (
     "doc_id long, variant int, start int, end int, "
-    "source_id long, source_variant int, source_start int, source_end int, similarity double"
+    "source_id long, source_variant int, source_start int, source_end int"
 )
+WINDOW_ROW = f"key long, band byte, {MATCH}, holders long, has_strays boolean"
+PASSAGE = f"{MATCH}, similarity double"
 SHINGLES = "array<struct<key: long, holders: long>>"
 SEEKER = (
     "doc_id long, variant int, start int, end int, text string, "
-    f"known {SHINGLES}, probes {SHINGLES}"
+    f"known {SHINGLES}, covers array<array<int>>, probes {SHINGLES}"
 )
 WINDOWS_PER_BUCKET = 1_000_000
 BUCKETS_PER_PARTITION = 2
+# A batch with more windows of one key than this scatters them over all buckets.
+CROWD = 64
 # Each sweep reaches this many times as many holders of a shingle as the one before.
 SWEEP_GROWTH = 16
 LOTS = 1 << 30
+CHARS_PER_TILE = 1 << 20
 
 
 def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -76,26 +86,29 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     """
     texts = named_texts(documents)
     buckets = _bucket_count(texts, search)
-    with temporary_folder(documents.sparkSession, "passages") as folder:
-        windows = _shared_windows(texts, lambda batch: minhash_windows(batch, search), buckets)
-        windows = store(windows, folder)
-        candidates = store(_stretches(_matches(windows)), folder)
-        spans = candidates.select(SPAN).union(candidates.select(SOURCE_SPAN)).distinct()
-        excerpts = store(_excerpts(spans, documents), folder)
-        near = store(_verified(candidates, excerpts, search), folder)
-
-        regions = store(_unexplained_regions(windows, near), folder)
+    spark = documents.sparkSession
+    with temporary_folder(spark, "passages") as folder:
+        with temporary_folder(spark, "signatures") as step:
+            windows = _shared_windows(texts, partial(minhash_windows, search=search), buckets, step)
+            candidates = store(_stretches(_matches(windows)), step)
+            spans = candidates.select(SPAN).union(candidates.select(SOURCE_SPAN)).distinct()
+            excerpts = store(_excerpts(spans, documents), step)
+            near = store(_verified(candidates, excerpts, search), folder)
+            regions = store(_unexplained_regions(windows, near), folder)
+
         excerpts = store(_excerpts(regions, documents), folder)
-        doubts = excerpts.where(F.size("starts") > 0)
-        windows = _shared_windows(doubts, lambda batch: verbatim_windows(batch, search), buckets)
-        missed = _outside(_matches(store(windows, folder)), near)
-        aligned = missed.withColumn("shift", F.col("start") - F.col("source_start"))
-        exact = _stretches(aligned, ["shift"]).withColumn("similarity", F.lit(1.0))
-        found = near.unionByName(store(exact, folder))
+        with temporary_folder(spark, "verbatim") as step:
+            doubts = excerpts.where(F.size("starts") > 0)
+            windows_of = partial(verbatim_windows, search=search)
+            missed = _outside(_matches(_shared_windows(doubts, windows_of, buckets, step)), near)
+            aligned = missed.withColumn("shift", F.col("start") - F.col("source_start"))
+            exact = _stretches(aligned, ["shift"]).withColumn("similarity", F.lit(1.0))
+            found = near.unionByName(store(exact, folder))
 
         excerpts = excerpts.select(*SPAN, "text")
-        windows = _shared_windows(excerpts, lambda batch: shingle_windows(batch, search), buckets)
-        return store(_with_hidden(found, excerpts, store(windows, folder), search, folder))
+        windows_of = partial(shingle_windows, search=search)
+        shingles = _shared_windows(excerpts, windows_of, buckets, folder, ["source_id"])
+        return store(_with_hidden(found, excerpts, shingles, search, folder))
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -142,48 +155,89 @@ def _bucket_count(texts: DataFrame, search: PassageSearch) -> int:
 
 
 def _shared_windows(
-    texts: DataFrame, windows_of: Callable[[pa.RecordBatch], np.ndarray], buckets: int
+    texts: DataFrame,
+    windows_of: Callable[[pa.RecordBatch], np.ndarray],
+    buckets: int,
+    folder: str,
+    source: Sequence[str] = tuple(SOURCE_SPAN),
 ) -> DataFrame:
-    """The windows whose key occurs more than once, as rows.
+    """The windows whose key has several `holders`, each with the earliest of them as its `source`.
 
-    Most keys occur once, so windows travel in packed arrays until those are weeded out. A batch
-    sends only one window of each key to that key's bucket. Its others are known to be shared
-    already and are scattered, so a common passage cannot flood a bucket.
+    Most keys occur once, so windows travel in packed arrays to their key's bucket, which weeds
+    those out. Of a key that crowds a batch only the earliest window goes there. The others are
+    scattered, so a common passage cannot flood a bucket, and these strays find theirs by a join.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             windows = windows_of(batch)
-            repeats, windows["shared"] = _twins(windows["key"])
-            homes = np.where(repeats, np.arange(len(windows)), windows["key"]) % buckets
-            order = np.argsort(homes, kind="stable")
-            labels, firsts = np.unique(homes[order], return_index=True)
+            windows["holders"] = holders = _stand_ins(windows)
+            homes = np.where(holders, windows["key"], np.arange(len(windows))) % buckets
+            order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
+            firsts = _runs(homes[order])[0]
             parcels = [part.tobytes() for part in np.split(windows.take(order), firsts)[1:]]
+            labels = homes[order[firsts]]
             yield pa.record_batch({"bucket": labels, "windows": pa.array(parcels, pa.binary())})
 
     def weed(parcels: pa.Table) -> pa.Table:
-        windows = np.frombuffer(b"".join(parcels["windows"].to_pylist()), WINDOW)
-        shared = windows[windows["shared"] | _twins(windows["key"])[1]]
-        return pa.table({name: shared[name].copy() for name in WINDOW.names if name != "shared"})
+        return _weeded(np.frombuffer(b"".join(parcels["windows"].to_pylist()), WINDOW))
 
+    own, learned = ["key", "band", *SPAN], [*source, "holders"]
     packed = texts.mapInArrow(pack, "bucket long, windows binary")
-    return packed.groupBy("bucket").applyInArrow(weed, WINDOW_ROW)
-
-
-def _twins(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys repeat another, leaving out one of each kind, and which have any equal at all."""
+    windows = packed.groupBy("bucket").applyInArrow(weed, WINDOW_ROW)
+    windows = store(windows.select(*own, *learned, "has_strays"), folder)
+    crowds = windows.where("has_strays").select("key", *learned)
+    strays = lookup(windows.where("holders = 0").select(own), crowds, ["key"], "inner")
+    return windows.where("holders > 0").drop("has_strays").unionByName(strays)
+
+
+def _stand_ins(windows: np.ndarray) -> np.ndarray:
+    """How many windows each stands for: itself, but in a crowd the earliest stands for all."""
+    holders, keys = np.ones(len(windows), np.int32), np.sort(windows["key"])
+    firsts, sizes = _runs(keys)
+    crowded = pc.is_in(pa.array(windows["key"].copy()), pa.array(keys[firsts[sizes > CROWD]]))
+    rows = np.flatnonzero(crowded)
+    rows = rows[np.lexsort([windows[name][rows] for name in reversed(["key", *SPAN])])]
+    firsts, sizes = _runs(windows["key"][rows])
+    holders[rows] = 0
+    holders[rows[firsts]] = sizes
+    return holders
+
+
+def _weeded(windows: np.ndarray) -> pa.Table:
+    """A bucket's shared windows as rows. Strays come last, with no holders and no true source."""
+    strays, rows = np.flatnonzero(windows["holders"] == 0), np.flatnonzero(windows["holders"])
+    keys, holders = windows["key"][rows], windows["holders"][rows]
     order = np.argsort(keys)
-    equal = np.diff(keys[order]) == 0
-    repeats, has_twin = np.zeros((2, len(keys)), bool)
-    repeats[order[1:][equal]] = has_twin[order[:-1][equal]] = True
-    return repeats, repeats | has_twin
+    firsts, sizes = _runs(keys[order])
+    holders = np.add.reduceat(holders[order], firsts, dtype=np.int64)
+    shared = holders > 1
+    windows = windows.take(np.append(rows[order[np.repeat(shared, sizes)]], strays))
+    sizes = np.append(sizes[shared], np.ones_like(strays))
+    holders = np.append(holders[shared], np.zeros_like(strays))
+    firsts = np.cumsum(sizes) - sizes
+
+    columns = {name: windows[name].copy() for name in ("key", "band", *SPAN)}
+    earliest, has_strays = np.ones(len(windows), bool), np.zeros(len(windows), bool)
+    for own, name in zip(SPAN, SOURCE_SPAN):
+        values = np.where(earliest, columns[own], np.iinfo(WINDOW[own]).max)
+        columns[name] = np.repeat(np.minimum.reduceat(values, firsts), sizes)
+        earliest &= columns[own] == columns[name]
+    has_strays[firsts] = holders > sizes
+    return pa.table({**columns, "holders": np.repeat(holders, sizes), "has_strays": has_strays})
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values begins, and its length."""
+    begins = np.ones(len(values), bool)
+    begins[1:] = values[1:] != values[:-1]
+    firsts = np.flatnonzero(begins)
+    return firsts, np.diff(firsts, append=len(values))
 
 
 def _matches(windows: DataFrame) -> DataFrame:
-    """Each window with the earliest one of its key as its source, if that is another document's."""
-    earliest = F.min(F.struct(*(F.col(own).alias(name) for own, name in zip(SPAN, SOURCE_SPAN))))
-    sources = windows.groupBy("key").agg(earliest.alias("source")).select("key", "source.*")
-    return lookup(windows, sources, ["key"], "inner").where(F.col("doc_id") != F.col("source_id"))
+    """The windows whose source is another document's."""
+    return windows.where(F.col("doc_id") != F.col("source_id"))
 
 
 def _overlapping(spans: DataFrame, keys: Sequence[str]) -> GroupedData:
@@ -249,7 +303,7 @@ def _outside(matches: DataFrame, passages: DataFrame) -> DataFrame:
         & (F.col("start") >= F.col("cover_start"))
         & (F.col("end") <= F.col("cover_end"))
     )
-    return matches.join(covers, within, "left_anti")
+    return matches.join(covers.hint("shuffle_hash"), within, "left_anti")
 
 
 def _unexplained_regions(windows: DataFrame, passages: DataFrame) -> DataFrame:
@@ -257,7 +311,7 @@ def _unexplained_regions(windows: DataFrame, passages: DataFrame) -> DataFrame:
 
     `starts` and `ends` are those of the first band's windows, as equal passages agree in all bands.
     """
-    doubtful = _outside(_matches(windows), passages).select("key").distinct()
+    doubtful = _outside(_matches(windows), passages).select("key").distinct().hint("shuffle_hash")
     edges = (
         F.sort_array(F.collect_set(F.when(F.col("band") == 0, F.col(name)))).alias(f"{name}s")
         for name in ("start", "end")
@@ -277,12 +331,10 @@ def _with_hidden(
     The holders of each of the shared `shingles` take turns by lot. An excerpt drops out once it is
     covered, so a crowd of near copies is settled by the first few and is not paired up.
     """
-    tally = shingles.groupBy("key").agg(
-        F.count("*").alias("holders"), F.min("doc_id").alias("first_id")
-    )
-    held = store(lookup(shingles.drop("band"), tally, ["key"], "inner"), folder)
     known = (
-        held.where(F.col("doc_id") > F.col("first_id"))
+        _matches(shingles)
+        # An excerpt's shingles are spread over all tasks, so none could gather them beforehand.
+        .repartition(*SPAN)
         .groupBy(*SPAN)
         .agg(F.collect_list(F.struct("key", "holders")).alias("known"))
     )
@@ -296,23 +348,81 @@ def _with_hidden(
         if most_holders is None:
             break
         reach = max(tried, 1) * SWEEP_GROWTH
-        due = held.where((turn >= tried) & (turn < reach)).select("key", *SPAN)
-        pairs = (
-            probes.join(due.toDF("key", *SOURCE_SPAN), "key")
-            .where(F.col("source_id") < F.col("doc_id"))
-            .select(*SPAN, *SOURCE_SPAN)
-            .distinct()
-        )
-        found = found.unionByName(store(_verified(pairs, excerpts, search), folder))
+        probed = probes.select("key").distinct().hint("shuffle_hash")
+        shingles = store(lookup(shingles.drop("band"), probed, ["key"], "left_semi"), folder)
+        asking = shingles.join(probes, ["key", *SPAN], "left_semi")
+        tiles = store(_tiles(asking, shingles.where((turn >= tried) & (turn < reach))), folder)
+        found = found.unionByName(store(_searched(tiles, seekers, excerpts, search), folder))
         tried = reach
     return found
 
 
+def _tiles(asking: DataFrame, due: DataFrame) -> DataFrame:
+    """Each `tile` of the excerpts with these shingles, and whether one `seeks` or offers there.
+
+    Shingles that first occur in one document tend to have the same holders, so they form one crowd.
+    Both sides of a crowd are cut into parts of bounded size, and each two parts are a tile.
+    """
+    crowd, seeks, length = F.col("source_id").alias("crowd"), F.col("seeks"), F.expr("end - start")
+    members = (
+        asking.select(crowd, *SPAN, F.lit(True).alias("seeks"))
+        .union(due.select(crowd, *SPAN, F.lit(False)))
+        .distinct()
+    )
+    parts = (
+        F.least(F.ceil(F.sum(F.when(side, length)) / CHARS_PER_TILE), F.count_if(side)).alias(name)
+        for name, side in (("rows", seeks), ("columns", ~seeks))
+    )
+    grids = members.groupBy("crowd").agg(*parts).where("rows > 0 AND columns > 0")
+    own = F.pmod(F.xxhash64("crowd", *SPAN), F.expr("if(seeks, rows, columns)"))
+    other = F.explode(F.expr("sequence(0, if(seeks, columns, rows) - 1)"))
+    tile = F.when(seeks, F.array("crowd", own, "other")).otherwise(F.array("crowd", "other", own))
+    placed = lookup(members, grids, ["crowd"], "inner").withColumn("other", other)
+    return placed.select(*SPAN, "seeks", tile.alias("tile"))
+
+
+def _searched(
+    tiles: DataFrame, seekers: DataFrame, excerpts: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The new passages that the seekers of each tile have in common with its earlier sources."""
+    schema = to_arrow_schema(StructType.fromDDL(PASSAGE))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        asking, offered = tile.filter(tile["seeks"]), tile.filter(pc.invert(tile["seeks"]))
+        offered = offered.sort_by([(name, "ascending") for name in SPAN])
+        sources, found = Sources(utf8_texts(offered), search), []
+        ids, variants, offsets = (offered[name].to_pylist() for name in (*ROW_KEY, "start"))
+        for row, text in zip(asking.drop_columns("text").to_pylist(), utf8_texts(asking)):
+            earlier = bisect_left(ids, row["doc_id"])
+            for n, passage in sources.passages(text, row["covers"], row["probes"], earlier):
+                own = row["doc_id"], row["variant"], *(row["start"] + at for at in passage[:2])
+                source = ids[n], variants[n], *(offsets[n] + at for at in passage[2:4])
+                found.append(dict(zip(schema.names, (*own, *source, passage[4]))))
+        return pa.Table.from_pylist(found, schema)
+
+    seekers = seekers.select(*SPAN, "text", "covers", F.col("probes.key").alias("probes"))
+    sources = tiles.where("NOT seeks").join(excerpts, SPAN)
+    members = tiles.where("seeks").join(seekers, SPAN).unionByName(sources, True)
+    spread = members.repartition(shuffle_partitions(members), "tile")
+    return spread.groupBy("tile").applyInArrow(compare, PASSAGE)
+
+
 def _with_probes(
     seekers: DataFrame, passages: DataFrame, tried: int, search: PassageSearch
 ) -> DataFrame:
-    """The excerpts that may still find a source, with their `probes` that have untried holders."""
-    covers = passages.groupBy(*ROW_KEY).agg(F.collect_set(F.array("start", "end")).alias("covers"))
+    """The excerpts that may still find a source, with their `probes` that have untried holders.
+
+    `covers` are the disjoint spans that the passages take up, counted from the excerpt's start.
+    """
+    covers = (
+        _overlapping(passages, ROW_KEY)
+        .agg(F.array(F.min("start"), F.max("end")).alias("span"))
+        .groupBy(*ROW_KEY)
+        .agg(F.sort_array(F.collect_list("span")).alias("covers"))
+    )
+    start, end = F.col("start"), F.col("end")
+    within = F.filter("covers", lambda span: (span[0] < end) & (span[1] > start))
+    within = F.transform(within, lambda span: F.array(span[0] - start, span[1] - start))
     schema = to_arrow_schema(StructType.fromDDL(SEEKER))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,13 +431,12 @@ def _with_probes(
             for row, text in enumerate(utf8_texts(batch)):
                 known = batch["known"][row].values.flatten()
                 holders = dict(zip(*(column.to_numpy().tolist() for column in known)))
-                spans = np.array(batch["covers"][row].as_py() or []) - batch["start"][row].as_py()
-                keys = probe_shingles(text, holders, spans, search)
+                keys = probe_shingles(text, holders, np.array(batch["covers"][row].as_py()), search)
                 if untried := [(key, holders[key]) for key in keys if holders[key] > tried]:
                     rows.append(row)
                     probes.append(untried)
-            kept = batch.drop_columns("covers").take(pa.array(rows, pa.int64()))
+            kept = batch.take(pa.array(rows, pa.int64()))
             yield kept.append_column("probes", pa.array(probes, schema.field("probes").type))
 
     covered = seekers.select(*SPAN, "text", "known").join(covers, ROW_KEY, "left")
-    return covered.mapInArrow(probe, SEEKER)
+    return covered.withColumn("covers", F.coalesce(within, F.array())).mapInArrow(probe, SEEKER)

@@ -1,6 +1,7 @@
 """Compact windows against a plain Cartesian tree, and passages against all windows of words."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 
 from siftwell.llm.compact_windows import (
     PassageSearch,
+    Sources,
     Verifier,
     cartesian_nodes,
     minhash_windows,
@@ -128,6 +130,53 @@ def test_a_common_line_alone_pairs_up_none_of_its_holders(length):
     assert probe_shingles(text, dict.fromkeys(keys, 10**6), np.array([]), PassageSearch()) == []
 
 
+def shingle_keys(words):
+    return RunHasher(5)(word_hashes(" ".join(words).encode())).view(np.int64).tolist()
+
+
+def test_a_near_copy_is_not_paired_with_its_crowd_for_edits_that_the_crowd_lacks():
+    original = prose(random.Random(10), 200)
+    copy = edited(original, 100, 104, 108)
+    text, search = " ".join(copy).encode(), PassageSearch()
+    covers = np.array([found[:2] for found in Verifier(search)(text, " ".join(original).encode())])
+    assert len(covers) == 2
+    crowd = dict.fromkeys(shingle_keys(original), 10**6)
+    assert probe_shingles(text, crowd, covers, search) == []
+
+    rare = set(shingle_keys(edited(original, 100))) & set(shingle_keys(copy)) - set(crowd)
+    assert set(probe_shingles(text, crowd | dict.fromkeys(rare, 2), covers, search)) == rare
+
+
+def test_probes_and_screening_lose_no_word_that_any_source_repeats():
+    draw, search = random.Random(11), PassageSearch()
+    original, texts = prose(draw, 400), []
+    for _ in range(60):
+        copy, cut = edited(original, *draw.sample(range(400), 9)), draw.randrange(400)
+        texts.append(" ".join(copy[:cut] + copy[cut + draw.randrange(20) :]).encode())
+
+    def words_in(text, passages):
+        starts = [word.start() for word in WORD.finditer(text.decode())]
+        return {at for start, end, *_ in passages for at in starts if start <= at < end}
+
+    verifier, sources, holders = Verifier(search), Sources(texts, search), Counter()
+    for count, text in enumerate(texts[1:], 1):
+        holders.update(set(shingle_keys(texts[count - 1].decode().split())))
+        covers = [found[:2] for found in verifier(text, texts[0])][:1]
+        probes = probe_shingles(text, holders, np.array(covers), search)
+        added = [passage for _, passage in sources.passages(text, covers, probes, count)]
+        expected = [passage for source in texts[:count] for passage in verifier(text, source)]
+        assert words_in(text, covers + added) == words_in(text, expected)
+
+
+def test_covered_words_are_not_matched_again_with_each_holder(spark):
+    draw = random.Random(12)
+    original = prose(draw, 160)
+    texts = [original[:80] + [f"own{n}"] * 4 + original[84:] for n in range(80)]
+    texts += [edited(original, *draw.sample(range(160), 4)) for _ in range(80)]
+    passages = repeated_passages(table(spark, enumerate(map(" ".join, texts))))
+    assert len(texts) <= passages.count() < 8 * len(texts)
+
+
 def verified(words, source):
     text = " ".join(words)
     found = Verifier(PassageSearch())(text.encode(), " ".join(source).encode())
