@@ -1,13 +1,12 @@
 """Discovering what posts are about, without labels."""
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.operators.projection import on_all_cores
 from siftwell.operators.ranking import top_per_group
+from siftwell.operators.topic_model import topic_mix
 from siftwell.sources.scratch import cached, materialize, materialize_measured, temporary_folder
 
 TRAINING_PASSES = 8
@@ -56,22 +55,15 @@ def _terms() -> Column:
 
 def _with_mix(documents: DataFrame, topics: int, features: int, seed: int) -> DataFrame:
     hasher = HashingTF(numFeatures=features, binary=True, inputCol="terms", outputCol="held")
-    learner = LDA(
-        k=topics,
-        maxIter=TRAINING_PASSES,
-        subsamplingRate=1.0,
-        learningOffset=0.01,
-        optimizeDocConcentration=False,
-        seed=seed,
-    )
+    columns = F.unwrap_udt("held")["indices"]
     with cached(hasher.transform(on_all_cores(documents))) as hashed:
-        weighted = IDF(inputCol="held", outputCol="features").fit(hashed).transform(hashed)
-        model = learner.fit(weighted)
-    mix = vector_to_array(F.col("topicDistribution"))
+        weights = IDF(inputCol="held", outputCol="features").fit(hashed).idf.toArray()
+        mix = topic_mix(hashed, columns, weights, topics, TRAINING_PASSES, seed)
+    mixed, mix = hashed.withColumn("mix", mix), F.col("mix")
     # A post whose words are in all posts has no weight at all, and leans to no topic.
     mix = F.when(F.array_max(mix) > 0, mix).otherwise(F.array_repeat(F.lit(1 / topics), topics))
     mix = F.when(F.size("terms") > 0, mix)
-    return model.transform(weighted).select(*documents.columns, mix.alias("mix"))
+    return mixed.select(*documents.columns, mix.alias("mix"))
 
 
 def _topic_words(mixed: DataFrame, topics: int, count: int) -> DataFrame:
