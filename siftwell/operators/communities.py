@@ -1,12 +1,14 @@
 """Communities in a graph whose edges join two kinds of node, such as people and things."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.operators.aggregates import count_by
 from siftwell.operators.joins import lookup
 from siftwell.sources.scratch import materialize, materialize_measured, temporary_folder
 
+NEIGHBOURS_PER_ROW = 1_024
+
 
 def bipartite_communities(
     links: DataFrame, left: str, right: str, tolerance: float = 0.005
@@ -18,65 +20,101 @@ def bipartite_communities(
     they have most links beyond chance, and communities that belong together are merged. That goes
     on until none do and a turn adds less than `tolerance`, so their number comes from the data.
 
-    Every step is linear in the links, and only the modularity leaves the executors.
+    Every step is linear in the links, and only the modularity leaves the executors. The turns work
+    on numbered nodes and their lists of neighbours, so names are shuffled only before and after.
     """
     with temporary_folder(links.sparkSession, "communities") as folder:
-        distinct = links.select(left, right).dropna().distinct()
-        edges = distinct
-        for side in (left, right):
-            edges = lookup(edges, count_by(distinct, [side], f"{side}_links"), [side], "inner")
-        edges, size = materialize_measured(edges, folder, edges=F.count("*"))
+        distinct = links.select(left, right).dropna().distinct().toDF("left", "right")
+        edges, size = materialize_measured(distinct, folder, edges=F.count("*"))
         total = max(size["edges"], 1)
 
-        rights = count_by(edges, [right], "links").withColumn("community", F.col(right))
+        names = {side: materialize(_numbered(edges, side), folder) for side in ("right", "left")}
+        for side, nodes in names.items():
+            ends = nodes.select("member", F.struct("node", "links").alias(side))
+            edges = edges.withColumnRenamed(side, "member")
+            edges = lookup(edges, ends, ["member"], "inner").drop("member")
+        of_lefts = materialize(_neighbours(edges, "left", "right"), folder)
+        edges = of_lefts.select(
+            F.struct("node", "links").alias("left"), F.explode(_listed()).alias("right")
+        )
+        of_rights = materialize(_neighbours(edges, "right", "left"), folder)
+
+        rights = names["right"].select("node", "links", F.col("node").alias("community"))
         modularity = 0.0
         while True:
-            lefts = materialize(_join_best(edges, total, rights, right, left), folder)
+            lefts = materialize(_join_best(_votes(rights, of_rights), total), folder)
+            votes = materialize(_votes(lefts, of_lefts), folder)
             rights, found = materialize_measured(
-                _join_best(edges, total, lefts, left, right), folder, surplus=F.sum("surplus")
+                _join_best(votes, total), folder, surplus=F.sum("surplus")
             )
             mergers, wanted = materialize_measured(
-                _mergers(edges, total, lefts, rights), folder, mergers=F.count("*")
+                _mergers(votes, total, lefts, rights), folder, mergers=F.count("*")
             )
             earlier, modularity = modularity, (found["surplus"] or 0) / total
             if not wanted["mergers"] and modularity - earlier < tolerance:
                 break
-            rights = _merged(rights, mergers)
+            if wanted["mergers"]:
+                rights = materialize(_merged(rights, mergers), folder)
 
         sides = (
-            nodes.select(
+            nodes.join(names[side].drop("links"), "node").select(
                 F.lit(kind).alias("kind"),
-                F.col(kind).cast("string").alias("member"),
-                "community",
+                F.col("member").cast("string").alias("member"),
+                F.col("community").alias("founder"),
                 "links",
                 (F.col("inside") / F.col("links")).alias("affinity"),
             )
-            for kind, nodes in ((left, lefts), (right, rights))
+            for kind, side, nodes in ((left, "left", lefts), (right, "right", rights))
         )
-        return materialize(DataFrame.union(*sides))
+        founders = names["right"].select("node", "member").toDF("founder", "community")
+        named = lookup(DataFrame.union(*sides), founders, ["founder"], "inner")
+        return materialize(named.select("kind", "member", "community", "links", "affinity"))
+
+
+def _numbered(edges: DataFrame, side: str) -> DataFrame:
+    """Each `member` of a side with its `links` and a number, `node`, that sorts like its name."""
+    members = count_by(edges, [F.col(side).alias("member")], "links").orderBy("member")
+    return members.withColumn("node", F.monotonically_increasing_id())
+
+
+def _neighbours(edges: DataFrame, side: str, other: str) -> DataFrame:
+    """Each `node` of a side with its neighbours and their links, in rows of bounded length."""
+    node, links = (F.col(side)[name].alias(name) for name in ("node", "links"))
+    piece = F.pmod(F.xxhash64(other), F.ceil(links / NEIGHBOURS_PER_ROW)).alias("piece")
+    listed = edges.groupBy(node, links, piece).agg(F.collect_list(other).alias("list"))
+    return listed.selectExpr("node", "links", "list.node AS others", "list.links AS their_links")
+
+
+def _listed() -> Column:
+    """The `node` and `links` of each neighbour in a row of `_neighbours`."""
+    return F.arrays_zip("others", "their_links").cast("array<struct<node: long, links: long>>")
+
+
+def _votes(voters: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """How many links each neighbour of the voters has `inside` each of their communities."""
+    volumes = voters.groupBy("community").agg(F.sum("links").alias("volume"))
+    voters = lookup(voters.select("node", "community"), volumes, ["community"], "inner")
+    ballots = neighbours.join(voters, "node").select(F.inline(_listed()), "community", "volume")
+    return count_by(ballots, ballots.columns, "inside")
 
 
-def _join_best(edges: DataFrame, total: int, voters: DataFrame, voter: str, node: str) -> DataFrame:
+def _join_best(votes: DataFrame, total: int) -> DataFrame:
     """Put each `node` in the community that holds most of its neighbours beyond chance."""
-    volumes = voters.groupBy("community").agg((F.sum("links") / total).alias("chance"))
-    ballots = lookup(edges, voters.select(voter, "community"), [voter], "inner")
-    votes = count_by(ballots, [node, F.col(f"{node}_links").alias("links"), "community"], "inside")
-    surplus = (F.col("inside") - F.col("links") * F.col("chance")).alias("surplus")
+    surplus = (F.col("inside") - F.col("links") * (F.col("volume") / total)).alias("surplus")
     return (
-        lookup(votes, volumes, ["community"], "inner")
-        .groupBy(node, "links")
+        votes.groupBy("node", "links")
         .agg(F.max(F.struct(surplus, "community", "inside")).alias("best"))
-        .select(node, "links", "best.*")
+        .select("node", "links", "best.*")
     )
 
 
-def _mergers(edges: DataFrame, total: int, lefts: DataFrame, rights: DataFrame) -> DataFrame:
+def _mergers(votes: DataFrame, total: int, lefts: DataFrame, rights: DataFrame) -> DataFrame:
     """Each `community` whose best partner, by links beyond chance, is a larger one: its `host`."""
-    for nodes, name in ((lefts, "one"), (rights, "other")):
-        node = nodes.columns[0]
-        edges = lookup(edges, nodes.select(node, F.col("community").alias(name)), [node], "inner")
+    ends = votes.selectExpr("node", "community AS one", "inside")
+    ends = ends.join(rights.selectExpr("node", "community AS other"), "node").where("one != other")
     both_ways = F.explode(F.create_map("one", "other", "other", "one")).alias("community", "host")
-    pairs = count_by(edges.where("one != other").select(both_ways), ["community", "host"], "links")
+    pairs = ends.select(both_ways, "inside").groupBy("community", "host")
+    pairs = pairs.agg(F.sum("inside").alias("links"))
 
     shares = (F.coalesce(F.sum(side) / total, F.lit(0.0)).alias(side) for side in ("left", "right"))
     volumes = (

@@ -5,7 +5,8 @@ from itertools import pairwise
 
 from siftwell.operators import graph
 from siftwell.operators.communities import bipartite_communities
-from tests.support import assert_same_rows, rows_of
+from siftwell.sources import scratch
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def as_frame(spark, edges):
@@ -69,3 +70,19 @@ def test_hundreds_of_disjoint_communities_and_a_long_chain_are_all_labelled(spar
     assert len(rows) == 3_000 + 201
     assert all(row.community.split("/")[0] == row.member.split("/")[0] for row in rows)
     assert len({row.community for row in rows if not row.member.startswith("chain")}) == 300
+
+
+def test_the_turns_of_the_community_search_move_no_names(spark, monkeypatch):
+    links = [(f"fan{n}", f"song{n + step}") for n in range(8) for step in (0, 1)]
+    plans, materialize_measured = [], scratch.materialize_measured
+
+    def recording(rows, folder, **aggregates):
+        if "edges" not in aggregates:
+            plans.append(physical_plan(rows))
+        return materialize_measured(rows, folder, **aggregates)
+
+    monkeypatch.setattr("siftwell.operators.communities.materialize_measured", recording)
+    frame = spark.createDataFrame([*links, ("torn", "b"), ("torn", "é"), ("torn", "Z")])
+    found = bipartite_communities(frame.toDF("fan", "song"), "fan", "song").collect()
+    assert plans and not any(":string" in plan for plan in plans)
+    assert {row.member for row in found if row.community == "é"} == {"torn", "b", "é", "Z"}
