@@ -24,10 +24,18 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from siftwell.llm.hashing import RunHasher, odd_multipliers, utf8_texts, word_bounds, word_hashes
+from siftwell.llm.hashing import (
+    RunHasher,
+    bulk_word_hashes,
+    odd_multipliers,
+    utf8_texts,
+    word_bounds,
+    word_hashes,
+)
 
 # The shortest passages that lie between `start` and `end`, in code points, all have the signature
-# `key` in the `band`. When the holders of a key are counted, a window stands for `holders`.
+# `key` in the `band`. When the holders of a key are counted, a window stands for `holders`. One
+# that is `covered` by a known passage needs no source, but may be that of others.
 WINDOW = np.dtype(
     [
         ("key", "<i8"),
@@ -36,6 +44,7 @@ WINDOW = np.dtype(
         ("start", "<i4"),
         ("end", "<i4"),
         ("band", "i1"),
+        ("covered", "?"),
         ("holders", "<i4"),
     ]
 )
@@ -106,17 +115,24 @@ def cartesian_nodes(
     all are split at their minima together, level by level. Only a hash's upper 34 bits count. Ties
     fall in a scattered order, which keeps the tree of a monotonous text shallow.
     """
-    scattered = np.arange(len(hashes) + 1, dtype=np.uint64) * np.uint64(POSITION_STRIDE)
-    ranked = (np.append(hashes, np.uint64(0)) & ~POSITION_MASK) | (scattered & POSITION_MASK)
+    scattered = np.arange(len(hashes) + 1, dtype=np.uint32)
+    scattered *= np.uint32(POSITION_STRIDE)
+    scattered &= np.uint32(POSITION_MASK)
+    ranked = np.append(hashes, np.uint64(0))
+    ranked &= ~POSITION_MASK
+    ranked |= scattered
     unscatter = np.uint64(pow(POSITION_STRIDE, -1, int(POSITION_MASK) + 1))
 
-    levels, spans = [np.empty((3, 0), np.int64)], np.column_stack([starts, ends])
-    while len(spans := spans[spans[:, 1] - spans[:, 0] >= width]):
+    levels, spans = [np.empty((0, 4), np.int64)], np.column_stack([starts, ends])
+    while len(spans := spans.compress(spans[:, 1] - spans[:, 0] >= width, axis=0)):
         least = np.minimum.reduceat(ranked[: spans[-1, 1] + 1], spans.ravel())[::2]
-        roots = ((least * unscatter) & POSITION_MASK).astype(np.int64)
-        levels.append(np.stack([spans[:, 0], roots, spans[:, 1]]))
-        spans = np.column_stack([spans[:, 0], roots, roots + 1, spans[:, 1]]).reshape(-1, 2)
-    return np.hstack(levels)
+        roots = ((least * unscatter) & POSITION_MASK).view(np.int64)
+        halves = np.empty((len(spans), 4), np.int64)
+        halves[:, 0], halves[:, 1] = spans[:, 0], roots
+        halves[:, 2], halves[:, 3] = roots + 1, spans[:, 1]
+        levels.append(halves)
+        spans = halves.reshape(-1, 2)
+    return np.concatenate(levels).T[[0, 1, 3]]
 
 
 def minhash_windows(batch: pa.RecordBatch, search: PassageSearch) -> np.ndarray:
@@ -137,7 +153,7 @@ def _forest_windows(
     bounds = [word_bounds(text) for text in texts]
     word_starts, word_ends = (np.concatenate(side) for side in zip(*bounds))
     limits = np.cumsum([0, *(len(starts) for starts, _ in bounds)])
-    shingles = RunHasher(search.shingle_words)(word_hashes(b" ".join(texts)))
+    shingles = RunHasher(search.shingle_words)(bulk_word_hashes(texts))
     shingle_ends = limits[1:] - (search.shingle_words - 1)
 
     permutations = odd_multipliers(search.bands * search.hashes_per_band, search.seed)
@@ -157,7 +173,7 @@ def _start_intervals(
 ) -> Intervals:
     """Where the subsequences of `width` hashes begin that have each minhash."""
     nodes = cartesian_nodes(hashes, starts, ends, width)
-    starts, roots, ends = nodes[:, np.argsort(nodes[1])]
+    starts, roots, ends = nodes.take(np.argsort(nodes[1]), axis=1)
     return np.maximum(starts, roots - width + 1), np.minimum(roots, ends - width), hashes[roots]
 
 
@@ -176,7 +192,8 @@ def _join_intervals(tilings: list[Intervals]) -> Intervals:
 def verbatim_windows(batch: pa.RecordBatch, search: PassageSearch) -> np.ndarray:
     """One window, keyed by all its words, for each shortest passage within some compact windows.
 
-    The batch has excerpts, and for each the sorted `starts` and `ends` of windows of one band.
+    The batch has excerpts, and for each the sorted `starts` and `ends` of windows of one band, and
+    the `passages` already found.
     """
     passages, found = RunHasher(search.min_words), [np.empty(0, WINDOW)]
     reach = search.min_words - 1
@@ -184,10 +201,15 @@ def verbatim_windows(batch: pa.RecordBatch, search: PassageSearch) -> np.ndarray
         words, offset = word_hashes(text), batch["start"][row].as_py()
         word_starts, word_ends = (side + offset for side in word_bounds(text))
         edges = [batch[name][row].values.to_numpy() for name in ("starts", "ends")]
-        stretches = np.searchsorted(word_starts, edges).T
-        keys = np.concatenate([passages(words[low:high]) for low, high in stretches])
-        firsts = np.concatenate([np.arange(low, high - reach) for low, high in stretches])
-        found.append(_windows(batch, row, keys, word_starts[firsts], word_ends[firsts + reach]))
+        lows, highs = np.searchsorted(word_starts, edges)
+        counts = highs - reach - lows
+        firsts = np.arange(counts.sum()) + np.repeat(highs - reach - np.cumsum(counts), counts)
+        starts, ends = word_starts[firsts], word_ends[firsts + reach]
+        windows = _windows(batch, row, passages(words)[firsts], starts, ends)
+        for known in batch["passages"][row].as_py():
+            first = starts.searchsorted(known["start"])
+            windows["covered"][first : ends.searchsorted(known["end"], "right")] = True
+        found.append(windows)
     return np.concatenate(found, dtype=WINDOW)
 
 

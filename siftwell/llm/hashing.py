@@ -44,6 +44,18 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def bulk_word_hashes(texts: list[bytes]) -> np.ndarray:
+    """The `word_hashes` of many texts in a row. Each distinct word is hashed only once."""
+    joined = b" ".join(texts).strip().lower()
+    if not joined:
+        return np.empty(0, np.uint64)
+    text = pa.array([joined], pa.large_binary()).view(pa.large_string())
+    words = pc.ascii_split_whitespace(text).values.view(pa.large_binary()).dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return hashes.take(words.indices.to_numpy())
+
+
 def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts and ends, in code points."""
     octets = np.frombuffer(b" %b " % text, np.uint8)

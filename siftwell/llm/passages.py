@@ -3,7 +3,7 @@
 1. Every text becomes compact windows, joined across the hash functions of a band so that each has
    a signature (see `compact_windows`).
 2. Each window is matched with the earliest window of its signature. A passage that a million
-   documents share thus makes a million matches, and no pairs among them.
+   documents share thus makes a million matches, and no pairs among them (see `shared_windows`).
 3. A document's overlapping matches with one source are merged into stretches.
 4. Only those stretches are cut out of the texts, and verified on their shingle sets. One that fails
    is split where it jumps within the source, and then tried down to its shortest passages.
@@ -18,19 +18,18 @@
 
 import math
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from siftwell.llm.compact_windows import (
-    WINDOW,
     PassageSearch,
     Sources,
     Verifier,
@@ -49,26 +48,30 @@ from siftwell.llm.frames import (
     wrap,
 )
 from siftwell.llm.hashing import utf8_texts
+from siftwell.llm.shared_windows import (
+    SOURCE_SPAN,
+    SPAN,
+    Columns,
+    Overlaps,
+    SharedWindows,
+    shared_windows,
+)
 from siftwell.operators.joins import lookup
 from siftwell.sources.scratch import temporary_folder
 
-SPAN = [*ROW_KEY, "start", "end"]
-SOURCE_SPAN = ["source_id", "source_variant", "source_start", "source_end"]
-MATCH = (
-    "doc_id long, variant int, start int, end int, "
-    "source_id long, source_variant int, source_start int, source_end int"
-)
-WINDOW_ROW = f"key long, band byte, {MATCH}, holders long, has_strays boolean"
+OWN = "doc_id long, variant int, start int, end int"
+MATCH = f"{OWN}, source_id long, source_variant int, source_start int, source_end int"
 PASSAGE = f"{MATCH}, similarity double"
-SHINGLES = "array<struct<key: long, holders: long>>"
+STRETCH = f"{MATCH}, keys array<long>, starts array<int>, ends array<int>"
+REGION = f"{OWN}, starts array<int>, ends array<int>"
+SHINGLE = f"{OWN}, key long, holders long, source_id long"
+KNOWN = f"{OWN}, keys array<long>, holders array<long>, source_ids array<long>"
 SEEKER = (
-    "doc_id long, variant int, start int, end int, text string, "
-    f"known {SHINGLES}, covers array<array<int>>, probes {SHINGLES}"
+    f"{KNOWN}, text string, covers array<array<int>>, "
+    "probes array<struct<key: long, holders: long, source_id: long>>"
 )
 WINDOWS_PER_BUCKET = 1_000_000
 BUCKETS_PER_PARTITION = 2
-# A batch with more windows of one key than this scatters them over all buckets.
-CROWD = 64
 # Each sweep reaches this many times as many holders of a shingle as the one before.
 SWEEP_GROWTH = 16
 LOTS = 1 << 30
@@ -89,25 +92,25 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     spark = documents.sparkSession
     with temporary_folder(spark, "passages") as folder:
         with temporary_folder(spark, "signatures") as step:
-            windows = _shared_windows(texts, partial(minhash_windows, search=search), buckets, step)
-            candidates = store(_stretches(_matches(windows)), step)
-            spans = candidates.select(SPAN).union(candidates.select(SOURCE_SPAN)).distinct()
+            windows_of = partial(minhash_windows, search=search)
+            windows = shared_windows(texts, windows_of, buckets).stored(step)
+            stretches = store(windows.summed_up(_stretches, STRETCH), step)
+            spans = stretches.select(SPAN).union(stretches.select(SOURCE_SPAN)).distinct()
             excerpts = store(_excerpts(spans, documents), step)
+            candidates = stretches.select(*SPAN, *SOURCE_SPAN).distinct()
             near = store(_verified(candidates, excerpts, search), folder)
-            regions = store(_unexplained_regions(windows, near), folder)
+            doubtful = windows.with_keys(_unexplained_keys(stretches, near))
+            regions = doubtful.summed_up(_regions, REGION).distinct()
+            regions = store(_with_passages(regions, near), folder)
 
         excerpts = store(_excerpts(regions, documents), folder)
-        with temporary_folder(spark, "verbatim") as step:
-            doubts = excerpts.where(F.size("starts") > 0)
-            windows_of = partial(verbatim_windows, search=search)
-            missed = _outside(_matches(_shared_windows(doubts, windows_of, buckets, step)), near)
-            aligned = missed.withColumn("shift", F.col("start") - F.col("source_start"))
-            exact = _stretches(aligned, ["shift"]).withColumn("similarity", F.lit(1.0))
-            found = near.unionByName(store(exact, folder))
+        doubts = excerpts.where(F.size("starts") > 0)
+        verbatim = shared_windows(doubts, partial(verbatim_windows, search=search), buckets)
+        found = near.unionByName(store(verbatim.summed_up(_exact_passages, PASSAGE), folder))
 
         excerpts = excerpts.select(*SPAN, "text")
         windows_of = partial(shingle_windows, search=search)
-        shingles = _shared_windows(excerpts, windows_of, buckets, folder, ["source_id"])
+        shingles = shared_windows(excerpts, windows_of, buckets).stored(folder)
         return store(_with_hidden(found, excerpts, shingles, search, folder))
 
 
@@ -154,90 +157,47 @@ def _bucket_count(texts: DataFrame, search: PassageSearch) -> int:
     return max(least, math.ceil(most_windows / WINDOWS_PER_BUCKET))
 
 
-def _shared_windows(
-    texts: DataFrame,
-    windows_of: Callable[[pa.RecordBatch], np.ndarray],
-    buckets: int,
-    folder: str,
-    source: Sequence[str] = tuple(SOURCE_SPAN),
-) -> DataFrame:
-    """The windows whose key has several `holders`, each with the earliest of them as its `source`.
+def _matches(windows: np.ndarray) -> np.ndarray:
+    """The windows whose source is another document's."""
+    return windows.compress(windows["doc_id"] != windows["source_id"])
+
+
+def _stretches(windows: np.ndarray) -> Columns:
+    """A document's overlapping matches with one source, merged, and the windows they consist of."""
+    matches = _matches(windows)
+    runs = Overlaps(matches, matches["source_id"], matches["source_variant"])
+    parts = {f"{name}s": runs.lists(name) for name in ("key", "start", "end")}
+    return runs.spans() | runs.spans(SOURCE_SPAN) | parts
+
+
+def _regions(windows: np.ndarray) -> Columns:
+    """The merged spans of the windows of all bands.
 
-    Most keys occur once, so windows travel in packed arrays to their key's bucket, which weeds
-    those out. Of a key that crowds a batch only the earliest window goes there. The others are
-    scattered, so a common passage cannot flood a bucket, and these strays find theirs by a join.
+    `starts` and `ends` are those of the first band's windows, as equal passages agree in all bands.
     """
+    runs = Overlaps(windows)
+    first_band = runs.windows["band"] == 0
+    return runs.spans() | {f"{edge}s": runs.places(edge, first_band) for edge in ("start", "end")}
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            windows = windows_of(batch)
-            windows["holders"] = holders = _stand_ins(windows)
-            homes = np.where(holders, windows["key"], np.arange(len(windows))) % buckets
-            order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
-            firsts = _runs(homes[order])[0]
-            parcels = [part.tobytes() for part in np.split(windows.take(order), firsts)[1:]]
-            labels = homes[order[firsts]]
-            yield pa.record_batch({"bucket": labels, "windows": pa.array(parcels, pa.binary())})
-
-    def weed(parcels: pa.Table) -> pa.Table:
-        return _weeded(np.frombuffer(b"".join(parcels["windows"].to_pylist()), WINDOW))
-
-    own, learned = ["key", "band", *SPAN], [*source, "holders"]
-    packed = texts.mapInArrow(pack, "bucket long, windows binary")
-    windows = packed.groupBy("bucket").applyInArrow(weed, WINDOW_ROW)
-    windows = store(windows.select(*own, *learned, "has_strays"), folder)
-    crowds = windows.where("has_strays").select("key", *learned)
-    strays = lookup(windows.where("holders = 0").select(own), crowds, ["key"], "inner")
-    return windows.where("holders > 0").drop("has_strays").unionByName(strays)
-
-
-def _stand_ins(windows: np.ndarray) -> np.ndarray:
-    """How many windows each stands for: itself, but in a crowd the earliest stands for all."""
-    holders, keys = np.ones(len(windows), np.int32), np.sort(windows["key"])
-    firsts, sizes = _runs(keys)
-    crowded = pc.is_in(pa.array(windows["key"].copy()), pa.array(keys[firsts[sizes > CROWD]]))
-    rows = np.flatnonzero(crowded)
-    rows = rows[np.lexsort([windows[name][rows] for name in reversed(["key", *SPAN])])]
-    firsts, sizes = _runs(windows["key"][rows])
-    holders[rows] = 0
-    holders[rows[firsts]] = sizes
-    return holders
-
-
-def _weeded(windows: np.ndarray) -> pa.Table:
-    """A bucket's shared windows as rows. Strays come last, with no holders and no true source."""
-    strays, rows = np.flatnonzero(windows["holders"] == 0), np.flatnonzero(windows["holders"])
-    keys, holders = windows["key"][rows], windows["holders"][rows]
-    order = np.argsort(keys)
-    firsts, sizes = _runs(keys[order])
-    holders = np.add.reduceat(holders[order], firsts, dtype=np.int64)
-    shared = holders > 1
-    windows = windows.take(np.append(rows[order[np.repeat(shared, sizes)]], strays))
-    sizes = np.append(sizes[shared], np.ones_like(strays))
-    holders = np.append(holders[shared], np.zeros_like(strays))
-    firsts = np.cumsum(sizes) - sizes
-
-    columns = {name: windows[name].copy() for name in ("key", "band", *SPAN)}
-    earliest, has_strays = np.ones(len(windows), bool), np.zeros(len(windows), bool)
-    for own, name in zip(SPAN, SOURCE_SPAN):
-        values = np.where(earliest, columns[own], np.iinfo(WINDOW[own]).max)
-        columns[name] = np.repeat(np.minimum.reduceat(values, firsts), sizes)
-        earliest &= columns[own] == columns[name]
-    has_strays[firsts] = holders > sizes
-    return pa.table({**columns, "holders": np.repeat(holders, sizes), "has_strays": has_strays})
-
-
-def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal values begins, and its length."""
-    begins = np.ones(len(values), bool)
-    begins[1:] = values[1:] != values[:-1]
-    firsts = np.flatnonzero(begins)
-    return firsts, np.diff(firsts, append=len(values))
-
-
-def _matches(windows: DataFrame) -> DataFrame:
-    """The windows whose source is another document's."""
-    return windows.where(F.col("doc_id") != F.col("source_id"))
+
+def _exact_passages(windows: np.ndarray) -> Columns:
+    """The verbatim matches that no passage covers, merged where they run on in their source too."""
+    missed = _matches(windows.compress(~windows["covered"]))
+    shifts = missed["start"] - missed["source_start"]
+    runs = Overlaps(missed, missed["source_id"], missed["source_variant"], shifts)
+    passages = runs.spans() | runs.spans(SOURCE_SPAN)
+    return passages | {"similarity": np.ones(len(passages["start"]))}
+
+
+def _known_shingles(shingles: np.ndarray) -> Columns:
+    """For each excerpt, its shingles that an earlier document has."""
+    runs = Overlaps(_matches(shingles))
+    fields = {"keys": "key", "holders": "holders", "source_ids": "source_id"}
+    return runs.spans() | {name: runs.lists(field) for name, field in fields.items()}
+
+
+def _each_shingle(shingles: np.ndarray) -> Columns:
+    return {name: shingles[name] for name in (*SPAN, "key", "holders", "source_id")}
 
 
 def _overlapping(spans: DataFrame, keys: Sequence[str]) -> GroupedData:
@@ -249,18 +209,6 @@ def _overlapping(spans: DataFrame, keys: Sequence[str]) -> GroupedData:
     return runs.groupBy(*keys, "run")
 
 
-def _stretches(matches: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """Merge a document's overlapping matches that agree in their source, and in `also`."""
-    return (
-        _overlapping(matches, [*ROW_KEY, "source_id", "source_variant", *also])
-        .agg(
-            *(F.min(name).alias(name) for name in ("start", "source_start")),
-            *(F.max(name).alias(name) for name in ("end", "source_end")),
-        )
-        .select(*SPAN, *SOURCE_SPAN)
-    )
-
-
 def _excerpts(spans: DataFrame, documents: DataFrame) -> DataFrame:
     """The spans, each with its own `text`."""
     excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
@@ -294,64 +242,54 @@ def _verified(candidates: DataFrame, excerpts: DataFrame, search: PassageSearch)
     return paired.mapInArrow(verify, PASSAGE)
 
 
-def _outside(matches: DataFrame, passages: DataFrame) -> DataFrame:
-    """The matches that lie within none of their document's passages."""
-    covers = passages.select(SPAN).toDF("cover_id", "cover_variant", "cover_start", "cover_end")
-    within = (
-        (F.col("doc_id") == F.col("cover_id"))
-        & (F.col("variant") == F.col("cover_variant"))
-        & (F.col("start") >= F.col("cover_start"))
-        & (F.col("end") <= F.col("cover_end"))
-    )
-    return matches.join(covers.hint("shuffle_hash"), within, "left_anti")
+def _with_passages(spans: DataFrame, passages: DataFrame) -> DataFrame:
+    """The spans, each with the `start` and `end` of the `passages` that overlap it."""
+    listed = F.collect_list(F.struct("start", "end")).alias("passages")
+    start, end = F.col("start"), F.col("end")
+    overlapping = F.filter("passages", lambda one: (one["start"] < end) & (one["end"] > start))
+    spans = lookup(spans, passages.groupBy(*ROW_KEY).agg(listed), ROW_KEY)
+    return spans.withColumn("passages", F.coalesce(overlapping, F.array()))
 
 
-def _unexplained_regions(windows: DataFrame, passages: DataFrame) -> DataFrame:
-    """The merged spans of all windows, in any band, whose key has an unexplained match.
+def _unexplained_keys(stretches: DataFrame, passages: DataFrame) -> DataFrame:
+    """The `key` of each match that lies within none of its document's passages."""
 
-    `starts` and `ends` are those of the first band's windows, as equal passages agree in all bands.
-    """
-    doubtful = _outside(_matches(windows), passages).select("key").distinct().hint("shuffle_hash")
-    edges = (
-        F.sort_array(F.collect_set(F.when(F.col("band") == 0, F.col(name)))).alias(f"{name}s")
-        for name in ("start", "end")
-    )
-    return (
-        _overlapping(lookup(windows, doubtful, ["key"], "left_semi"), ROW_KEY)
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *edges)
-        .drop("run")
-    )
+    def outside(start: Column, end: Column) -> Column:
+        return ~F.exists("passages", lambda one: (one["start"] <= start) & (one["end"] >= end))
+
+    unexplained = _with_passages(stretches, passages).where(outside(F.col("start"), F.col("end")))
+    keys = F.filter("keys", lambda _, n: outside(F.col("starts")[n], F.col("ends")[n]))
+    return unexplained.select(F.explode(keys).alias("key"))
 
 
 def _with_hidden(
-    found: DataFrame, excerpts: DataFrame, shingles: DataFrame, search: PassageSearch, folder: str
+    found: DataFrame,
+    excerpts: DataFrame,
+    shingles: SharedWindows,
+    search: PassageSearch,
+    folder: str,
 ) -> DataFrame:
     """The passages `found`, and the near repeats among the excerpts that those do not cover.
 
     The holders of each of the shared `shingles` take turns by lot. An excerpt drops out once it is
     covered, so a crowd of near copies is settled by the first few and is not paired up.
     """
-    known = (
-        _matches(shingles)
-        # An excerpt's shingles are spread over all tasks, so none could gather them beforehand.
-        .repartition(*SPAN)
-        .groupBy(*SPAN)
-        .agg(F.collect_list(F.struct("key", "holders")).alias("known"))
-    )
+    seekers = excerpts.join(shingles.summed_up(_known_shingles, KNOWN), SPAN)
     turn = F.pmod(F.xxhash64(*SPAN), F.lit(LOTS)) / LOTS * F.col("holders")
 
-    seekers, tried, most_holders = excerpts.join(known, SPAN), 0, math.inf
+    offers, tried, most_holders = None, 0, math.inf
     while tried < most_holders:
         seekers = store(_with_probes(seekers, found, tried, search), folder)
         probes = seekers.select(*SPAN, F.inline("probes"))
         most_holders = probes.agg(F.max("holders")).first()[0]
         if most_holders is None:
             break
+        if offers is None:
+            offers = store(shingles.with_keys(probes).summed_up(_each_shingle, SHINGLE), folder)
         reach = max(tried, 1) * SWEEP_GROWTH
         probed = probes.select("key").distinct().hint("shuffle_hash")
-        shingles = store(lookup(shingles.drop("band"), probed, ["key"], "left_semi"), folder)
-        asking = shingles.join(probes, ["key", *SPAN], "left_semi")
-        tiles = store(_tiles(asking, shingles.where((turn >= tried) & (turn < reach))), folder)
+        due = lookup(offers.where((turn >= tried) & (turn < reach)), probed, ["key"], "left_semi")
+        tiles = store(_tiles(probes, due), folder)
         found = found.unionByName(store(_searched(tiles, seekers, excerpts, search), folder))
         tried = reach
     return found
@@ -418,25 +356,31 @@ def _with_probes(
         _overlapping(passages, ROW_KEY)
         .agg(F.array(F.min("start"), F.max("end")).alias("span"))
         .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_list("span")).alias("covers"))
+        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
     start, end = F.col("start"), F.col("end")
-    within = F.filter("covers", lambda span: (span[0] < end) & (span[1] > start))
+    within = F.filter("spans", lambda span: (span[0] < end) & (span[1] > start))
     within = F.transform(within, lambda span: F.array(span[0] - start, span[1] - start))
     schema = to_arrow_schema(StructType.fromDDL(SEEKER))
+    lists = "keys", "holders", "source_ids"
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, probes = [], []
             for row, text in enumerate(utf8_texts(batch)):
-                known = batch["known"][row].values.flatten()
-                holders = dict(zip(*(column.to_numpy().tolist() for column in known)))
+                known, counts, source_ids = (batch[name][row].values.to_numpy() for name in lists)
+                holders = dict(zip(known.tolist(), counts.tolist()))
                 keys = probe_shingles(text, holders, np.array(batch["covers"][row].as_py()), search)
-                if untried := [(key, holders[key]) for key in keys if holders[key] > tried]:
+                if untried := [key for key in keys if holders[key] > tried]:
+                    sources = dict(zip(known.tolist(), source_ids.tolist()))
                     rows.append(row)
-                    probes.append(untried)
+                    probes.append([(key, holders[key], sources[key]) for key in untried])
             kept = batch.take(pa.array(rows, pa.int64()))
             yield kept.append_column("probes", pa.array(probes, schema.field("probes").type))
 
-    covered = seekers.select(*SPAN, "text", "known").join(covers, ROW_KEY, "left")
-    return covered.withColumn("covers", F.coalesce(within, F.array())).mapInArrow(probe, SEEKER)
+    return (
+        seekers.join(covers, ROW_KEY, "left")
+        .select(*SPAN, *lists, "text", F.coalesce(within, F.array()).alias("covers"))
+        .where(~F.exists("covers", lambda span: (span[0] <= 0) & (span[1] >= end - start)))
+        .mapInArrow(probe, SEEKER)
+    )

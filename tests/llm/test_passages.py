@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from siftwell.llm import frames
 from siftwell.llm.compact_windows import (
     PassageSearch,
     Sources,
@@ -177,6 +178,26 @@ def test_covered_words_are_not_matched_again_with_each_holder(spark):
     assert len(texts) <= passages.count() < 8 * len(texts)
 
 
+def test_a_common_passage_does_not_become_a_row_for_each_of_its_windows(spark, monkeypatch):
+    draw, sizes, materialize = random.Random(13), [], frames.materialize
+
+    def counted(rows, folder):
+        stored = materialize(rows, folder)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(frames, "materialize", counted)
+    passage = prose(draw, 120)
+    texts = [[f"before{n}", *passage, f"after{n}"] for n in range(1500)]
+    found = repeated_passages(table(spark, enumerate(map(" ".join, texts))).repartition(4))
+    cut = [
+        (row.doc_id, row.source_id, " ".join(texts[row.doc_id])[row.start : row.end].split())
+        for row in found.collect()
+    ]
+    assert sorted(cut) == [(n, 0, passage) for n in range(1, len(texts))]
+    assert max(sizes) < 3 * len(texts)
+
+
 def verified(words, source):
     text = " ".join(words)
     found = Verifier(PassageSearch())(text.encode(), " ".join(source).encode())
