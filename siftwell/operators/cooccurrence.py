@@ -45,7 +45,8 @@ def frequent_pairs(
 
 def pairs_among(members: DataFrame, min_count: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """`frequent_pairs` for a caller that has further use for the `stored_members`."""
-    return _meetings(members, min_count, min(min_count - 1, MAX_GIANTS), tile_items)[0]
+    pairs, items = _meetings(members, min_count, min(min_count - 1, MAX_GIANTS), tile_items)
+    return _decode_pairs(pairs, items).select("item_a", "item_b", "together", "count_a", "count_b")
 
 
 def nearest_items(
@@ -62,42 +63,56 @@ def nearest_items(
     No giant is paired up at all. Items that meet in an ordinary group get their giants credited as
     in `frequent_pairs`. All others differ only in which giants hold them, so of the items with the
     same giants only the `k` + 1 least can be anybody's nearest.
+
+    Partners are ranked by their codes, so only those that stay are joined with names and counts.
     """
+
+    def best(partners: DataFrame) -> DataFrame:
+        return top_per_group(partners, ["a"], [F.desc("together"), "b"], k)
+
     members = stored_members(memberships, group, item)
     pairs, items = _meetings(members, min_count, MAX_GIANTS, tile_items)
-    partners = _both_ways(pairs)
+    nearest = best(_both_ways(pairs))
     in_giants = items.where(F.bit_count("giants") >= min_count)
     if not in_giants.isEmpty():
-        partners = (
-            partners.unionByName(_partners_in_giants(in_giants, k, min_count, tile_items))
-            .groupBy("item", "other", "count", "other_count")
+        nearest = best(
+            nearest.drop("position")
+            .unionByName(_partners_in_giants(in_giants, k, min_count, tile_items))
+            .groupBy("a", "b")
             .agg(F.max("together").alias("together"))
         )
-    return top_per_group(partners, ["item"], [F.desc("together"), "other"], k)
+    return (
+        _decode_pairs(nearest, items)
+        .select("item_a", "item_b", "count_a", "count_b", "together", "position")
+        .toDF("item", "other", "count", "other_count", "together", "position")
+    )
 
 
 def _partners_in_giants(items: DataFrame, k: int, min_count: int, tile_items: int) -> DataFrame:
-    """Each item's `k` best partners by giants alone, found between the masks of their giants."""
+    """Each code `a` with its `k` best partners `b` by giants alone, found between their masks."""
     masks = items.select(F.col("giants").alias("item")).distinct()
     bits = masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(MAX_GIANTS - 1))))
     held = bits.where(F.getbit("item", "bit") == 1)
+    pairs = frequent_pairs(held, "bit", "item", min_count, tile_items)
     overlaps = (
-        _both_ways(frequent_pairs(held, "bit", "item", min_count, tile_items))
-        .select("item", "other", "together")
+        _both_ways(pairs.withColumnsRenamed({"item_a": "a", "item_b": "b"}))
         .union(masks.select("item", "item", F.bit_count("item")))
         .toDF("giants", "other_giants", "together")
     )
-    leaders = top_per_group(items, ["giants"], ["item"], k + 1).select("giants", "item", "count")
-    offers = overlaps.join(leaders.toDF("other_giants", "other", "other_count"), "other_giants")
-    best = top_per_group(offers, ["giants"], [F.desc("together"), "other"], k + 1)
-    partners = lookup(items, best, ["giants"], "inner").where(F.col("item") != F.col("other"))
-    return partners.select("item", "other", "count", "other_count", "together")
+    leaders = top_per_group(items, ["giants"], ["code"], k + 1).select("giants", "code")
+    offers = overlaps.join(leaders.toDF("other_giants", "b"), "other_giants")
+    best = top_per_group(offers, ["giants"], [F.desc("together"), "b"], k + 1)
+    partners = lookup(items, best, ["giants"], "inner").where(F.col("code") != F.col("b"))
+    return partners.select(F.col("code").alias("a"), "b", "together")
 
 
 def _meetings(
     members: DataFrame, min_count: int, giants_aside: int, tile_items: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The frequent pairs that meet outside the giants set aside, and the frequent items."""
+    """The frequent pairs that meet outside the giants set aside, and the frequent items.
+
+    A pair has the `code` of its items as `a` < `b`. Codes ascend with the items.
+    """
     sizes, load = _group_sizes(members)
     has_giants = load["largest"] > tile_items
     if has_giants:
@@ -110,6 +125,7 @@ def _meetings(
         .agg(F.count("*").alias("count"), F.bit_or("giant").alias("giants"))
         .where(F.col("count") >= min_count)
         .withColumn("aside", _lowest_bits(F.col("giants"), giants_aside))
+        .orderBy("item")
         .withColumn("code", F.monotonically_increasing_id())
     )
     meeting = (
@@ -125,20 +141,11 @@ def _meetings(
         chunks = F.ceil(F.col("size") / tile_items)
 
     counts = _count_in_tiles(meeting, chunks, load["pairs"])
-    return _decode_pairs(counts.where(F.col("together") >= min_count), items), items
+    return counts.where(F.col("together") >= min_count), items
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    directions = (
-        F.struct(
-            F.col(f"item_{this}").alias("item"),
-            F.col(f"item_{other}").alias("other"),
-            F.col(f"count_{this}").alias("count"),
-            F.col(f"count_{other}").alias("other_count"),
-        )
-        for this, other in ("ab", "ba")
-    )
-    return pairs.select(F.inline(F.array(*directions)), "together")
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", "together")
 
 
 def _group_sizes(members: DataFrame) -> tuple[DataFrame, dict]:
@@ -192,17 +199,11 @@ def _count_in_tiles(members: DataFrame, chunks: Column, pairs: float) -> DataFra
 
 
 def _decode_pairs(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Add `item_a` and `count_a` for the code `a`, and the same for `b`."""
     for side in ("a", "b"):
-        about = F.struct("item", "count").alias(f"about_{side}")
-        pairs = lookup(pairs, items.select(F.col("code").alias(side), about), [side], "inner")
-    lesser, greater = F.least("about_a", "about_b"), F.greatest("about_a", "about_b")
-    return pairs.select(
-        lesser["item"].alias("item_a"),
-        greater["item"].alias("item_b"),
-        "together",
-        lesser["count"].alias("count_a"),
-        greater["count"].alias("count_b"),
-    )
+        about = items.select("code", "item", "count").toDF(side, f"item_{side}", f"count_{side}")
+        pairs = lookup(pairs, about, [side], "inner")
+    return pairs
 
 
 def frequent_itemsets(

@@ -105,3 +105,17 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 def physical_plan(frame: DataFrame) -> str:
     """The text of the plan that Spark will run, or has run."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """The names of the columns that go through each shuffle in the plan of a frame not yet run."""
+
+    def shuffles(node) -> Iterator[set[str]]:
+        output, children = node.output(), node.children()
+        if node.nodeName() == "Exchange":
+            yield {output.apply(n).name() for n in range(output.size())}
+        for n in range(children.size()):
+            yield from shuffles(children.apply(n))
+
+    plan = frame._jdf.queryExecution().executedPlan()
+    return list(shuffles(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))

@@ -4,8 +4,10 @@ import random
 from collections import Counter
 from itertools import permutations
 
+import pytest
+
 from siftwell.operators.cooccurrence import nearest_items
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings, shuffled_columns
 
 
 def test_nearest_items_through_giants_and_ordinary_groups(spark):
@@ -22,3 +24,25 @@ def test_nearest_items_through_giants_and_ordinary_groups(spark):
     rows = [(number, item) for number, group in enumerate(groups) for item in group]
     frame = spark.createDataFrame(rows, "basket int, product int")
     assert_same_rows(nearest_items(frame, "basket", "product", 3, 2, tile_items=10), expected)
+
+
+def test_only_the_nearest_are_shuffled_with_their_names(spark):
+    frame = spark.range(60).selectExpr("id % 3 AS basket", "string(id DIV 3) AS product")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffles = shuffled_columns(nearest_items(frame, "basket", "product", 3, 2))
+    unranked = [names for names in shuffles if "together" in names and "position" not in names]
+    assert unranked == [{"a", "b", "together"}]
+
+
+@pytest.mark.parametrize("tile_items", [10, 512])
+def test_ties_go_by_code_point_across_partitions_beside_null_and_repeated_rows(spark, tile_items):
+    names = ["😀", "\uffee", "é", "a", "Z", "", *map(str, range(40))]
+    rows = [(basket, name) for basket in (1, 2, 2, None) for name in (*names, None)]
+    expected = [
+        (name, other, 2, 2, 2, position)
+        for name in names
+        for position, other in enumerate(sorted(set(names) - {name})[:44], 1)
+    ]
+    frame = spark.createDataFrame(rows, "basket int, product string")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(nearest_items(frame, "basket", "product", 44, 2, tile_items), expected)
