@@ -53,35 +53,45 @@ def update_follow_ups(tables: FollowUpTables, batch: DataFrame, batch_id: int) -
     hours = tables.activity.append_new(batch, ["username", "at", "urls"], batch_id)
     accounts = batch.select("username").distinct()
     nearby = tables.activity.read(widened(hours, (-1, 0, 1)))
-    activity = lookup(nearby, accounts, ["username"], "left_semi")
-    is_post = F.col("id_song").isNull()
-    posts = activity.where(is_post & within(F.col("slot"), widened(hours, (-1, 0))))
-    tables.report.upsert(follow_ups(posts, activity.where(~is_post)), batch_id)
+    needed = F.col("id_song").isNotNull() | within(F.col("slot"), widened(hours, (-1, 0)))
+    activity = lookup(nearby.where(needed), accounts, ["username"], "left_semi")
+    tables.report.upsert(follow_ups(activity), batch_id)
 
 
-def follow_ups(posts: DataFrame, mentions: DataFrame) -> DataFrame:
+def follow_ups(activity: DataFrame) -> DataFrame:
     """For each distinct post, the mentions from its time to an hour later, and the first track.
 
-    Both sides have `username` and `at`. A post's hour lies within its own clock hour and the next,
-    so each mention is also listed under the clock hour before its own. Going backwards through
-    such a block, a post's mentions are those passed between the end and the start of its hour.
+    A row has `username`, `at` and `id_song`, which is null for a post. A post's hour lies within
+    its own clock hour and the next, so each mention is also listed under the clock hour before its
+    own. Going backwards through such a block, a post's mentions are those passed between the end
+    and the start of its hour.
     """
-    end, mention, start = 0, 1, 2
+    # An instant is listed at the `end` of its post's hour, in the block `before`, and at its own
+    # time, which is the `start` of that hour.
+    end, before, start = 0, 1, 2
     block, at, step = slot_number(F.col("at"), HOUR), F.col("at"), F.col("step")
-    moments = (
-        mentions.groupBy("username", "at")
-        .agg(F.count("*").alias("mentions"), F.min("id_song").alias("track"))
-        .withColumn("block", F.explode(F.array(block, block - 1)))
-        .withColumn("step", F.lit(mention))
+    posted, mentions = F.col("posted"), F.col("mentions")
+    moments = activity.groupBy("username", "at").agg(
+        F.bool_or(F.col("id_song").isNull()).alias("posted"),
+        F.count("id_song").alias("mentions"),
+        F.min("id_song").alias("track"),
     )
-    edges = F.explode(F.create_map(F.lit(start), at, F.lit(end), shifted(at, HOUR)))
-    hours = posts.select(
-        "username", at.alias("posted_at"), block.alias("block"), edges.alias("step", "at")
+    listed = (
+        moments.withColumn("step", F.explode(F.lit([end, before, start])))
+        .where(F.when(step == end, posted).when(step == before, mentions > 0).otherwise(True))
+        .select(
+            "username",
+            "step",
+            F.when(step == before, block - 1).otherwise(block).alias("block"),
+            F.when(step == end, shifted(at, HOUR)).otherwise(at).alias("at"),
+            F.when(posted & (step != before), at).alias("posted_at"),
+            *(F.when(step != end, F.col(name)).alias(name) for name in ("mentions", "track")),
+        )
     )
 
     backwards = Window.partitionBy("username", "block").orderBy(F.desc("at"), "step")
     passed = backwards.rowsBetween(Window.unboundedPreceding, 0)
-    swept = hours.unionByName(moments, allowMissingColumns=True).withColumns(
+    swept = listed.withColumns(
         {
             "passed": F.coalesce(F.sum("mentions").over(passed), F.lit(0)),
             "nearest": F.last("track", ignorenulls=True).over(passed),
@@ -90,7 +100,7 @@ def follow_ups(posts: DataFrame, mentions: DataFrame) -> DataFrame:
     within = F.sum(F.when(step == start, F.col("passed")).otherwise(-F.col("passed")))
     first_track = F.when(within > 0, F.max(F.when(step == start, F.col("nearest"))))
     return (
-        swept.where(step != mention)
+        swept.where(F.col("posted_at").isNotNull())
         .groupBy("username", "block", "posted_at")
         .agg(within.alias("mentions"), first_track.alias("first_track"))
         .drop("block")
