Substring dedup (op9): keep texts and windows where they are stored

Symptom: The query shuffled 6,918 MB for 0.51 GB of text.
Evidence: The corpus (565 MB), its excerpts and the stored windows (772 MB) were shuffled again for each use, and many windows were dropped right after their shuffle.
Fix: Store these steps bucketed by the key of their later joins, send spans to the texts, and leave behind the windows that need no source.
Effect: at 0.6 GB of input CPU 1359 -> 1522 s, shuffle 7.10 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 6.60 -> 6.63 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 177 -> 144 MB; at 6 GB of input CPU 10981 -> 10346 s, shuffle 105.01 -> 63.02 GB, spill 0.00 -> 0.00 GB, read 73.93 -> 73.03 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 280 -> 237 MB; with hot keys, at 0.6 GB of input CPU 1094 -> 1344 s, shuffle 3.39 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.45 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -214,12 +214,14 @@ def verbatim_windows(batch: pa.RecordBatch, search: PassageSearch) -> np.ndarray
 
 
 def shingle_windows(batch: pa.RecordBatch, search: PassageSearch) -> np.ndarray:
-    """One window for each distinct shingle of an excerpt, with the span of the whole excerpt."""
+    """One window for each distinct shingle of an excerpt, with the excerpt's span and `covered`."""
     shingles = RunHasher(search.shingle_words)
     keys = [_distinct(shingles(word_hashes(text))) for text in utf8_texts(batch)]
     rows = np.repeat(np.arange(len(keys)), [len(own) for own in keys])
     spans = (batch[name].to_numpy()[rows] for name in ("start", "end"))
-    return _windows(batch, rows, np.concatenate([np.empty(0, np.uint64), *keys]), *spans)
+    windows = _windows(batch, rows, np.concatenate([np.empty(0, np.uint64), *keys]), *spans)
+    windows["covered"] = np.asarray(batch["covered"])[rows]
+    return windows
 
 
 def probe_shingles(

@@ -4,12 +4,13 @@ Decisions are made on narrow rows and joined back to the documents by `ROW_KEY`.
 hash of the text, which tells apart different texts that were delivered under one id.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.sources.scratch import materialize
+from siftwell.sources.scratch import materialize, materialize_bucketed
 
 ROW_KEY = ["doc_id", "variant"]
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -87,3 +88,15 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     finally:
         for name, value in before.items():
             settings.set(name, value)
+
+
+def store_by(rows: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+    """Like `store`, for rows that were last shuffled by these keys and are to stay so grouped."""
+    settings = rows.sparkSession.conf
+    # With a writer to spare, a task that holds a single bucket writes it without sorting it first.
+    during = STEP_SETTINGS | {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+    with ExitStack() as restoring:
+        for name, value in during.items():
+            restoring.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
+        return materialize_bucketed(rows, keys, shuffle_partitions(rows), folder)

@@ -14,6 +14,9 @@
    leaves, a few at first and then ever more, until it is covered or no holder is left. Words that
    no earlier document could repeat are not sought, and covered ones are not verified again.
    Excerpts meet their sources in tiles, so no text is shuffled once for each pair.
+
+The search shuffles the texts once, to set aside those with a match. These and their excerpts are
+stored by key, so that from then on the spans travel to the texts.
 """
 
 import math
@@ -43,6 +46,7 @@ from siftwell.llm.frames import (
     named_texts,
     shuffle_partitions,
     store,
+    store_by,
     unwrap,
     with_texts,
     wrap,
@@ -54,6 +58,7 @@ from siftwell.llm.shared_windows import (
     Columns,
     Overlaps,
     SharedWindows,
+    needs_source,
     shared_windows,
 )
 from siftwell.operators.joins import lookup
@@ -88,29 +93,33 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     part.
     """
     texts = named_texts(documents)
-    buckets = _bucket_count(texts, search)
     spark = documents.sparkSession
     with temporary_folder(spark, "passages") as folder:
+        sizes = store(texts.select(*ROW_KEY, F.octet_length("text").alias("bytes")), folder)
+        buckets = _bucket_count(sizes, search)
         with temporary_folder(spark, "signatures") as step:
             windows_of = partial(minhash_windows, search=search)
             windows = shared_windows(texts, windows_of, buckets).stored(step)
-            stretches = store(windows.summed_up(_stretches, STRETCH), step)
-            spans = stretches.select(SPAN).union(stretches.select(SOURCE_SPAN)).distinct()
-            excerpts = store(_excerpts(spans, documents), step)
-            candidates = stretches.select(*SPAN, *SOURCE_SPAN).distinct()
-            near = store(_verified(candidates, excerpts, search), folder)
+            stretches = store(windows.seeking().summed_up(_stretches, STRETCH), step)
+            matched = with_texts(_matched_keys(sizes, stretches), documents)
+            matched = store_by(matched, ROW_KEY, step)
+            near = store(_verified(stretches, matched, search), folder)
             doubtful = windows.with_keys(_unexplained_keys(stretches, near))
             regions = doubtful.summed_up(_regions, REGION).distinct()
-            regions = store(_with_passages(regions, near), folder)
+            regions = store(_with_passages(regions, near), step)
+            excerpts = store_by(_excerpts(regions, matched), ROW_KEY, f"{folder}/excerpts")
 
-        excerpts = store(_excerpts(regions, documents), folder)
-        doubts = excerpts.where(F.size("starts") > 0)
+        # A plain scan fills its tasks by size, so that few excerpts do not make many tiny parcels.
+        pooled = spark.read.schema(excerpts.schema).parquet(f"{folder}/excerpts/*")
+        doubts = pooled.where(F.size("starts") > 0)
         verbatim = shared_windows(doubts, partial(verbatim_windows, search=search), buckets)
-        found = near.unionByName(store(verbatim.summed_up(_exact_passages, PASSAGE), folder))
+        exact = store(verbatim.seeking().summed_up(_exact_passages, PASSAGE), folder)
+        found = near.unionByName(exact)
 
-        excerpts = excerpts.select(*SPAN, "text")
+        covered = _in_passage(F.col("start"), F.col("end"))
+        marked = pooled.select(*SPAN, "text", covered.alias("covered"))
         windows_of = partial(shingle_windows, search=search)
-        shingles = shared_windows(excerpts, windows_of, buckets).stored(folder)
+        shingles = shared_windows(marked, windows_of, buckets).stored(folder)
         return store(_with_hidden(found, excerpts, shingles, search, folder))
 
 
@@ -149,17 +158,23 @@ def drop_repeated_passages(
     return cut_passages(documents, repeated_passages(documents, search))
 
 
-def _bucket_count(texts: DataFrame, search: PassageSearch) -> int:
+def _bucket_count(sizes: DataFrame, search: PassageSearch) -> int:
     """Enough buckets for one to fit a task, even if every other byte begins a word."""
-    most_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 2
+    most_words = (sizes.agg(F.sum("bytes")).first()[0] or 0) / 2
     most_windows = most_words * search.bands * search.hashes_per_band * 2 / (search.width + 1)
-    least = BUCKETS_PER_PARTITION * shuffle_partitions(texts)
+    least = BUCKETS_PER_PARTITION * shuffle_partitions(sizes)
     return max(least, math.ceil(most_windows / WINDOWS_PER_BUCKET))
 
 
+def _matched_keys(sizes: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The keys of all texts under the ids in the stretches: a source's variants may match too."""
+    ids = stretches.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+    return sizes.select(ROW_KEY).join(ids, "doc_id", "left_semi").distinct()
+
+
 def _matches(windows: np.ndarray) -> np.ndarray:
-    """The windows whose source is another document's."""
-    return windows.compress(windows["doc_id"] != windows["source_id"])
+    """The windows that no passage covers, and whose source is another document's."""
+    return windows.compress(needs_source(windows))
 
 
 def _stretches(windows: np.ndarray) -> Columns:
@@ -182,7 +197,7 @@ def _regions(windows: np.ndarray) -> Columns:
 
 def _exact_passages(windows: np.ndarray) -> Columns:
     """The verbatim matches that no passage covers, merged where they run on in their source too."""
-    missed = _matches(windows.compress(~windows["covered"]))
+    missed = _matches(windows)
     shifts = missed["start"] - missed["source_start"]
     runs = Overlaps(missed, missed["source_id"], missed["source_variant"], shifts)
     passages = runs.spans() | runs.spans(SOURCE_SPAN)
@@ -209,16 +224,26 @@ def _overlapping(spans: DataFrame, keys: Sequence[str]) -> GroupedData:
     return runs.groupBy(*keys, "run")
 
 
-def _excerpts(spans: DataFrame, documents: DataFrame) -> DataFrame:
-    """The spans, each with its own `text`."""
+def _excerpts(spans: DataFrame, texts: DataFrame) -> DataFrame:
+    """The spans, each with its own `text`, cut from the one of the `texts` that has its key."""
     excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
-    return with_texts(spans, documents).select(*spans.columns, excerpt.alias("text"))
+    return texts.join(spans, ROW_KEY).select(*spans.columns, excerpt.alias("text"))
 
 
-def _verified(candidates: DataFrame, excerpts: DataFrame, search: PassageSearch) -> DataFrame:
-    paired = lookup(
-        candidates.join(excerpts, SPAN), excerpts.toDF(*SOURCE_SPAN, "source"), SOURCE_SPAN, "inner"
-    )
+def _with_excerpts(spans: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """Add the `text` to rows that have the span of one of the disjoint `excerpts`.
+
+    They meet by the key under which the excerpts are stored, so only the spans are shuffled.
+    """
+    held = excerpts.select(*SPAN, "text").toDF(*ROW_KEY, "low", "high", "text")
+    placed = held.join(spans, ROW_KEY).where("low <= start AND end <= high")
+    return placed.select(*spans.columns, "text")
+
+
+def _verified(stretches: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    candidates = _excerpts(stretches.select(*SPAN, *SOURCE_SPAN).distinct(), texts)
+    sources = _excerpts(stretches.select(SOURCE_SPAN).distinct().toDF(*SPAN), texts)
+    paired = lookup(candidates, sources.toDF(*SOURCE_SPAN, "source"), SOURCE_SPAN, "inner")
     schema = to_arrow_schema(StructType.fromDDL(PASSAGE))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,14 +276,16 @@ def _with_passages(spans: DataFrame, passages: DataFrame) -> DataFrame:
     return spans.withColumn("passages", F.coalesce(overlapping, F.array()))
 
 
-def _unexplained_keys(stretches: DataFrame, passages: DataFrame) -> DataFrame:
-    """The `key` of each match that lies within none of its document's passages."""
+def _in_passage(start: Column, end: Column) -> Column:
+    """Whether a span lies within one of the row's `passages`."""
+    return F.exists("passages", lambda one: (one["start"] <= start) & (one["end"] >= end))
 
-    def outside(start: Column, end: Column) -> Column:
-        return ~F.exists("passages", lambda one: (one["start"] <= start) & (one["end"] >= end))
 
-    unexplained = _with_passages(stretches, passages).where(outside(F.col("start"), F.col("end")))
-    keys = F.filter("keys", lambda _, n: outside(F.col("starts")[n], F.col("ends")[n]))
+def _unexplained_keys(stretches: DataFrame, passages: DataFrame) -> DataFrame:
+    """The `key` of each match that lies within none of its document's passages."""
+    explained = _in_passage(F.col("start"), F.col("end"))
+    unexplained = _with_passages(stretches, passages).where(~explained)
+    keys = F.filter("keys", lambda _, n: ~_in_passage(F.col("starts")[n], F.col("ends")[n]))
     return unexplained.select(F.explode(keys).alias("key"))
 
 
@@ -274,12 +301,13 @@ def _with_hidden(
     The holders of each of the shared `shingles` take turns by lot. An excerpt drops out once it is
     covered, so a crowd of near copies is settled by the first few and is not paired up.
     """
-    seekers = excerpts.join(shingles.summed_up(_known_shingles, KNOWN), SPAN)
+    seekers = _with_excerpts(shingles.seeking().summed_up(_known_shingles, KNOWN), excerpts)
     turn = F.pmod(F.xxhash64(*SPAN), F.lit(LOTS)) / LOTS * F.col("holders")
 
     offers, tried, most_holders = None, 0, math.inf
     while tried < most_holders:
-        seekers = store(_with_probes(seekers, found, tried, search), folder)
+        covers = store(_covers(found), folder)
+        seekers = store(_with_probes(seekers, covers, tried, search), folder)
         probes = seekers.select(*SPAN, F.inline("probes"))
         most_holders = probes.agg(F.max("holders")).first()[0]
         if most_holders is None:
@@ -339,25 +367,29 @@ def _searched(
         return pa.Table.from_pylist(found, schema)
 
     seekers = seekers.select(*SPAN, "text", "covers", F.col("probes.key").alias("probes"))
-    sources = tiles.where("NOT seeks").join(excerpts, SPAN)
+    sources = _with_excerpts(tiles.where("NOT seeks"), excerpts)
     members = tiles.where("seeks").join(seekers, SPAN).unionByName(sources, True)
     spread = members.repartition(shuffle_partitions(members), "tile")
     return spread.groupBy("tile").applyInArrow(compare, PASSAGE)
 
 
-def _with_probes(
-    seekers: DataFrame, passages: DataFrame, tried: int, search: PassageSearch
-) -> DataFrame:
-    """The excerpts that may still find a source, with their `probes` that have untried holders.
-
-    `covers` are the disjoint spans that the passages take up, counted from the excerpt's start.
-    """
-    covers = (
+def _covers(passages: DataFrame) -> DataFrame:
+    """The disjoint `spans` that the passages take up in each text."""
+    return (
         _overlapping(passages, ROW_KEY)
         .agg(F.array(F.min("start"), F.max("end")).alias("span"))
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
+
+
+def _with_probes(
+    seekers: DataFrame, covers: DataFrame, tried: int, search: PassageSearch
+) -> DataFrame:
+    """The excerpts that may still find a source, with their `probes` that have untried holders.
+
+    Each gets the `covers` that overlap it, counted from its start.
+    """
     start, end = F.col("start"), F.col("end")
     within = F.filter("spans", lambda span: (span[0] < end) & (span[1] > start))
     within = F.transform(within, lambda span: F.array(span[0] - start, span[1] - start))

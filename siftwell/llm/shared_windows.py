@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.llm.compact_windows import WINDOW
-from siftwell.llm.frames import ROW_KEY, store
+from siftwell.llm.frames import ROW_KEY, shuffle_partitions, store_by
 
 SPAN = [*ROW_KEY, "start", "end"]
 SOURCE_SPAN = ["source_id", "source_variant", "source_start", "source_end"]
@@ -34,6 +34,7 @@ SHARED = np.dtype(
     ]
 )
 PARCEL = "bucket long, home long, windows binary"
+SHARED_PARCEL = f"{PARCEL}, sources binary"
 # A batch with more windows of one key than this scatters them over all buckets.
 CROWD = 64
 
@@ -42,34 +43,42 @@ Columns = dict[str, np.ndarray | pa.Array]
 
 @dataclass(frozen=True)
 class SharedWindows:
-    """Arrays of `SHARED` windows, in one row of `parcels` for each bucket and home."""
+    """Arrays of `SHARED` windows, in one row of `parcels` for each bucket and home.
+
+    Those that can only serve as `sources` have a column of their own, which many steps leave out.
+    """
 
     parcels: DataFrame
     buckets: int
 
     def stored(self, folder: str) -> Self:
-        """The same windows, computed once."""
-        return replace(self, parcels=store(self.parcels, folder))
+        """The same windows, computed once. They stay in their buckets, where keys are looked up."""
+        return replace(self, parcels=store_by(self.parcels, ["bucket"], folder))
+
+    def seeking(self) -> Self:
+        """Without the windows that are covered or of their source's document, outside of crowds."""
+        return replace(self, parcels=self.parcels.withColumn("sources", F.lit(b"")))
 
     def with_keys(self, keys: DataFrame) -> Self:
         """Only the windows that have a `key` of these rows."""
 
         def narrow(parcels: pa.Table, wanted: pa.Table) -> pa.Table:
-            windows, homes = _unpacked(parcels, SHARED)
+            windows, homes = _unpacked(parcels, SHARED, "sources")
             is_wanted = pc.is_in(pa.array(windows["key"]), wanted["key"].combine_chunks())
             rows = np.flatnonzero(np.asarray(is_wanted) | (windows["holders"] == 0))
             return _homeward(windows.take(rows), homes[rows], parcels)
 
         bucket = F.pmod("key", F.lit(self.buckets)).alias("bucket")
         wanted = keys.select("key").distinct().select(bucket, "key").groupBy("bucket")
-        narrowed = self.parcels.groupBy("bucket").cogroup(wanted).applyInArrow(narrow, PARCEL)
-        return replace(self, parcels=narrowed)
+        together = self.parcels.groupBy("bucket").cogroup(wanted)
+        return replace(self, parcels=together.applyInArrow(narrow, SHARED_PARCEL))
 
     def summed_up(self, summary: Callable[[np.ndarray], Columns], schema: str) -> DataFrame:
         """The rows that `summary` makes of each home's windows. No text is split between homes."""
 
         def sum_up(parcels: pa.Table) -> pa.Table:
-            return pa.table(summary(_with_strays_settled(_unpacked(parcels, SHARED)[0])))
+            windows, _ = _unpacked(parcels, SHARED, "sources")
+            return pa.table(summary(_with_strays_settled(windows)))
 
         return self.parcels.groupBy("home").applyInArrow(sum_up, schema)
 
@@ -93,8 +102,13 @@ def shared_windows(
         rows, shared = _weeded(windows)
         return _homeward(shared, homes[rows], parcels)
 
-    parcels = texts.mapInArrow(pack, PARCEL)
-    return SharedWindows(parcels.groupBy("bucket").applyInArrow(weed, PARCEL), buckets)
+    parcels = texts.mapInArrow(pack, PARCEL).repartition(shuffle_partitions(texts), "bucket")
+    return SharedWindows(parcels.groupBy("bucket").applyInArrow(weed, SHARED_PARCEL), buckets)
+
+
+def needs_source(windows: np.ndarray) -> np.ndarray:
+    """Which `SHARED` windows are not covered, and have their source in another document."""
+    return ~windows["covered"] & (windows["doc_id"] != windows["source_id"])
 
 
 class Overlaps:
@@ -143,8 +157,10 @@ def _packed(windows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, pa.Bin
     return labels[order[firsts]].astype(np.int64), packed.cast(pa.binary())
 
 
-def _unpacked(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The windows in the parcels, and the home of each."""
+def _unpacked(parcels: pa.Table, dtype: np.dtype, *also: str) -> tuple[np.ndarray, np.ndarray]:
+    """The `windows` in the parcels, `also` those in further columns, and the home of each."""
+    columns = ({"home": parcels["home"], "windows": parcels[name]} for name in ("windows", *also))
+    parcels = pa.concat_tables(map(pa.table, columns))
     octets = bytearray().join(part.as_buffer() for part in parcels["windows"])
     sizes = pc.binary_length(parcels["windows"]).to_numpy() // dtype.itemsize
     return np.frombuffer(octets, dtype), np.repeat(parcels["home"].to_numpy(), sizes)
@@ -152,8 +168,15 @@ def _unpacked(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarra
 
 def _homeward(windows: np.ndarray, homes: np.ndarray, received: pa.Table) -> pa.Table:
     """One parcel for each home, from the bucket that `received` the windows."""
-    homes, packed = _packed(windows, homes)
-    return pa.table({"bucket": received["bucket"][: len(homes)], "home": homes, "windows": packed})
+    # Strays are settled only at home, so they and all that may stand in for them count as seeking.
+    seeking = needs_source(windows) | (windows["holders"] == 0) | (windows["holders"] > CROWD)
+    labels, packed = _packed(windows, 2 * homes + seeking)
+    homes = np.unique(labels // 2)
+    contents = {
+        name: packed.take(pc.index_in(2 * homes + seeks, pa.array(labels))).fill_null(b"")
+        for name, seeks in (("windows", True), ("sources", False))
+    }
+    return pa.table({"bucket": received["bucket"][: len(homes)], "home": homes} | contents)
 
 
 def _stand_ins(windows: np.ndarray) -> np.ndarray:

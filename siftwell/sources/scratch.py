@@ -5,7 +5,7 @@ Each application works in a folder of its own, which goes away when the applicat
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -89,6 +89,24 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(
+    rows: DataFrame, keys: Sequence[str], buckets: int, folder: str
+) -> DataFrame:
+    """Like `materialize`, but later joins and groupings on just these keys shuffle none of them.
+
+    Give rows that were last shuffled by the keys into as many partitions as there are `buckets`,
+    or else every task writes a file to every bucket.
+    """
+    spark, path = rows.sparkSession, f"{folder}/{uuid4().hex}"
+    database = scratch_database(spark)
+    try:
+        rows.write.bucketBy(buckets, *keys).saveAsTable(f"{database}.step", "parquet", path=path)
+        return spark.table(f"{database}.step")
+    finally:
+        # Only a table can declare buckets. It is external, so its files and their scan outlive it.
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def materialize_measured(
     rows: DataFrame, folder: str | None = None, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

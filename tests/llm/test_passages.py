@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from siftwell.llm import frames
 from siftwell.llm.compact_windows import (
@@ -20,6 +21,7 @@ from siftwell.llm.hashing import RunHasher, word_hashes
 from siftwell.llm.passages import cut_passages, drop_repeated_passages, repeated_passages
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, WORD, ascii_lower, prose, table, with_clashes
+from tests.support import physical_plan, settings, shuffled_columns
 
 
 @pytest.mark.parametrize("width", [1, 7, 46])
@@ -198,6 +200,48 @@ def test_a_common_passage_does_not_become_a_row_for_each_of_its_windows(spark, m
     assert max(sizes) < 3 * len(texts)
 
 
+def test_the_search_shuffles_the_corpus_once_and_no_stored_step_by_its_own_key(
+    spark, tmp_path, monkeypatch
+):
+    draw, steps, start_writer = random.Random(14), [], DataFrameWriter.__init__
+
+    def recorded(writer, rows):
+        steps.append((physical_plan(rows), shuffled_columns(rows)))
+        start_writer(writer, rows)
+
+    passage = prose(draw, 50)
+    texts = [prose(draw, 6) + part + prose(draw, 6) for part in [passage[:44], passage[6:]] * 4]
+    texts += [passage, edited(passage, 25)]
+    corpus = str(tmp_path / "corpus.parquet")
+    table(spark, enumerate(map(" ".join, texts))).write.parquet(corpus)
+    monkeypatch.setattr(DataFrameWriter, "__init__", recorded)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = repeated_passages(spark.read.parquet(corpus), PassageSearch(hashes_per_band=1))
+    assert [(row.doc_id, row.source_id) for row in found.collect()] == [(9, 8)]
+
+    shuffles = [columns for _, own in steps for columns in own]
+    assert sum("corpus.parquet" in plan and "Join" in plan for plan, _ in steps) == 1
+    # Three kinds of windows go to their buckets and home; of two, those of some keys go home again.
+    assert sum("windows" in columns for columns in shuffles) == 3 * 2 + 2
+    # Excerpts go to their sources. Only those that still seek, or offer, are placed in tiles.
+    assert sum("text" in columns for columns in shuffles) == 3
+
+
+def test_a_hidden_source_is_found_among_texts_of_one_id_beside_null_and_repeated_rows(spark):
+    draw, rows, expected = random.Random(15), [(None, None), (99, None), (99, "")], []
+    for source_id in range(0, 12, 2):
+        passage = prose(draw, 50)
+        parts = [passage[:44], passage[6:]] * 30
+        texts = [passage, *(prose(draw, 6) + part + prose(draw, 6) for part in parts)]
+        copy = " ".join(edited(passage, 25))
+        rows += [(source_id, " ".join(words)) for words in texts]
+        rows += [(source_id + 1, copy), (source_id + 1, copy), (None, copy)]
+        expected += [(source_id + 1, "", len(copy))] * 2
+    found = drop_repeated_passages(table(spark, rows), PassageSearch(hashes_per_band=1)).collect()
+    cut = [(row.doc_id, row.text, row.n_removed_chars) for row in found if row.removed]
+    assert (len(found), sorted(cut)) == (len(rows), expected)
+
+
 def verified(words, source):
     text = " ".join(words)
     found = Verifier(PassageSearch())(text.encode(), " ".join(source).encode())

@@ -41,6 +41,25 @@ def test_every_window_of_a_shared_key_learns_the_earliest_however_crowded_it_is(
         assert listed(shared.with_keys(wanted)) == [row for row in expected if row[-2] in keys]
 
 
+def test_windows_that_need_no_source_stay_behind_but_a_crowd_still_learns_its_own(spark):
+    def windows_of(batch):
+        windows = np.zeros(len(batch), WINDOW)
+        for name in batch.schema.names:
+            windows[name] = np.asarray(batch[name])
+        return windows
+
+    few = [(1, 0, False), (1, 0, False), (1, 1, True), (1, 2, False)]
+    crowd = [(2, doc_id, doc_id == 5) for doc_id in range(5, 205)]
+    schema = pa.schema({"key": pa.int64(), "doc_id": pa.int64(), "covered": pa.bool_()})
+    shared = shared_windows(table(spark, few + crowd, schema).coalesce(1), windows_of, 5)
+    sent = shared.seeking().summed_up(
+        lambda windows: {name: windows[name] for name in ("key", "doc_id", "source_id")},
+        "key long, doc_id long, source_id long",
+    )
+    assert sorted(map(tuple, sent.collect())) == [(1, 2, 0), *((2, n, 5) for n in range(5, 205))]
+    assert shared.parcels.count() == 5
+
+
 def test_windows_merge_only_within_one_text_and_where_they_touch():
     spans = [(1, 0, 9, 12), (1, 0, 0, 9), (1, 0, 2, 3), (1, 0, 13, 14), (1, 5, 1, 2), (2, 0, 0, 4)]
     windows = np.zeros(len(spans) + 1, WINDOW)
